@@ -1,0 +1,34 @@
+"""Moving feature vectors between Arrow columns and NumPy inside tasks."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix with one row per list."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``matrix @ weights``, where equal rows give equal bits wherever they stand in a batch."""
+    return np.einsum("ij,jk->ik", matrix, weights)
+
+
+ship_with_tasks(__name__)

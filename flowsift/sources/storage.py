@@ -1,0 +1,102 @@
+"""Shared storage: job folders, checkpoints and small documents on any Hadoop file system."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="flowsift-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def job_dir(spark: SparkSession, out_dir: str | None = None) -> str:
+    """Where a job writes: ``out_dir`` if given, else a new folder in shared storage."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/flowsift/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a checkpoint that outlives any executor."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows cached for the actions inside the block. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute location with its scheme."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder, none if it does not exist."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a folder that this run has just written its final name, so that it appears all at once."""
+    file_system, source = _resolve(spark, staged)
+    _, target = _resolve(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not publish {staged} as {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write a small JSON document, such as model metadata or a report."""
+    write_text(spark, path, json.dumps(document, indent=2, default=str) + "\n")
+
+
+def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()

@@ -12,7 +12,7 @@ from flowsift.detectors.training import arrange, as_examples, with_probabilities
 from flowsift.schemas import SEED
 from flowsift.sources.storage import cached
 
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Forest:
             minWeightFractionPerNode=min_leaf_share,
             impurity="gini",
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=seed,
         )
         with cached(as_examples(arranged, width, n_classes)) as examples:

@@ -54,6 +54,11 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def uniform(*keys: Column | str) -> Column:
+    """A pseudo-random number from 0 up to 1 that depends on the keys alone."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
 def constant(value: Any, ddl: str) -> Column:
     """A nested Python value as one literal of the given type, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), ddl)

@@ -76,25 +76,29 @@ def rate_alert(reference: Column, current: Column) -> Column:
     return F.abs(rate_change(reference, current)) > ATTACK_RATE_TOLERANCE
 
 
-def prediction_section(reference: Column, current: Column) -> Column:
-    """The report's section on the predicted attack rate, null if nothing was predicted."""
-    alert = rate_alert(reference, current)
-    moved = F.format_string("The predicted attack rate moved by %+.1f points.", 100 * (current - reference))
-    section = _section(
+def detector_sections() -> dict[str, Column]:
+    """A report's sections on prediction and performance drift. Each is null if nothing could be measured.
+
+    They compare a window's ``attack_rate``, ``accuracy`` and ``weighted_f1`` with its ``reference_`` columns.
+    """
+    reference, rate = F.col("reference_attack_rate"), F.col("attack_rate")
+    alert = rate_alert(reference, rate)
+    moved = F.format_string("The predicted attack rate moved by %+.1f points.", 100 * (rate - reference))
+    predictions = _section(
         reference=_section(**_rounded(normal_rate=1 - reference, attack_rate=reference)),
-        current=_section(**_rounded(normal_rate=1 - current, attack_rate=current)),
-        **_rounded(delta_attack_rate=current - reference),
+        current=_section(**_rounded(normal_rate=1 - rate, attack_rate=rate)),
+        **_rounded(delta_attack_rate=rate - reference),
         alert=alert,
         message=F.when(alert, moved).otherwise("The predicted attack rate is steady."),
     )
-    return F.when(current.isNotNull(), section)
-
-
-def performance_section(accuracy: tuple[Column, Column], f1: tuple[Column, Column]) -> Column:
-    """The report's section on quality, from pairs of reference and current values; null without labels."""
-    section = _section(
-        reference=_section(**_rounded(accuracy=accuracy[0], f1=f1[0])),
-        current=_section(**_rounded(accuracy=accuracy[1], f1=f1[1])),
-        **_rounded(accuracy_delta=accuracy[1] - accuracy[0], f1_delta=f1[1] - f1[0]),
+    before = {"accuracy": F.col("reference_accuracy"), "f1": F.col("reference_f1")}
+    now = {"accuracy": F.col("accuracy"), "f1": F.col("weighted_f1")}
+    performance = _section(
+        reference=_section(**_rounded(**before)),
+        current=_section(**_rounded(**now)),
+        **_rounded(**{f"{name}_delta": now[name] - before[name] for name in now}),
     )
-    return F.when(accuracy[1].isNotNull(), section)
+    return {
+        "prediction_drift": F.when(rate.isNotNull(), predictions),
+        "performance_drift": F.when(now["accuracy"].isNotNull(), performance),
+    }

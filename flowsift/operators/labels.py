@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.labels import attack_flag, clean_label
 from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import lookup
+from flowsift.schemas import FAMILY_LABELS, TABLES
 
 # A label outside the taxonomy is an attack of this family name and code.
 UNKNOWN_FAMILY, UNKNOWN_FAMILY_CODE = "Other", 1
 
 
+def standard_taxonomy(spark: SparkSession) -> DataFrame:
+    """The built-in labels and their families, in the shape of ``attack_families``."""
+    families = enumerate(FAMILY_LABELS.items())
+    rows = [(label, family, code) for code, (family, labels) in families for label in labels.split()]
+    return spark.createDataFrame(rows, TABLES["attack_families"])
+
+
 def with_target(flows: DataFrame) -> DataFrame:
     """The flows that have a label, with ``y``: 0 for normal, 1 for attack."""
     return flows.where(F.col("label").isNotNull()).withColumn("y", attack_flag())

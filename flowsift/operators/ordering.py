@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,9 +21,13 @@ SLICES_PER_TASK = 8
 MAX_SLICES = 1 << 16
 
 
-def _sliced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def slice_count(spark: SparkSession) -> int:
+    return min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)
+
+
+def with_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which never falls as ``columns`` rise."""
-    n_bounds = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES) - 1
+    n_bounds = slice_count(rows.sparkSession) - 1
     draw = F.xxhash64(*columns)
     sample = rows.groupBy(F.pmod(F.hash(*columns), n_bounds)).agg(
         F.struct(*(F.min_by(name, draw).alias(name) for name in columns)).alias("bound")
@@ -48,7 +52,7 @@ def running_totals(
 
     The ``order`` columns sort ascending and must tell the rows of a key apart.
     """
-    sliced = _sliced(rows, [*keys, *order])
+    sliced = with_slice(rows, [*keys, *order])
     part = F.struct(*keys, "_slice")
     totals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -72,16 +76,14 @@ def number_rows(
     return running_totals(rows, keys, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Column]
-) -> DataFrame:
+def _values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Column]) -> DataFrame:
     """Select order statistics, sorting only the slices that hold one.
 
     ``rows`` has non-null ``keys``, ``value`` and ``n``, the number of times that the value occurs.
     ``ranks`` maps a key's total count to an array of wanted ranks from 0. The result has one row per
     key that holds any of them: ``total``, and ``at_rank``, a map from rank to value.
     """
-    sliced = _sliced(rows.select(*keys, "value", "n"), [*keys, "value"])
+    sliced = with_slice(rows.select(*keys, "value", "n"), [*keys, "value"])
     of_key = Window.partitionBy(*keys)
     slices = sliced.groupBy(*keys, "_slice").agg(F.sum("n").alias("size"))
     slices = slices.withColumns(
@@ -130,6 +132,6 @@ def exact_percentiles(
         value = F.when(fraction == 0, low).otherwise(low + (high - low) * fraction)
         return value if decimals is None else F.round(value, decimals)
 
-    return values_at_ranks(value_counts, keys, neighbours).select(
+    return _values_at_ranks(value_counts, keys, neighbours).select(
         *keys, F.transform(wanted, percentile).alias("percentiles")
     )

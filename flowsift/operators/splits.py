@@ -7,72 +7,84 @@ the full rows are never shuffled, and the result does not depend on how the tabl
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.values import constant
-from flowsift.operators.ordering import values_at_ranks
+from flowsift.operators.ordering import slice_count, with_slice
 from flowsift.schemas import SEED
 
 HELD_OUT_PERCENT = 20
 MIN_SAMPLE_SIZE = 100
-MAX_CLASSES = 1000
 
 
-def class_sizes(rows: DataFrame, label: Column) -> dict[int, int]:
-    """The number of rows in each of a few classes."""
-    sizes = dict(sorted(rows.groupBy(label.alias("class")).count().limit(MAX_CLASSES + 1).collect()))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"There are more than {MAX_CLASSES} classes")
-    return sizes
+class Lineup:
+    """Rows in an order without ties, as one class or as the two classes of ``y``.
 
+    The order is cut into a bounded number of slices, whose sizes say which slice holds a given rank.
+    Only those slices are ever sorted.
+    """
 
-def random_order(seed: int = SEED) -> Column:
-    """A shuffle of ``row_id``. The hash of a single 64-bit number has no collisions."""
-    return F.xxhash64(F.lit(seed), "row_id")
-
-
-class OrderedClasses:
-    """The rows of each of a few whole-numbered classes, lined up by an ``order`` without ties."""
-
-    def __init__(self, rows: DataFrame, order: Column, by: str | None = None):
+    def __init__(self, sliced: DataFrame, order: Column, stratified: bool):
         self._order = order
-        self._class = F.col(by) if by else F.lit(0)
-        self._rows = rows.select(self._class.alias("class"), order.alias("value"), F.lit(1).alias("n"))
-        self.sizes = class_sizes(rows, self._class)
+        self._class = (F.col("y") > 0).cast("int") if stratified else F.lit(0)
+        self._rows = sliced.select(self._class.alias("class"), "_slice", order.alias("value"))
+        self._slice_sizes: dict[int, dict[int, int]] = defaultdict(dict)
+        for label, part, size in sorted(self._rows.groupBy("class", "_slice").count().collect()):
+            self._slice_sizes[label][part] = size
+        self.sizes = {label: sum(parts.values()) for label, parts in self._slice_sizes.items()}
+
+    @classmethod
+    def shuffled(cls, rows: DataFrame, seed: int, *, stratified: bool) -> Lineup:
+        """A random order. The hash of a single 64-bit number is uniform and has no collisions."""
+        order = F.xxhash64(F.lit(seed), "row_id")
+        bits = slice_count(rows.sparkSession).bit_length()
+        return cls(rows.withColumn("_slice", F.shiftright(order, 64 - bits)), order, stratified)
+
+    @classmethod
+    def in_file_order(cls, rows: DataFrame) -> Lineup:
+        return cls(with_slice(rows, ["row_id"]), F.col("row_id"), stratified=False)
 
     def among_first(self, counts: Callable[[int, int], Sequence[int]]) -> list[Column]:
         """Tests of whether a row is among the first so many of its class.
 
         ``counts`` maps a class and its size to one count for each wanted test.
         """
-        wanted = {label: counts(label, size) for label, size in self.sizes.items()}
-        if not wanted:
-            return [F.lit(False) for _ in counts(0, 0)]
-        ranks = constant(wanted, "map<string, array<bigint>>")[F.col("class").cast("string")]
-        cuts = {row["class"]: row.at_rank for row in values_at_ranks(self._rows, ["class"], lambda _: ranks).collect()}
+        places = [[self._locate(label, rank) for rank in counts(label, self.sizes.get(label, 0))] for label in (0, 1)]
+        wanted = [place for of_class in places for place in of_class if place]
+        offset = F.row_number().over(Window.partitionBy("class", "_slice").orderBy("value")) - 1
+        near = self._rows.where(F.col("_slice").isin({part for _, part, _ in wanted})).withColumn("offset", offset)
+        found = near.where(F.col("offset").isin({offset for _, _, offset in wanted})).collect()
+        cuts = {(row["class"], row["_slice"], row.offset): row.value for row in found}
+
+        def test(of_normals: tuple | None, of_attacks: tuple | None) -> Column:
+            first_outside = F.when(self._class == 0, cuts.get(of_normals)).otherwise(cuts.get(of_attacks))
+            return F.coalesce(self._order < first_outside, F.lit(True))
 
-        def test(ranks_by_class: Sequence[int]) -> Column:
-            first_outside = {label: cuts.get(label, {}).get(rank) for label, rank in zip(wanted, ranks_by_class)}
-            bound = F.coalesce(*(F.when(self._class == label, F.lit(cut)) for label, cut in first_outside.items()))
-            return F.coalesce(self._order < bound, F.lit(True))
+        return [test(*pair) for pair in zip(*places)]
 
-        return [test(ranks_by_class) for ranks_by_class in zip(*wanted.values())]
+    def _locate(self, label: int, rank: int) -> tuple[int, int, int] | None:
+        """The class, slice and offset of the row with that rank, or None if the class is too small."""
+        parts = self._slice_sizes[label]
+        starts = [0, *accumulate(parts.values())]
+        index = bisect_right(starts, rank) - 1
+        return (label, list(parts)[index], rank - starts[index]) if 0 <= index < len(parts) else None
 
 
 def with_stratified_subset(rows: DataFrame, held_out: str = "validation", seed: int = SEED) -> DataFrame:
     """Add ``subset``: ``held_out`` for a random fifth of each class ``y``, to the nearest row, else 'train'."""
-    classes = OrderedClasses(rows, random_order(seed), "y")
+    classes = Lineup.shuffled(rows, seed, stratified=True)
     (chosen,) = classes.among_first(lambda _, size: [(size * HELD_OUT_PERCENT + 50) // 100])
     return rows.withColumn("subset", F.when(chosen, held_out).otherwise("train"))
 
 
 def with_ordered_subset(rows: DataFrame) -> DataFrame:
     """Add ``subset``: 'train' for the first four fifths in ``row_id`` order, then 'validation'."""
-    in_file_order = OrderedClasses(rows, F.col("row_id"))
-    (early,) = in_file_order.among_first(lambda _, size: [size * (100 - HELD_OUT_PERCENT) // 100])
+    (early,) = Lineup.in_file_order(rows).among_first(lambda _, size: [size * (100 - HELD_OUT_PERCENT) // 100])
     return rows.withColumn("subset", F.when(early, "train").otherwise("validation"))
 
 
@@ -80,7 +92,7 @@ def with_folds(rows: DataFrame, n_folds: int, name: str = "fold", seed: int = SE
     """Add a random fold number from 0. Within each class ``y``, fold sizes differ by at most one."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    classes = OrderedClasses(rows, random_order(seed), "y")
+    classes = Lineup.shuffled(rows, seed, stratified=True)
     borders = classes.among_first(lambda _, size: [size * fold // n_folds for fold in range(1, n_folds)])
     return rows.withColumn(name, sum((~before).cast("int") for before in borders))
 
@@ -92,7 +104,7 @@ def with_samples(rows: DataFrame, sizes: Mapping[str, int], seed: int = SEED) ->
     """
     if min(sizes.values()) < MIN_SAMPLE_SIZE:
         raise ValueError(f"A training sample needs at least {MIN_SAMPLE_SIZE} rows")
-    classes = OrderedClasses(rows, random_order(seed), "y")
+    classes = Lineup.shuffled(rows, seed, stratified=True)
     total, attacks = sum(classes.sizes.values()), classes.sizes.get(1, 0)
 
     def quota(label: int, size: int) -> int:

@@ -43,7 +43,7 @@ def write_daily_reports(days: DataFrame, out: str, run_time: datetime, **section
     name = F.col("event_day").cast("string")
     folder = F.concat(F.lit(f"{out}/daily_drift/day="), name)
     reports.write_drift_reports(days, folder, name, nested_report(name, run_time, **sections))
-    reports.publish_max_psi(days, f"{out}/metric_points", name, F.col("event_day"), run_time)
+    reports.publish_max_psi(days, out, name, F.col("event_day"), run_time)
 
 
 def _with_dataset(rows: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def drift_alarm_drill(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     summary = materialize(summary)
     write_json(_with_dataset(summary).withColumn("threshold", F.lit(PSI_CRITICAL)), f"{out}/drill", ["window_name"])
-    reports.publish_max_psi(summary, f"{out}/metric_points", F.col("window_name"), moment(run_time), run_time)
+    reports.publish_max_psi(summary, out, F.col("window_name"), moment(run_time), run_time)
     return summary.drop("features")
 
 

@@ -159,7 +159,7 @@ def select_features_importance(spark: SparkSession, data_dir: str, out_dir: str
 def select_features_recursive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, step: int | None = None
 ) -> DataFrame:
-    """Eliminate features under cross-validation, ``step`` or half of them per round, and store the best 25."""
+    """Eliminate features under cross-validation, ``step`` at a time or in three rounds, and store the best 25."""
     flows = read_learnable(spark, data_dir, "train")
     preprocessor = Preprocessor.fit(flows)
     names = preprocessor.names
@@ -190,10 +190,12 @@ def store_features(spark: SparkSession, data_dir: str, folder: str, strategy: st
         "ordered": splits.with_ordered_subset,
         "none": lambda rows: rows.withColumn("subset", F.lit("train")),
     }[strategy]
-    training = hold_out(read_learnable(spark, data_dir, "train"))
-    preprocessor = selection.fit_narrow_preprocessor(training.where(F.col("subset") == "train"))
-    flows = training.unionByName(read_learnable(spark, data_dir, "test").withColumn("subset", F.lit("test")))
-    return FeatureStore.write(preprocessor.transform(flows, "row_id", "subset", "y"), preprocessor, folder, strategy)
+    with cached(read_learnable(spark, data_dir, "train")) as usable:
+        training = hold_out(usable)
+        preprocessor = selection.fit_narrow_preprocessor(training.where(F.col("subset") == "train"))
+        flows = training.unionByName(read_learnable(spark, data_dir, "test").withColumn("subset", F.lit("test")))
+        vectors = preprocessor.transform(flows, "row_id", "subset", "y")
+        return FeatureStore.write(vectors, preprocessor, folder, strategy)
 
 
 def prepare_features(

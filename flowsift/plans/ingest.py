@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.labels import attack_flag
+from flowsift.functions.labels import attack_flag, clean_label
 from flowsift.operators import lines as line_ops
 from flowsift.operators.dedup import first_rows
+from flowsift.operators.joins import lookup
+from flowsift.operators.labels import standard_taxonomy
 from flowsift.operators.ordering import number_rows
 from flowsift.operators.partitioning import union_all, with_computed
-from flowsift.schemas import CATEGORICAL, FEATURE_SCHEMA_VERSION, LAYOUTS, NSL, UNSW, Layout
+from flowsift.schemas import CATEGORICAL, FEATURE_SCHEMA_VERSION, FEATURES, LAYOUTS, NSL, UNSW, Layout
 from flowsift.sources import raw_zone
-from flowsift.sources.flow_files import Delivery, read_delivery
-from flowsift.sources.storage import cached, job_dir, materialize
-from flowsift.sources.tables import read_table, register_table, write_json, write_table
+from flowsift.sources.flow_files import Delivery, read_delivery, read_flow_files, scan_strict
+from flowsift.sources.storage import cached, exists, job_dir, materialize
+from flowsift.sources.tables import (
+    no_rows,
+    read_if_present,
+    read_table,
+    register_table,
+    stage,
+    table_path,
+    write_json,
+    write_table,
+)
 
 __all__ = [
+    "import_flow_files",
     "land_raw_files",
     "validate_raw_files",
     "curate_nsl_flows",
@@ -27,6 +39,8 @@ __all__ = [
     "curate_lake_by_day",
     "reconcile_landed_rows",
     "cast_nsl_features",
+    "build_labelled_flows",
+    "scan_raw_strict",
 ]
 
 _IDENTITY = ("flow_id", "binary_label", "attack_family", "dataset_id", "dataset_version")
@@ -35,6 +49,32 @@ _LINEAGE = ("file_id", "line_no", "source_file", "ingest_time", "ingest_day", "r
 _DAY_FOLDERS = ("year", "month", "day")
 
 
+def import_flow_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str,
+    dataset_id: str = NSL.dataset_id,
+    split: str = "train",
+    declared_rows: int | None = None,
+) -> DataFrame:
+    """Add CSV files to the delivery tables in ``data_dir``, and list all files delivered so far.
+
+    ``files`` is a file, folder or glob. A path that was imported before is skipped. The label taxonomy
+    is written too if the folder has none.
+    """
+    layouts = {layout.dataset_id: layout for layout in LAYOUTS}
+    if dataset_id not in layouts:
+        raise ValueError(f"Unknown data set {dataset_id!r}; choose from {', '.join(layouts)}")
+    delivery = read_flow_files(spark, files, layouts[dataset_id], split, declared_rows)
+    for name, rows in (("raw_lines", delivery.lines), ("landing_files", delivery.files)):
+        known = read_if_present(spark, table_path(data_dir, name), "file_id bigint").distinct()
+        marked = lookup(rows, known.withColumn("known", F.lit(True)), ["file_id"], "left", spread_by=rows.columns)
+        marked.where(F.isnull("known")).drop("known").write.mode("append").parquet(table_path(data_dir, name))
+    standard_taxonomy(spark).write.mode("ignore").parquet(table_path(data_dir, "attack_families"))
+    return read_table(spark, data_dir, "landing_files")
+
+
 def land_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land delivered files in the raw zone, with a manifest of checksums, sizes and row counts.
 
@@ -215,30 +255,73 @@ def reconcile_landed_rows(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _build_lake(spark, data_dir, job_dir(spark, out_dir))[1]
 
 
+def _parse_nsl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 43-field files' lines with their ``numbers``, and whether they are ``kept`` for training."""
+    lines = line_ops.data_lines(line_ops.describe_files(read_delivery(spark, data_dir), [NSL]))
+    kept = (
+        F.size("fields").isin(len(NSL.fields) - 1, len(NSL.fields))
+        & line_ops.field(NSL, "label").isNotNull()
+        & F.forall("numbers", lambda number: number.isNotNull())
+    )
+    return with_computed(lines, numbers=line_ops.numbers(NSL)).withColumn("kept", kept)
+
+
 def cast_nsl_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse 43-field lines strictly into typed features and a target, and report rejects per file.
 
     The trailing difficulty is optional and dropped. Nothing is repaired; unknown labels are attacks.
     """
     out = job_dir(spark, out_dir)
-    lines = line_ops.data_lines(line_ops.describe_files(read_delivery(spark, data_dir), [NSL]))
-    label = line_ops.field(NSL, "label")
-    kept = (
-        F.size("fields").isin(len(NSL.fields) - 1, len(NSL.fields))
-        & label.isNotNull()
-        & F.forall("numbers", lambda number: number.isNotNull())
-    )
-    parsed = with_computed(lines, numbers=line_ops.numbers(NSL)).select(
+    parsed = _parse_nsl_lines(spark, data_dir).select(
         "file_id",
         "line_no",
         *(line_ops.field(NSL, name).alias(name) for name in CATEGORICAL),
         "numbers",
-        attack_flag(label).alias("y"),
-        kept.alias("kept"),
+        attack_flag(line_ops.field(NSL, "label")).alias("y"),
+        "kept",
     )
-    stored = write_table(parsed, f"{out}/typed_lines", ["kept"])
+    stored = write_table(parsed, f"{out}/typed_lines")
     per_file = stored.groupBy("file_id").agg(
         F.count_if("kept").alias("n_kept"), F.count_if(~F.col("kept")).alias("n_rejected")
     )
     write_json(per_file, f"{out}/rejected_lines")
     return stored.where("kept").drop("kept")
+
+
+def build_labelled_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the parsable 43-field lines into the table ``labelled_flows``, which the training jobs read.
+
+    ``row_id`` numbers the lines in order of delivery, file and line, as sequence models need.
+    """
+    order = ["landed_at", "file_id", "line_no"]
+    lines = _parse_nsl_lines(spark, data_dir).where("kept")
+    lines = lines.withColumn("clean_label", clean_label(line_ops.field(NSL, "label")))
+    flows = number_rows(stage(line_ops.named_fields(lines, NSL, [*order, "split"], typed=True)), [], order, "row_id")
+    flows = flows.select("row_id", "split", *FEATURES, "label", F.col("difficulty").try_cast("int"))
+    return write_table(flows, table_path(job_dir(spark, out_dir), "labelled_flows"))
+
+
+def scan_raw_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the files without any bad line, and convert them to typed Parquet with the fail-fast CSV reader.
+
+    This proves that other tools can read the landed files. Returns the flows and attacks in each.
+    """
+    out = job_dir(spark, out_dir)
+    delivery = read_delivery(spark, data_dir)
+    described = line_ops.describe_files(delivery)
+    diagnosed = line_ops.diagnose(line_ops.data_lines(described), read_table(spark, data_dir, "attack_families"))
+    flawless = described.files.where("header_ok").join(
+        line_ops.bad_lines(diagnosed).select("file_id").distinct(), "file_id", "left_anti"
+    )
+    manifest = materialize(raw_zone.build_manifest(Delivery(flawless.select(*delivery.files.columns), delivery.lines)))
+    raw_zone.land(delivery.lines, manifest, f"{out}/raw")
+
+    counts = [no_rows(spark, "dataset_id string, file_id bigint, n_flows bigint, n_attacks bigint")]
+    for layout in LAYOUTS:
+        folder = raw_zone.dataset_folder(f"{out}/raw", layout)
+        if exists(spark, folder):
+            flows = write_table(scan_strict(spark, folder, layout), f"{out}/typed/{layout.dataset_id}")
+            files = flows.groupBy(F.lit(layout.dataset_id).alias("dataset_id"), F.col("file_id").cast("bigint"))
+            is_attack = clean_label() != layout.normal_label
+            counts.append(files.agg(F.count("*").alias("n_flows"), F.count_if(is_attack).alias("n_attacks")))
+    return union_all(counts)

@@ -1,7 +1,7 @@
 """The results of the ingest jobs in DuckDB SQL."""
 
 from flowsift.plans.shared_sql import CHECKED_LINES
-from flowsift.schemas import NSL
+from flowsift.schemas import FEATURES, NSL
 
 _VALIDATED = f"""{CHECKED_LINES},
 validated AS (
@@ -81,3 +81,19 @@ SELECT file_id, line_no, nullif(f[2], '') AS protocol_type, nullif(f[3], '') AS
        list_select(f, {[NSL.fields.index(name) + 1 for name in NSL.numeric]})::DOUBLE[] AS numbers,
        if(clean_label = 'normal', 0, 1) AS y
 FROM lines WHERE nsl AND len(f) IN (42, 43) AND raw_label <> '' AND no_number IS NULL"""
+
+_TYPED_FEATURES = ", ".join(
+    f'''nullif(f[{at}], ''){"::DOUBLE" if name in NSL.numeric else ""} AS "{name}"'''
+    for at, name in enumerate(FEATURES, start=1)
+)
+
+BUILD_LABELLED_FLOWS = f"""
+WITH {CHECKED_LINES}
+SELECT row_number() OVER (ORDER BY landed_at, file_id, line_no) - 1 AS row_id, split, {_TYPED_FEATURES},
+       clean_label AS label, try_cast(f[43] AS INT) AS difficulty
+FROM lines WHERE nsl AND len(f) IN (42, 43) AND raw_label <> '' AND no_number IS NULL"""
+
+SCAN_RAW_STRICT = f"""
+WITH {CHECKED_LINES}
+SELECT dataset_id, file_id, count(*) AS n_flows, count(*) FILTER (binary_label = 'attack') AS n_attacks
+FROM checked GROUP BY dataset_id, file_id, declared_rows HAVING count(reason) = 0 AND count(*) = declared_rows"""

@@ -17,7 +17,7 @@ __all__ = ["record_contract_check", "merge_replay_flows"]
 
 _FLOW_SCHEMA = (
     "flow_id string, message_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-    f"n_messages bigint, {FEATURES_DDL}"
+    f"n_messages bigint, record struct<{FEATURES_DDL}>"
 )
 
 
@@ -29,9 +29,9 @@ def record_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _combine_sightings(sightings: DataFrame, *also_by: str) -> DataFrame:
     """One row per flow: the content of its first sighting, with the time span and count of all."""
-    first = ", ".join(f"`{name}`" for name in ("first_seen", "message_id", *FEATURES))
+    arrival = ("first_seen", "message_id")
     flows = sightings.groupBy("flow_id", *also_by).agg(
-        F.expr(f"min_by(struct({first}), struct(first_seen, message_id))").alias("first"),
+        F.min_by(F.struct(*arrival, "record"), F.struct(*arrival)).alias("first"),
         F.max("last_seen").alias("last_seen"),
         F.sum("n_messages").alias("n_messages"),
     )
@@ -62,13 +62,18 @@ def merge_replay_flows(
     with cached(parsed):
         invalid = parsed.where(F.isnotnull("reason")).select("day", "message_id", "arrived_at", "reason", "body")
         replace_partitions(invalid.hint("rebalance", "day"), f"{out}/replay_quarantine", ["day"])
-        sightings = parsed.where(F.isnull("reason")).withColumns(
-            {"first_seen": F.col("arrived_at"), "last_seen": F.col("arrived_at"), "n_messages": F.lit(1)}
+        sightings = parsed.where(F.isnull("reason")).select(
+            "flow_id",
+            "day",
+            "message_id",
+            F.col("arrived_at").alias("first_seen"),
+            F.col("arrived_at").alias("last_seen"),
+            F.lit(1).alias("n_messages"),
+            F.struct(*FEATURES).alias("record"),
         )
-        daily = stage(_combine_sightings(sightings, "day"), partition_by=["day"])
+        daily = stage(_combine_sightings(sightings, "day").hint("rebalance", "day"), partition_by=["day"])
 
     for (day,) in sorted(daily.select("day").distinct().collect()):
         table.merge(daily.where(F.col("day") == day).drop("day"), _combine_sightings, day.isoformat())
-    return table.read().select(
-        "flow_id", "message_id", "first_seen", "last_seen", "n_messages", "service", "src_bytes", "dst_bytes", "urgent"
-    )
+    shown = (f"record.{name}" for name in ("service", "src_bytes", "dst_bytes", "urgent"))
+    return table.read().select("flow_id", "message_id", "first_seen", "last_seen", "n_messages", *shown)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.detectors.detector import KINDS, Detector, model_class
@@ -14,15 +14,19 @@ from flowsift.operators import drift_reports, psi
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.labels import latest_verdicts
 from flowsift.operators.messages import check_records, record_features
+from flowsift.operators.noise import with_noise
 from flowsift.operators.partitioning import union_all
+from flowsift.operators.preprocessing import fit_bounds
 from flowsift.plans.detection import saved_forest
 from flowsift.plans.drift import read_daily_flows, write_daily_reports
 from flowsift.plans.features import read_learnable
 from flowsift.plans.training import tracked_artifact, train_tracked
+from flowsift.schemas import NUMERIC
+from flowsift.sources.reports import write_drift_reports
 from flowsift.sources.storage import cached, job_dir, materialize
 from flowsift.sources.tables import read_split, read_table, stage, write_json, write_table
 
-__all__ = ["score_raw_records", "batch_score_detectors", "monitor_live_detector"]
+__all__ = ["score_raw_records", "batch_score_detectors", "monitor_live_detector", "drift_noise_drill"]
 
 
 def score_raw_records(
@@ -85,6 +89,29 @@ def batch_score_detectors(
     return predictions
 
 
+def _watch(
+    spark: SparkSession, data_dir: str, detector: Detector, flows: DataFrame, predictions: DataFrame, window: str
+) -> DataFrame:
+    """One row per window: the drift of its flows, and its predictions beside those on the training flows.
+
+    ``predictions`` has ``y`` where the truth is known.
+    """
+    outcomes = predictions.groupBy(window).agg(
+        F.count("*").alias("n_scored"), F.avg("prediction").alias("attack_rate"), *confusion_counts("y", "prediction")
+    )
+    drift = psi.feature_drift(flows, psi.fit_baseline(read_split(spark, data_dir, "train")), [window])
+    windows = drift_reports.summarise(drift, [window]).join(outcomes.withColumns(binary_metrics()), window, "left")
+    trained = evaluate(detector.score(read_learnable(spark, data_dir, "train"), "y"))
+    comparison = {
+        "accuracy": F.when(F.col("n_cases") > 0, F.col("accuracy")),
+        "weighted_f1": F.when(F.col("n_cases") > 0, F.col("weighted_f1")),
+        "reference_attack_rate": F.lit((trained["tp"] + trained["fp"]) / trained["n_cases"]),
+        "reference_accuracy": F.lit(trained["accuracy"]),
+        "reference_f1": F.lit(trained["weighted_f1"]),
+    }
+    return materialize(windows.fillna(0, ["n_scored", "n_cases"]).withColumns(comparison))
+
+
 def monitor_live_detector(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
@@ -93,45 +120,58 @@ def monitor_live_detector(
     The detector's own predictions on its training flows are the reference. Performance is measured
     only where analysts have given a verdict, and verdicts never train.
     """
-    out, run_time = job_dir(spark, out_dir), utc_now()
+    out = job_dir(spark, out_dir)
     detector = saved_forest(spark, data_dir, out, model_dir)
-    trained = evaluate(detector.score(read_learnable(spark, data_dir, "train"), "y"))
     flows = stage(read_daily_flows(spark, data_dir))
     scored = detector.score(flows.where(has_usable_features()), "flow_id", "event_day")
-    scored = scored.select("flow_id", "event_day", "p_attack", "prediction", F.lit(detector.version).alias("model_version"))
-    predictions = write_table(scored, f"{out}/live_predictions")
+    scored = scored.select("flow_id", "event_day", "p_attack", "prediction")
+    predictions = write_table(scored.withColumn("model_version", F.lit(detector.version)), f"{out}/live_predictions")
 
     truths = latest_verdicts(read_table(spark, data_dir, "verdicts")).select("flow_id", "y")
-    outcomes = (
-        predictions.join(truths, "flow_id", "left")
-        .groupBy("event_day")
-        .agg(F.count("*").alias("n_scored"), F.avg("prediction").alias("attack_rate"), *confusion_counts("y", "prediction"))
-        .withColumns(binary_metrics())
-    )
-    drift = psi.feature_drift(flows, psi.fit_baseline(read_split(spark, data_dir, "train")), ["event_day"])
-    days = drift_reports.summarise(drift, ["event_day"]).join(outcomes, "event_day", "left")
-    days = materialize(days.fillna(0, ["n_scored", "n_cases"]))
-
-    rates = F.lit((trained["tp"] + trained["fp"]) / trained["n_cases"]), F.col("attack_rate")
-    accuracy, f1 = (
-        (F.lit(trained[metric]), F.when(F.col("n_cases") > 0, F.col(metric))) for metric in ("accuracy", "weighted_f1")
-    )
-    write_daily_reports(
-        days,
-        out,
-        run_time,
-        prediction_drift=drift_reports.prediction_section(*rates),
-        performance_drift=drift_reports.performance_section(accuracy, f1),
-    )
+    days = _watch(spark, data_dir, detector, flows, predictions.join(truths, "flow_id", "left"), "event_day")
+    write_daily_reports(days, out, utc_now(), **drift_reports.detector_sections())
     return days.select(
         "event_day",
         "n_scored",
         (F.col("n_current") - F.col("n_scored")).alias("n_rejected"),
         F.col("n_cases").alias("n_labelled"),
         F.col("overall_status").alias("feature_status"),
-        rates[0].alias("reference_attack_rate"),
-        "attack_rate",
-        drift_reports.rate_alert(*rates).alias("rate_alert"),
-        accuracy[0].alias("reference_accuracy"),
-        accuracy[1].alias("accuracy"),
+        *_detector_drift(),
     )
+
+
+def _detector_drift() -> list[Column | str]:
+    alert = drift_reports.rate_alert(F.col("reference_attack_rate"), F.col("attack_rate"))
+    return ["reference_attack_rate", "attack_rate", alert.alias("rate_alert"), "reference_accuracy", "accuracy"]
+
+
+def drift_noise_drill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    windows: int = 5,
+    noise_step: float = 0.02,
+) -> DataFrame:
+    """Show how much measurement noise the monitor notices, and what it costs the detector.
+
+    Window n holds all usable test flows with Gaussian noise of n times ``noise_step`` of each feature's
+    training range. Every window gets a full drift report.
+    """
+    if windows < 1:
+        raise ValueError("The drill needs at least one window")
+    out = job_dir(spark, out_dir)
+    detector = saved_forest(spark, data_dir, out, model_dir)
+    bounds = fit_bounds(read_learnable(spark, data_dir, "train"), NUMERIC)
+    level = F.col("window_no") * noise_step
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(windows)))
+    copies = read_learnable(spark, data_dir, "test").withColumn("window_no", numbers)
+    flows = stage(with_noise(copies, bounds, level, ["row_id", "window_no"]))
+
+    watched = _watch(spark, data_dir, detector, flows, detector.score(flows, "window_no", "y"), "window_no")
+    name = F.concat(F.lit("noise_"), "window_no")
+    report = drift_reports.nested_report(name, utc_now(), **drift_reports.detector_sections())
+    write_drift_reports(watched, F.lit(f"{out}/noise_drill"), name, report)
+    verdict = ("drift_share", "overall_status", "max_psi", "top_feature")
+    return watched.select("window_no", level.alias("noise_level"), *verdict, *_detector_drift())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.values import array_of, has_usable_features
 from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.labels import latest_verdicts, learnable
-from flowsift.operators.sequences import WINDOW_LENGTH, full_windows
+from flowsift.operators.sequences import WINDOW_LENGTH, check_window_length, full_windows
 from flowsift.schemas import NUMERIC
 from flowsift.sources.storage import job_dir
 from flowsift.sources.tables import read_table, stage, write_json
@@ -23,8 +23,9 @@ def sequence_windows(
 
     A split's short tail is dropped. The rows used and dropped are reported per split.
     """
+    check_window_length(length)
     flows = learnable(read_table(spark, data_dir, "labelled_flows"))
-    flows = flows.select("split", "row_id", "y", array_of(NUMERIC).alias("numbers"))
+    flows = stage(flows.select("split", "row_id", "y", array_of(NUMERIC).alias("numbers")))
     windows = full_windows(flows, ["split"], ["row_id"], length)
 
     tail = F.count("*") % length

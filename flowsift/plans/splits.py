@@ -58,7 +58,7 @@ def drift_reference_sample(
     With fewer than 10,000 flows each side gets half of them, and ``full_size`` is false.
     """
     flows = read_split(spark, data_dir, "train")
-    shuffled = splits.OrderedClasses(flows, splits.random_order(seed))
+    shuffled = splits.Lineup.shuffled(flows, seed, stratified=False)
     size = min(DRIFT_SAMPLE_SIZE, sum(shuffled.sizes.values()) // 2)
     in_reference, in_either = shuffled.among_first(lambda *_: [size, 2 * size])
     flows = flows.withColumn("side", F.when(in_reference, "reference").when(in_either, "stable").otherwise("unused"))

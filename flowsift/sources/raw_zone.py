@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.values import moment, utc_now
 from flowsift.operators.joins import lookup
-from flowsift.schemas import DATASET_VERSION, LAYOUTS, TABLES
+from flowsift.schemas import DATASET_VERSION, LAYOUTS, TABLES, Layout
 from flowsift.sources.flow_files import Delivery, number_lines
 from flowsift.sources.storage import exists
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
@@ -77,6 +77,11 @@ def build_manifest(delivery: Delivery) -> DataFrame:
     ).drop("n_lines")
 
 
+def dataset_folder(raw_dir: str, layout: Layout) -> str:
+    """The folder that holds one subfolder per landed file of the data set."""
+    return f"{raw_dir}/files/dataset_id={layout.dataset_id}/dataset_version={DATASET_VERSION}"
+
+
 def read_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One entry per landed file."""
     if not exists(spark, f"{raw_dir}/manifest"):

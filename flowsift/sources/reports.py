@@ -13,7 +13,7 @@ from flowsift.functions.values import moment
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import NSL
 from flowsift.sources.storage import write_document, write_text
-from flowsift.sources.tables import replace_partitions
+from flowsift.sources.tables import replace_partitions, table_path
 
 MAX_PSI = "MaxPSI"
 
@@ -46,8 +46,11 @@ def write_drift_reports(windows: DataFrame, folder: Column, name: Column, report
         write_document(spark, f"{path}/drift_report_{stem}.json", json.loads(document))
 
 
-def publish_max_psi(windows: DataFrame, path: str, window: Column, measured_at: Column, run_time: datetime) -> None:
-    """Store each window's ``max_psi`` as a metric point, in place of any earlier point of that window."""
+def publish_max_psi(windows: DataFrame, out: str, window: Column, measured_at: Column, run_time: datetime) -> None:
+    """Store each window's ``max_psi`` as a metric point, in place of any earlier point of that window.
+
+    The points form a ``metric_points`` table in ``out``, which the alarm jobs can read.
+    """
     points = windows.select(
         window.cast("string").alias("window"),
         F.lit(NSL.dataset_id).alias("dataset_id"),
@@ -56,7 +59,7 @@ def publish_max_psi(windows: DataFrame, path: str, window: Column, measured_at:
         moment(run_time).alias("received_at"),
         F.col("max_psi").alias("metric_value"),
     )
-    replace_partitions(points, path, ["window"])
+    replace_partitions(points, table_path(out, "metric_points"), ["window"])
 
 
 def read_report_folders(spark: SparkSession, path: str) -> DataFrame:

@@ -117,7 +117,7 @@ def stream_feature_drift(
         with cached(psi.count_bins(flows, baseline, ["ingest_day"]).select(*key, "n_values", "counts")) as counted:
             drift.merge(counted, add_up, str(batch_id))
             changed = drift.read(counted.select("ingest_day")).groupBy("ingest_day").agg(F.max("psi").alias("max_psi"))
-            publish_max_psi(changed, f"{out}/metric_points", F.col("ingest_day"), F.col("ingest_day"), utc_now())
+            publish_max_psi(changed, out, F.col("ingest_day"), F.col("ingest_day"), utc_now())
 
     _run_on_new_flows(spark, data_dir, out, handle, deliveries, follow)
     return drift.read().select("ingest_day", "feature", "n_values", "psi", "status")

@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from flowsift.schemas import TABLES
@@ -51,3 +52,17 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(*(sorted(map(_flatten, rows), key=_sort_key) for rows in (actual, expected))):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} instead of {wanted}"
+
+
+def roc_auc(rows: list[dict], score: str = "p_attack") -> float:
+    """The share of attack-normal pairs in which the attack scores higher, ties counting half."""
+    attacks, normals = ([row[score] for row in rows if row["y"] == y] for y in (1, 0))
+    return float((1 + np.sign(np.subtract.outer(attacks, normals)).mean()) / 2)
+
+
+def attack_f1(rows: list[dict]) -> float:
+    return 2 * sum(row["y"] * row["prediction"] for row in rows) / sum(row["y"] + row["prediction"] for row in rows)
+
+
+def accuracy(rows: list[dict]) -> float:
+    return sum(row["y"] == row["prediction"] for row in rows) / len(rows)

@@ -113,7 +113,7 @@ def _block_sums(
     for position, (tree, leaf) in enumerate(zip(work.finishing, reached)):
         own = slopes * sampled(tree)
         shared = [np.bincount(leaf * n_leaves + other, own.imag, n_leaves**2) for other in reached[:position]]
-        sums.append(np.bincount(leaf, own.real, n_leaves) + 1j * np.bincount(leaf, own.imag, n_leaves))
+        sums.append(np.stack([np.bincount(leaf, term, n_leaves) for term in (own.real, own.imag, own.imag * p)]))
         sums.append(np.array(shared, np.float32).reshape(position, n_leaves, n_leaves))
     return sums
 
@@ -147,6 +147,19 @@ def _best_splits(histogram: np.ndarray, cut_slots: np.ndarray, allowed: np.ndarr
     return gains.argmax(axis=1), gains.max(axis=1)
 
 
+def _newton_steps(totals: np.ndarray, shared: np.ndarray, earlier_leaves: np.ndarray) -> np.ndarray:
+    """A tree's unshrunk leaf values, after its sums are moved along the logistic curve.
+
+    The sums were taken before the earlier trees of the cohort had leaf values. ``shared`` says how far
+    those have since shifted the mean margin in each leaf.
+    """
+    gradient, curvature, weighted_p = totals
+    weight = np.where(curvature > 0, curvature, 1.0)
+    odds_factor = np.exp(np.einsum("tab,tb->a", shared, earlier_leaves) / weight)
+    scale = 1 + weighted_p / weight * (odds_factor - 1)
+    return -(gradient + curvature * (odds_factor - 1) / scale) / (curvature * odds_factor / scale**2 + L2_PENALTY)
+
+
 def _schedule(rounds: int, depth: int, cohort: int) -> Iterator[_Pass]:
     for step in range(math.ceil(rounds / cohort) + depth):
         oldest, next_oldest = (max(step - depth + age, 0) * cohort for age in (0, 1))
@@ -195,10 +208,6 @@ class BoostedTrees:
             trees.slots[tree, node], trees.limits[tree, node] = slot, cut[split] - first_cut[slot]
             np.add.at(gains, slot, gain[split])
 
-        def finish(tree: int, totals: np.ndarray, shared: np.ndarray) -> None:
-            gradient = totals.real + np.einsum("tab,tb->a", shared, trees.leaves[tree - len(shared) : tree])
-            trees.leaves[tree] = -rate * gradient / (totals.imag + L2_PENALTY)
-
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 arrays = _binned(batch["features"], cuts), batch["y"].to_numpy().astype(np.int32), batch["draw"].to_numpy()
@@ -212,7 +221,8 @@ class BoostedTrees:
                 for tree, level in work.growing:
                     deepen(tree, level, next(sums))
                 for tree in work.finishing:
-                    finish(tree, next(sums), next(sums))
+                    earlier = trees.leaves[work.finishing.start : tree]
+                    trees.leaves[tree] = rate * _newton_steps(next(sums), next(sums), earlier)
         return cls(cuts, trees, gains)
 
     @property

@@ -4,14 +4,16 @@ from flowsift.plans import shared_sql as shared
 
 _TRAINING_REFERENCE = "reference AS (FROM labelled_flows WHERE split = 'train')"
 _DAYS = f"""{_TRAINING_REFERENCE}, {shared.FIRST_ARRIVALS},
-current AS (SELECT *, event_time::DATE AS w FROM arrivals WHERE event_time IS NOT NULL)"""
+current AS (SELECT *, event_time::DATE AS w FROM arrivals WHERE event_time IS NOT NULL),
+named AS (SELECT DISTINCT w FROM current)"""
 _VERDICT = """n_drifted / 38 AS drift_share,
     CASE WHEN drift_share > 0.5 THEN 'CRITICAL' WHEN drift_share > 0.3 THEN 'WARNING' ELSE 'STABLE' END AS overall_status"""
 
 DRIFT_REFERENCE_BINS = f"WITH {_TRAINING_REFERENCE}, {shared.REFERENCE_BINS} FROM reference_bins"
 
 DRIFT_REPORT_TEST_SET = f"""
-WITH {_TRAINING_REFERENCE}, current AS (SELECT *, split AS w FROM labelled_flows WHERE split = 'test'), {shared.CLOSED_PSI}
+WITH {_TRAINING_REFERENCE}, current AS (SELECT *, split AS w FROM labelled_flows WHERE split = 'test'),
+named AS (SELECT 'test' AS w), {shared.CLOSED_PSI}
 SELECT feature, psi, status, row_number() OVER (ORDER BY psi DESC, feature) AS place,
        (SELECT count(*) FROM reference) AS n_reference, n_current,
        count(*) FILTER (status <> 'STABLE') OVER () AS n_drifted, {_VERDICT}
@@ -34,7 +36,7 @@ current AS (
     SELECT *, 'stable' AS w FROM train WHERE row_id % 2 <> 0
     UNION ALL SELECT * REPLACE (duration + (FROM spread) AS duration), 'synthetic_shift' FROM train WHERE row_id % 2 <> 0
     UNION ALL SELECT *, 'official_test' FROM labelled_flows WHERE split = 'test'),
-{shared.SMOOTHED_PSI}
+named AS (SELECT unnest(['stable', 'synthetic_shift', 'official_test']) AS w), {shared.SMOOTHED_PSI}
 SELECT w AS window_name, (SELECT count(*) FROM reference) AS reference_rows, n_current AS current_rows,
        max(psi) AS max_psi, count(*) FILTER (psi > 0.25) AS critical_count, critical_count / 38 AS critical_share,
        w = 'synthetic_shift' AS synthetic, max_psi > 0.25 AS alarm

@@ -118,7 +118,7 @@ decile_bins AS (
            bin_no = len(edges) - 2 AS is_last
     FROM (SELECT *, unnest(range(len(edges) - 1)) AS bin_no FROM deciles))"""
 _WINDOWS = f"""{FEATURE_NAMES},
-windows AS (SELECT w, count(*) AS n_current FROM current GROUP BY w),
+windows AS (SELECT w, (SELECT count(*) FROM current WHERE current.w = named.w) AS n_current FROM named),
 current_values AS ({feature_values("current", "w,")}),
 sizes AS (SELECT w, feature, count(*) AS n_values FROM current_values GROUP BY ALL)"""
 _IN_CLOSED_BIN = "v.feature = b.feature AND x >= lower_edge AND (x < upper_edge OR is_last AND x = upper_edge)"
@@ -131,7 +131,7 @@ reference_bins AS (
     FROM decile_bins b LEFT JOIN reference_values v ON {_IN_CLOSED_BIN}
     GROUP BY b.feature, bin_no, lower_edge, upper_edge)"""
 
-# Both need the flows in `reference`, and those in `current` with their window `w`.
+# Both need the flows in `reference`, the windows `w` in `named`, and their flows in `current`.
 CLOSED_PSI = f"""{REFERENCE_BINS}, {_WINDOWS},
 current_bins AS (
     SELECT w, b.feature, bin_no, count(*) AS n FROM decile_bins b JOIN current_values v ON {_IN_CLOSED_BIN} GROUP BY ALL),

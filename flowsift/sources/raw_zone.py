@@ -114,6 +114,8 @@ def read_raw_zone(spark: SparkSession, raw_dir: str) -> Delivery:
     """The landed files, read back from their text."""
     entries = read_manifest(spark, raw_dir)
     files = entries.select("file_id", "dataset_id", "split", "file_name", "declared_rows", "landed_at")
+    if entries.where("n_bytes > 0").isEmpty():
+        return Delivery(files, no_rows(spark, TABLES["raw_lines"]))
     schema = "value string, dataset_id string, dataset_version string, file_id bigint"
     text = spark.read.schema(schema).text(f"{raw_dir}/files", lineSep="\n")
     return Delivery(files, number_lines(text).select("file_id", "line_no", "line_text"))

@@ -8,7 +8,7 @@ SELECT flow_id, record_id, host_id, event_time, ingest_time, service, src_bytes,
 
 STREAM_FEATURE_DRIFT = f"""
 WITH {FIRST_ARRIVALS}, reference AS (FROM labelled_flows WHERE split = 'train'),
-current AS (SELECT *, ingest_time::DATE AS w FROM arrivals), {CLOSED_PSI}
+current AS (SELECT *, ingest_time::DATE AS w FROM arrivals), named AS (SELECT DISTINCT w FROM current), {CLOSED_PSI}
 SELECT w AS ingest_day, feature, n_values, psi, status FROM drift"""
 
 STREAM_HOST_SEQUENCES = f"""

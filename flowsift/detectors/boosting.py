@@ -20,12 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.detectors.training import arrange
-from flowsift.functions.matrices import ship_with_tasks, to_matrix
+from flowsift.operators.matrices import ship_with_tasks, sum_arrays, to_matrix
 from flowsift.schemas import SEED
 from flowsift.sources.storage import cached, read_document, write_document
 
@@ -34,8 +33,7 @@ L2_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
 MAX_DEPTH = 8
 
-_MIN_ROWS_PER_TASK = 1500
-_FAN_IN = 16
+_MIN_ROWS_PER_TASK = 5000
 _NEVER_RIGHT = 255
 
 
@@ -46,6 +44,28 @@ class _Trees(NamedTuple):
     limits: np.ndarray
     leaves: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        return self.slots.shape[1].bit_length()
+
+    def nodes(self, bins: np.ndarray, tree: int, depth: int) -> np.ndarray:
+        """Which of the tree's nodes at that depth each row reaches."""
+        inner = (1 << depth) - 1
+        goes_right = (bins[self.slots[tree, :inner]] > self.limits[tree, :inner, None]).view(np.uint8)
+        reached = goes_right[inner // 2 :] if depth else np.zeros((1, bins.shape[1]), np.uint8)
+        for level in reversed(range(depth - 1)):
+            turn = goes_right[(1 << level) - 1 : (2 << level) - 1]
+            left, right = reached[0::2], reached[1::2] + np.uint8(1 << (depth - 1 - level))
+            reached = left + turn * (right - left)
+        return reached[0].astype(np.intp)
+
+    def probabilities(self, bins: np.ndarray, n_trees: int) -> np.ndarray:
+        """Each row's attack probability under the first so many trees."""
+        margins = np.zeros(bins.shape[1])
+        for tree in range(n_trees):
+            margins += self.leaves[tree][self.nodes(bins, tree, self.depth)]
+        return 1 / (1 + np.exp(-margins))
+
 
 class _Pass(NamedTuple):
     """The work of one pass: the trees to deepen, each with its depth so far, and those to finish."""
@@ -54,62 +74,68 @@ class _Pass(NamedTuple):
     finishing: range
 
 
+def _passes(rounds: int, depth: int, cohort: int) -> Iterator[_Pass]:
+    for step in range(math.ceil(rounds / cohort) + depth):
+        oldest, next_oldest = (max(step - depth + age, 0) * cohort for age in (0, 1))
+        growing = [(tree, step - tree // cohort) for tree in range(next_oldest, min((step + 1) * cohort, rounds))]
+        yield _Pass(growing, range(oldest, min(next_oldest, rounds)))
+
+
+def _fit_cuts(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """Candidate split points per feature: zero, and quantiles of the other values."""
+    values = rows.select(F.posexplode("features").alias("slot", "value")).where("value != 0")
+    quantiles = F.percentile_approx("value", [step / (N_BINS - 1) for step in range(1, N_BINS)], 1000)
+    found = dict(values.groupBy("slot").agg(quantiles).collect())
+    return [np.unique([0.0, *np.unique(found.get(slot, [0.0]))[:-1]]) for slot in range(width)]
+
+
 def _binned(vectors: pa.Array, cuts: list[np.ndarray]) -> np.ndarray:
     """One row per feature, holding how many of its cuts lie below each value."""
     return np.stack([np.searchsorted(at, values) for at, values in zip(cuts, to_matrix(vectors).T)]).astype(np.uint8)
 
 
-def _nodes(bins: np.ndarray, trees: _Trees, tree: int, depth: int) -> np.ndarray:
-    """Which of the tree's nodes at that depth each row reaches."""
-    inner = (1 << depth) - 1
-    goes_right = (bins[trees.slots[tree, :inner]] > trees.limits[tree, :inner, None]).view(np.uint8)
-    reached = goes_right[inner // 2 :] if depth else np.zeros((1, bins.shape[1]), np.uint8)
-    for level in reversed(range(depth - 1)):
-        turn = goes_right[(1 << level) - 1 : (2 << level) - 1]
-        left, right = reached[0::2], reached[1::2] + np.uint8(1 << (depth - 1 - level))
-        reached = left + turn * (right - left)
-    return reached[0].astype(np.intp)
+def _blocks(arranged: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
+    """The rows at one byte per feature, packed into one block per Arrow batch."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = _binned(batch["features"], cuts), batch["y"].to_numpy() > 0, batch["draw"].to_numpy()
+            yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "y", "draws"])
 
-def _margins(bins: np.ndarray, trees: _Trees, n_trees: int) -> np.ndarray:
-    depth = trees.slots.shape[1].bit_length()
-    margins = np.zeros(bins.shape[1])
-    for tree in range(n_trees):
-        margins += trees.leaves[tree][_nodes(bins, trees, tree, depth)]
-    return margins
+    return arranged.mapInArrow(pack, "bins binary, y binary, draws binary")
 
 
 def _block_sums(
-    block: Row, trees: _Trees, work: _Pass, first_cut: np.ndarray, mixers: np.ndarray, row_share: float
+    trees: _Trees, work: _Pass, first_cut: np.ndarray, mixers: np.ndarray, row_share: float, block: Row
 ) -> list[np.ndarray]:
     """What a block of rows adds to a pass. Gradient and curvature travel as one complex number.
 
     A growing tree gets, per node, the sums in each bin above the lowest and, last, over the whole node.
     A finishing tree gets its leaves' sums, and the curvature they share with each earlier tree's leaves.
     """
-    y, draws = np.frombuffer(block.y, np.int32), np.frombuffer(block.draws, np.uint64)
+    y, draws = np.frombuffer(block.y, bool), np.frombuffer(block.draws, np.uint64)
     bins = np.frombuffer(block.bins, np.uint8).reshape(-1, len(y))
-    p = 1 / (1 + np.exp(-_margins(bins, trees, work.finishing.start)))
+    p = trees.probabilities(bins, work.finishing.start)
     slopes = (p - y) + 1j * p * (1 - p)
 
     def sampled(tree: int) -> np.ndarray:
-        return (draws * mixers[tree]) >> np.uint64(40) < row_share * 2**24
+        return (draws * mixers[tree]) >> np.uint64(40) < int(row_share * 2**24)
 
     # Most features of a flow are in their lowest bin, so only the other cells are visited.
-    width = first_cut[-1] + 1
-    row, slot = np.nonzero(np.vstack([bins, np.ones(len(y), np.uint8)]).T)
-    column = first_cut[slot] + np.where(slot < len(bins), bins[slot % len(bins), row].astype(np.intp) - 1, 0)
-    cell_slopes, cells_per_row = slopes[row].astype(np.complex64), np.bincount(row)
+    with_total = np.vstack([bins, np.ones(len(y), np.uint8)])
+    row, slot = np.nonzero(with_total.T)
+    column = first_cut[slot] + with_total[slot, row] - 1
+    width, cell_slopes, cells_per_row = first_cut[-1] + 1, slopes[row].astype(np.complex64), np.bincount(row)
 
     sums = []
     for tree, depth in work.growing:
-        node = np.where(sampled(tree), _nodes(bins, trees, tree, depth), 1 << depth)
+        node = np.where(sampled(tree), trees.nodes(bins, tree, depth), 1 << depth)
         histogram = np.zeros(((1 << depth) + 1) * width, np.complex64)
         np.add.at(histogram, np.repeat(node * width, cells_per_row) + column, cell_slopes)
         sums.append(histogram.reshape(-1, width)[:-1])
 
-    n_leaves = trees.leaves.shape[1]
-    reached = [_nodes(bins, trees, tree, n_leaves.bit_length() - 1) for tree in work.finishing]
+    n_leaves = 1 << trees.depth
+    reached = [trees.nodes(bins, tree, trees.depth) for tree in work.finishing]
     for position, (tree, leaf) in enumerate(zip(work.finishing, reached)):
         own = slopes * sampled(tree)
         shared = [np.bincount(leaf * n_leaves + other, own.imag, n_leaves**2) for other in reached[:position]]
@@ -118,33 +144,21 @@ def _block_sums(
     return sums
 
 
-def _sum_blocks(sums: RDD) -> list[np.ndarray]:
-    """Add up the blocks' arrays in a tree, so that no process receives more than a few of them."""
-    levels = max(1, math.ceil(math.log(sums.getNumPartitions(), _FAN_IN)))
-    return sums.treeReduce(lambda left, right: [a + b for a, b in zip(left, right)], levels)
-
-
-def _fit_cuts(rows: DataFrame, width: int) -> list[np.ndarray]:
-    """Candidate split points per feature: zero, and quantiles of the other values."""
-    values = rows.select(F.posexplode("features").alias("slot", "value")).where("value != 0")
-    quantiles = F.percentile_approx("value", [step / (N_BINS - 1) for step in range(1, N_BINS)], 1000)
-    found = dict(values.groupBy("slot").agg(quantiles).collect())
-    return [np.unique([0.0, *np.unique(found.get(slot, [0.0]))[:-1]]) for slot in range(width)]
-
-
-def _best_splits(histogram: np.ndarray, cut_slots: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the allowed cut with the greatest gain, and that gain."""
+def _best_splits(histogram: np.ndarray, cut_slots: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes that gain from a split, each with its best cut among the allowed features and that gain."""
 
     def strength(sums: np.ndarray) -> np.ndarray:
         return np.square(sums.real) / (sums.imag + L2_PENALTY)
 
-    whole, cells = histogram[:, -1:].astype(complex), histogram[:, :-1]
+    nodes = np.flatnonzero(histogram[:, -1].imag >= 2 * MIN_CHILD_CURVATURE)
+    whole, cells = histogram[nodes, -1:].astype(complex), histogram[nodes, :-1]
     running = np.cumsum(cells, axis=1, dtype=complex)
     right = running[:, np.searchsorted(cut_slots, cut_slots, "right") - 1] - running + cells
     left = whole - right
     possible = allowed[cut_slots] & (np.minimum(left.imag, right.imag) >= MIN_CHILD_CURVATURE)
     gains = np.where(possible, strength(left) + strength(right) - strength(whole), 0.0)
-    return gains.argmax(axis=1), gains.max(axis=1)
+    gaining = gains.max(axis=1) > 0
+    return nodes[gaining], gains.argmax(axis=1)[gaining], gains.max(axis=1)[gaining]
 
 
 def _newton_steps(totals: np.ndarray, shared: np.ndarray, earlier_leaves: np.ndarray) -> np.ndarray:
@@ -160,13 +174,6 @@ def _newton_steps(totals: np.ndarray, shared: np.ndarray, earlier_leaves: np.nda
     return -(gradient + curvature * (odds_factor - 1) / scale) / (curvature * odds_factor / scale**2 + L2_PENALTY)
 
 
-def _schedule(rounds: int, depth: int, cohort: int) -> Iterator[_Pass]:
-    for step in range(math.ceil(rounds / cohort) + depth):
-        oldest, next_oldest = (max(step - depth + age, 0) * cohort for age in (0, 1))
-        growing = [(tree, step - tree // cohort) for tree in range(next_oldest, min((step + 1) * cohort, rounds))]
-        yield _Pass(growing, range(oldest, min(next_oldest, rounds)))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     cuts: list[np.ndarray]
@@ -197,29 +204,18 @@ class BoostedTrees:
         random = np.random.RandomState(seed)
         mixers = random.randint(0, 2**64, rounds, np.uint64) | np.uint64(1)
         allowed = random.rand(rounds, width).argsort(axis=1) < math.ceil(feature_share * width)
-        inner = (rounds, (1 << depth) - 1)
-        trees = _Trees(np.zeros(inner, np.int32), np.full(inner, _NEVER_RIGHT, np.uint8), np.zeros((rounds, 1 << depth)))
+        limits = np.full((rounds, (1 << depth) - 1), _NEVER_RIGHT, np.uint8)
+        trees = _Trees(np.zeros(limits.shape, int), limits, np.zeros((rounds, 1 << depth)))
         gains = np.zeros(width)
 
-        def deepen(tree: int, level: int, histogram: np.ndarray) -> None:
-            cut, gain = _best_splits(histogram, cut_slots, allowed[tree])
-            split = np.flatnonzero(gain > 0)
-            node, slot = (1 << level) - 1 + split, cut_slots[cut[split]]
-            trees.slots[tree, node], trees.limits[tree, node] = slot, cut[split] - first_cut[slot]
-            np.add.at(gains, slot, gain[split])
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                arrays = _binned(batch["features"], cuts), batch["y"].to_numpy().astype(np.int32), batch["draw"].to_numpy()
-                yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "y", "draws"])
-
-        with cached(arranged.mapInArrow(pack, "bins binary, y binary, draws binary")) as packed:
-            blocks = packed.rdd
-            for work in _schedule(rounds, depth, cohort):
-                count = partial(_block_sums, trees=trees, work=work, first_cut=first_cut, mixers=mixers, row_share=row_share)
-                sums = iter(_sum_blocks(blocks.map(count)))
+        with cached(_blocks(arranged, cuts)) as blocks:
+            for work in _passes(rounds, depth, cohort):
+                sums = sum_arrays(blocks.rdd.map(partial(_block_sums, trees, work, first_cut, mixers, row_share)))
                 for tree, level in work.growing:
-                    deepen(tree, level, next(sums))
+                    nodes, cut, gain = _best_splits(next(sums), cut_slots, allowed[tree])
+                    at, slot = (1 << level) - 1 + nodes, cut_slots[cut]
+                    trees.slots[tree, at], trees.limits[tree, at] = slot, cut - first_cut[slot]
+                    np.add.at(gains, slot, gain)
                 for tree in work.finishing:
                     earlier = trees.leaves[work.finishing.start : tree]
                     trees.leaves[tree] = rate * _newton_steps(next(sums), next(sums), earlier)
@@ -234,10 +230,10 @@ class BoostedTrees:
         cuts, trees = self.cuts, self.trees
 
         @F.arrow_udf("double")
-        def margin(vectors: pa.Array) -> pa.Array:
-            return pa.array(_margins(_binned(vectors, cuts), trees, len(trees.leaves)))
+        def probability(vectors: pa.Array) -> pa.Array:
+            return pa.array(trees.probabilities(_binned(vectors, cuts), len(trees.leaves)))
 
-        scored = rows.withColumn("p_attack", 1 / (1 + F.exp(-margin("features"))))
+        scored = rows.withColumn("p_attack", probability("features"))
         return scored.withColumn("prediction", (F.col("p_attack") > 0.5).cast("int"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -247,7 +243,7 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
         stored = read_document(spark, f"{folder}/boosted_trees.json")
-        trees = _Trees(np.array(stored["slots"], np.int32), np.array(stored["limits"], np.uint8), np.array(stored["leaves"]))
+        trees = _Trees(np.array(stored["slots"]), np.array(stored["limits"], np.uint8), np.array(stored["leaves"]))
         return cls([np.array(at) for at in stored["cuts"]], trees, np.array(stored["gains"]))
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import arrange, as_examples, with_probabilities
+from flowsift.detectors.training import arrange, as_examples, fit_model, with_probabilities
 from flowsift.schemas import SEED
 from flowsift.sources.storage import cached
 
@@ -46,7 +46,7 @@ class Forest:
             seed=seed,
         )
         with cached(as_examples(arranged, width, n_classes)) as examples:
-            return cls(learner.fit(examples))
+            return cls(fit_model(learner, examples))
 
     @property
     def importances(self) -> list[float]:

@@ -15,8 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import arrange, as_examples
-from flowsift.functions.matrices import from_matrix, row_products, ship_with_tasks, to_matrix
+from flowsift.detectors.training import arrange, as_examples, fit_model
+from flowsift.operators.matrices import from_matrix, row_products, ship_with_tasks, to_matrix
 from flowsift.schemas import SEED
 from flowsift.sources.storage import cached, read_document, write_document
 
@@ -50,7 +50,7 @@ class KernelSvm:
 
         arranged, n_rows, _ = arrange(rows, _MIN_ROWS_PER_TASK)
         with cached(as_examples(arranged.withColumn("features", lift("features")), n_waves)) as examples:
-            svm = LinearSVC(regParam=1 / (c * n_rows), standardization=False).fit(examples)
+            svm = fit_model(LinearSVC(regParam=1 / (c * n_rows), standardization=False, maxIter=50), examples)
             margins = svm.transform(examples).select(
                 F.col("label").alias("y"), F.slice(vector_to_array("rawPrediction"), 2, 1).alias("features")
             )

@@ -14,7 +14,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel, M
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import arrange, as_examples, with_probabilities
+from flowsift.detectors.training import arrange, as_examples, fit_model, with_probabilities
 from flowsift.operators.sequences import WINDOW_LENGTH, full_windows
 from flowsift.schemas import SEED
 from flowsift.sources.storage import cached, materialize, read_document, write_document
@@ -102,7 +102,7 @@ class SequenceNetwork:
         history: list[Epoch] = []
         with cached(as_examples(arranged, width, n_classes)) as examples:
             for epoch in range(1, epochs + 1):
-                model = learner.fit(examples)
+                model = fit_model(learner, examples)
                 learner.setInitialWeights(model.weights)
                 history.append(cls._assess(model, windows, epoch))
                 logger.info("%s", history[-1])

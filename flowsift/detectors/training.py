@@ -8,12 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.partitioning import with_computed
+from flowsift.sources.storage import shared_dir
 
 MAX_ROWS_PER_TASK = 500_000
 CONCURRENT_FITS = 5
@@ -45,6 +46,17 @@ def as_examples(rows: DataFrame, width: int, n_classes: int = 2) -> DataFrame:
     )
 
 
+def fit_model(learner: Estimator, examples: DataFrame) -> Model:
+    """Fit an MLlib classifier and drop its training summary.
+
+    The summary refers to the session, which cannot be sent to tasks once it has run an ``Observation``.
+    """
+    shared_dir(examples.sparkSession)
+    model = learner.fit(examples)
+    model._java_obj.setSummary(getattr(examples.sparkSession._jvm, "scala.Option").empty())
+    return model
+
+
 def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
     """Add an MLlib classifier's ``probabilities`` per class, and ``p_attack`` for any class above 0."""
     columns = {

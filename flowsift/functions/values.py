@@ -28,9 +28,9 @@ def finite_or_null(value: Column | str) -> Column:
 
 def has_usable_features() -> Column:
     """Whether none of a flow's 41 features is null or non-finite. Never null itself."""
-    checks = [f"abs(`{name}`) < double('inf')" for name in NUMERIC]
-    checks += [f"`{name}` IS NOT NULL" for name in CATEGORICAL]
-    return F.expr(f"coalesce({' AND '.join(checks)}, false)")
+    # Zero times a finite number is zero; times anything else it is NaN or null.
+    zeros = " + ".join(f"0D * `{name}`" for name in NUMERIC)
+    return F.expr(" AND ".join([f"{zeros} <=> 0D", *(f"`{name}` IS NOT NULL" for name in CATEGORICAL)]))
 
 
 def array_of(names: Iterable[str] = NUMERIC) -> Column:

@@ -26,13 +26,21 @@ def lookup(
     dealt over many tasks by the ``spread_by`` columns, which should tell such rows apart.
     """
     table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.agg(F.sum(_size_of(F.struct("*"), table.schema))).first()[0] or 0
-    if size <= limit:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how, spread_by)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small. Otherwise Spark shuffles it and splits skewed partitions."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def _is_small(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (table.agg(F.sum(_size_of(F.struct("*"), table.schema))).first()[0] or 0) <= limit
+
+
 def _size_of(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes in a row."""
     word = F.lit(8).cast("bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.labels import attack_flag, clean_label
 from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import first_rows
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import broadcast_if_small, lookup
 from flowsift.schemas import FAMILY_LABELS, TABLES
 
 # A label outside the taxonomy is an attack of this family name and code.
@@ -34,7 +34,7 @@ def learnable(flows: DataFrame) -> DataFrame:
 
 def with_family(rows: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add ``clean_label``, ``known``, ``attack_family`` and ``family_code`` for each row's ``label``."""
-    families = taxonomy.select(F.col("label").alias("clean_label"), "family", "family_code")
+    families = broadcast_if_small(taxonomy.select(F.col("label").alias("clean_label"), "family", "family_code"))
     joined = rows.withColumn("clean_label", clean_label()).join(families, "clean_label", "left")
     return joined.withColumns(
         {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.labels import binary_label, clean_label
 from flowsift.functions.values import constant, parse_numbers
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import broadcast_if_small, lookup
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, NSL, Layout
 from flowsift.sources.flow_files import Delivery
@@ -85,7 +85,7 @@ def with_shape_checks(lines: DataFrame, taxonomy: DataFrame | None) -> DataFrame
         lines = lines.withColumn("family", F.lit(None).cast("string"))
     else:
         families = taxonomy.select(F.col("label").alias("clean_label"), "family")
-        lines = lines.join(families, "clean_label", "left")
+        lines = lines.join(broadcast_if_small(families), "clean_label", "left")
     named = F.col("dataset_id") == NSL.dataset_id
     label_ok = F.when(named, F.col("family").isNotNull()).otherwise(F.col("raw_label").isin("0", "1"))
     return lines.withColumns(

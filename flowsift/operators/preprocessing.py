@@ -23,7 +23,8 @@ def fit_bounds(flows: DataFrame, numeric: Sequence[str]) -> Bounds:
     """The least and greatest finite value of each numeric column, null if it has none."""
     values = flows.select(F.posexplode(array_of(numeric)).alias("slot", "value"))
     finite = finite_or_null("value")
-    found = {slot: (low, high) for slot, low, high in values.groupBy("slot").agg(F.min(finite), F.max(finite)).collect()}
+    ranges = values.groupBy("slot").agg(F.min(finite), F.max(finite))
+    found = {slot: (low, high) for slot, low, high in ranges.collect()}
     return {name: found.get(slot, (None, None)) for slot, name in enumerate(numeric)}
 
 
@@ -98,7 +99,11 @@ class Preprocessor:
         return constant(self.categories[column], "array<string>")
 
     def _indicators(self, column: str) -> Column:
-        return F.transform(self._known(column), lambda value: value.eqNullSafe(F.col(column)).cast("double"))
+        """A cut from a strip of zeros with a single one, which an unseen value's cut misses."""
+        size = len(self.categories[column])
+        strip = constant([0.0] * size + [1.0] + [0.0] * size, "array<double>")
+        position = F.coalesce(F.array_position(self._known(column), F.col(column)), F.lit(0)).cast("int")
+        return F.slice(strip, size + 2 - position, size)
 
     def slots(self, spark: SparkSession) -> DataFrame:
         """The feature schema as a table with one row per slot."""

@@ -75,15 +75,18 @@ def import_flow_files(
     return read_table(spark, data_dir, "landing_files")
 
 
-def land_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_raw_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, composite_checksums: bool = False
+) -> DataFrame:
     """Land delivered files in the raw zone, with a manifest of checksums, sizes and row counts.
 
     Only files with the announced number of rows are landed; the others are listed in ``refused_files``.
-    Running the job again adds what is missing and never alters a landed file.
+    Running the job again adds what is missing and never alters a landed file. A plain SHA-256 takes
+    one task per file, so for files of many gigabytes choose ``composite_checksums``.
     """
     out = job_dir(spark, out_dir)
     delivery = read_delivery(spark, data_dir)
-    manifest = materialize(raw_zone.build_manifest(delivery))
+    manifest = materialize(raw_zone.build_manifest(delivery, composite_checksums=composite_checksums))
     raw_zone.land(delivery.lines, manifest, f"{out}/raw")
     write_json(manifest.where(~F.col("accepted")), f"{out}/refused_files")
     return manifest.select(

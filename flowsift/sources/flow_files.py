@@ -23,18 +23,21 @@ def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "raw_lines"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, file: str = "file_path", part: str = "file_path") -> DataFrame:
     """Turn a scan of the text source into ``file_path``, ``line_no`` from 1 and ``line_text``.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of the
-    earlier blocks are added, so no file has to be sorted or read by one task.
+    earlier blocks are added, so no file has to be sorted or read by one task. For a file that is stored
+    in parts, the ``file`` column names it and the ``part`` column orders them.
     """
     lines = text.select(
         "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
     )
     block = ["file_path", "file_block_start"]
-    blocks = lines.groupBy(*block).agg(F.min("at").alias("first"), F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
+    blocks = lines.groupBy(F.col(file).alias("file"), F.col(part).alias("order"), *block).agg(
+        F.min("at").alias("first"), F.count("*").alias("size")
+    )
+    before = F.sum("size").over(Window.partitionBy("file").orderBy("order", *block)) - F.col("size")
     shifts = blocks.select(*block, (before - F.col("first") + 1).alias("shift"))
     numbered = lookup(lines, shifts, block, "inner", spread_by=["at"])
     numbered = numbered.withColumn("line_no", F.col("at") + F.col("shift"))

@@ -1,4 +1,8 @@
-"""The raw zone: delivered files stored byte for byte, with a manifest per data set."""
+"""The raw zone: delivered files stored byte for byte, with a manifest per data set.
+
+A file of more than ``PART_LINES`` lines is stored as numbered parts, which many tasks write at once.
+Its content is theirs in order.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import moment, utc_now
@@ -17,53 +21,72 @@ from flowsift.sources.flow_files import Delivery, number_lines
 from flowsift.sources.storage import exists
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
 
+PART_LINES = 4_000_000
 FOLDERS = ("dataset_id", "dataset_version")
 MANIFEST_SCHEMA = (
     f"{TABLES['landing_files']}, dataset_version string, sha256 string, n_bytes bigint, n_rows bigint, "
     "accepted boolean, ingested_at timestamp_ntz"
 )
 
+_PART = ("file_id", "part")
+
+
+def _part_no() -> Column:
+    return F.expr(f"line_no DIV {PART_LINES}")
+
 
 def _checksums(lines: DataFrame) -> DataFrame:
-    """The SHA-256, size and number of non-empty lines of each file.
+    """The SHA-256, size and number of non-empty lines of each ``file_id`` and ``part``.
 
-    SHA-256 cannot be computed in parts, so each file streams through one task. The sort before it
+    SHA-256 cannot be computed in pieces, so each part streams through one task. The sort before it
     spills, and the task holds one Arrow batch at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finished(files: list[dict]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([{**f, "sha256": f["sha256"].hexdigest()} for f in files])
+        def finished(parts: list[dict]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([part | {"sha256": part["sha256"].hexdigest()} for part in parts])
 
-        files: list[dict] = []
+        parts: list[dict] = []
         for batch in batches:
-            file_ids = batch["file_id"].to_numpy()
+            keys = np.column_stack([batch[name].to_numpy() for name in _PART])
             content = batch["content"].cast(pa.large_binary())
             offsets = np.frombuffer(content.buffers()[1], np.int64)[content.offset :][: len(content) + 1]
-            starts = [0, *(np.flatnonzero(file_ids[1:] != file_ids[:-1]) + 1)]
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
             for start, end in zip(starts, [*starts[1:], len(batch)]):
-                file_id = int(file_ids[start])
-                if not files or files[-1]["file_id"] != file_id:
-                    files.append({"file_id": file_id, "sha256": hashlib.sha256(), "n_bytes": 0, "n_lines": 0})
-                files[-1]["sha256"].update(content.buffers()[2][offsets[start] : offsets[end]])
-                files[-1]["n_bytes"] += int(offsets[end] - offsets[start])
-                files[-1]["n_lines"] += int((np.diff(offsets[start : end + 1]) > 1).sum())
-            if len(files) > 1:
-                yield finished(files[:-1])
-                del files[:-1]
-        if files:
-            yield finished(files)
-
-    ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+                key = dict(zip(_PART, keys[start].tolist()))
+                if not parts or not key.items() <= parts[-1].items():
+                    parts.append(key | {"sha256": hashlib.sha256(), "n_bytes": 0, "n_lines": 0})
+                parts[-1]["sha256"].update(content.buffers()[2][offsets[start] : offsets[end]])
+                parts[-1]["n_bytes"] += int(offsets[end] - offsets[start])
+                parts[-1]["n_lines"] += int((np.diff(offsets[start : end + 1]) > 1).sum())
+            if len(parts) > 1:
+                yield finished(parts[:-1])
+                del parts[:-1]
+        if parts:
+            yield finished(parts)
+
+    ordered = lines.repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    return ordered.select("file_id", content).mapInArrow(
-        digest, "file_id bigint, sha256 string, n_bytes bigint, n_lines bigint"
+    return ordered.select(*_PART, content).mapInArrow(
+        digest, "file_id bigint, part bigint, sha256 string, n_bytes bigint, n_lines bigint"
     )
 
 
-def build_manifest(delivery: Delivery) -> DataFrame:
-    """Each file with its checksum, size and data rows. It is ``accepted`` if they are as declared."""
-    files = delivery.files.join(_checksums(delivery.lines), "file_id", "left")
+def build_manifest(delivery: Delivery, *, composite_checksums: bool = False) -> DataFrame:
+    """Each file with its checksum, size and data rows. It is ``accepted`` if they are as declared.
+
+    With ``composite_checksums`` the parts of a long file are hashed in parallel. Its checksum is then
+    the SHA-256 of their digests in order, followed by a hyphen and their number.
+    """
+    part_no = _part_no() if composite_checksums else F.lit(0).cast("bigint")
+    digests = F.sort_array(F.collect_list(F.struct("part", "sha256")))["sha256"]
+    composite = F.concat_ws("-", F.sha2(F.unhex(F.array_join(digests, "")), 256), F.count("*"))
+    contents = _checksums(delivery.lines.withColumn("part", part_no)).groupBy("file_id").agg(
+        F.when(F.count("*") > 1, composite).otherwise(F.first("sha256")).alias("sha256"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+    files = delivery.files.join(contents, "file_id", "left")
     files = files.fillna({"sha256": hashlib.sha256().hexdigest(), "n_bytes": 0, "n_lines": 0})
     has_header = F.col("dataset_id").isin([layout.dataset_id for layout in LAYOUTS if layout.has_header])
     n_rows = F.greatest(F.col("n_lines") - has_header.cast("int"), F.lit(0))
@@ -89,24 +112,26 @@ def read_manifest(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).options(**JSON_OPTIONS).json(f"{raw_dir}/manifest")
 
 
-def _stored_file_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The files present in the zone, from a listing that reads none of their content."""
+def _stored_parts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The parts present in the zone, from a listing that reads none of their content."""
     if exists(spark, f"{raw_dir}/files"):
         listing = spark.read.format("binaryFile").load(f"{raw_dir}/files")
         if "file_id" in listing.columns:
-            return listing.select(F.col("file_id").cast("bigint"))
-    return no_rows(spark, "file_id bigint")
+            return listing.select(*(F.col(name).cast("bigint") for name in _PART))
+    return no_rows(spark, "file_id bigint, part bigint")
 
 
 def land(lines: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
-    """Add the accepted files and the manifest entries that the zone lacks. Nothing in it is altered."""
-    spark = lines.sparkSession
-    wanted = manifest.where("accepted").join(_stored_file_ids(spark, raw_dir), "file_id", "left_anti")
-    new_lines = lookup(lines, wanted.select("file_id", *FOLDERS), ["file_id"], "inner", spread_by=["line_no"])
-    ordered = new_lines.repartition("file_id").sortWithinPartitions(*FOLDERS, "file_id", "line_no")
-    ordered.drop("line_no").write.mode("append").partitionBy(*FOLDERS, "file_id").text(f"{raw_dir}/files")
+    """Add the accepted files that the zone lacks, and then their manifest entries. Nothing is altered.
 
+    Parts that an interrupted run left are kept. A file without lines has only its manifest entry.
+    """
+    spark = lines.sparkSession
     entries = manifest.where("accepted").join(read_manifest(spark, raw_dir), "file_id", "left_anti")
+    lines = lookup(lines, entries.select("file_id", *FOLDERS), ["file_id"], "inner", spread_by=["line_no"])
+    parts = lines.withColumn("part", _part_no()).join(_stored_parts(spark, raw_dir), list(_PART), "left_anti")
+    ordered = parts.repartition(*_PART).sortWithinPartitions(*FOLDERS, *_PART, "line_no")
+    ordered.drop("line_no").write.mode("append").partitionBy(*FOLDERS, *_PART).text(f"{raw_dir}/files")
     entries.write.mode("append").options(**JSON_OPTIONS).partitionBy(*FOLDERS).json(f"{raw_dir}/manifest")
 
 
@@ -116,6 +141,6 @@ def read_raw_zone(spark: SparkSession, raw_dir: str) -> Delivery:
     files = entries.select("file_id", "dataset_id", "split", "file_name", "declared_rows", "landed_at")
     if entries.where("n_bytes > 0").isEmpty():
         return Delivery(files, no_rows(spark, TABLES["raw_lines"]))
-    schema = "value string, dataset_id string, dataset_version string, file_id bigint"
+    schema = "value string, dataset_id string, dataset_version string, file_id bigint, part bigint"
     text = spark.read.schema(schema).text(f"{raw_dir}/files", lineSep="\n")
-    return Delivery(files, number_lines(text).select("file_id", "line_no", "line_text"))
+    return Delivery(files, number_lines(text, *_PART).select("file_id", "line_no", "line_text"))

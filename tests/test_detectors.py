@@ -11,6 +11,7 @@ from flowsift.detectors.detector import Detector, model_class
 from flowsift.detectors.forest import Forest
 from flowsift.detectors.kernel_svm import fourier_features
 from flowsift.detectors.sequence import SequenceNetwork
+from flowsift.operators.matrices import sum_arrays
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans import detection
 from flowsift.plans.features import read_learnable
@@ -90,6 +91,12 @@ def test_rounds_of_one_cohort_take_the_steps_of_sequential_boosting(spark):
     assert found == pytest.approx(1 / (1 + np.exp(-margins)), abs=0.005)
 
 
+def test_arrays_are_summed_over_many_tasks_some_of_them_empty(spark):
+    lists = [[np.eye(3) * n, np.array([0, 1j])] for n in range(15)]
+    square, pair = sum_arrays(spark.sparkContext.parallelize(lists, 20))
+    assert (square == np.eye(3) * 105).all() and pair.tolist() == [0, 15j]
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).random((20, 6))
     lifted = fourier_features(points, gamma=0.7, n_waves=20_000, seed=1)

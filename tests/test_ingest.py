@@ -33,6 +33,17 @@ def test_landed_files_match_their_checksums_and_a_rerun_only_adds(spark, tables,
     assert {entry.sha256 for entry in manifest} == stored
 
 
+def test_a_long_file_is_stored_and_hashed_in_parts_and_read_back_whole(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_zone, "PART_LINES", 6)
+    texts = [f"line {n}" for n in range(24)]
+    data_dir = tables(**delivered(1, "nsl-kdd", texts, 24))
+    entry = ingest.land_raw_files(spark, data_dir, str(tmp_path), composite_checksums=True).first()
+    digests = [hashlib.sha256(f"{texts[n]}\n{texts[n + 1]}\n".encode()).digest() for n in range(0, 24, 2)]
+    assert entry.sha256 == hashlib.sha256(b"".join(digests)).hexdigest() + "-12"
+    lines = raw_zone.read_raw_zone(spark, f"{tmp_path}/raw").lines
+    assert sorted(lines.collect()) == [(1, n, text) for n, text in enumerate(texts, start=1)]
+
+
 def test_curation_stores_all_fields_catalogues_some_and_reports_refusals(spark, tables, tmp_path):
     files = together(delivered(1, "nsl-kdd", [nsl_line()], 1), delivered(2, "nsl-kdd", [nsl_line(label="?")], 1))
     ingest.curate_nsl_flows(spark, tables(**files), str(tmp_path))

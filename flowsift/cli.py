@@ -6,8 +6,10 @@ Every job's options are the parameters of its function, and its help is the func
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType
@@ -15,40 +17,28 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from flowsift.plans import (
-    alarms,
-    dashboard,
-    detection,
-    drift,
-    evaluation,
-    exploration,
-    features,
-    ingest,
-    messages,
-    model_choice,
-    quality,
-    runs,
-    scoring,
-    sequences,
-    serving,
-    splits,
-    training,
-)
+from flowsift import plans, streaming
 from flowsift.session import build_session
-from flowsift.streaming import flows, monitoring
-from flowsift.streaming import messages as message_streams
 
-_MODULES = (
-    *(ingest, messages, quality, exploration, splits, features, sequences),
-    *(detection, model_choice, training, runs, evaluation, scoring, serving),
-    *(drift, alarms, dashboard, message_streams, flows, monitoring),
-)
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+Job = Callable[..., DataFrame]
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _find_jobs() -> dict[str, Job]:
+    """The functions that the batch and streaming modules list in their ``__all__``."""
+    jobs = {}
+    for package in (plans, streaming):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            jobs |= {name: getattr(module, name) for name in getattr(module, "__all__", ())}
+    return jobs
+
+
+JOBS = _find_jobs()
+
+
+def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         flag = "--" + name.replace("_", "-")
@@ -58,7 +48,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=kind, required=True)
         else:
-            parser.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+            parse = _PARSERS.get(kind, kind)
+            parser.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
         command.add_argument("--result-dir", help="store the job's result in this new folder instead of showing it")
     return parser

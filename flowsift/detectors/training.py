@@ -29,9 +29,10 @@ def arrange(rows: DataFrame, min_rows_per_task: int) -> tuple[DataFrame, int, in
     Partition and order follow ``draw``, a hash of the row, so a seeded fit gives the same model however
     its input was stored. Each pass of a fit has a fixed cost per task, hence the least task size.
     """
-    n_rows, width = rows.agg(F.count("*"), F.max(F.size("features"))).first()
+    n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no rows to train on")
+    width = rows.select(F.size("features")).first()[0]
     busy = min(n_rows // min_rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
     n_tasks = max(2, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     drawn = rows.select(F.xxhash64(*sorted(rows.columns)).alias("draw"), "y", "features")

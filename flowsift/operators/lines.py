@@ -25,7 +25,7 @@ def _field_sql(layout: Layout, name: str) -> str:
 
 def field(layout: Layout, name: str) -> Column:
     """A field of a split line as written, null if it is empty or absent."""
-    return F.expr(f"nullif({_field_sql(layout, name)}, '')")
+    return F.expr(_field_sql(layout, name))
 
 
 def numbers(layout: Layout) -> Column:
@@ -36,8 +36,7 @@ def numbers(layout: Layout) -> Column:
 def fingerprint(layout: Layout) -> Column:
     """A flow's identity: the SHA-256 of its non-empty fields as written, with the label cleaned."""
     at = layout.fields.index("label")
-    before = F.array_remove(F.slice("fields", 1, at), "")
-    after = F.array_remove(F.slice("fields", at + 2, len(layout.fields)), "")
+    before, after = F.slice("fields", 1, at), F.slice("fields", at + 2, len(layout.fields))
     return F.sha2(F.concat_ws("|", before, "clean_label", after), 256)
 
 
@@ -67,11 +66,11 @@ def describe_files(delivery: Delivery, layouts: Sequence[Layout] = LAYOUTS) -> D
 
 
 def data_lines(described: Delivery) -> DataFrame:
-    """The non-empty lines below the header, with their file's columns and split into ``fields``."""
+    """The non-empty lines below the header, with their file's columns and ``fields``, null where empty."""
     filled = described.lines.where(F.col("line_text") != "")
     lines = lookup(filled, described.files, ["file_id"], "inner", spread_by=["line_no"])
     lines = lines.where(~F.col("line_no").eqNullSafe(F.col("header_line")))
-    return with_computed(lines, fields=F.split("line_text", ","))
+    return with_computed(lines, fields=F.transform(F.split("line_text", ","), lambda text: F.when(text != "", text)))
 
 
 def with_shape_checks(lines: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
@@ -163,6 +162,6 @@ def named_fields(lines: DataFrame, layout: Layout, keep: Sequence[str], *, typed
             return "clean_label"
         if typed and name in layout.numeric:
             return f"numbers[{layout.numeric.index(name)}]"
-        return f"nullif({_field_sql(layout, name)}, '')"
+        return _field_sql(layout, name)
 
     return lines.selectExpr(*keep, *(f"{source(name)} AS `{name}`" for name in layout.fields))

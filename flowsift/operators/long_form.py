@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from flowsift.functions.values import array_of, constant, finite_or_null
 from flowsift.schemas import NUMERIC
 
 
-def feature_slots(spark: SparkSession) -> DataFrame:
-    """Every numeric ``feature`` with its ``slot``, its position in schema order."""
+def feature_slots(spark: SparkSession, names: Sequence[str] = NUMERIC) -> DataFrame:
+    """Every ``feature``, by default the numeric ones, with its position as ``slot``."""
     return spark.range(1, numPartitions=1).select(
-        F.posexplode(constant(NUMERIC, "array<string>")).alias("slot", "feature")
+        F.posexplode(constant(names, "array<string>")).alias("slot", "feature")
     )
 
 

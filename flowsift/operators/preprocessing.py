@@ -29,12 +29,13 @@ def fit_bounds(flows: DataFrame, numeric: Sequence[str]) -> Bounds:
 
 
 def scaled(bounds: Bounds) -> Column:
-    """The columns as an array of (x - min) / (max - min), unclipped. A constant is divided by 1."""
-    terms = (
-        "NULL" if low is None else f"(`{name}` - double('{low!r}')) / double('{high - low or 1.0!r}')"
-        for name, (low, high) in bounds.items()
-    )
-    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
+    """The columns as an array of (x - min) / (max - min), unclipped. A constant is divided by 1.
+
+    One expression per column would generate a method too long for the JVM to compile to machine code.
+    """
+    steps = [None if low is None else (low, high - low or 1.0) for low, high in bounds.values()]
+    values = array_of(bounds).cast("array<double>")
+    return F.zip_with(values, constant(steps, "array<array<double>>"), lambda x, step: (x - step[0]) / step[1])
 
 
 def distinct_categories(flows: DataFrame, categorical: Sequence[str]) -> DataFrame:

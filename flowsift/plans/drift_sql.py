@@ -7,7 +7,8 @@ _DAYS = f"""{_TRAINING_REFERENCE}, {shared.FIRST_ARRIVALS},
 current AS (SELECT *, event_time::DATE AS w FROM arrivals WHERE event_time IS NOT NULL),
 named AS (SELECT DISTINCT w FROM current)"""
 _VERDICT = """n_drifted / 38 AS drift_share,
-    CASE WHEN drift_share > 0.5 THEN 'CRITICAL' WHEN drift_share > 0.3 THEN 'WARNING' ELSE 'STABLE' END AS overall_status"""
+    CASE WHEN drift_share > 0.5 THEN 'CRITICAL' WHEN drift_share > 0.3 THEN 'WARNING'
+         ELSE 'STABLE' END AS overall_status"""
 
 DRIFT_REFERENCE_BINS = f"WITH {_TRAINING_REFERENCE}, {shared.REFERENCE_BINS} FROM reference_bins"
 
@@ -34,7 +35,8 @@ reference AS (FROM train WHERE row_id % 2 = 0),
 spread AS (SELECT coalesce(nullif(max(duration) - min(duration), 0), 1) AS shift FROM train WHERE isfinite(duration)),
 current AS (
     SELECT *, 'stable' AS w FROM train WHERE row_id % 2 <> 0
-    UNION ALL SELECT * REPLACE (duration + (FROM spread) AS duration), 'synthetic_shift' FROM train WHERE row_id % 2 <> 0
+    UNION ALL SELECT * REPLACE (duration + (FROM spread) AS duration), 'synthetic_shift'
+              FROM train WHERE row_id % 2 <> 0
     UNION ALL SELECT *, 'official_test' FROM labelled_flows WHERE split = 'test'),
 named AS (SELECT unnest(['stable', 'synthetic_shift', 'official_test']) AS w), {shared.SMOOTHED_PSI}
 SELECT w AS window_name, (SELECT count(*) FROM reference) AS reference_rows, n_current AS current_rows,

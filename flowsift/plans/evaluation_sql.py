@@ -6,19 +6,23 @@ from flowsift.plans.shared_sql import ACCURACY, F1, HELD_OUT, WEIGHTED_F1, ratio
 _WEIGHTED = f"""{HELD_OUT},
 weighted AS (
     SELECT model, tn + fp + fn + tp AS n_cases, {ACCURACY} AS accuracy,
-           ((tp + fn) * {ratio("tp", "tp + fp")} + (tn + fp) * {ratio("tn", "tn + fn")}) / n_cases AS weighted_precision,
+           ((tp + fn) * {ratio("tp", "tp + fp")} + (tn + fp) * {ratio("tn", "tn + fn")}) / n_cases
+                AS weighted_precision,
            ((tp + fn) * {ratio("tp", "tp + fn")} + (tn + fp) * {ratio("tn", "tn + fp")}) / n_cases AS weighted_recall,
            {WEIGHTED_F1} AS weighted_f1, {ratio("fp", "fp + tn")} AS fpr
     FROM held_out)"""
 _CURVE = """curve AS (
     SELECT DISTINCT model, p_attack AS threshold,
            count(*) FILTER (true_class > 0) OVER falling AS tp, count(*) FILTER (true_class <= 0) OVER falling AS fp,
-           count(*) FILTER (true_class > 0) OVER whole AS n_attacks, count(*) FILTER (true_class <= 0) OVER whole AS n_normals
+           count(*) FILTER (true_class > 0) OVER whole AS n_attacks,
+           count(*) FILTER (true_class <= 0) OVER whole AS n_normals
     FROM holdout_scores WHERE isfinite(p_attack)
     WINDOW whole AS (PARTITION BY model), falling AS (PARTITION BY model ORDER BY p_attack DESC))"""
 _FAMILY_CASES = "cases AS (FROM holdout_scores WHERE true_class BETWEEN 0 AND 4 AND predicted_class BETWEEN 0 AND 4)"
 _TARGETS = ", ".join(
-    f"('{model}', '{metric}', {target}::DOUBLE)" for model, targets in BENCHMARKS.items() for metric, target in targets.items()
+    f"('{model}', '{metric}', {target}::DOUBLE)"
+    for model, targets in BENCHMARKS.items()
+    for metric, target in targets.items()
 )
 
 COMPARE_DETECTORS = f"""
@@ -36,13 +40,15 @@ FROM weighted LEFT JOIN areas USING (model)"""
 
 RELEASE_GATE = f"""
 WITH {HELD_OUT}
-SELECT *, {ACCURACY} AS accuracy, {ratio("tp", "tp + fp")} AS attack_precision, {ratio("tp", "tp + fn")} AS attack_recall,
+SELECT *, {ACCURACY} AS accuracy, {ratio("tp", "tp + fp")} AS attack_precision,
+       {ratio("tp", "tp + fn")} AS attack_recall,
        {F1} AS f1, {ratio("fp", "fp + tn")} AS fpr, if(f1 >= 0.70, 'PendingManualApproval', 'NotRegistered') AS status
 FROM held_out"""
 
 FAMILY_CONFUSION_MATRIX = f"""
 WITH {_FAMILY_CASES},
-classes AS (SELECT model, unnest(range(max(greatest(true_class, predicted_class)) + 1)) AS code FROM cases GROUP BY model),
+classes AS (
+    SELECT model, unnest(range(max(greatest(true_class, predicted_class)) + 1)) AS code FROM cases GROUP BY model),
 cells AS (SELECT model, a.code AS true_class, b.code AS predicted_class FROM classes a JOIN classes b USING (model))
 SELECT model, true_class, predicted_class, count(case_id) AS n_cases
 FROM cells LEFT JOIN cases USING (model, true_class, predicted_class) GROUP BY ALL"""
@@ -53,7 +59,8 @@ SELECT model, class_code, count(*) FILTER (true_class = class_code) AS n_true,
        count(*) FILTER (predicted_class = class_code) AS n_predicted,
        count(*) FILTER (true_class = class_code AND predicted_class = class_code) AS n_right,
        {ratio("n_right", "n_predicted")} AS class_precision, {ratio("n_right", "n_true")} AS class_recall,
-       {ratio("2 * n_right", "n_true + n_predicted")} AS f1, {ratio("n_predicted - n_right", "count(*) - n_true")} AS fpr
+       {ratio("2 * n_right", "n_true + n_predicted")} AS f1,
+       {ratio("n_predicted - n_right", "count(*) - n_true")} AS fpr
 FROM (SELECT *, unnest(range(5)) AS class_code FROM cases) GROUP BY model, class_code"""
 
 ROC_CURVE = f"""
@@ -95,5 +102,6 @@ WITH cases AS (FROM holdout_scores WHERE isfinite(recon_error) AND recon_error >
 SELECT case_id, model, recon_error, threshold, recon_error > threshold AS flagged,
        least(recon_error / (2 * threshold + 1e-9), 1) AS anomaly_score
 FROM cases JOIN (
-    SELECT model, round(quantile_cont(recon_error, 0.95), 12) AS threshold FROM cases WHERE true_class = 0 GROUP BY model
+    SELECT model, round(quantile_cont(recon_error, 0.95), 12) AS threshold
+    FROM cases WHERE true_class = 0 GROUP BY model
 ) USING (model)"""

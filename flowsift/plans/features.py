@@ -11,6 +11,7 @@ from flowsift.operators import smote, splits
 from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.joins import lookup
 from flowsift.operators.labels import learnable, with_family
+from flowsift.operators.long_form import feature_slots
 from flowsift.operators.neighbours import nearest_neighbours
 from flowsift.operators.ordering import number_rows
 from flowsift.operators.preprocessing import Preprocessor, distinct_categories, fit_bounds, scaled
@@ -91,8 +92,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = materialize(number_rows(seen, [], ["column_no", "category"], "slot"))
     flows = read_table(spark, data_dir, "labelled_flows").select("row_id", *CATEGORICAL)
     for column_no, column in enumerate(CATEGORICAL):
-        hot = F.struct(F.col("slot").cast("int").alias("slot"), F.concat(F.lit(f"{column}_"), "category").alias("name"))
-        known = slots.where(F.col("column_no") == column_no).select(F.col("category").alias(column), hot.alias(f"hot_{column}"))
+        name = F.concat(F.lit(f"{column}_"), "category")
+        known = slots.where(F.col("column_no") == column_no).select(
+            F.col("category").alias(column),
+            F.struct(F.col("slot").cast("int").alias("slot"), name.alias("name")).alias(f"hot_{column}"),
+        )
         flows = lookup(flows, known, [column], "left", spread_by=["row_id"])
     hot = F.array_compact(array_of(f"hot_{column}" for column in CATEGORICAL))
     return flows.select(
@@ -139,8 +143,7 @@ def rare_attack_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_names(spark: SparkSession, names: list[str], folder: str) -> None:
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(constant(names, "array<string>")).alias("slot", "feature"))
-    write_csv(listed, f"{folder}/selected_features")
+    write_csv(feature_slots(spark, names), f"{folder}/selected_features")
 
 
 def select_features_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -205,7 +208,8 @@ def prepare_features(
 
     With ``ordered``, validation takes the last fifth of the file instead of a stratified random fifth.
     """
-    store = store_features(spark, data_dir, f"{job_dir(spark, out_dir)}/features", "ordered" if ordered else "stratified")
+    strategy = "ordered" if ordered else "stratified"
+    store = store_features(spark, data_dir, f"{job_dir(spark, out_dir)}/features", strategy)
     names = constant(store.preprocessor.names, "array<string>")
     return store.rows.select("row_id", "subset", "y", names.alias("feature_names"), "features")
 
@@ -230,7 +234,8 @@ def prepare_balanced_features(
     best = selection.best_round(selection.eliminate(balanced.select("row_id", "y", "features"), len(names), step))
     selected = [names[slot] for slot in best.selected]
     holdout = vectors.where(~in_training).withColumn("synthetic", F.lit(False))
-    rows = balanced.select(*holdout.columns).unionByName(holdout).withColumn("features", selection.only_slots(best.selected))
+    rows = balanced.select(*holdout.columns).unionByName(holdout)
+    rows = rows.withColumn("features", selection.only_slots(best.selected))
     store = FeatureStore.write(rows, preprocessor.narrowed_to(selected), folder, "stratified, balanced")
     _write_names(spark, selected, folder)
 

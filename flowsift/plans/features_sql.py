@@ -50,7 +50,8 @@ FROM labelled_flows, fitted"""
 
 APPLY_PREPROCESSOR = f"""
 WITH {_USABLE_TRAIN}, {_FITTED}, {FIRST_ARRIVALS}
-SELECT flow_id, {_SCALED} || list_transform(known, lambda k: (k.category = {_CATEGORIES}[k.column_no])::DOUBLE) AS features,
+SELECT flow_id,
+       {_SCALED} || list_transform(known, lambda k: (k.category = {_CATEGORIES}[k.column_no])::DOUBLE) AS features,
        3 - len({_HOT}) AS n_unseen
 FROM arrivals, fitted WHERE {USABLE} AND len(known) > 0"""
 

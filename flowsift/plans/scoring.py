@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.detector import KINDS, Detector, model_class
+from flowsift.detectors.detector import KINDS, Detector
 from flowsift.detectors.training import side_by_side
 from flowsift.functions.decisions import confidence
 from flowsift.functions.metrics import binary_metrics, confusion_counts
@@ -66,7 +66,7 @@ def batch_score_detectors(
     Detectors that the output folder lacks are trained first. Each run adds its own folder per model.
     """
     out, run = job_dir(spark, out_dir), f"{utc_now():%Y%m%dT%H%M%S%f}"
-    kinds = [model] if model and model_class(model) else list(KINDS)
+    kinds = [model] if model else list(KINDS)
     if missing := [kind for kind in kinds if not Detector.is_saved(spark, tracked_artifact(out, kind))]:
         train_tracked(spark, data_dir, out, missing)
     test = read_learnable(spark, data_dir, "test")
@@ -84,7 +84,9 @@ def batch_score_detectors(
         return write_table(scored, f"{out}/predictions/model={kind}/run={run}").select(F.lit(kind).alias("model"), "*")
 
     predictions = union_all(side_by_side(spark, score, kinds))
-    summary = predictions.groupBy("model").agg(F.count("*").alias("n_samples"), F.avg("prediction").alias("attack_rate"))
+    summary = predictions.groupBy("model").agg(
+        F.count("*").alias("n_samples"), F.avg("prediction").alias("attack_rate")
+    )
     write_json(summary, f"{out}/prediction_summaries/run={run}")
     return predictions
 

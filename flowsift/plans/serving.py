@@ -83,7 +83,7 @@ def risk_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model's risks spread over confirmed attacks and normal flows, and what share alerts."""
     judged = read_judged_predictions(spark, data_dir, "model", "p_attack").where(is_finite("p_attack"))
-    judged = judged.select("model", binary_label(F.col("y") == 1).alias("truth"), risk_score(F.col("p_attack")).alias("risk"))
+    judged = judged.withColumns({"truth": binary_label(F.col("y") == 1), "risk": risk_score(F.col("p_attack"))})
     n_alerts = F.count_if(F.col("risk") >= ALERT_RISK)
     return judged.groupBy("model", "truth").agg(
         F.count("*").alias("n_predictions"),

@@ -25,7 +25,8 @@ FROM predictions"""
 
 RISK_DETECTION_RATES = f"""
 WITH {TRUTHS}
-SELECT model, if(y = 0, 'normal', 'attack') AS truth, count(*) AS n_predictions, count(*) FILTER (risk >= 75) AS n_alerts,
+SELECT model, if(y = 0, 'normal', 'attack') AS truth, count(*) AS n_predictions,
+       count(*) FILTER (risk >= 75) AS n_alerts,
        100 * n_alerts / n_predictions AS alert_pct, avg(risk) AS risk_mean, stddev_pop(risk) AS risk_std
 FROM ({RISK_DECISIONS}) JOIN truths USING (flow_id) WHERE risk IS NOT NULL GROUP BY model, truth"""
 

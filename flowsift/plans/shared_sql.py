@@ -30,7 +30,8 @@ def feature_values(source: str, keep: str = "") -> str:
 def confusion(truth: str, predicted: str) -> str:
     cells = {"tn": ("<=", "<="), "fp": ("<=", ">"), "fn": (">", "<="), "tp": (">", ">")}
     return ", ".join(
-        f"count(*) FILTER ({truth} {left} 0 AND {predicted} {right} 0) AS {name}" for name, (left, right) in cells.items()
+        f"count(*) FILTER ({truth} {left} 0 AND {predicted} {right} 0) AS {name}"
+        for name, (left, right) in cells.items()
     )
 
 
@@ -48,7 +49,8 @@ TRUTHS = f"""truths AS (
     FROM verdicts WHERE label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY flow_id ORDER BY labelled_at DESC, verdict_id DESC) = 1)"""
 PREDICTIONS = "predictions AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log)"
-HELD_OUT = f"held_out AS (SELECT model, {confusion('true_class', 'predicted_class')} FROM holdout_scores GROUP BY model)"
+HELD_OUT = f"""held_out AS (
+    SELECT model, {confusion("true_class", "predicted_class")} FROM holdout_scores GROUP BY model)"""
 
 
 def _first_bad_number(layout: Layout) -> str:
@@ -134,7 +136,8 @@ reference_bins AS (
 # Both need the flows in `reference`, the windows `w` in `named`, and their flows in `current`.
 CLOSED_PSI = f"""{REFERENCE_BINS}, {_WINDOWS},
 current_bins AS (
-    SELECT w, b.feature, bin_no, count(*) AS n FROM decile_bins b JOIN current_values v ON {_IN_CLOSED_BIN} GROUP BY ALL),
+    SELECT w, b.feature, bin_no, count(*) AS n
+    FROM decile_bins b JOIN current_values v ON {_IN_CLOSED_BIN} GROUP BY ALL),
 shares AS (
     SELECT w, feature, share AS r,
            greatest(coalesce(n, 0) / (sum(coalesce(n, 0)) OVER (PARTITION BY w, feature) + 1e-9), 1e-9) AS c
@@ -148,14 +151,16 @@ drift AS (
 SMOOTHED_PSI = f"""{_DECILES}, {_WINDOWS},
 sides AS (
     SELECT w, feature, x, 0 AS r, count(*) AS c FROM current_values GROUP BY ALL
-    UNION ALL SELECT w, feature, x, r, 0 FROM windows, (SELECT feature, x, count(*) AS r FROM reference_values GROUP BY ALL)),
+    UNION ALL SELECT w, feature, x, r, 0
+    FROM windows, (SELECT feature, x, count(*) AS r FROM reference_values GROUP BY ALL)),
 bins AS (
     SELECT w, s.feature, coalesce(bin_no, x) AS bin, sum(r) + 1e-6 AS r, sum(c) + 1e-6 AS c
     FROM sides s LEFT JOIN decile_bins b ON s.feature = b.feature AND n_distinct > 10
         AND (bin_no = 0 OR x >= lower_edge) AND (is_last OR x < upper_edge)
     GROUP BY ALL),
 shares AS (
-    SELECT w, feature, r / sum(r) OVER same AS r, c / sum(c) OVER same AS c FROM bins WINDOW same AS (PARTITION BY w, feature)),
+    SELECT w, feature, r / sum(r) OVER same AS r, c / sum(c) OVER same AS c
+    FROM bins WINDOW same AS (PARTITION BY w, feature)),
 drift AS (
     SELECT w, feature, n_current, coalesce(n_values, 0) AS n_values, round(coalesce(total, 0), 6) AS psi
     FROM (FROM windows, features) LEFT JOIN sizes USING (w, feature)

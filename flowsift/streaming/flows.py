@@ -25,6 +25,18 @@ from flowsift.streaming.replay import DELIVERIES, run_stream
 
 __all__ = ["stream_dedup_flows", "stream_score_flows", "stream_feature_drift", "stream_host_sequences"]
 
+_DAILY_PSI_SCHEMA = (
+    "ingest_day date, slot int, feature string, n_values bigint, counts array<bigint>, psi double, status string"
+)
+_HOST_SCHEMA = (
+    "host_id bigint, next_window bigint, waiting array<struct<"
+    "ingest_time: timestamp_ntz, record_id: bigint, flow_id: bigint, numbers: array<double>, batch: bigint>>"
+)
+_SEQUENCE_SCHEMA = (
+    "host_id bigint, window_no bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, "
+    "flow_ids array<bigint>, flow_values array<array<double>>"
+)
+
 
 def _run_on_new_flows(
     spark: SparkSession, data_dir: str, out: str, handle: BatchHandler, deliveries: int, follow: bool
@@ -104,8 +116,7 @@ def stream_feature_drift(
         write_table(psi.fit_baseline(read_split(spark, data_dir, "train")), f"{out}/baseline")
     baseline = spark.read.parquet(f"{out}/baseline")
     key = ["ingest_day", "slot"]
-    schema = "ingest_day date, slot int, feature string, n_values bigint, counts array<bigint>, psi double, status string"
-    drift = KeyedTable(spark, f"{out}/daily_psi", key, schema)
+    drift = KeyedTable(spark, f"{out}/daily_psi", key, _DAILY_PSI_SCHEMA)
 
     def add_up(rows: DataFrame) -> DataFrame:
         counts = F.array(*(F.sum(F.col("counts")[bin_no]) for bin_no in range(psi.N_BINS)))
@@ -137,10 +148,11 @@ def stream_host_sequences(
     per key, this lets many tasks share the flows of one busy host.
     """
     out = f"{job_dir(spark, out_dir)}/host_sequences"
-    step = "struct<ingest_time: timestamp_ntz, record_id: bigint, flow_id: bigint, numbers: array<double>, batch: bigint>"
-    hosts = KeyedTable(spark, f"{out}/hosts", ["host_id"], f"host_id bigint, next_window bigint, waiting array<{step}>")
+    hosts = KeyedTable(spark, f"{out}/hosts", ["host_id"], _HOST_SCHEMA)
 
     def handle(flows: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in hosts.increments():
+            return
         arrived = flows.where(F.isnotnull("host_id") & has_usable_features()).select(
             "host_id",
             *ARRIVAL_ORDER,
@@ -148,13 +160,12 @@ def stream_host_sequences(
             array_of(NUMERIC).alias("numbers"),
             F.lit(batch_id).cast("bigint").alias("batch"),
         )
-        if str(batch_id) in hosts.increments():
-            return
         known = hosts.read(arrived.select("host_id"))
         queue = arrived.unionByName(known.select("host_id", F.inline("waiting")))
         windows = cut_windows(queue, ["host_id"], ["batch", *ARRIVAL_ORDER], WINDOW_LENGTH)
         windows = lookup(windows, known.drop("waiting"), ["host_id"], "left", spread_by=["window_no"])
-        with cached(windows.withColumn("window_no", F.col("window_no") + F.coalesce("next_window", F.lit(0)))) as windows:
+        windows = windows.withColumn("window_no", F.col("window_no") + F.coalesce("next_window", F.lit(0)))
+        with cached(windows):
             is_full = F.size("steps") == WINDOW_LENGTH
             sequences = windows.where(is_full).select(
                 "host_id",
@@ -172,8 +183,4 @@ def stream_host_sequences(
             hosts.upsert(progress, str(batch_id))
 
     _run_on_new_flows(spark, data_dir, out, handle, deliveries, follow)
-    schema = (
-        "host_id bigint, window_no bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, "
-        "flow_ids array<bigint>, flow_values array<array<double>>"
-    )
-    return read_if_present(spark, f"{out}/sequences", schema).drop("batch")
+    return read_if_present(spark, f"{out}/sequences", _SEQUENCE_SCHEMA).drop("batch")

@@ -69,7 +69,8 @@ def stream_quarantine_rates(
     """Quarantine the messages whose record cannot be scored, and keep hourly counts of each outcome."""
     out = f"{job_dir(spark, out_dir)}/quarantine_rates"
     key = ["hour_start", "outcome"]
-    counts = KeyedTable(spark, f"{out}/hourly_counts", key, "hour_start timestamp_ntz, outcome string, n_messages bigint")
+    schema = "hour_start timestamp_ntz, outcome string, n_messages bigint"
+    counts = KeyedTable(spark, f"{out}/hourly_counts", key, schema)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.sum("n_messages").alias("n_messages"))

@@ -57,7 +57,8 @@ def test_rerunning_a_day_replaces_only_that_day_and_the_dashboard_reads_the_repo
     assert [path.parent.name for path, at in before.items() if path.stat().st_mtime_ns != at] == [f"day={day}"]
     assert spark.read.json(f"{out}/drift_summary").count() == len(days) == len(before)
     points = spark.read.parquet(f"{out}/metric_points.parquet").collect()
-    assert sorted((p.measured_at.date(), p.metric_value) for p in points) == sorted((d, r.max_psi) for d, r in days.items())
+    published = sorted((point.measured_at.date(), point.metric_value) for point in points)
+    assert published == sorted((row.event_day, row.max_psi) for row in days.values())
 
     history = dashboard.drift_report_history(spark, small_dir, reports_dir=f"{out}/daily_drift").collect()
     assert {row.window_name: row.n_current for row in history} == {str(d): row.n_flows for d, row in days.items()}

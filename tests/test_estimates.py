@@ -10,12 +10,11 @@ import pytest
 from flowsift.operators.evaluation import estimate_auc
 from flowsift.plans import drift, quality, serving
 from flowsift.plans.shared_sql import FIRST_ARRIVALS, PREDICTIONS, TRUTHS
-from tests.building import read_rows
 from tests.comparing import roc_auc, sql_rows
 
 
 def test_distinct_counts_are_close_and_ignore_repeats(spark, tables, medium_dir):
-    ids = [{name: row[name] for name in ("flow_id", "host_id", "ingest_time")} for row in read_rows(medium_dir, "live_flows")]
+    ids = sql_rows(medium_dir, "SELECT flow_id, host_id, ingest_time FROM live_flows")
     flows = [row | {"flow_id": row["flow_id"] * 5 + copy} for row in ids for copy in range(5)]
     days = sorted(quality.distinct_flows_approx(spark, tables(live_flows=flows)).collect())
     seen = {"flow": set(), "host": set()}
@@ -32,15 +31,15 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, tables, medium_dir)
 
 
 def test_estimated_auc_of_served_predictions_is_close(spark, awkward_dir):
-    judged = sql_rows(
-        awkward_dir, f"WITH {PREDICTIONS}, {TRUTHS} FROM predictions JOIN truths USING (flow_id) WHERE isfinite(p_attack)"
-    )
+    statement = f"WITH {PREDICTIONS}, {TRUTHS} FROM predictions JOIN truths USING (flow_id) WHERE isfinite(p_attack)"
+    judged = sql_rows(awkward_dir, statement)
     found = serving.roc_auc_approx(spark, awkward_dir).collect()
     assert sum(version.n_attacks + version.n_normals for version in found) == len(judged)
     for version in found:
         rows = [row for row in judged if (row["model"], row["model_version"]) == version[:2]]
         assert version.n_attacks == sum(row["y"] for row in rows)
-        assert version.auc == (pytest.approx(roc_auc(rows), abs=0.0022) if version.n_attacks * version.n_normals else None)
+        has_pairs = version.n_attacks and version.n_normals
+        assert version.auc == (pytest.approx(roc_auc(rows), abs=0.0022) if has_pairs else None)
 
 
 def test_estimated_auc_holds_for_crowded_scores_and_rare_attacks(spark):
@@ -52,9 +51,8 @@ def test_estimated_auc_holds_for_crowded_scores_and_rare_attacks(spark):
 
 
 def test_sketched_deciles_are_close_and_their_psi_is_exact(spark, medium_dir):
-    sides = sql_rows(medium_dir, "FROM labelled_flows WHERE split = 'train'"), sql_rows(
-        medium_dir, f"WITH {FIRST_ARRIVALS} FROM arrivals"
-    )
+    statements = "FROM labelled_flows WHERE split = 'train'", f"WITH {FIRST_ARRIVALS} FROM arrivals"
+    sides = [sql_rows(medium_dir, statement) for statement in statements]
     for found in drift.feature_drift_approx(spark, medium_dir).collect():
         columns = ([row[found.feature] for row in rows] for rows in sides)
         reference, current = (np.sort([x for x in column if x is not None and math.isfinite(x)]) for column in columns)

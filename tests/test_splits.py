@@ -25,7 +25,8 @@ def test_a_fifth_of_each_class_is_held_out(spark, sizes):
 
 def test_a_split_depends_on_the_seed_but_not_on_storage_or_position(spark):
     def held_out(rows, seed: int) -> set[int]:
-        return {row.row_id for row in splits.with_stratified_subset(rows, seed=seed).where("subset != 'train'").collect()}
+        split = splits.with_stratified_subset(rows, seed=seed)
+        return {row.row_id for row in split.where("subset != 'train'").collect()}
 
     rows = _rows(spark, 5000, 0)
     chosen = held_out(rows, 42)

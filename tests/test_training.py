@@ -32,7 +32,8 @@ def model_dir(spark, small_dir, tmp_path_factory) -> str:
 def test_prepared_features_do_not_depend_on_test_rows(spark, tables, small_dir):
     rows = features.prepare_features(spark, small_dir).collect()
     sizes = Counter((row.subset, row.y) for row in rows)
-    assert all(sizes["validation", y] == math.floor(0.2 * (sizes["train", y] + sizes["validation", y]) + 0.5) for y in (0, 1))
+    for y in (0, 1):
+        assert sizes["validation", y] == math.floor(0.2 * (sizes["train", y] + sizes["validation", y]) + 0.5)
     assert {(len(row.feature_names), len(row.features)) for row in rows} == {(25, 25)}
     assert all(0 <= min(row.features) and max(row.features) <= 1 for row in rows if row.subset == "train")
 
@@ -49,7 +50,7 @@ def test_importance_selects_the_features_that_carry_the_label(spark, tables):
     assert [(row.new_slot, row.slot) for row in rows if row.selected] == list(enumerate([*range(23), 40, 41]))
 
 
-def test_recursive_elimination_can_drop_one_feature_per_round_or_many(spark, small_dir):
+def test_recursive_elimination_drops_the_given_number_per_round(spark, small_dir):
     rounds = features.select_features_recursive(spark, small_dir, step=60).collect()
     assert [each.n_features for each in rounds] == [*range(rounds[0].n_features, 25, -60), 25]
     assert all(set(later.feature_names) < set(earlier.feature_names) for earlier, later in zip(rounds, rounds[1:]))
@@ -59,7 +60,8 @@ def test_recursive_elimination_can_drop_one_feature_per_round_or_many(spark, sma
 
 
 def test_only_the_training_subset_is_balanced(spark, small_dir, tmp_path):
-    found = {row[:2]: row for row in features.prepare_balanced_features(spark, small_dir, str(tmp_path), step=200).collect()}
+    summary = features.prepare_balanced_features(spark, small_dir, str(tmp_path), step=200)
+    found = {(row.subset, row.y): row for row in summary.collect()}
     assert len({found["train", y].n_original + found["train", y].n_synthetic for y in (0, 1)}) == 1
     assert found["holdout", 0].n_synthetic == found["holdout", 1].n_synthetic == 0
     stored = spark.read.parquet(f"{tmp_path}/balanced_features/vectors")
@@ -85,7 +87,7 @@ def test_impossible_release_options_are_refused(spark, small_dir, options):
 
 def test_the_sequence_job_scores_every_twentieth_test_flow(spark, medium_dir):
     rows = sorted(rows_of(training.train_sequence_detector(spark, medium_dir)), key=lambda row: row["window_no"])
-    test_ids = sorted(row.row_id for row in features.read_learnable(spark, medium_dir, "test").select("row_id").collect())
+    test_ids = sorted(row.row_id for row in features.read_learnable(spark, medium_dir, "test").collect())
     assert [row["last_row_id"] for row in rows] == test_ids[19::20]
     assert roc_auc(rows) >= 0.75
 
@@ -157,7 +159,7 @@ def test_retraining_scores_the_judged_flows_after_the_cutoff(spark, small_dir):
 
 def test_equal_records_score_equally_however_they_are_spelt(spark, tables, model_dir):
     respelt = json.dumps({"record": dict(reversed(make.features(src_bytes="2.5e2").items()))})
-    bodies = [make.body(src_bytes=250), respelt, make.body(service="unseen"), make.body(service=None), make.body(hot="x")]
+    bodies = [make.body(src_bytes=250), respelt, make.body(service="unseen"), make.body(service=None), "{}"]
     data_dir = tables(replay_messages=[make.message(n, text) for n, text in enumerate(bodies)] * 2)
     rows = sorted(scoring.score_raw_records(spark, data_dir, model_dir=model_dir).collect())
     assert [row.accepted for row in rows] == [True, True, True, True, False]
@@ -169,7 +171,8 @@ def test_stream_scores_equal_batch_scores(spark, awkward_dir, model_dir):
     flows = first_arrivals(read_table(spark, awkward_dir, "live_flows"))
     batch = Detector.load(spark, model_dir).score(flows.where(has_usable_features()), "record_id")
     assert len(streamed) == flows.count()
-    assert {r.record_id: r.p_attack for r in streamed if r.accepted} == {r.record_id: r.p_attack for r in batch.collect()}
+    batch_scores = dict(batch.select("record_id", "p_attack").collect())
+    assert {row.record_id: row.p_attack for row in streamed if row.accepted} == batch_scores
     assert all((row.decision == "alert") == (row.p_attack >= 0.75) for row in streamed if row.accepted)
 
 
@@ -182,10 +185,12 @@ def test_the_monitor_reports_performance_only_where_there_are_labels(spark, awkw
         assert day.feature_status == drift[day.event_day]["overall_status"]
         assert (day.rate_alert is None) == (day.n_scored == 0)
         (report,) = tmp_path.glob(f"daily_drift/day={day.event_day}/drift_report_*.json")
-        assert ("performance_drift" in json.loads(report.read_text())) == (day.n_labelled > 0) == (day.accuracy is not None)
+        assert ("performance_drift" in json.loads(report.read_text())) == (day.n_labelled > 0)
+        assert (day.accuracy is None) == (day.n_labelled == 0)
 
 
 def test_more_noise_drifts_more(spark, small_dir, model_dir):
-    first, second = sorted(scoring.drift_noise_drill(spark, small_dir, model_dir=model_dir, windows=2, noise_step=0.2).collect())
+    drill = scoring.drift_noise_drill(spark, small_dir, model_dir=model_dir, windows=2, noise_step=0.2)
+    first, second = sorted(drill.collect())
     assert (first.noise_level, second.noise_level) == (0.2, 0.4)
     assert second.overall_status != "STABLE" and second.accuracy < second.reference_accuracy

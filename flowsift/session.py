@@ -20,7 +20,10 @@ DEFAULTS = {
 def build_session(name: str = "flowsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and the cluster's configuration win over ``DEFAULTS``."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
+    defaults, context = dict(DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     shared_dir(spark)

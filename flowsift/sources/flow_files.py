@@ -61,7 +61,7 @@ def read_flow_files(
         file_id,
         F.lit(layout.dataset_id).alias("dataset_id"),
         F.lit(split).alias("split"),
-        "file_name",
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.coalesce(F.lit(declared_rows), "n_rows").cast("bigint").alias("declared_rows"),
         F.convert_timezone(None, F.lit("UTC"), "file_modification_time").alias("landed_at"),
     )

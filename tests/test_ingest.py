@@ -74,11 +74,12 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
 
 
 def test_plain_csv_files_become_training_rows_in_file_order(spark, tmp_path):
-    source = tmp_path / "flows.txt"
+    source = tmp_path / "my flows+.txt"
     source.write_bytes("".join(f"{nsl_line(duration=str(n))}\r\n" for n in range(30)).encode())
     data_dir = str(tmp_path / "data")
     for _ in range(2):
-        assert ingest.import_flow_files(spark, data_dir, files=str(source)).count() == 1
+        listed = ingest.import_flow_files(spark, data_dir, files=str(source))
+        assert [file.file_name for file in listed.collect()] == [source.name]
     assert ingest.validate_raw_files(spark, data_dir).first().passed
     flows = ingest.build_labelled_flows(spark, data_dir, data_dir)
     assert sorted(flows.select("row_id", "duration", "difficulty").collect()) == [(n, n, 0) for n in range(30)]

@@ -19,7 +19,7 @@ from flowsift.detectors.training import arrange, as_examples
 from flowsift.functions.decisions import anomaly_score
 from flowsift.operators.anomaly import error_thresholds
 from flowsift.operators.matrices import row_products, to_matrix
-from flowsift.sources.storage import cached, read_document, write_document
+from flowsift.storage import cached, read_document, write_document
 
 _MIN_ROWS_PER_TASK = 20_000
 

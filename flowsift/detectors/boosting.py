@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from flowsift.detectors.training import arrange
 from flowsift.operators.matrices import ship_with_tasks, sum_arrays, to_matrix
 from flowsift.schemas import SEED
-from flowsift.sources.storage import cached, read_document, write_document
+from flowsift.storage import cached, read_document, write_document
 
 N_BINS = 32
 L2_PENALTY = 1.0

@@ -16,7 +16,7 @@ from flowsift.detectors.kernel_svm import KernelSvm
 from flowsift.detectors.sequence import SequenceNetwork
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.schemas import NSL, Layout
-from flowsift.sources.storage import cached, exists, read_document, write_document
+from flowsift.storage import cached, exists, read_document, write_document
 
 Model = Forest | BoostedTrees | KernelSvm | Autoencoder | SequenceNetwork
 

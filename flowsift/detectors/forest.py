@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsift.detectors.training import arrange, as_examples, fit_model, with_probabilities
 from flowsift.schemas import SEED
-from flowsift.sources.storage import cached
+from flowsift.storage import cached
 
 _MIN_ROWS_PER_TASK = 5000
 

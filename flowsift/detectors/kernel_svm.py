@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowsift.detectors.training import arrange, as_examples, fit_model
 from flowsift.operators.matrices import from_matrix, row_products, ship_with_tasks, to_matrix
 from flowsift.schemas import SEED
-from flowsift.sources.storage import cached, read_document, write_document
+from flowsift.storage import cached, read_document, write_document
 
 _MIN_ROWS_PER_TASK = 20_000
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowsift.detectors.training import arrange, as_examples, fit_model, with_probabilities
 from flowsift.operators.sequences import WINDOW_LENGTH, full_windows
 from flowsift.schemas import SEED
-from flowsift.sources.storage import cached, materialize, read_document, write_document
+from flowsift.storage import cached, materialize, read_document, write_document
 
 EPOCHS, PATIENCE = 12, 3
 # How much of its state each of the three memories keeps from one flow to the next.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.partitioning import with_computed
-from flowsift.sources.storage import shared_dir
+from flowsift.storage import shared_dir
 
 MAX_ROWS_PER_TASK = 500_000
 CONCURRENT_FITS = 5

@@ -14,7 +14,8 @@ from flowsift.detectors.training import side_by_side
 from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.operators.splits import with_folds
-from flowsift.sources.storage import cached
+from flowsift.sources.tables import small_table
+from flowsift.storage import cached
 
 
 class Candidate(NamedTuple):
@@ -42,4 +43,4 @@ def cross_validate(flows: DataFrame, candidates: Sequence[Candidate], n_folds: i
 
         trials = side_by_side(spark, trial, product(range(n_folds), candidates))
     schema = "model string, settings string, fold int, tn bigint, fp bigint, fn bigint, tp bigint"
-    return spark.createDataFrame(trials, schema).withColumns(binary_metrics())
+    return small_table(spark, trials, schema).withColumns(binary_metrics())

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flowsift.schemas import CATEGORICAL, NUMERIC
 
@@ -59,9 +60,9 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
 
 
-def constant(value: Any, ddl: str) -> Column:
+def constant(value: Any, ddl: str | ArrayType) -> Column:
     """A nested Python value as one literal of the given type, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
+    return F.from_json(F.lit(json.dumps(value, default=datetime.isoformat)), ddl)
 
 
 def moment(value: datetime) -> Column:

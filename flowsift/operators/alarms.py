@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.functions.decisions import alarm_state
+from flowsift.functions.decisions import MAX_PSI, alarm_state
 from flowsift.functions.values import is_finite, period_start
-from flowsift.sources.reports import MAX_PSI
 
 PERIOD_MINUTES = 5
 _GAP_CHUNK = 4096

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.operators.ordering import exact_percentiles
-from flowsift.sources.storage import materialize
+from flowsift.storage import materialize
 
 NORMAL_ERROR_PERCENTILE = 95
 

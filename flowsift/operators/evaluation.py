@@ -11,7 +11,7 @@ from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.functions.values import constant, is_finite
 from flowsift.operators.joins import lookup
 from flowsift.operators.ordering import running_totals
-from flowsift.sources.storage import materialize
+from flowsift.storage import materialize
 
 # Each class's scores are summed up by this many quantiles, each off by at most 1/accuracy in rank.
 # The estimated AUC is then within 1/500 + 2/10000 of the true one.

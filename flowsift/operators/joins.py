@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from flowsift.operators.partitioning import shuffle_width
-from flowsift.sources.storage import materialize
+from flowsift.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flowsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from flowsift.functions.values import constant, parse_numbers
 from flowsift.operators.joins import broadcast_if_small, lookup
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, NSL, Layout
-from flowsift.sources.flow_files import Delivery
+
+
+class Delivery(NamedTuple):
+    """Files in the shape of ``landing_files`` and their text in the shape of ``raw_lines``."""
+
+    files: DataFrame
+    lines: DataFrame
 
 
 def _by_layout(value: Callable[[Layout], Column | int | bool | str]) -> Column:
@@ -121,7 +128,7 @@ def bad_lines(diagnosed: DataFrame) -> DataFrame:
 
 
 def check_files(described: Delivery, taxonomy: DataFrame | None) -> DataFrame:
-    """Add to each file its counts of data lines and faults, and whether it ``passed`` as a whole."""
+    """Add to each file its counts of data lines, the names of its ``faults``, and whether it ``passed`` as a whole."""
     counts = {
         "n_rows": F.count("*"),
         "n_bad_width": F.count_if(~F.col("width_ok")),
@@ -130,9 +137,15 @@ def check_files(described: Delivery, taxonomy: DataFrame | None) -> DataFrame:
     lines = with_shape_checks(data_lines(described), taxonomy)
     tallies = lines.groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
     files = described.files.join(tallies, "file_id", "left").fillna(0, list(counts))
-    count_ok = F.col("n_rows").eqNullSafe(F.col("declared_rows"))
-    no_faults = F.col("n_bad_width") + F.col("n_bad_label") == 0
-    return files.withColumns({"count_ok": count_ok, "passed": F.col("header_ok") & count_ok & no_faults})
+    files = files.withColumn("count_ok", F.col("n_rows").eqNullSafe(F.col("declared_rows")))
+    found = {
+        "bad_header": ~F.col("header_ok"),
+        "bad_width": F.col("n_bad_width") > 0,
+        "bad_label": F.col("n_bad_label") > 0,
+        "bad_row_count": ~F.col("count_ok"),
+    }
+    faults = F.array_compact(F.array(*(F.when(present, name) for name, present in found.items())))
+    return files.withColumns({"faults": faults, "passed": F.size(faults) == 0})
 
 
 def with_identity(lines: DataFrame, layout: Layout) -> DataFrame:

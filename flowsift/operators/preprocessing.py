@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import array_of, constant, finite_or_null
-from flowsift.schemas import DATASET_VERSION, NSL, SEED, Layout
-from flowsift.sources.storage import read_document, write_document
-from flowsift.sources.tables import require_columns
+from flowsift.schemas import DATASET_VERSION, NSL, SEED, Layout, require_columns
+from flowsift.storage import read_document, write_document
 
 # A dense vector has one slot per category, so a larger vocabulary could not be used anyway.
 MAX_CATEGORIES = 100_000
@@ -55,7 +54,7 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, flows: DataFrame, layout: Layout = NSL) -> Preprocessor:
-        require_columns(flows, (*layout.numeric_features, *layout.categorical), "The training data")
+        require_columns(flows.columns, (*layout.numeric_features, *layout.categorical), "The training data")
         seen = sorted(distinct_categories(flows, layout.categorical).limit(MAX_CATEGORIES + 1).collect())
         if len(seen) > MAX_CATEGORIES:
             raise ValueError(f"More than {MAX_CATEGORIES} categories do not fit in a dense feature vector")
@@ -88,7 +87,7 @@ class Preprocessor:
 
     def transform(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
         """The ``keep`` columns and each flow's vector, ``features``. An unseen category sets no indicator."""
-        require_columns(flows, (*self.bounds, *self.categories), "The input")
+        require_columns(flows.columns, (*self.bounds, *self.categories), "The input")
         vector = F.concat(scaled(self.bounds), *(self._indicators(column) for column in self.categories))
         return flows.select(*keep, vector.alias("features"))
 
@@ -106,18 +105,6 @@ class Preprocessor:
         position = F.coalesce(F.array_position(self._known(column), F.col(column)), F.lit(0)).cast("int")
         return F.slice(strip, size + 2 - position, size)
 
-    def slots(self, spark: SparkSession) -> DataFrame:
-        """The feature schema as a table with one row per slot."""
-        numeric = [("numeric", name, None, low, high) for name, (low, high) in self.bounds.items()]
-        indicators = [
-            ("category", column, value, None, None) for column, values in self.categories.items() for value in values
-        ]
-        return spark.createDataFrame(
-            [(slot, name, *rest) for slot, (name, rest) in enumerate(zip(self.names, numeric + indicators))],
-            "slot int, feature string, kind string, source_column string, category string, "
-            "min_value double, max_value double",
-        )
-
     def save(self, spark: SparkSession, folder: str) -> None:
         write_document(spark, f"{folder}/preprocessor.json", {"feature_names": self.names, **asdict(self)})
 

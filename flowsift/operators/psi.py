@@ -19,7 +19,7 @@ from flowsift.functions.decisions import feature_status
 from flowsift.operators.dedup import top_rows
 from flowsift.operators.long_form import feature_slots, finite_values
 from flowsift.operators.ordering import exact_percentiles
-from flowsift.sources.storage import materialize
+from flowsift.storage import materialize
 
 N_BINS = 10
 SHARE_FLOOR, SMOOTHING = 1e-9, 1e-6

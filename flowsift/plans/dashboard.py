@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowsift.operators.ordering import number_rows
 from flowsift.sources.reports import parse_reports, read_report_folders
-from flowsift.sources.storage import job_dir, materialize
 from flowsift.sources.tables import read_table, write_json
+from flowsift.storage import job_dir, materialize
 
 __all__ = ["drift_dashboard_cards", "drift_report_history", "drift_latest_top_features"]
 

@@ -11,11 +11,11 @@ from flowsift.detectors.detector import Detector
 from flowsift.operators import lines as line_ops
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.labels import UNKNOWN_FAMILY_CODE, learnable, with_family
-from flowsift.plans.features import read_learnable
+from flowsift.plans.inputs import read_learnable, read_taxonomy
 from flowsift.schemas import FAMILIES, UNSW
 from flowsift.sources.flow_files import read_delivery
-from flowsift.sources.storage import job_dir, write_document
 from flowsift.sources.tables import read_table, stage
+from flowsift.storage import job_dir, write_document
 
 __all__ = [
     "detect_random_forest",
@@ -73,7 +73,7 @@ def detect_reconstruction_anomaly(spark: SparkSession, data_dir: str, out_dir: s
 
 def classify_attack_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a five-class forest, and name the traffic family of each test flow."""
-    taxonomy = read_table(spark, data_dir, "attack_families")
+    taxonomy = read_taxonomy(spark, data_dir)
     code = F.col("family_code")
     target = F.when(code.between(0, len(FAMILIES) - 1), code).otherwise(UNKNOWN_FAMILY_CODE)
     train, test = (

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.decisions import ACCURACY_TOLERANCE, PSI_CRITICAL
 from flowsift.functions.values import finite_or_null, moment, ratio, utc_now
 from flowsift.operators import psi
-from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.drift_reports import by_falling_psi, nested_report, rate_alert, rate_change, summarise
 from flowsift.operators.evaluation import measure, measure_holdout
 from flowsift.operators.partitioning import union_all
-from flowsift.plans.serving import read_judged_predictions, read_predictions
+from flowsift.plans.inputs import (
+    read_daily_flows,
+    read_judged_predictions,
+    read_live_flows,
+    read_predictions,
+    read_split,
+)
 from flowsift.schemas import DATASET_VERSION, NSL
 from flowsift.sources import reports
-from flowsift.sources.storage import exists, job_dir, materialize
-from flowsift.sources.tables import read_split, read_table, write_json, write_table
+from flowsift.sources.tables import read_table, write_json, write_table
+from flowsift.storage import exists, job_dir, materialize
 
 __all__ = [
     "drift_reference_bins",
@@ -32,20 +37,6 @@ __all__ = [
 ]
 
 
-def read_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live flow once, with the ``event_day`` on which it happened. Flows without a time are left out."""
-    flows = first_arrivals(read_table(spark, data_dir, "live_flows"))
-    return flows.where(F.isnotnull("event_time")).withColumn("event_day", F.to_date("event_time"))
-
-
-def write_daily_reports(days: DataFrame, out: str, run_time: datetime, **sections: Column) -> None:
-    """Write each summarised day's report to a folder of its own, and publish its MaxPSI."""
-    name = F.col("event_day").cast("string")
-    folder = F.concat(F.lit(f"{out}/daily_drift/day="), name)
-    reports.write_drift_reports(days, folder, name, nested_report(name, run_time, **sections))
-    reports.publish_max_psi(days, out, name, F.col("event_day"), run_time)
-
-
 def _with_dataset(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"dataset_id": F.lit(NSL.dataset_id), "dataset_version": F.lit(DATASET_VERSION)})
 
@@ -103,7 +94,7 @@ def drift_daily_reports(
         flows = flows.where(F.col("event_day") == day)
     days = materialize(summarise(psi.feature_drift(flows, baseline, ["event_day"]), ["event_day"]))
 
-    write_daily_reports(days, out, run_time)
+    reports.write_daily_reports(days, out, run_time)
     if exists(spark, f"{out}/daily_drift"):
         stored = reports.parse_reports(reports.read_report_folders(spark, f"{out}/daily_drift"))
         overview = stored.select("report.window", "report.feature_drift.*").select(
@@ -125,7 +116,7 @@ def feature_drift_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of all live traffic over estimated training deciles, for when exact ones cost too much."""
     baseline = psi.fit_approximate_baseline(read_split(spark, data_dir, "train"))
-    drift = psi.feature_drift(first_arrivals(read_table(spark, data_dir, "live_flows")), baseline)
+    drift = psi.feature_drift(read_live_flows(spark, data_dir), baseline)
     sizes = F.col("reference_values").alias("n_reference"), F.col("n_values").alias("n_current")
     return drift.select("feature", *sizes, "deciles", "psi", "status")
 

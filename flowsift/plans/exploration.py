@@ -11,9 +11,10 @@ from flowsift.operators.dedup import top_rows
 from flowsift.operators.labels import with_family, with_target
 from flowsift.operators.long_form import feature_slots, finite_values
 from flowsift.operators.ordering import exact_percentiles
+from flowsift.plans.inputs import read_split, read_taxonomy
 from flowsift.schemas import CATEGORICAL
-from flowsift.sources.storage import job_dir, materialize, write_document
-from flowsift.sources.tables import read_split, read_table
+from flowsift.sources.tables import read_table
+from flowsift.storage import job_dir, materialize, write_document
 
 __all__ = [
     "encode_labels",
@@ -39,7 +40,7 @@ def encode_labels(
     With ``strict``, the job fails if there are any.
     """
     flows = read_table(spark, data_dir, "labelled_flows")
-    encoded = with_family(flows, read_table(spark, data_dir, "attack_families")).withColumn("y", attack_flag())
+    encoded = with_family(flows, read_taxonomy(spark, data_dir)).withColumn("y", attack_flag())
     counts = encoded.agg(F.count("*").alias("n_rows"), F.count_if(~F.col("known")).alias("n_unknown")).first()
     write_document(spark, f"{job_dir(spark, out_dir)}/label_report.json", counts.asDict())
     if strict and counts.n_unknown:
@@ -71,7 +72,7 @@ def attack_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = read_table(spark, data_dir, "labelled_flows").where(F.isnotnull("label"))
     labels = flows.groupBy("split", "label").agg(F.count("*").alias("n_flows"))
     families = (
-        with_family(labels, read_table(spark, data_dir, "attack_families"))
+        with_family(labels, read_taxonomy(spark, data_dir))
         .groupBy("split", "attack_family")
         .agg(F.sum("n_flows").alias("n_flows"), F.count_distinct("clean_label").alias("n_labels"))
     )
@@ -116,7 +117,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histograms of four traffic features per family, without each feature's top percent."""
-    flows = with_family(read_split(spark, data_dir, "train"), read_table(spark, data_dir, "attack_families"))
+    flows = with_family(read_split(spark, data_dir, "train"), read_taxonomy(spark, data_dir))
     group = ["feature", "attack_family"]
     values = flows.unpivot("attack_family", HISTOGRAM_FEATURES, "feature", "value").where(is_finite("value"))
     counts = materialize(values.groupBy(*group, "value").agg(F.count("*").alias("n")))

@@ -10,15 +10,16 @@ from flowsift.functions.values import array_of, constant, finite_or_null, has_us
 from flowsift.operators import smote, splits
 from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.joins import lookup
-from flowsift.operators.labels import learnable, with_family
+from flowsift.operators.labels import with_family
 from flowsift.operators.long_form import feature_slots
 from flowsift.operators.neighbours import nearest_neighbours
 from flowsift.operators.ordering import number_rows
 from flowsift.operators.preprocessing import Preprocessor, distinct_categories, fit_bounds, scaled
+from flowsift.plans.inputs import read_learnable, read_split, read_taxonomy
 from flowsift.schemas import CATEGORICAL, NUMERIC
 from flowsift.sources.feature_store import FeatureStore
-from flowsift.sources.storage import cached, job_dir, materialize
-from flowsift.sources.tables import read_split, read_table, stage, write_csv, write_json, write_table
+from flowsift.sources.tables import read_table, small_table, stage, write_csv, write_json, write_table
+from flowsift.storage import cached, job_dir, materialize
 
 __all__ = [
     "fit_preprocessor",
@@ -37,16 +38,20 @@ __all__ = [
 RARE_FAMILIES = ("R2L", "U2R")
 
 
-def read_learnable(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """A split's flows that have a label and usable features, with their target ``y``."""
-    return learnable(read_split(spark, data_dir, split))
-
-
 def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store scaling bounds and categories, and list the resulting feature slots."""
     out = job_dir(spark, out_dir)
     Preprocessor.fit(read_learnable(spark, data_dir, "train")).save(spark, out)
-    return Preprocessor.load(spark, out).slots(spark)
+    stored = Preprocessor.load(spark, out)
+    sources = [("numeric", name, None, low, high) for name, (low, high) in stored.bounds.items()]
+    for column, values in stored.categories.items():
+        sources += [("category", column, value, None, None) for value in values]
+    return small_table(
+        spark,
+        [(slot, name, *source) for slot, (name, source) in enumerate(zip(stored.names, sources))],
+        "slot int, feature string, kind string, source_column string, category string, "
+        "min_value double, max_value double",
+    )
 
 
 def apply_preprocessor(
@@ -109,7 +114,7 @@ def _training_vectors(spark: SparkSession, data_dir: str, label: str) -> DataFra
     flows = read_learnable(spark, data_dir, "train")
     preprocessor = Preprocessor.fit(flows)
     if label != "y":
-        flows = with_family(flows, read_table(spark, data_dir, "attack_families"))
+        flows = with_family(flows, read_taxonomy(spark, data_dir))
     return stage(preprocessor.transform(flows, "row_id", label))
 
 
@@ -134,7 +139,7 @@ def smote_families(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def rare_attack_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact five nearest neighbours, within its family, of every rare training attack."""
     flows = read_learnable(spark, data_dir, "train")
-    rare = with_family(flows, read_table(spark, data_dir, "attack_families"))
+    rare = with_family(flows, read_taxonomy(spark, data_dir))
     rare = rare.where(F.col("attack_family").isin(*RARE_FAMILIES))
     vectors = materialize(Preprocessor.fit(flows).transform(rare, "row_id", "attack_family"))
     found = nearest_neighbours(vectors, "attack_family", smote.N_NEIGHBOURS)
@@ -153,7 +158,8 @@ def select_features_importance(spark: SparkSession, data_dir: str, out_dir: str
     kept = sorted(selection.by_importance(importances)[: selection.N_SELECTED])
     new_slots = {slot: new_slot for new_slot, slot in enumerate(kept)}
     _write_names(spark, [names[slot] for slot in kept], job_dir(spark, out_dir))
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [(name, slot, importances[slot], slot in new_slots, new_slots.get(slot)) for slot, name in enumerate(names)],
         "feature string, slot int, importance double, selected boolean, new_slot int",
     )
@@ -175,7 +181,8 @@ def select_features_recursive(
         held = [names[slot] for slot in sorted(each.ranked_slots)]
         return round_no, len(held), held, each.cv_f1, each is best, selected if each is best else None
 
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [describe(round_no, each) for round_no, each in enumerate(rounds, start=1)],
         "round_no int, n_features int, feature_names array<string>, cv_f1 double, is_best boolean, "
         "selected array<string>",
@@ -198,7 +205,8 @@ def store_features(spark: SparkSession, data_dir: str, folder: str, strategy: st
         preprocessor = selection.fit_narrow_preprocessor(training.where(F.col("subset") == "train"))
         flows = training.unionByName(read_learnable(spark, data_dir, "test").withColumn("subset", F.lit("test")))
         vectors = preprocessor.transform(flows, "row_id", "subset", "y")
-        return FeatureStore.write(vectors, preprocessor, folder, strategy)
+        n_input = sum(read_split(spark, data_dir, split).count() for split in ("train", "test"))
+        return FeatureStore.write(vectors, preprocessor, folder, strategy, rows_left_out=n_input - flows.count())
 
 
 def prepare_features(
@@ -226,7 +234,7 @@ def prepare_balanced_features(
     flows = splits.with_stratified_subset(read_learnable(spark, data_dir, "train"), held_out="holdout")
     in_training = F.col("subset") == "train"
     preprocessor = Preprocessor.fit(flows.where(in_training))
-    flows = with_family(flows, read_table(spark, data_dir, "attack_families"))
+    flows = with_family(flows, read_taxonomy(spark, data_dir))
     vectors = stage(preprocessor.transform(flows, "row_id", "y", "family_code", "subset"), ["subset"])
     balanced = stage(smote.balance(vectors.where(in_training), "y", inherit=["family_code", "subset"]))
 
@@ -236,7 +244,8 @@ def prepare_balanced_features(
     holdout = vectors.where(~in_training).withColumn("synthetic", F.lit(False))
     rows = balanced.select(*holdout.columns).unionByName(holdout)
     rows = rows.withColumn("features", selection.only_slots(best.selected))
-    store = FeatureStore.write(rows, preprocessor.narrowed_to(selected), folder, "stratified, balanced")
+    left_out = read_split(spark, data_dir, "train").count() - vectors.count()
+    store = FeatureStore.write(rows, preprocessor.narrowed_to(selected), folder, "stratified, balanced", left_out)
     _write_names(spark, selected, folder)
 
     return store.rows.groupBy("subset", "y").agg(

@@ -9,23 +9,25 @@ from flowsift.functions.labels import attack_flag, clean_label
 from flowsift.operators import lines as line_ops
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import lookup
-from flowsift.operators.labels import standard_taxonomy
+from flowsift.operators.lines import Delivery
 from flowsift.operators.ordering import number_rows
 from flowsift.operators.partitioning import union_all, with_computed
+from flowsift.plans.inputs import read_taxonomy
 from flowsift.schemas import CATEGORICAL, FEATURE_SCHEMA_VERSION, FEATURES, LAYOUTS, NSL, UNSW, Layout
 from flowsift.sources import raw_zone
-from flowsift.sources.flow_files import Delivery, read_delivery, read_flow_files, scan_strict
-from flowsift.sources.storage import cached, exists, job_dir, materialize
+from flowsift.sources.flow_files import read_delivery, read_flow_files, scan_strict
 from flowsift.sources.tables import (
     no_rows,
     read_if_present,
     read_table,
     register_table,
     stage,
+    standard_taxonomy,
     table_path,
     write_json,
     write_table,
 )
+from flowsift.storage import cached, exists, job_dir, materialize
 
 __all__ = [
     "import_flow_files",
@@ -97,7 +99,7 @@ def land_raw_files(
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header, field counts, labels and announced row count."""
     described = line_ops.describe_files(read_delivery(spark, data_dir))
-    return line_ops.check_files(described, read_table(spark, data_dir, "attack_families")).select(*_VERDICT)
+    return line_ops.check_files(described, read_taxonomy(spark, data_dir)).select(*_VERDICT)
 
 
 def _curate(
@@ -106,9 +108,9 @@ def _curate(
     """Curate the files of one layout that pass every check, and catalogue them as ``flows_<layout>``."""
     out = job_dir(spark, out_dir)
     delivery = raw_zone.read_raw_zone(spark, raw_dir) if raw_dir else read_delivery(spark, data_dir)
-    taxonomy = read_table(spark, data_dir, "attack_families") if layout is NSL else None
+    taxonomy = read_taxonomy(spark, data_dir) if layout is NSL else None
     files = materialize(line_ops.check_files(line_ops.describe_files(delivery, [layout]), taxonomy))
-    refused = files.where(~F.col("passed")).select("file_name", "declared_rows", *_VERDICT)
+    refused = files.where(~F.col("passed")).select("file_name", "faults", "declared_rows", *_VERDICT)
     write_json(refused, f"{out}/refused/{layout.dataset_id}")
 
     lines = line_ops.data_lines(Delivery(files.where("passed"), delivery.lines))
@@ -166,7 +168,7 @@ def unsw_category_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every unusable line with its origin, in folders by data set and reason."""
     lines = line_ops.data_lines(line_ops.describe_files(read_delivery(spark, data_dir)))
-    diagnosed = line_ops.diagnose(lines, read_table(spark, data_dir, "attack_families"))
+    diagnosed = line_ops.diagnose(lines, read_taxonomy(spark, data_dir))
     return _quarantine(diagnosed, job_dir(spark, out_dir)).drop("file_name", "landed_at")
 
 
@@ -226,7 +228,7 @@ def _reconcile(
 def _build_lake(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write lake and quarantine. Returns the lake's flows and the checked reconciliation."""
     described = line_ops.describe_files(read_delivery(spark, data_dir))
-    taxonomy = read_table(spark, data_dir, "attack_families")
+    taxonomy = read_taxonomy(spark, data_dir)
     with cached(line_ops.diagnose(line_ops.data_lines(described), taxonomy)) as lines:
         quarantine = _quarantine(lines, out)
         usable = lines.where(F.col("reason").isNull())
@@ -312,7 +314,7 @@ def scan_raw_strict(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = job_dir(spark, out_dir)
     delivery = read_delivery(spark, data_dir)
     described = line_ops.describe_files(delivery)
-    diagnosed = line_ops.diagnose(line_ops.data_lines(described), read_table(spark, data_dir, "attack_families"))
+    diagnosed = line_ops.diagnose(line_ops.data_lines(described), read_taxonomy(spark, data_dir))
     flawless = described.files.where("header_ok").join(
         line_ops.bad_lines(diagnosed).select("file_id").distinct(), "file_id", "left_anti"
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flowsift.operators.messages import check_records, record_features, text_flow_id
 from flowsift.schemas import FEATURES, FEATURES_DDL
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.storage import cached, job_dir
 from flowsift.sources.tables import read_table, replace_partitions, stage
+from flowsift.storage import cached, job_dir
 
 __all__ = ["record_contract_check", "merge_replay_flows"]
 

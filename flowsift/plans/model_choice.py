@@ -12,8 +12,9 @@ from flowsift.detectors.training import side_by_side
 from flowsift.detectors.validation import Candidate, cross_validate
 from flowsift.operators.dedup import top_rows
 from flowsift.operators.preprocessing import Preprocessor
-from flowsift.plans.features import read_learnable
-from flowsift.sources.storage import cached
+from flowsift.plans.inputs import read_learnable
+from flowsift.sources.tables import small_table
+from flowsift.storage import cached
 
 __all__ = ["cross_validate_detectors", "tune_detectors", "feature_importance_top"]
 
@@ -75,7 +76,8 @@ def feature_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
     preprocessor = Preprocessor.fit(flows)
     with cached(preprocessor.transform(flows, "row_id", "y")) as vectors:
         weights = side_by_side(spark, lambda kind: model_class(kind).fit(vectors).importances, TREE_MODELS)
-    importances = spark.createDataFrame(
+    importances = small_table(
+        spark,
         [(kind, *pair) for kind, shares in zip(TREE_MODELS, weights) for pair in zip(preprocessor.names, shares)],
         "model string, feature string, importance double",
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from flowsift.functions.labels import clean_label
 from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import copy_counts, first_arrivals
-from flowsift.operators.labels import latest_verdicts
 from flowsift.operators.long_form import feature_slots, feature_values
 from flowsift.operators.partitioning import union_all
+from flowsift.plans.inputs import read_truths
 from flowsift.schemas import FEATURES
-from flowsift.sources.storage import job_dir
 from flowsift.sources.tables import read_table, write_table
+from flowsift.storage import job_dir
 
 __all__ = ["nonfinite_feature_check", "daily_quality_profile", "dedup_flows", "split_leakage", "distinct_flows_approx"]
 
@@ -52,7 +52,7 @@ def daily_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = rows.groupBy(F.to_date("ingest_time").alias("ingest_day"), "flow_id").agg(
         F.count("*").alias("n_rows"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
     )
-    truths = latest_verdicts(read_table(spark, data_dir, "verdicts")).select("flow_id", "y")
+    truths = read_truths(spark, data_dir)
     return (
         flows.join(truths, "flow_id", "left")
         .groupBy("ingest_day")

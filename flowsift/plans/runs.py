@@ -9,8 +9,8 @@ from flowsift.functions.values import finite_or_null
 from flowsift.operators.dedup import first_rows
 from flowsift.sources.keyed_table import KeyedTable
 from flowsift.sources.registry import register
-from flowsift.sources.storage import job_dir
 from flowsift.sources.tables import read_table
+from flowsift.storage import job_dir
 
 __all__ = ["merge_run_ledger", "best_and_latest_runs", "register_model_versions"]
 

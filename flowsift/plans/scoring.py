@@ -12,19 +12,17 @@ from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.functions.values import has_usable_features, moment, utc_now
 from flowsift.operators import drift_reports, psi
 from flowsift.operators.evaluation import evaluate
-from flowsift.operators.labels import latest_verdicts
 from flowsift.operators.messages import check_records, record_features
 from flowsift.operators.noise import with_noise
 from flowsift.operators.partitioning import union_all
 from flowsift.operators.preprocessing import fit_bounds
 from flowsift.plans.detection import saved_forest
-from flowsift.plans.drift import read_daily_flows, write_daily_reports
-from flowsift.plans.features import read_learnable
-from flowsift.plans.training import tracked_artifact, train_tracked
+from flowsift.plans.inputs import read_daily_flows, read_learnable, read_split, read_truths
+from flowsift.plans.training import latest_artifact, train_tracked
 from flowsift.schemas import NUMERIC
-from flowsift.sources.reports import write_drift_reports
-from flowsift.sources.storage import cached, job_dir, materialize
-from flowsift.sources.tables import read_split, read_table, stage, write_json, write_table
+from flowsift.sources.reports import write_daily_reports, write_drift_reports
+from flowsift.sources.tables import read_table, stage, write_json, write_table
+from flowsift.storage import cached, job_dir, materialize
 
 __all__ = ["score_raw_records", "batch_score_detectors", "monitor_live_detector", "drift_noise_drill"]
 
@@ -67,12 +65,15 @@ def batch_score_detectors(
     """
     out, run = job_dir(spark, out_dir), f"{utc_now():%Y%m%dT%H%M%S%f}"
     kinds = [model] if model else list(KINDS)
-    if missing := [kind for kind in kinds if not Detector.is_saved(spark, tracked_artifact(out, kind))]:
+    if missing := [kind for kind in kinds if not latest_artifact(spark, out, kind)]:
         train_tracked(spark, data_dir, out, missing)
     test = read_learnable(spark, data_dir, "test")
 
     def score(kind: str) -> DataFrame:
-        detector = Detector.load(spark, tracked_artifact(out, kind))
+        artifact = latest_artifact(spark, out, kind)
+        if not artifact:
+            raise RuntimeError(f"There is no {kind} detector to score with, because its training failed")
+        detector = Detector.load(spark, artifact)
         scored = detector.score_vectors(detector.preprocessor.transform(test, "row_id", "y")).select(
             "row_id",
             F.lit(detector.version).alias("model_version"),
@@ -129,7 +130,7 @@ def monitor_live_detector(
     scored = scored.select("flow_id", "event_day", "p_attack", "prediction")
     predictions = write_table(scored.withColumn("model_version", F.lit(detector.version)), f"{out}/live_predictions")
 
-    truths = latest_verdicts(read_table(spark, data_dir, "verdicts")).select("flow_id", "y")
+    truths = read_truths(spark, data_dir)
     days = _watch(spark, data_dir, detector, flows, predictions.join(truths, "flow_id", "left"), "event_day")
     write_daily_reports(days, out, utc_now(), **drift_reports.detector_sections())
     return days.select(

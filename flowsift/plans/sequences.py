@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import array_of, has_usable_features
-from flowsift.operators.dedup import first_arrivals
-from flowsift.operators.labels import latest_verdicts, learnable
+from flowsift.operators.labels import learnable
 from flowsift.operators.sequences import WINDOW_LENGTH, check_window_length, full_windows
+from flowsift.plans.inputs import read_live_flows, read_truths
 from flowsift.schemas import NUMERIC
-from flowsift.sources.storage import job_dir
 from flowsift.sources.tables import read_table, stage, write_json
+from flowsift.storage import job_dir
 
 __all__ = ["sequence_windows", "host_sequence_windows"]
 
@@ -46,10 +46,10 @@ def sequence_windows(
 
 def host_sequence_windows(spark: SparkSession, data_dir: str, *, length: int = WINDOW_LENGTH) -> DataFrame:
     """Cut each host's live flows, in event order, into windows labelled by the verdict on the last flow."""
-    flows = first_arrivals(read_table(spark, data_dir, "live_flows"))
+    flows = read_live_flows(spark, data_dir)
     flows = flows.where(F.isnotnull("host_id") & F.isnotnull("event_time") & has_usable_features())
     flows = flows.select("host_id", "event_time", "flow_id", array_of(NUMERIC).alias("numbers"))
-    truths = latest_verdicts(read_table(spark, data_dir, "verdicts")).select("flow_id", "y")
+    truths = read_truths(spark, data_dir)
     labelled = stage(flows.join(truths, "flow_id", "left"))
 
     first, last = F.col("steps")[0], F.col("steps")[length - 1]

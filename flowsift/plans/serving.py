@@ -9,12 +9,12 @@ from flowsift.functions.decisions import ALERT_RISK, access_decision, confidence
 from flowsift.functions.labels import binary_label
 from flowsift.functions.metrics import CONFUSION
 from flowsift.functions.values import clip, finite_or_null, is_finite, ratio
-from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.evaluation import estimate_auc, measure
 from flowsift.operators.labels import latest_verdicts, with_family, with_truth
 from flowsift.operators.sequences import cut_windows
-from flowsift.sources.storage import job_dir
+from flowsift.plans.inputs import read_judged_predictions, read_live_flows, read_predictions, read_taxonomy
 from flowsift.sources.tables import read_table, stage, write_table
+from flowsift.storage import job_dir
 
 __all__ = [
     "batch_score_responses",
@@ -30,17 +30,6 @@ __all__ = [
 ENSEMBLE = ("lstm", "random_forest", "boosted_trees")
 
 
-def read_predictions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each logged prediction once, with the given columns."""
-    return read_table(spark, data_dir, "prediction_log").select("prediction_id", *columns).distinct()
-
-
-def read_judged_predictions(spark: SparkSession, data_dir: str, *columns: str, how: str = "inner") -> DataFrame:
-    """Each logged prediction once, with the given columns and the truth ``y`` of its flow."""
-    truths = latest_verdicts(read_table(spark, data_dir, "verdicts")).select("flow_id", "y")
-    return with_truth(read_predictions(spark, data_dir, "flow_id", *columns), truths, how)
-
-
 def _response_columns(answers: Column) -> list[Column]:
     """The fields of a response, from its predictions in order."""
     p_attacks = F.transform(answers["p_attack"], lambda p: clip(finite_or_null(p), 0.0, 1.0))
@@ -103,7 +92,7 @@ def ensemble_host_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     mean = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score) / F.size("scores")
     risks = scored.select("flow_id", F.round(clip(100 * mean, 0.0, 100.0), 9).alias("risk"))
 
-    flows = first_arrivals(read_table(spark, data_dir, "live_flows")).dropna(subset=["host_id", "event_time"])
+    flows = read_live_flows(spark, data_dir).dropna(subset=["host_id", "event_time"])
     riskiest_first = F.when(F.isnotnull("risk"), F.struct(-F.col("risk"), "flow_id"))
     return (
         flows.join(risks, "flow_id", "left")
@@ -140,7 +129,7 @@ def metrics_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
     A family's F1 sets it against normal traffic alone.
     """
     truths = latest_verdicts(read_table(spark, data_dir, "verdicts"))
-    families = with_family(truths, read_table(spark, data_dir, "attack_families")).select("flow_id", "attack_family")
+    families = with_family(truths, read_taxonomy(spark, data_dir)).select("flow_id", "attack_family")
     counts = (
         with_truth(read_predictions(spark, data_dir, "flow_id", "model", "prediction"), families)
         .groupBy("model", "attack_family")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flowsift.operators import splits
 from flowsift.operators.labels import with_target
 from flowsift.operators.ordering import number_rows
+from flowsift.plans.inputs import read_split
 from flowsift.schemas import SEED
-from flowsift.sources.storage import job_dir
-from flowsift.sources.tables import read_split, write_json, write_table
+from flowsift.sources.tables import write_json, write_table
+from flowsift.storage import job_dir
 
 __all__ = ["stratified_split", "ordered_split", "stratified_subsample", "stratified_folds", "drift_reference_sample"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 SEED = 42
@@ -126,3 +127,8 @@ TABLES = {
     "metrics struct<accuracy: double, f1: double, fpr: double, training_seconds: double>, "
     "artifact_uri string",
 }
+
+
+def require_columns(present: Collection[str], needed: Iterable[str], what: str) -> None:
+    if missing := [name for name in needed if name not in present]:
+        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")

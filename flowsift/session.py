@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from flowsift.sources.storage import shared_dir
+from flowsift.storage import shared_dir
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.operators.joins import lookup
+from flowsift.operators.lines import Delivery
 from flowsift.schemas import Layout
 from flowsift.sources.tables import read_table
 
 
-class Delivery(NamedTuple):
-    """Files in the shape of ``landing_files`` and their text in the shape of ``raw_lines``."""
-
-    files: DataFrame
-    lines: DataFrame
-
-
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return Delivery(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "raw_lines"))
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import lookup
-from flowsift.sources.storage import list_names, write_text
 from flowsift.sources.tables import no_rows
+from flowsift.storage import list_names, write_text
 
 
 class _Commit(NamedTuple):

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.values import moment, utc_now
 from flowsift.operators.joins import lookup
+from flowsift.operators.lines import Delivery
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, TABLES, Layout
-from flowsift.sources.flow_files import Delivery, number_lines
-from flowsift.sources.storage import exists
+from flowsift.sources.flow_files import number_lines
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
+from flowsift.storage import exists
 
 PART_LINES = 4_000_000
 FOLDERS = ("dataset_id", "dataset_version")

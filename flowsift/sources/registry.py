@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowsift.functions.decisions import PENDING, passes_gate
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.ordering import number_rows
-from flowsift.sources.storage import materialize
 from flowsift.sources.tables import read_if_present
+from flowsift.storage import materialize
 
 CANDIDATE_SCHEMA = "model string, artifact_uri string, run_id bigint, f1 double, registered_at timestamp_ntz"
 REGISTRY_SCHEMA = (

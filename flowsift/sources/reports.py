@@ -8,14 +8,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.decisions import MAX_PSI
 from flowsift.functions.documents import json_object
 from flowsift.functions.values import moment
+from flowsift.operators.drift_reports import nested_report
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import NSL
-from flowsift.sources.storage import write_document, write_text
 from flowsift.sources.tables import replace_partitions, table_path
-
-MAX_PSI = "MaxPSI"
+from flowsift.storage import write_document, write_text
 
 _FEATURES = "array<struct<feature: string, psi: double, status: string>>"
 _RATES = "struct<normal_rate: double, attack_rate: double>"
@@ -62,6 +62,14 @@ def publish_max_psi(windows: DataFrame, out: str, window: Column, measured_at: C
     replace_partitions(points, table_path(out, "metric_points"), ["window"])
 
 
+def write_daily_reports(days: DataFrame, out: str, run_time: datetime, **sections: Column) -> None:
+    """Write each summarised ``event_day``'s report to a folder of its own, and publish its MaxPSI."""
+    name = F.col("event_day").cast("string")
+    folder = F.concat(F.lit(f"{out}/daily_drift/day="), name)
+    write_drift_reports(days, folder, name, nested_report(name, run_time, **sections))
+    publish_max_psi(days, out, name, F.col("event_day"), run_time)
+
+
 def read_report_folders(spark: SparkSession, path: str) -> DataFrame:
     """All files under ``path``, each whole, in the shape of ``report_files``."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

@@ -6,44 +6,47 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from flowsift.schemas import TABLES
-from flowsift.sources.storage import exists, job_dir, qualified
+from flowsift.functions.values import constant
+from flowsift.schemas import FAMILY_LABELS, TABLES, require_columns
+from flowsift.storage import exists, job_dir, qualified
 
 # Spark's JSON default keeps milliseconds only.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
-    present = set(rows.columns)
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables. A table that lacks a declared column is refused."""
-    rows = spark.read.parquet(table_path(data_dir, name))
-    require_columns(rows, StructType.fromDDL(TABLES[name]).names, f"Table {name}")
-    return rows
+    """One of the input tables in its declared schema. A missing or incompatible column is refused."""
+    rows, schema = spark.read.parquet(table_path(data_dir, name)), StructType.fromDDL(TABLES[name])
+    require_columns(rows.columns, schema.names, f"Table {name}")
+    return rows if rows.schema == schema else rows.to(schema)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A few Python rows, such as fitted parameters, as one partition that needs no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(row_type.names, row, strict=True)) for row in rows]
+    table = spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(row_type))))
+    return table if records else table.limit(0)
 
 
-def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    """The labelled flows of one split, such as 'train' or 'test'."""
-    return read_table(spark, data_dir, "labelled_flows").where(F.col("split") == split)
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return small_table(spark, [], schema)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def standard_taxonomy(spark: SparkSession) -> DataFrame:
+    """The built-in labels and their families, in the shape of ``attack_families``."""
+    families = enumerate(FAMILY_LABELS.items())
+    rows = [(label, family, code) for code, (family, labels) in families for label in labels.split()]
+    return small_table(spark, rows, TABLES["attack_families"])
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stored Parquet table, without rows if nothing has been written yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowsift.operators.dedup import ARRIVAL_ORDER
-from flowsift.sources.storage import cached
 from flowsift.sources.tables import replace_partitions
+from flowsift.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -14,12 +14,13 @@ from flowsift.operators.dedup import ARRIVAL_ORDER
 from flowsift.operators.joins import lookup
 from flowsift.operators.sequences import WINDOW_LENGTH, cut_windows
 from flowsift.plans.detection import saved_forest
+from flowsift.plans.inputs import read_split
 from flowsift.plans.quality import FLOW_SUMMARY
 from flowsift.schemas import NUMERIC, TABLES
 from flowsift.sources.keyed_table import KeyedTable
 from flowsift.sources.reports import publish_max_psi
-from flowsift.sources.storage import cached, exists, job_dir
-from flowsift.sources.tables import read_if_present, read_split, write_table
+from flowsift.sources.tables import read_if_present, write_table
+from flowsift.storage import cached, exists, job_dir
 from flowsift.streaming.batches import BatchHandler, append_batch, on_new_flows
 from flowsift.streaming.replay import DELIVERIES, run_stream
 

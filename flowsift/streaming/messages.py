@@ -10,8 +10,8 @@ from flowsift.functions.values import period_start
 from flowsift.operators.messages import check_records, envelope_error, open_messages
 from flowsift.schemas import TABLES
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.storage import cached, exists, job_dir
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
+from flowsift.storage import cached, exists, job_dir
 from flowsift.streaming.batches import append_batch, on_first_sightings
 from flowsift.streaming.replay import DELIVERIES, run_stream
 

@@ -11,7 +11,7 @@ from flowsift.operators.alarms import observed_periods
 from flowsift.operators.labels import latest_verdicts, with_truth
 from flowsift.schemas import TABLES
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.storage import job_dir
+from flowsift.storage import job_dir
 from flowsift.streaming.batches import on_each_batch
 from flowsift.streaming.replay import DELIVERIES, run_stream
 

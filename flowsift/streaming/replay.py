@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowsift.functions.values import moment
 from flowsift.schemas import TABLES
-from flowsift.sources.storage import list_names, publish
 from flowsift.sources.tables import read_table
+from flowsift.storage import list_names, publish
 
 DELIVERIES = 2
 TRIGGER_INTERVAL = "60 seconds"

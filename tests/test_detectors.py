@@ -14,7 +14,7 @@ from flowsift.detectors.sequence import SequenceNetwork
 from flowsift.operators.matrices import sum_arrays
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans import detection
-from flowsift.plans.features import read_learnable
+from flowsift.plans.inputs import read_learnable
 from tests.comparing import accuracy, attack_f1, roc_auc, rows_of
 
 SCHEMA = "row_id bigint, y int, features array<double>"

@@ -11,7 +11,7 @@ from flowsift.functions import decisions
 from flowsift.operators import psi
 from flowsift.operators.drift_reports import rate_alert
 from flowsift.plans import dashboard, drift, evaluation
-from flowsift.sources.tables import read_split
+from flowsift.plans.inputs import read_split
 from tests.building import labelled
 
 

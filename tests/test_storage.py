@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.documents import json_object
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.storage import job_dir, shared_dir
 from flowsift.sources.tables import read_table, register_table
+from flowsift.storage import job_dir, shared_dir
 
 SCHEMA = "key int, value string"
 

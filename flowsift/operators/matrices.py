@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,40 +35,33 @@ def row_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", matrix, weights)
 
 
+def _filled_cells(arrays: list[np.ndarray]) -> list[tuple]:
+    places = (np.flatnonzero(array != 0).astype(np.int32) for array in arrays)
+    return [(array.shape, at, array.ravel()[at]) for array, at in zip(arrays, places)]
+
+
+def _add_cells(lists: Iterable[list[tuple]]) -> list[np.ndarray]:
+    totals: list[np.ndarray] = []
+    for cells in lists:
+        totals = totals or [np.zeros(shape, values.dtype) for shape, _, values in cells]
+        for total, (_, at, values) in zip(totals, cells):
+            total.ravel()[at] += values
+    return totals
+
+
 def sum_arrays(lists: RDD) -> Iterator[np.ndarray]:
     """Add up equally shaped lists of mostly empty arrays, position by position.
 
     Only the filled cells travel, and they are added in a tree, so no process receives more than a few lists.
     """
 
-    def pack(array: np.ndarray) -> tuple:
-        filled = array != 0
-        return array.shape, np.packbits(filled), array[filled]
-
-    def unpack(shape: tuple, filled: np.ndarray, values: np.ndarray) -> np.ndarray:
-        array = np.zeros(math.prod(shape), values.dtype)
-        array[np.unpackbits(filled, count=array.size).view(bool)] = values
-        return array.reshape(shape)
-
-    def add(parts: Iterator[list[np.ndarray]]) -> list[np.ndarray]:
-        totals = next(parts, [])
-        for part in parts:
-            for total, array in zip(totals, part):
-                total += array
-        return totals
-
-    def packed_sum(parts: Iterator[list[np.ndarray]]) -> list[list[tuple]]:
-        totals = add(parts)
-        return [[pack(total) for total in totals]] if totals else []
-
-    def unpacked(part: list[tuple]) -> list[np.ndarray]:
-        return [unpack(*array) for array in part]
-
-    packed = lists.mapPartitions(packed_sum)
-    while (n_tasks := math.ceil(packed.getNumPartitions() / _FAN_IN)) > 1:
-        keyed = packed.mapPartitionsWithIndex(lambda index, parts: ((index // _FAN_IN, part) for part in parts))
-        packed = keyed.partitionBy(n_tasks, int).values().map(unpacked).mapPartitions(packed_sum)
-    return iter(add(map(unpacked, packed.collect())))
+    def add_partition(index: int, parts: Iterable[list[tuple]]) -> Iterator[tuple[int, list[tuple]]]:
+        yield index // _FAN_IN, _filled_cells(_add_cells(parts))
+
+    sums = lists.map(_filled_cells).mapPartitionsWithIndex(add_partition)
+    while (n_tasks := math.ceil(sums.getNumPartitions() / _FAN_IN)) > 1:
+        sums = sums.partitionBy(n_tasks, int).values().mapPartitionsWithIndex(add_partition)
+    return iter(_add_cells(sums.values().collect()))
 
 
 ship_with_tasks(__name__)

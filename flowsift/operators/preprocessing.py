@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import array_of, constant, finite_or_null
+from flowsift.operators.long_form import feature_slots
+from flowsift.operators.ordering import number_rows
 from flowsift.schemas import DATASET_VERSION, NSL, SEED, Layout, require_columns
-from flowsift.storage import read_document, write_document
+from flowsift.storage import materialize, read_document, write_document
 
-# A dense vector has one slot per category, so a larger vocabulary could not be used anyway.
-MAX_CATEGORIES = 100_000
+# At this width one flow's dense vector takes 800 kB.
+MAX_DENSE_SLOTS = 100_000
 
 Bounds = dict[str, tuple[float | None, float | None]]
 
@@ -42,6 +44,47 @@ def distinct_categories(flows: DataFrame, categorical: Sequence[str]) -> DataFra
     return flows.select(F.posexplode(array_of(categorical)).alias("column_no", "category")).dropna().distinct()
 
 
+def category_slots(flows: DataFrame, categorical: Sequence[str], start: int = 0) -> DataFrame:
+    """Number the categories by column and then in code-point order, however many there are.
+
+    Gives ``slot``, ``source_column``, ``category``, and the indicator's name as ``feature``.
+    """
+    seen = materialize(distinct_categories(flows, categorical))
+    column = F.get(constant(categorical, "array<string>"), "column_no")
+    return number_rows(seen, [], ["column_no", "category"], "slot", start).select(
+        F.col("slot").cast("int"),
+        F.concat_ws("_", column, "category").alias("feature"),
+        column.alias("source_column"),
+        "category",
+    )
+
+
+def feature_schema(flows: DataFrame, layout: Layout = NSL) -> DataFrame:
+    """What a preprocessor learns, as a table with one row per slot of the feature vector."""
+    bounds = fit_bounds(flows, layout.numeric_features)
+    pair = F.get(constant(list(bounds.values()), "array<array<double>>"), "slot")
+    numeric = feature_slots(flows.sparkSession, list(bounds)).withColumns(
+        {
+            "kind": F.lit("numeric"),
+            "source_column": F.col("feature"),
+            "category": F.lit(None).cast("string"),
+            "min_value": pair[0],
+            "max_value": pair[1],
+        }
+    )
+    indicators = category_slots(flows, layout.categorical, len(bounds)).withColumn("kind", F.lit("category"))
+    return numeric.unionByName(indicators, allowMissingColumns=True).withColumns(
+        {"dataset_id": F.lit(layout.dataset_id), "dataset_version": F.lit(DATASET_VERSION)}
+    )
+
+
+def _collect_slots(slots: DataFrame) -> list[Row]:
+    rows = slots.limit(MAX_DENSE_SLOTS + 1).collect()
+    if len(rows) > MAX_DENSE_SLOTS:
+        raise ValueError(f"A dense vector cannot have over {MAX_DENSE_SLOTS} slots; use the sparse one-hot encoding")
+    return sorted(rows)
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """An ordered feature schema: scaled numeric columns, then one 0/1 indicator per category."""
@@ -55,15 +98,23 @@ class Preprocessor:
     @classmethod
     def fit(cls, flows: DataFrame, layout: Layout = NSL) -> Preprocessor:
         require_columns(flows.columns, (*layout.numeric_features, *layout.categorical), "The training data")
-        seen = sorted(distinct_categories(flows, layout.categorical).limit(MAX_CATEGORIES + 1).collect())
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"More than {MAX_CATEGORIES} categories do not fit in a dense feature vector")
+        seen = _collect_slots(distinct_categories(flows, layout.categorical))
         categories = {
             column: [category for source, category in seen if source == column_no]
             for column_no, column in enumerate(layout.categorical)
         }
         return cls(fit_bounds(flows, layout.numeric_features), categories, layout.dataset_id)
 
+    @classmethod
+    def from_schema(cls, schema: DataFrame, layout: Layout = NSL) -> Preprocessor:
+        """The preprocessor that a ``feature_schema`` table describes."""
+        slots = _collect_slots(schema)
+        bounds = {slot.feature: (slot.min_value, slot.max_value) for slot in slots if slot.kind == "numeric"}
+        categories = {
+            column: [slot.category for slot in slots if slot.source_column == column] for column in layout.categorical
+        }
+        return cls(bounds, categories, slots[0].dataset_id, slots[0].dataset_version)
+
     @property
     def names(self) -> list[str]:
         """The output features in slot order. An indicator is named ``column_value``."""

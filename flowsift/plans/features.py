@@ -13,8 +13,7 @@ from flowsift.operators.joins import lookup
 from flowsift.operators.labels import with_family
 from flowsift.operators.long_form import feature_slots
 from flowsift.operators.neighbours import nearest_neighbours
-from flowsift.operators.ordering import number_rows
-from flowsift.operators.preprocessing import Preprocessor, distinct_categories, fit_bounds, scaled
+from flowsift.operators.preprocessing import Preprocessor, category_slots, feature_schema, fit_bounds, scaled
 from flowsift.plans.inputs import read_learnable, read_split, read_taxonomy
 from flowsift.schemas import CATEGORICAL, NUMERIC
 from flowsift.sources.feature_store import FeatureStore
@@ -38,34 +37,26 @@ __all__ = [
 RARE_FAMILIES = ("R2L", "U2R")
 
 
+def _store_feature_schema(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    return write_table(feature_schema(read_learnable(spark, data_dir, "train")), f"{out}/feature_schema")
+
+
 def fit_preprocessor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store scaling bounds and categories, and list the resulting feature slots."""
-    out = job_dir(spark, out_dir)
-    Preprocessor.fit(read_learnable(spark, data_dir, "train")).save(spark, out)
-    stored = Preprocessor.load(spark, out)
-    sources = [("numeric", name, None, low, high) for name, (low, high) in stored.bounds.items()]
-    for column, values in stored.categories.items():
-        sources += [("category", column, value, None, None) for value in values]
-    return small_table(
-        spark,
-        [(slot, name, *source) for slot, (name, source) in enumerate(zip(stored.names, sources))],
-        "slot int, feature string, kind string, source_column string, category string, "
-        "min_value double, max_value double",
-    )
+    """Learn scaling bounds and categories, and store them as an ordered feature schema."""
+    return _store_feature_schema(spark, data_dir, job_dir(spark, out_dir)).drop("dataset_id", "dataset_version")
 
 
 def apply_preprocessor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, preprocessor_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, schema_dir: str | None = None
 ) -> DataFrame:
     """Turn each live flow into a vector, exactly as the training data was treated.
 
-    Uses the preprocessor stored in ``preprocessor_dir``, or fits and stores one first. Flows with an
+    Uses the feature schema stored in ``schema_dir``, or fits and stores one first. Flows with an
     unusable feature are dropped and listed in ``dropped_flows``.
     """
     out = job_dir(spark, out_dir)
-    if not preprocessor_dir:
-        Preprocessor.fit(read_learnable(spark, data_dir, "train")).save(spark, out)
-    preprocessor = Preprocessor.load(spark, preprocessor_dir or out)
+    schema = spark.read.parquet(schema_dir) if schema_dir else _store_feature_schema(spark, data_dir, out)
+    preprocessor = Preprocessor.from_schema(schema)
     flows = first_arrivals(read_table(spark, data_dir, "live_flows").withColumn("usable", has_usable_features()))
     write_json(flows.where(~F.col("usable")).select("flow_id", "record_id"), f"{out}/dropped_flows")
     usable = flows.where(F.col("usable") & F.lit(preprocessor.has_seen_rows))
@@ -93,19 +84,16 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The encoding is sparse and the vocabulary stays a table, so there may be any number of categories.
     """
-    seen = materialize(distinct_categories(read_split(spark, data_dir, "train"), CATEGORICAL))
-    slots = materialize(number_rows(seen, [], ["column_no", "category"], "slot"))
+    slots = materialize(category_slots(read_split(spark, data_dir, "train"), CATEGORICAL))
     flows = read_table(spark, data_dir, "labelled_flows").select("row_id", *CATEGORICAL)
-    for column_no, column in enumerate(CATEGORICAL):
-        name = F.concat(F.lit(f"{column}_"), "category")
-        known = slots.where(F.col("column_no") == column_no).select(
-            F.col("category").alias(column),
-            F.struct(F.col("slot").cast("int").alias("slot"), name.alias("name")).alias(f"hot_{column}"),
+    for column in CATEGORICAL:
+        known = slots.where(F.col("source_column") == column).select(
+            F.col("category").alias(column), F.struct("slot", "feature").alias(f"hot_{column}")
         )
         flows = lookup(flows, known, [column], "left", spread_by=["row_id"])
     hot = F.array_compact(array_of(f"hot_{column}" for column in CATEGORICAL))
     return flows.select(
-        "row_id", F.lit(seen.count()).alias("width"), hot["slot"].alias("hot_slots"), hot["name"].alias("hot_names")
+        "row_id", F.lit(slots.count()).alias("width"), hot["slot"].alias("hot_slots"), hot["feature"].alias("hot_names")
     )
 
 

@@ -49,7 +49,7 @@ def cross_validate_detectors(spark: SparkSession, data_dir: str, *, folds: int =
 def tune_detectors(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
     """Rank the settings in ``SEARCH_GRID`` per detector by cross-validated weighted F1.
 
-    The test split is never read, so it can still judge the settings that win.
+    The test split is never read, so it still gives a fair measure of the settings that win.
     """
     candidates = [
         Candidate(kind, dict(zip(grid, values)))

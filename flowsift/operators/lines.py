@@ -14,6 +14,8 @@ from flowsift.operators.joins import broadcast_if_small, lookup
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, NSL, Layout
 
+IDENTITY = ("flow_id", "binary_label", "attack_family", "dataset_id", "dataset_version")
+
 
 class Delivery(NamedTuple):
     """Files in the shape of ``landing_files`` and their text in the shape of ``raw_lines``."""

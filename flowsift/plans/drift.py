@@ -89,9 +89,7 @@ def drift_daily_reports(
         baseline = spark.read.parquet(baseline_dir)
     else:
         baseline = psi.fit_baseline(read_split(spark, data_dir, "train"))
-    flows = read_daily_flows(spark, data_dir)
-    if day:
-        flows = flows.where(F.col("event_day") == day)
+    flows = read_daily_flows(spark, data_dir, day)
     days = materialize(summarise(psi.feature_drift(flows, baseline, ["event_day"]), ["event_day"]))
 
     reports.write_daily_reports(days, out, run_time)

@@ -1,4 +1,4 @@
-"""From delivered flow files to the raw zone, curated tables and the lake."""
+"""From delivered flow files to the raw zone, strictly curated tables and typed training rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.labels import attack_flag, clean_label
 from flowsift.operators import lines as line_ops
-from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import lookup
 from flowsift.operators.lines import Delivery
 from flowsift.operators.ordering import number_rows
 from flowsift.operators.partitioning import union_all, with_computed
 from flowsift.plans.inputs import read_taxonomy
-from flowsift.schemas import CATEGORICAL, FEATURE_SCHEMA_VERSION, FEATURES, LAYOUTS, NSL, UNSW, Layout
+from flowsift.schemas import CATEGORICAL, FEATURES, LAYOUTS, NSL, UNSW, Layout
 from flowsift.sources import raw_zone
 from flowsift.sources.flow_files import read_delivery, read_flow_files, scan_strict
 from flowsift.sources.tables import (
@@ -27,7 +26,7 @@ from flowsift.sources.tables import (
     write_json,
     write_table,
 )
-from flowsift.storage import cached, exists, job_dir, materialize
+from flowsift.storage import exists, job_dir, materialize
 
 __all__ = [
     "import_flow_files",
@@ -37,18 +36,12 @@ __all__ = [
     "curate_unsw_flows",
     "nsl_label_counts",
     "unsw_category_counts",
-    "quarantine_bad_lines",
-    "curate_lake_by_day",
-    "reconcile_landed_rows",
     "cast_nsl_features",
     "build_labelled_flows",
     "scan_raw_strict",
 ]
 
-_IDENTITY = ("flow_id", "binary_label", "attack_family", "dataset_id", "dataset_version")
 _VERDICT = ("file_id", "dataset_id", "n_rows", "header_ok", "n_bad_width", "n_bad_label", "count_ok", "passed")
-_LINEAGE = ("file_id", "line_no", "source_file", "ingest_time", "ingest_day", "raw_label")
-_DAY_FOLDERS = ("year", "month", "day")
 
 
 def import_flow_files(
@@ -115,7 +108,7 @@ def _curate(
 
     lines = line_ops.data_lines(Delivery(files.where("passed"), delivery.lines))
     flows = line_ops.with_identity(line_ops.with_shape_checks(lines, taxonomy), layout)
-    flows = line_ops.named_fields(flows, layout, ["file_id", "line_no", *_IDENTITY], typed=False)
+    flows = line_ops.named_fields(flows, layout, ["file_id", "line_no", *line_ops.IDENTITY], typed=False)
     path = f"{out}/curated/{layout.dataset_id}"
     stored = write_table(flows, path)
     register_table(spark, f"flows_{layout.sql_name}", path, stored.select(*layout.catalog_columns).schema)
@@ -165,101 +158,6 @@ def unsw_category_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return ranked.select(F.col("place").cast("int"), "attack_cat", "n_flows")
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every unusable line with its origin, in folders by data set and reason."""
-    lines = line_ops.data_lines(line_ops.describe_files(read_delivery(spark, data_dir)))
-    diagnosed = line_ops.diagnose(lines, read_taxonomy(spark, data_dir))
-    return _quarantine(diagnosed, job_dir(spark, out_dir)).drop("file_name", "landed_at")
-
-
-def _quarantine(diagnosed: DataFrame, out: str) -> DataFrame:
-    return write_table(line_ops.bad_lines(diagnosed), f"{out}/quarantine", ["dataset_id", "reason"])
-
-
-def _store_layout(good: DataFrame, layout: Layout, out: str) -> DataFrame:
-    """Write the first line of each flow to the layout's lake table, and return the table."""
-    kept = first_rows(good, ["flow_id"], ["landed_at", "file_id", "line_no"]).withColumns(
-        {
-            "source_file": F.col("file_name"),
-            "ingest_time": F.col("landed_at"),
-            "ingest_day": F.to_date("landed_at"),
-            "feature_schema_version": F.lit(FEATURE_SCHEMA_VERSION),
-            "year": F.year("landed_at"),
-            "month": F.month("landed_at"),
-            "day": F.day("landed_at"),
-        }
-    )
-    keep = [*_IDENTITY, *_LINEAGE, "split", "feature_schema_version", *_DAY_FOLDERS]
-    flows = line_ops.named_fields(kept, layout, keep, typed=True).hint("rebalance", *_DAY_FOLDERS)
-    path = f"{out}/lake/dataset={layout.dataset_id}"
-    stored = write_table(flows, path, _DAY_FOLDERS)
-    register_table(good.sparkSession, f"lake_{layout.sql_name}", path, stored.schema, _DAY_FOLDERS)
-    return stored.select("dataset_id", "flow_id", *_LINEAGE, "binary_label")
-
-
-def _reconcile(
-    files: DataFrame, lines: DataFrame, good: DataFrame, lake: DataFrame, quarantine: DataFrame
-) -> DataFrame:
-    """Count each stage per data set and day. Curated and quarantined rows are counted as stored."""
-
-    def entries(rows: DataFrame, time: str, account: str, amount: str = "1") -> DataFrame:
-        return rows.selectExpr(
-            "dataset_id", f"to_date({time}) AS ingest_day", f"'{account}' AS account", f"bigint({amount}) AS n"
-        )
-
-    flows = good.groupBy("dataset_id", "flow_id").agg(F.min("landed_at").alias("landed_at"))
-    ledger = union_all(
-        [
-            entries(files, "landed_at", "n_files"),
-            entries(files, "landed_at", "n_declared", "declared_rows"),
-            entries(lines, "landed_at", "n_raw"),
-            entries(lake, "ingest_time", "n_curated"),
-            entries(good, "landed_at", "n_repeated"),
-            entries(flows, "landed_at", "n_repeated", "-1"),
-            entries(quarantine, "landed_at", "n_quarantined"),
-        ]
-    )
-    accounts = ["n_files", "n_declared", "n_raw", "n_curated", "n_repeated", "n_quarantined"]
-    sums = (F.sum(F.when(F.col("account") == name, F.col("n"))).alias(name) for name in accounts)
-    days = ledger.groupBy("dataset_id", "ingest_day").agg(*sums).fillna(0, accounts)
-    return days.withColumn("n_missing", F.col("n_declared") - F.col("n_raw"))
-
-
-def _build_lake(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write lake and quarantine. Returns the lake's flows and the checked reconciliation."""
-    described = line_ops.describe_files(read_delivery(spark, data_dir))
-    taxonomy = read_taxonomy(spark, data_dir)
-    with cached(line_ops.diagnose(line_ops.data_lines(described), taxonomy)) as lines:
-        quarantine = _quarantine(lines, out)
-        usable = lines.where(F.col("reason").isNull())
-        good = {
-            layout: line_ops.with_identity(usable.where(F.col("dataset_id") == layout.dataset_id), layout)
-            for layout in LAYOUTS
-        }
-        lake = union_all(_store_layout(rows, layout, out) for layout, rows in good.items())
-        days = materialize(_reconcile(described.files, lines, union_all(good.values()), lake, quarantine))
-
-    write_json(days, f"{out}/reconciliation")
-    unbalanced = days.where("n_raw != n_curated + n_repeated + n_quarantined").first()
-    if unbalanced:
-        raise RuntimeError(f"The stored rows do not add up to the landed rows: {unbalanced.asDict()}")
-    return lake, days
-
-
-def curate_lake_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the lake: every good flow once, typed and with lineage, in folders by data set and day.
-
-    Bad lines go to quarantine instead of failing their file. The lake is catalogued as ``lake_nsl_kdd``
-    and ``lake_unsw_nb15``, and the job fails unless every landed row is accounted for.
-    """
-    return _build_lake(spark, data_dir, job_dir(spark, out_dir))[0]
-
-
-def reconcile_landed_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the lake and account for each day's rows as curated, repeated or quarantined."""
-    return _build_lake(spark, data_dir, job_dir(spark, out_dir))[1]
-
-
 def _parse_nsl_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 43-field files' lines with their ``numbers``, and whether they are ``kept`` for training."""
     lines = line_ops.data_lines(line_ops.describe_files(read_delivery(spark, data_dir), [NSL]))

@@ -12,11 +12,6 @@ validated AS (
     FROM files d LEFT JOIN lines USING (file_id) GROUP BY d.file_id, d.dataset_id, d.header_ok, d.declared_rows),
 curated AS (FROM lines WHERE file_id IN (SELECT file_id FROM validated WHERE passed))"""
 
-_LAKE = f"""{CHECKED_LINES},
-lake AS (
-    FROM checked WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY dataset_id, flow_id ORDER BY landed_at, file_id, line_no) = 1)"""
-
 LAND_RAW_FILES = """
 WITH contents AS (
     SELECT file_id, dataset_id, file_name, declared_rows,
@@ -51,30 +46,6 @@ UNSW_CATEGORY_COUNTS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, attack_cat NULLS LAST) AS place, attack_cat, count(*) AS n_flows
 FROM ({CURATE_UNSW_FLOWS}) GROUP BY attack_cat"""
 
-QUARANTINE_BAD_LINES = f"""
-WITH {CHECKED_LINES}
-SELECT file_id, line_no, dataset_id, reason, CASE WHEN reason = 'bad_number' THEN no_number END AS bad_field, line_text
-FROM checked WHERE reason IS NOT NULL"""
-
-CURATE_LAKE_BY_DAY = f"""
-WITH {_LAKE}
-SELECT dataset_id, flow_id, file_id, line_no, file_name AS source_file, landed_at AS ingest_time,
-       landed_at::DATE AS ingest_day, raw_label, binary_label
-FROM lake"""
-
-RECONCILE_LANDED_ROWS = f"""
-WITH {_LAKE},
-per_file AS (
-    SELECT dataset_id, landed_at::DATE AS ingest_day, coalesce(declared_rows, 0) AS declared,
-           (SELECT count(*) FROM checked c WHERE c.file_id = files.file_id) AS raw,
-           (SELECT count(reason) FROM checked c WHERE c.file_id = files.file_id) AS bad,
-           (SELECT count(*) FROM lake l WHERE l.file_id = files.file_id) AS kept
-    FROM files)
-SELECT dataset_id, ingest_day, count(*) AS n_files, sum(declared) AS n_declared, sum(raw) AS n_raw,
-       sum(kept) AS n_curated, sum(raw - bad - kept) AS n_repeated, sum(bad) AS n_quarantined,
-       sum(declared - raw) AS n_missing
-FROM per_file GROUP BY ALL"""
-
 CAST_NSL_FEATURES = f"""
 WITH {CHECKED_LINES}
 SELECT file_id, line_no, nullif(f[2], '') AS protocol_type, nullif(f[3], '') AS service, nullif(f[4], '') AS flag,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,17 @@ def read_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(read_table(spark, data_dir, "live_flows"))
 
 
-def read_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each live flow once, with the ``event_day`` on which it happened. Flows without a time are left out."""
-    flows = read_live_flows(spark, data_dir).where(F.isnotnull("event_time"))
-    return flows.withColumn("event_day", F.to_date("event_time"))
+def read_daily_flows(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """Each live flow once, with the ``event_day`` on which it happened. Flows without a time are left out.
+
+    For a single ``day``, only the ids of the other days' rows are read, to tell which row came first.
+    """
+    flows = read_live_flows(spark, data_dir)
+    if day:
+        of_day = read_table(spark, data_dir, "live_flows").where(F.to_date("event_time") == day)
+        ids = ["flow_id", "record_id"]
+        flows = first_arrivals(of_day).join(flows.select(*ids), ids, "left_semi")
+    return flows.where(F.isnotnull("event_time")).withColumn("event_day", F.to_date("event_time"))
 
 
 def read_truths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def stream_dedup_flows(
     follow: bool = False,
 ) -> DataFrame:
     """Append each flow to a table exactly once, as it first arrived."""
-    out = f"{job_dir(spark, out_dir)}/dedup_flows"
+    out = f"{job_dir(spark, out_dir)}/stream_dedup_flows"
 
     def handle(flows: DataFrame, batch_id: int) -> None:
         append_batch(flows, f"{out}/flows", batch_id)
@@ -76,8 +76,9 @@ def stream_score_flows(
 
     Without ``model_dir`` the job's own forest is used, and trained first if need be.
     """
-    out = f"{job_dir(spark, out_dir)}/score_flows"
-    detector = saved_forest(spark, data_dir, out, model_dir)
+    out_dir = job_dir(spark, out_dir)
+    out = f"{out_dir}/stream_score_flows"
+    detector = saved_forest(spark, data_dir, out_dir, model_dir)
 
     def handle(flows: DataFrame, batch_id: int) -> None:
         append_batch(flows.where(~has_usable_features()), f"{out}/quarantine", batch_id)
@@ -112,7 +113,7 @@ def stream_feature_drift(
 
     The baseline is fitted once and stored. Only bin counts are kept per day, never the flows.
     """
-    out = f"{job_dir(spark, out_dir)}/feature_drift"
+    out = f"{job_dir(spark, out_dir)}/stream_feature_drift"
     if not exists(spark, f"{out}/baseline/_SUCCESS"):
         write_table(psi.fit_baseline(read_split(spark, data_dir, "train")), f"{out}/baseline")
     baseline = spark.read.parquet(f"{out}/baseline")
@@ -148,7 +149,7 @@ def stream_host_sequences(
     A stored table keeps each host's next window number and its waiting flows, 19 at most. Unlike state
     per key, this lets many tasks share the flows of one busy host.
     """
-    out = f"{job_dir(spark, out_dir)}/host_sequences"
+    out = f"{job_dir(spark, out_dir)}/stream_host_sequences"
     hosts = KeyedTable(spark, f"{out}/hosts", ["host_id"], _HOST_SCHEMA)
 
     def handle(flows: DataFrame, batch_id: int) -> None:

@@ -32,7 +32,7 @@ def stream_replay_ingest(
 
     Both destinations are partitions of one file sink, whose log commits them together and exactly once.
     """
-    out = f"{job_dir(spark, out_dir)}/replay_ingest"
+    out = f"{job_dir(spark, out_dir)}/stream_replay_ingest"
 
     def define(messages: DataFrame) -> DataStreamWriter:
         checked = open_messages(messages).withColumn("error", envelope_error())
@@ -67,7 +67,7 @@ def stream_quarantine_rates(
     follow: bool = False,
 ) -> DataFrame:
     """Quarantine the messages whose record cannot be scored, and keep hourly counts of each outcome."""
-    out = f"{job_dir(spark, out_dir)}/quarantine_rates"
+    out = f"{job_dir(spark, out_dir)}/stream_quarantine_rates"
     key = ["hour_start", "outcome"]
     schema = "hour_start timestamp_ntz, outcome string, n_messages bigint"
     counts = KeyedTable(spark, f"{out}/hourly_counts", key, schema)

@@ -27,7 +27,7 @@ def stream_psi_alarm(
     follow: bool = False,
 ) -> DataFrame:
     """Keep the five-minute drift alarm in a stored table. A late point revises its own period."""
-    out = f"{job_dir(spark, out_dir)}/psi_alarm"
+    out = f"{job_dir(spark, out_dir)}/stream_psi_alarm"
     alarms = KeyedTable(
         spark,
         f"{out}/periods",
@@ -56,7 +56,7 @@ def stream_late_labels(
     A stream-to-stream join could not take back a match that a correction replaces. So both sides are
     kept in stored tables, and each micro-batch matches anew just the flows that it touches.
     """
-    out = f"{job_dir(spark, out_dir)}/late_labels"
+    out = f"{job_dir(spark, out_dir)}/stream_late_labels"
     served = ["prediction_id", "flow_id", "model", "prediction", "scored_at"]
     truths = KeyedTable(spark, f"{out}/truths", ["flow_id"], f"{TABLES['verdicts']}, y int")
     matches = KeyedTable(

@@ -8,10 +8,11 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from flowsift.plans import ingest, messages, messages_sql, runs, runs_sql
+from flowsift.plans import ingest, lake, lake_sql, messages, messages_sql, runs, runs_sql
 from flowsift.schemas import NSL, UNSW
 from flowsift.sources import raw_zone
 from flowsift.sources.flow_files import number_lines, scan_strict
+from flowsift.sources.tables import write_table
 from tests.building import delivered, nsl_line, read_rows, together, unsw_line
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
@@ -54,13 +55,30 @@ def test_curation_stores_all_fields_catalogues_some_and_reports_refusals(spark,
 
 def test_the_lake_is_typed_partitioned_by_day_and_unchanged_by_a_redelivery(spark, tables, tmp_path):
     first = delivered(1, "nsl-kdd", [nsl_line(src_bytes="1e3")], 1)
-    before = rows_of(ingest.curate_lake_by_day(spark, tables(**first), str(tmp_path)))
+    before = rows_of(lake.curate_lake_by_day(spark, tables(**first), str(tmp_path)))
     again = together(first, delivered(0, "nsl-kdd", [nsl_line(src_bytes="1e3", label="NORMAL")], 1, days=3))
-    assert rows_of(ingest.curate_lake_by_day(spark, tables(**again), str(tmp_path))) == before
+    assert rows_of(lake.curate_lake_by_day(spark, tables(**again), str(tmp_path))) == before
     assert [path.name for path in tmp_path.glob("lake/dataset=nsl-kdd/year=2025/month=3/*")] == ["day=1"]
     assert spark.sql("SELECT src_bytes FROM lake_nsl_kdd WHERE day = 1").collect() == [(1000.0,)]
 
 
+def test_a_lake_built_in_two_steps_equals_one_built_at_once(spark, tables, awkward_dir, tmp_path):
+    since = date(2025, 3, 1)
+    early = [row for row in read_rows(awkward_dir, "landing_files") if row["landed_at"].date() <= since]
+    early_dir = tables(landing_files=early, raw_lines=read_rows(awkward_dir, "raw_lines"))
+    columns = lake.curate_lake_by_day(spark, early_dir, str(tmp_path)).columns
+    lake.curate_lake_by_day(spark, awkward_dir, str(tmp_path), since=since)
+    stored = spark.table("lake_nsl_kdd").select(columns).union(spark.table("lake_unsw_nb15").select(columns))
+    assert_same_rows(rows_of(stored), sql_rows(awkward_dir, lake_sql.CURATE_LAKE_BY_DAY))
+
+
+def test_reconciliation_fails_when_the_lake_loses_a_row(spark, tables, monkeypatch):
+    monkeypatch.setattr(lake, "write_table", lambda rows, *place: write_table(rows.limit(1), *place))
+    data_dir = tables(**delivered(1, "nsl-kdd", [nsl_line(), nsl_line(hot="1")], 2))
+    with pytest.raises(RuntimeError, match="do not add up"):
+        lake.reconcile_landed_rows(spark, data_dir)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))

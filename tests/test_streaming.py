@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import gzip
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowsift.cli import JOBS
-from flowsift.streaming import batches, messages, monitoring
+from flowsift.schemas import TABLES
+from flowsift.storage import publish
+from flowsift.streaming import batches, messages, monitoring, replay
 from tests.building import at, body, message
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.test_against_sql import STATEMENTS
@@ -52,3 +56,25 @@ def test_landing_messages_resumes_into_gzip_files_by_error_type(spark, tables, t
     assert sorted(landed.collect()) == [(1, None), (2, "bad_json"), (3, "no_flow_id")]
     (quarantined,) = tmp_path.glob("*/messages/destination=quarantine/error_type=no_flow_id/part-*.gz")
     assert b'"message_id":3' in gzip.decompress(quarantined.read_bytes())
+
+
+def test_a_following_stream_takes_new_deliveries(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "TRIGGER_INTERVAL", "1 second")
+    out = tmp_path / "stream_replay_ingest"
+    spark.createDataFrame([(1, at(), body())], TABLES["replay_messages"]).write.parquet(str(tmp_path / "sent"))
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition() and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(messages.stream_replay_ingest, spark, tables(), str(tmp_path), follow=True)
+        try:
+            wait_for(lambda: spark.streams.active)
+            publish(spark, str(tmp_path / "sent"), f"{replay.inbox(str(out), 'replay_messages')}/sent")
+            wait_for((out / "checkpoint/commits/0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert job.result().select("message_id", "destination").collect() == [(1, "raw")]

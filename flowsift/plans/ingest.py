@@ -26,7 +26,7 @@ from flowsift.sources.tables import (
     write_json,
     write_table,
 )
-from flowsift.storage import exists, job_dir, materialize
+from flowsift.storage import cached, exists, job_dir, materialize
 
 __all__ = [
     "import_flow_files",
@@ -70,6 +70,13 @@ def import_flow_files(
     return read_table(spark, data_dir, "landing_files")
 
 
+def _land(delivery: Delivery, raw_dir: str, composite_checksums: bool = False) -> DataFrame:
+    with cached(raw_zone.as_blocks(delivery.lines)) as blocks:
+        manifest = materialize(raw_zone.build_manifest(delivery.files, blocks, composite_checksums=composite_checksums))
+        raw_zone.land(blocks, manifest, raw_dir)
+    return manifest
+
+
 def land_raw_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, composite_checksums: bool = False
 ) -> DataFrame:
@@ -80,9 +87,7 @@ def land_raw_files(
     one task per file, so for files of many gigabytes choose ``composite_checksums``.
     """
     out = job_dir(spark, out_dir)
-    delivery = read_delivery(spark, data_dir)
-    manifest = materialize(raw_zone.build_manifest(delivery, composite_checksums=composite_checksums))
-    raw_zone.land(delivery.lines, manifest, f"{out}/raw")
+    manifest = _land(read_delivery(spark, data_dir), f"{out}/raw", composite_checksums)
     write_json(manifest.where(~F.col("accepted")), f"{out}/refused_files")
     return manifest.select(
         "file_id", "dataset_id", "dataset_version", "file_name", "sha256", "n_bytes", "n_rows", "accepted"
@@ -216,8 +221,7 @@ def scan_raw_strict(spark: SparkSession, data_dir: str, out_dir: str | None = No
     flawless = described.files.where("header_ok").join(
         line_ops.bad_lines(diagnosed).select("file_id").distinct(), "file_id", "left_anti"
     )
-    manifest = materialize(raw_zone.build_manifest(Delivery(flawless.select(*delivery.files.columns), delivery.lines)))
-    raw_zone.land(delivery.lines, manifest, f"{out}/raw")
+    _land(Delivery(flawless.select(*delivery.files.columns), delivery.lines), f"{out}/raw")
 
     counts = [no_rows(spark, "dataset_id string, file_id bigint, n_flows bigint, n_attacks bigint")]
     for layout in LAYOUTS:

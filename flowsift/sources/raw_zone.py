@@ -1,17 +1,18 @@
 """The raw zone: delivered files stored byte for byte, with a manifest per data set.
 
-A file of more than ``PART_LINES`` lines is stored as numbered parts, which many tasks write at once.
-Its content is theirs in order.
+Lines are first put in order and joined within short blocks, which spreads over all tasks however long
+a file is. What is left to do per file, hashing and writing, only streams the bytes of these blocks.
+A file of more than ``PART_BLOCKS`` blocks is stored as numbered parts, which are written side by side.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched, groupby
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import moment, utc_now
@@ -22,7 +23,8 @@ from flowsift.sources.flow_files import number_lines
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
 from flowsift.storage import exists
 
-PART_LINES = 4_000_000
+BLOCK_LINES = 256
+PART_BLOCKS = 16_384
 FOLDERS = ("dataset_id", "dataset_version")
 MANIFEST_SCHEMA = (
     f"{TABLES['landing_files']}, dataset_version string, sha256 string, n_bytes bigint, n_rows bigint, "
@@ -32,62 +34,54 @@ MANIFEST_SCHEMA = (
 _PART = ("file_id", "part")
 
 
-def _part_no() -> Column:
-    return F.expr(f"line_no DIV {PART_LINES}")
+def as_blocks(lines: DataFrame) -> DataFrame:
+    """Each file's ``text`` in numbered blocks, with the ``part`` they belong to and their non-empty ``n_lines``."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    blocks = lines.groupBy("file_id", F.expr(f"line_no DIV {BLOCK_LINES}").alias("block")).agg(
+        F.array_join(in_order, "\n").alias("text"), F.count_if(F.col("line_text") != "").alias("n_lines")
+    )
+    return blocks.withColumn("part", F.expr(f"block DIV {PART_BLOCKS}"))
 
 
-def _checksums(lines: DataFrame) -> DataFrame:
-    """The SHA-256, size and number of non-empty lines of each ``file_id`` and ``part``.
+def _checksums(blocks: DataFrame) -> DataFrame:
+    """The SHA-256 of each ``file_id`` and ``part``.
 
-    SHA-256 cannot be computed in pieces, so each part streams through one task. The sort before it
-    spills, and the task holds one Arrow batch at a time.
+    It cannot be computed in pieces, so each part streams through one task, one Arrow batch at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finished(parts: list[dict]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist([part | {"sha256": part["sha256"].hexdigest()} for part in parts])
-
-        parts: list[dict] = []
-        for batch in batches:
-            keys = np.column_stack([batch[name].to_numpy() for name in _PART])
-            content = batch["content"].cast(pa.large_binary())
-            offsets = np.frombuffer(content.buffers()[1], np.int64)[content.offset :][: len(content) + 1]
-            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                key = dict(zip(_PART, keys[start].tolist()))
-                if not parts or not key.items() <= parts[-1].items():
-                    parts.append(key | {"sha256": hashlib.sha256(), "n_bytes": 0, "n_lines": 0})
-                parts[-1]["sha256"].update(content.buffers()[2][offsets[start] : offsets[end]])
-                parts[-1]["n_bytes"] += int(offsets[end] - offsets[start])
-                parts[-1]["n_lines"] += int((np.diff(offsets[start : end + 1]) > 1).sum())
-            if len(parts) > 1:
-                yield finished(parts[:-1])
-                del parts[:-1]
-        if parts:
-            yield finished(parts)
-
-    ordered = lines.repartition(*_PART).sortWithinPartitions(*_PART, "line_no")
-    content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    return ordered.select(*_PART, content).mapInArrow(
-        digest, "file_id bigint, part bigint, sha256 string, n_bytes bigint, n_lines bigint"
-    )
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (file_id, part), run in groupby(rows, lambda row: (row["file_id"], row["part"])):
+            digest = hashlib.sha256()
+            for row in run:
+                digest.update(row["text"] + b"\n")
+            yield {"file_id": file_id, "part": part, "sha256": digest.hexdigest()}
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(digests(batches), 1000))
 
+    ordered = blocks.repartition(*_PART).sortWithinPartitions(*_PART, "block")
+    contents = ordered.select(*_PART, F.col("text").cast("binary"))
+    return contents.mapInArrow(in_batches, "file_id bigint, part bigint, sha256 string")
 
-def build_manifest(delivery: Delivery, *, composite_checksums: bool = False) -> DataFrame:
+
+def build_manifest(files: DataFrame, blocks: DataFrame, *, composite_checksums: bool = False) -> DataFrame:
     """Each file with its checksum, size and data rows. It is ``accepted`` if they are as declared.
 
     With ``composite_checksums`` the parts of a long file are hashed in parallel. Its checksum is then
     the SHA-256 of their digests in order, followed by a hyphen and their number.
     """
-    part_no = _part_no() if composite_checksums else F.lit(0).cast("bigint")
+    sizes = blocks.groupBy("file_id").agg(
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"), F.sum("n_lines").alias("n_lines")
+    )
     digests = F.sort_array(F.collect_list(F.struct("part", "sha256")))["sha256"]
     composite = F.concat_ws("-", F.sha2(F.unhex(F.array_join(digests, "")), 256), F.count("*"))
-    contents = _checksums(delivery.lines.withColumn("part", part_no)).groupBy("file_id").agg(
-        F.when(F.count("*") > 1, composite).otherwise(F.first("sha256")).alias("sha256"),
-        F.sum("n_bytes").alias("n_bytes"),
-        F.sum("n_lines").alias("n_lines"),
+    checksums = (
+        _checksums(blocks if composite_checksums else blocks.withColumn("part", F.lit(0)))
+        .groupBy("file_id")
+        .agg(F.when(F.count("*") > 1, composite).otherwise(F.first("sha256")).alias("sha256"))
     )
-    files = delivery.files.join(contents, "file_id", "left")
+    files = files.join(sizes, "file_id", "left").join(checksums, "file_id", "left")
     files = files.fillna({"sha256": hashlib.sha256().hexdigest(), "n_bytes": 0, "n_lines": 0})
     has_header = F.col("dataset_id").isin([layout.dataset_id for layout in LAYOUTS if layout.has_header])
     n_rows = F.greatest(F.col("n_lines") - has_header.cast("int"), F.lit(0))
@@ -122,17 +116,18 @@ def _stored_parts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return no_rows(spark, "file_id bigint, part bigint")
 
 
-def land(lines: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
+def land(blocks: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
     """Add the accepted files that the zone lacks, and then their manifest entries. Nothing is altered.
 
     Parts that an interrupted run left are kept. A file without lines has only its manifest entry.
     """
-    spark = lines.sparkSession
+    spark = blocks.sparkSession
     entries = manifest.where("accepted").join(read_manifest(spark, raw_dir), "file_id", "left_anti")
-    lines = lookup(lines, entries.select("file_id", *FOLDERS), ["file_id"], "inner", spread_by=["line_no"])
-    parts = lines.withColumn("part", _part_no()).join(_stored_parts(spark, raw_dir), list(_PART), "left_anti")
-    ordered = parts.repartition(*_PART).sortWithinPartitions(*FOLDERS, *_PART, "line_no")
-    ordered.drop("line_no").write.mode("append").partitionBy(*FOLDERS, *_PART).text(f"{raw_dir}/files")
+    wanted = lookup(blocks, entries.select("file_id", *FOLDERS), ["file_id"], "inner", spread_by=["block"])
+    missing = wanted.join(_stored_parts(spark, raw_dir), list(_PART), "left_anti")
+    place = (*FOLDERS, *_PART)
+    ordered = missing.repartition(*_PART).sortWithinPartitions(*place, "block").select(*place, "text")
+    ordered.write.mode("append").partitionBy(*place).text(f"{raw_dir}/files")
     entries.write.mode("append").options(**JSON_OPTIONS).partitionBy(*FOLDERS).json(f"{raw_dir}/manifest")
 
 

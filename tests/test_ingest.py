@@ -35,7 +35,8 @@ def test_landed_files_match_their_checksums_and_a_rerun_only_adds(spark, tables,
 
 
 def test_a_long_file_is_stored_and_hashed_in_parts_and_read_back_whole(spark, tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(raw_zone, "PART_LINES", 6)
+    monkeypatch.setattr(raw_zone, "BLOCK_LINES", 3)
+    monkeypatch.setattr(raw_zone, "PART_BLOCKS", 2)
     texts = [f"line {n}" for n in range(24)]
     data_dir = tables(**delivered(1, "nsl-kdd", texts, 24))
     entry = ingest.land_raw_files(spark, data_dir, str(tmp_path), composite_checksums=True).first()

@@ -199,14 +199,17 @@ def cast_nsl_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 def build_labelled_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the parsable 43-field lines into the table ``labelled_flows``, which the training jobs read.
 
-    ``row_id`` numbers the lines in order of delivery, file and line, as sequence models need.
+    ``row_id`` numbers the lines in order of delivery, file and line, as sequence models need. The job
+    fails rather than replace a table of that name.
     """
     order = ["landed_at", "file_id", "line_no"]
     lines = _parse_nsl_lines(spark, data_dir).where("kept")
     lines = lines.withColumn("clean_label", clean_label(line_ops.field(NSL, "label")))
     flows = number_rows(stage(line_ops.named_fields(lines, NSL, [*order, "split"], typed=True)), [], order, "row_id")
     flows = flows.select("row_id", "split", *FEATURES, "label", F.col("difficulty").try_cast("int"))
-    return write_table(flows, table_path(job_dir(spark, out_dir), "labelled_flows"))
+    out = job_dir(spark, out_dir)
+    flows.write.parquet(table_path(out, "labelled_flows"))
+    return read_table(spark, out, "labelled_flows")
 
 
 def scan_raw_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

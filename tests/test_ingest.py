@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from flowsift.plans import ingest, lake, lake_sql, messages, messages_sql, runs, runs_sql
 from flowsift.schemas import NSL, UNSW
@@ -102,6 +103,8 @@ def test_plain_csv_files_become_training_rows_in_file_order(spark, tmp_path):
     assert ingest.validate_raw_files(spark, data_dir).first().passed
     flows = ingest.build_labelled_flows(spark, data_dir, data_dir)
     assert sorted(flows.select("row_id", "duration", "difficulty").collect()) == [(n, n, 0) for n in range(30)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        ingest.build_labelled_flows(spark, data_dir, data_dir)
 
 
 # Deliberately corrupted files, made up for the test.

@@ -15,6 +15,8 @@ from flowsift.schemas import CATEGORICAL, NUMERIC
 
 # A number in text: an optional sign, digits, an optional fraction and an optional exponent.
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# A list of such numbers, each followed by a space, that have no exponent and too few digits to overflow.
+_PLAIN_NUMBERS = r"\A(?:-?[0-9]{1,300}+(?:\.[0-9]++)?+ )*+\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -40,9 +42,20 @@ def array_of(names: Iterable[str] = NUMERIC) -> Column:
 
 
 def parse_numbers(texts: Column) -> Column:
-    """An array of texts as doubles. Empty, padded, non-numeric and overflowing texts give null."""
-    parsed = F.transform(texts, lambda text: F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
-    return F.transform(parsed, lambda number: finite_or_null(number))
+    """An array of texts as doubles. Empty, padded, non-numeric and overflowing texts give null.
+
+    One match clears an array of plain numbers, as nearly all are. Only the others are checked text by text.
+    """
+
+    def parse_one(text: Column) -> Column:
+        return F.when(text.rlike(NUMBER_PATTERN), finite_or_null(text.try_cast("double")))
+
+    def parse_all(found: Column) -> Column:
+        is_plain = F.concat(F.array_join(found, " ", "null"), F.lit(" ")).rlike(_PLAIN_NUMBERS)
+        return F.when(is_plain, found.try_cast("array<double>")).otherwise(F.transform(found, parse_one))
+
+    # As the element of a list, the texts are worked out once for all their uses.
+    return F.transform(F.array(texts), parse_all)[0]
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

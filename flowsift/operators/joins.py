@@ -25,7 +25,13 @@ def lookup(
     ``spark.flowsift.broadcastBytes``. Otherwise both sides are shuffled, and the rows of hot keys are
     dealt over many tasks by the ``spread_by`` columns, which should tell such rows apart.
     """
-    table = materialize(table)
+    return lookup_stored(rows, materialize(table), keys, how, spread_by)
+
+
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``lookup`` for a table that is in storage already, and so is cheap to read twice."""
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how, spread_by)

@@ -42,7 +42,7 @@ def numbers(layout: Layout) -> Column:
     return parse_numbers(F.expr(f"array({', '.join(_field_sql(layout, name) for name in layout.numeric)})"))
 
 
-def fingerprint(layout: Layout) -> Column:
+def _fingerprint(layout: Layout) -> Column:
     """A flow's identity: the SHA-256 of its non-empty fields as written, with the label cleaned."""
     at = layout.fields.index("label")
     before, after = F.slice("fields", 1, at), F.slice("fields", at + 2, len(layout.fields))
@@ -75,10 +75,14 @@ def describe_files(delivery: Delivery, layouts: Sequence[Layout] = LAYOUTS) -> D
 
 
 def data_lines(described: Delivery) -> DataFrame:
-    """The non-empty lines below the header, with their file's columns and ``fields``, null where empty."""
+    """The non-empty lines below the header, with their file's columns and their ``fields``."""
     filled = described.lines.where(F.col("line_text") != "")
     lines = lookup(filled, described.files, ["file_id"], "inner", spread_by=["line_no"])
-    lines = lines.where(~F.col("line_no").eqNullSafe(F.col("header_line")))
+    return with_fields(lines.where(~F.col("line_no").eqNullSafe(F.col("header_line"))))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Split ``line_text`` at every comma into ``fields``, null where empty."""
     return with_computed(lines, fields=F.transform(F.split("line_text", ","), lambda text: F.when(text != "", text)))
 
 
@@ -119,7 +123,7 @@ def diagnose(lines: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
         .when(first_gap > 0, "bad_number")
     )
     bad_field = F.when(F.col("reason") == "bad_number", F.get(names, first_gap.cast("int") - 1))
-    return lines.withColumn("reason", reason).withColumn("bad_field", bad_field)
+    return with_computed(lines, reason=reason).withColumn("bad_field", bad_field)
 
 
 def bad_lines(diagnosed: DataFrame) -> DataFrame:
@@ -150,15 +154,19 @@ def check_files(described: Delivery, taxonomy: DataFrame | None) -> DataFrame:
     return files.withColumns({"faults": faults, "passed": F.size(faults) == 0})
 
 
-def with_identity(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``flow_id``, ``binary_label``, ``attack_family`` and ``dataset_version`` to checked lines."""
+def with_flow_id(lines: DataFrame) -> DataFrame:
+    """Add the fingerprint ``flow_id`` to checked lines of either layout."""
+    return lines.withColumn("flow_id", _by_layout(_fingerprint))
+
+
+def with_labels(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``binary_label``, ``attack_family`` and ``dataset_version`` to checked lines."""
     is_attack = F.col("clean_label") != layout.normal_label
     family = F.col("family")
     if "attack_cat" in layout.fields:
         family = F.when(is_attack, F.trim(field(layout, "attack_cat"))).otherwise("Normal")
     return lines.withColumns(
         {
-            "flow_id": fingerprint(layout),
             "binary_label": binary_label(is_attack),
             "attack_family": family,
             "dataset_version": F.lit(DATASET_VERSION),

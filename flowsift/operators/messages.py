@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from flowsift.functions.documents import json_object
 from flowsift.functions.values import constant, parse_numbers
 from flowsift.operators.partitioning import with_computed
-from flowsift.schemas import CATEGORICAL, FEATURES, NUMERIC
+from flowsift.schemas import FEATURES, NUMERIC
+
+# A variant stores an object's fields sorted by key, so a complete record has every feature in a known place.
+_SORTED_FEATURES = sorted(FEATURES)
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
@@ -39,40 +42,36 @@ def check_records(messages: DataFrame) -> DataFrame:
     Adds ``outcome`` ('ok' or the first fault), the sorted lists ``missing_fields``, ``extra_fields``
     and ``bad_fields``, and the parsed ``numbers``. Numbers may be sent as strings.
     """
-    opened = with_computed(
-        open_messages(messages),
-        keys=F.map_keys("record"),
-        numbers=parse_numbers(
-            F.transform(constant(NUMERIC, "array<string>"), lambda name: F.try_element_at("record", name))
-        ),
-    )
-    expected, numeric = constant(FEATURES, "array<string>"), constant(NUMERIC, "array<string>")
-    faults = with_computed(
-        opened,
-        missing_fields=F.array_except(expected, "keys"),
-        extra_fields=F.array_except("keys", expected),
-        bad_fields=F.filter(numeric, lambda _, index: F.get("numbers", index).isNull()),
-    )
+    expected, keys = constant(_SORTED_FEATURES, "array<string>"), F.map_keys("record")
+    opened = with_computed(open_messages(messages), texts=F.when(keys == expected, F.map_values("record")))
+    places = constant([_SORTED_FEATURES.index(name) for name in NUMERIC], "array<int>")
+    numbers = parse_numbers(F.transform(places, lambda place: F.get("texts", place)))
+    parsed = with_computed(opened, numbers=F.when(F.isnotnull("texts"), numbers))
     outcome = (
-        F.when(F.col("document").isNull(), "bad_json")
-        .when(F.col("record").isNull(), "no_record")
-        .when(F.size("missing_fields") + F.size("extra_fields") > 0, "wrong_fields")
-        .when(F.size("bad_fields") > 0, "bad_number")
+        F.when(F.isnull("document"), "bad_json")
+        .when(F.isnull("record"), "no_record")
+        .when(F.isnull("texts"), "wrong_fields")
+        .when(F.exists("numbers", lambda number: number.isNull()), "bad_number")
         .otherwise("ok")
     )
-    listed_for = {"missing_fields": "wrong_fields", "extra_fields": "wrong_fields", "bad_fields": "bad_number"}
-    return faults.withColumn("outcome", outcome).withColumns(
+
+    def listed_for(fault: str, names: Column) -> Column:
+        return F.when(F.col("outcome") == fault, F.sort_array(names)).otherwise(F.array())
+
+    no_numbers = F.filter(constant(NUMERIC, "array<string>"), lambda _, index: F.get("numbers", index).isNull())
+    return with_computed(parsed, outcome=outcome).withColumns(
         {
-            name: F.when(F.col("outcome") == fault, F.sort_array(name)).otherwise(F.array())
-            for name, fault in listed_for.items()
+            "missing_fields": listed_for("wrong_fields", F.array_except(expected, keys)),
+            "extra_fields": listed_for("wrong_fields", F.array_except(keys, expected)),
+            "bad_fields": listed_for("bad_number", no_numbers),
         }
     )
 
 
 def record_features(checked: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns of checked messages, and their 41 features as typed columns."""
-    features = (
-        f"record['{name}'] AS `{name}`" if name in CATEGORICAL else f"numbers[{NUMERIC.index(name)}] AS `{name}`"
-        for name in FEATURES
-    )
-    return checked.selectExpr(*keep, *features)
+
+    def source(name: str) -> str:
+        return f"numbers[{NUMERIC.index(name)}]" if name in NUMERIC else f"texts[{_SORTED_FEATURES.index(name)}]"
+
+    return checked.selectExpr(*keep, *(f"{source(name)} AS `{name}`" for name in FEATURES))

@@ -11,6 +11,7 @@ with it in a single scan, which counts values per bin before anything is shuffle
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ EDGE_DECIMALS, PSI_DECIMALS = 9, 6
 # Estimated deciles are off by at most 1/accuracy of the reference's size in rank.
 SKETCH_ACCURACY = 10000
 
-_OUTSIDE = -1
+_NOT_NEW = float("inf")
 
 
 def fit_baseline(reference: DataFrame, *, smoothed: bool = False) -> DataFrame:
@@ -91,36 +92,43 @@ def _with_reference_counts(bins: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _tally(values: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFrame:
-    passed = " + ".join(f"if(value >= get(edges, {edge}), 1, 0)" for edge in range(1, N_BINS))
-    bin_no = F.expr(
-        f"""
-        CASE WHEN value IS NULL THEN NULL
-             WHEN levels IS NOT NULL THEN int(array_position(levels, value)) - 1
-             WHEN value >= get(edges, 0) AND value <= get(edges, n_bins) THEN least({passed}, n_bins - 1)
-             ELSE {_OUTSIDE} END
-        """
-    )
-    new_level = F.when(F.isnotnull("levels") & (F.col("bin_no") == _OUTSIDE), F.col("value"))
+    """Count how many values reach the start of each bin. A bin's count is the step to the next start.
+
+    The comparisons are aggregates rather than a grouping key, which keeps the generated loop over the
+    values short enough for the JVM to compile. Keys are never null, which Spark's fast hash map needs.
+    """
+    starts = F.coalesce("levels", F.slice("edges", 1, "n_bins"))
+    bins = baseline.select("slot", "levels", starts.alias("starts"), F.get("edges", "n_bins").alias("end"))
+    value = F.col("value")
+    is_level = F.array_contains("levels", value)
     # A baseline has one row of a few dozen numbers per feature.
-    binned = values.join(F.broadcast(baseline), "slot").withColumn("bin_no", bin_no)
-    bins = binned.groupBy(*by, "slot", "bin_no", new_level.alias("new_level")).agg(F.sum("n").alias("n"))
+    compared = values.join(F.broadcast(bins), "slot").withColumns(
+        {
+            "binned": F.when(F.coalesce(is_level, value <= F.col("end")), value),
+            "new_level": F.when(~is_level, value).otherwise(_NOT_NEW),
+        }
+    )
+
+    def total(condition: str, amount: str = "n") -> Column:
+        return F.expr(f"sum(if({condition}, {amount}, 0))")
+
+    reached = {f"from_{index}": total(f"binned >= get(starts, {index})") for index in range(N_BINS)}
+    partial = {"n": F.sum("n"), "n_values": total("value IS NOT NULL"), **reached}
+    levels = compared.groupBy(*by, "slot", "new_level").agg(*(count.alias(name) for name, count in partial.items()))
     if not by:
-        bins = bins.unionByName(baseline.select("slot", F.lit(0).alias("n")), allowMissingColumns=True)
-
-    def total(condition: str, amount: str = "n") -> str:
-        return f"sum(if({condition}, {amount}, 0))"
-
-    is_new, mass = "new_level IS NOT NULL", f"(n + {SMOOTHING}D)"
-    aggregates = {
-        "n_rows": "sum(n)",
-        "n_values": total("bin_no IS NOT NULL"),
-        "counts": f"array({', '.join(total(f'bin_no = {index}') for index in range(N_BINS))})",
-        "new_levels": total(is_new, "1"),
-        "new_mass": total(is_new, mass),
-        "new_log_ratio": total(is_new, f"ln({mass} / {SMOOTHING}D)"),
-        "new_weighted_log_ratio": total(is_new, f"{mass} * ln({mass} / {SMOOTHING}D)"),
-    }
-    return bins.groupBy(*by, "slot").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+        levels = levels.union(baseline.select("slot", F.lit(_NOT_NEW), *[F.lit(0)] * len(partial)))
+
+    steps = pairwise([*(F.sum(name) for name in reached), F.lit(0)])
+    is_new, mass = f"new_level != double('{_NOT_NEW}')", f"(n + {SMOOTHING}D)"
+    return levels.groupBy(*by, "slot").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_values").alias("n_values"),
+        F.array(*(here - beyond for here, beyond in steps)).alias("counts"),
+        total(is_new, "1").alias("new_levels"),
+        total(is_new, mass).alias("new_mass"),
+        total(is_new, f"ln({mass} / {SMOOTHING}D)").alias("new_log_ratio"),
+        total(is_new, f"{mass} * ln({mass} / {SMOOTHING}D)").alias("new_weighted_log_ratio"),
+    )
 
 
 def count_bins(flows: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:

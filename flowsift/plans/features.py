@@ -9,7 +9,7 @@ from flowsift.detectors import selection
 from flowsift.functions.values import array_of, constant, finite_or_null, has_usable_features, is_finite
 from flowsift.operators import smote, splits
 from flowsift.operators.dedup import first_arrivals
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import lookup_stored
 from flowsift.operators.labels import with_family
 from flowsift.operators.long_form import feature_slots
 from flowsift.operators.neighbours import nearest_neighbours
@@ -90,7 +90,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         known = slots.where(F.col("source_column") == column).select(
             F.col("category").alias(column), F.struct("slot", "feature").alias(f"hot_{column}")
         )
-        flows = lookup(flows, known, [column], "left", spread_by=["row_id"])
+        flows = lookup_stored(flows, known, [column], "left", spread_by=["row_id"])
     hot = F.array_compact(array_of(f"hot_{column}" for column in CATEGORICAL))
     return flows.select(
         "row_id", F.lit(slots.count()).alias("width"), hot["slot"].alias("hot_slots"), hot["feature"].alias("hot_names")

@@ -26,7 +26,7 @@ from flowsift.sources.tables import (
     write_json,
     write_table,
 )
-from flowsift.storage import cached, exists, job_dir, materialize
+from flowsift.storage import exists, job_dir, materialize
 
 __all__ = [
     "import_flow_files",
@@ -38,7 +38,7 @@ __all__ = [
     "unsw_category_counts",
     "cast_nsl_features",
     "build_labelled_flows",
-    "scan_raw_strict",
+    "convert_raw_zone",
 ]
 
 _VERDICT = ("file_id", "dataset_id", "n_rows", "header_ok", "n_bad_width", "n_bad_label", "count_ok", "passed")
@@ -70,13 +70,6 @@ def import_flow_files(
     return read_table(spark, data_dir, "landing_files")
 
 
-def _land(delivery: Delivery, raw_dir: str, composite_checksums: bool = False) -> DataFrame:
-    with cached(raw_zone.as_blocks(delivery.lines)) as blocks:
-        manifest = materialize(raw_zone.build_manifest(delivery.files, blocks, composite_checksums=composite_checksums))
-        raw_zone.land(blocks, manifest, raw_dir)
-    return manifest
-
-
 def land_raw_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, composite_checksums: bool = False
 ) -> DataFrame:
@@ -87,7 +80,7 @@ def land_raw_files(
     one task per file, so for files of many gigabytes choose ``composite_checksums``.
     """
     out = job_dir(spark, out_dir)
-    manifest = _land(read_delivery(spark, data_dir), f"{out}/raw", composite_checksums)
+    manifest = raw_zone.land(read_delivery(spark, data_dir), f"{out}/raw", composite_checksums=composite_checksums)
     write_json(manifest.where(~F.col("accepted")), f"{out}/refused_files")
     return manifest.select(
         "file_id", "dataset_id", "dataset_version", "file_name", "sha256", "n_bytes", "n_rows", "accepted"
@@ -112,7 +105,7 @@ def _curate(
     write_json(refused, f"{out}/refused/{layout.dataset_id}")
 
     lines = line_ops.data_lines(Delivery(files.where("passed"), delivery.lines))
-    flows = line_ops.with_identity(line_ops.with_shape_checks(lines, taxonomy), layout)
+    flows = line_ops.with_labels(line_ops.with_flow_id(line_ops.with_shape_checks(lines, taxonomy)), layout)
     flows = line_ops.named_fields(flows, layout, ["file_id", "line_no", *line_ops.IDENTITY], typed=False)
     path = f"{out}/curated/{layout.dataset_id}"
     stored = write_table(flows, path)
@@ -212,23 +205,16 @@ def build_labelled_flows(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_table(spark, out, "labelled_flows")
 
 
-def scan_raw_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the files without any bad line, and convert them to typed Parquet with the fail-fast CSV reader.
+def convert_raw_zone(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert the landed files to typed Parquet with the fail-fast CSV reader, and count each one's flows.
 
-    This proves that other tools can read the landed files. Returns the flows and attacks in each.
+    A wrong header or a malformed line fails the job. This suits trusted senders, whose faults should
+    stop the pipeline rather than go to quarantine.
     """
     out = job_dir(spark, out_dir)
-    delivery = read_delivery(spark, data_dir)
-    described = line_ops.describe_files(delivery)
-    diagnosed = line_ops.diagnose(line_ops.data_lines(described), read_taxonomy(spark, data_dir))
-    flawless = described.files.where("header_ok").join(
-        line_ops.bad_lines(diagnosed).select("file_id").distinct(), "file_id", "left_anti"
-    )
-    _land(Delivery(flawless.select(*delivery.files.columns), delivery.lines), f"{out}/raw")
-
     counts = [no_rows(spark, "dataset_id string, file_id bigint, n_flows bigint, n_attacks bigint")]
     for layout in LAYOUTS:
-        folder = raw_zone.dataset_folder(f"{out}/raw", layout)
+        folder = raw_zone.dataset_folder(raw_dir, layout)
         if exists(spark, folder):
             flows = write_table(scan_strict(spark, folder, layout), f"{out}/typed/{layout.dataset_id}")
             files = flows.groupBy(F.lit(layout.dataset_id).alias("dataset_id"), F.col("file_id").cast("bigint"))

@@ -63,8 +63,3 @@ WITH {CHECKED_LINES}
 SELECT row_number() OVER (ORDER BY landed_at, file_id, line_no) - 1 AS row_id, split, {_TYPED_FEATURES},
        clean_label AS label, try_cast(f[43] AS INT) AS difficulty
 FROM lines WHERE nsl AND len(f) IN (42, 43) AND raw_label <> '' AND no_number IS NULL"""
-
-SCAN_RAW_STRICT = f"""
-WITH {CHECKED_LINES}
-SELECT dataset_id, file_id, count(*) AS n_flows, count(*) FILTER (binary_label = 'attack') AS n_attacks
-FROM checked GROUP BY dataset_id, file_id, declared_rows HAVING count(reason) = 0 AND count(*) = declared_rows"""

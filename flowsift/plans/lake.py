@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from flowsift.operators import lines as line_ops
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.lines import Delivery
-from flowsift.operators.partitioning import union_all
+from flowsift.operators.partitioning import union_all, with_computed
 from flowsift.plans.inputs import read_taxonomy
 from flowsift.schemas import FEATURE_SCHEMA_VERSION, LAYOUTS, Layout
 from flowsift.sources.flow_files import read_delivery
-from flowsift.sources.tables import read_if_present, register_table, replace_partitions, write_json, write_table
-from flowsift.storage import cached, job_dir, materialize
+from flowsift.sources.tables import read_if_present, register_table, replace_partitions, stage, write_json, write_table
+from flowsift.storage import job_dir, materialize
 
 __all__ = ["quarantine_bad_lines", "curate_lake_by_day", "reconcile_landed_rows"]
 
@@ -43,7 +43,8 @@ def _write_days(rows: DataFrame, path: str, folders: Sequence[str], since: date
 
 def _store_flows(first_lines: DataFrame, layout: Layout, path: str, since: date | None) -> DataFrame:
     """Write lines to the layout's lake table, typed and with lineage, and catalogue it."""
-    traced = first_lines.withColumns(
+    parsed = with_computed(line_ops.with_fields(first_lines), numbers=line_ops.numbers(layout))
+    traced = line_ops.with_labels(parsed, layout).withColumns(
         {
             "source_file": F.col("file_name"),
             "ingest_time": F.col("landed_at"),
@@ -73,36 +74,47 @@ def _reconcile(entries: list[DataFrame]) -> DataFrame:
     return days.withColumn("n_missing", F.col("n_declared") - F.col("n_raw"))
 
 
+def _stage_lines(delivery: Delivery, taxonomy: DataFrame) -> DataFrame:
+    """Check and fingerprint every line once. Lines stay text, which shuffles at a fraction of its parsed size."""
+    lines = line_ops.diagnose(line_ops.data_lines(line_ops.describe_files(delivery)), taxonomy)
+    return stage(line_ops.with_flow_id(lines).drop("fields", "numbers"), ["dataset_id"])
+
+
+def _new_flows(good: DataFrame, path: str, since: date | None) -> DataFrame:
+    """The first line of each flow, unless the lake at ``path`` holds that flow from a day before ``since``."""
+    first = first_rows(good, ["flow_id"], ["landed_at", "file_id", "line_no"])
+    if not since:
+        return first
+    stored = read_if_present(good.sparkSession, path, "flow_id string, ingest_day date")
+    return first.join(materialize(stored.where(F.col("ingest_day") < since).select("flow_id")), "flow_id", "left_anti")
+
+
 def _build_lake(spark: SparkSession, data_dir: str, out: str, since: date | None) -> tuple[DataFrame, DataFrame]:
     """Write lake and quarantine. Returns the flows and the checked reconciliation of the days it covers."""
     first_day = F.lit(str(since or date.min)).cast("date")
     files, text = read_delivery(spark, data_dir)
     files = files.where(F.col("dataset_id").isin([layout.dataset_id for layout in LAYOUTS]))
     files = files.where(F.to_date("landed_at") >= first_day)
-    described = line_ops.describe_files(Delivery(files, text))
-    with cached(line_ops.diagnose(line_ops.data_lines(described), read_taxonomy(spark, data_dir))) as lines:
-        bad = line_ops.bad_lines(lines).withColumn("ingest_day", F.to_date("landed_at"))
-        quarantine = _write_days(bad, f"{out}/lake_quarantine", ["dataset_id", "ingest_day"], since)
-        entries = [
-            _entries(files, "n_files"),
-            _entries(files, "n_declared", "declared_rows"),
-            _entries(lines, "n_raw"),
-            _entries(quarantine.where(F.col("ingest_day") >= first_day), "n_quarantined"),
-        ]
-        tables = []
-        for layout in LAYOUTS:
-            path = f"{out}/lake/dataset={layout.dataset_id}"
-            good = lines.where(F.isnull("reason") & (F.col("dataset_id") == layout.dataset_id))
-            new = first_rows(line_ops.with_identity(good, layout), ["flow_id"], ["landed_at", "file_id", "line_no"])
-            if since:
-                stored = read_if_present(spark, path, "flow_id string, ingest_day date")
-                earlier = materialize(stored.where(F.col("ingest_day") < since).select("flow_id"))
-                new = new.join(earlier, "flow_id", "left_anti")
-            tables.append(_store_flows(new, layout, path, since).where(F.col("ingest_day") >= first_day))
-            # Repeats are counted from the input and curated rows from storage, so a lost row shows.
-            entries += [_entries(good, "n_repeated"), _entries(new, "n_repeated", "-1")]
-            entries.append(_entries(tables[-1], "n_curated", time="ingest_time"))
-        days = materialize(_reconcile(entries))
+    lines = _stage_lines(Delivery(files, text), read_taxonomy(spark, data_dir))
+
+    bad = line_ops.bad_lines(lines).withColumn("ingest_day", F.to_date("landed_at"))
+    quarantine = _write_days(bad, f"{out}/lake_quarantine", ["dataset_id", "ingest_day"], since)
+    entries = [
+        _entries(files, "n_files"),
+        _entries(files, "n_declared", "declared_rows"),
+        _entries(lines, "n_raw"),
+        _entries(quarantine.where(F.col("ingest_day") >= first_day), "n_quarantined"),
+    ]
+    tables = []
+    for layout in LAYOUTS:
+        path = f"{out}/lake/dataset={layout.dataset_id}"
+        good = lines.where(F.isnull("reason") & (F.col("dataset_id") == layout.dataset_id))
+        new = _new_flows(good, path, since)
+        tables.append(_store_flows(new, layout, path, since).where(F.col("ingest_day") >= first_day))
+        # Repeats are counted from the input and curated rows from storage, so a lost row shows.
+        entries += [_entries(good, "n_repeated"), _entries(new, "n_repeated", "-1")]
+        entries.append(_entries(tables[-1], "n_curated", time="ingest_time"))
+    days = materialize(_reconcile(entries))
 
     write_json(days, f"{out}/reconciliation")
     if unbalanced := days.where("n_raw != n_curated + n_repeated + n_quarantined").first():

@@ -21,7 +21,7 @@ from flowsift.operators.lines import Delivery
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, TABLES, Layout
 from flowsift.sources.flow_files import number_lines
 from flowsift.sources.tables import JSON_OPTIONS, no_rows
-from flowsift.storage import exists
+from flowsift.storage import cached, exists, materialize
 
 BLOCK_LINES = 256
 PART_BLOCKS = 16_384
@@ -116,7 +116,7 @@ def _stored_parts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return no_rows(spark, "file_id bigint, part bigint")
 
 
-def land(blocks: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
+def _store(blocks: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
     """Add the accepted files that the zone lacks, and then their manifest entries. Nothing is altered.
 
     Parts that an interrupted run left are kept. A file without lines has only its manifest entry.
@@ -131,6 +131,14 @@ def land(blocks: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
     entries.write.mode("append").options(**JSON_OPTIONS).partitionBy(*FOLDERS).json(f"{raw_dir}/manifest")
 
 
+def land(delivery: Delivery, raw_dir: str, *, composite_checksums: bool = False) -> DataFrame:
+    """Store the files that have their announced rows. Returns the manifest of all files, refused ones too."""
+    with cached(as_blocks(delivery.lines)) as blocks:
+        manifest = materialize(build_manifest(delivery.files, blocks, composite_checksums=composite_checksums))
+        _store(blocks, manifest, raw_dir)
+    return manifest
+
+
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> Delivery:
     """The landed files, read back from their text."""
     entries = read_manifest(spark, raw_dir)

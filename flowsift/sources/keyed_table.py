@@ -16,8 +16,10 @@ from flowsift.storage import list_names, write_text
 
 
 class _Commit(NamedTuple):
+    """A version's folder holds the rows changed by all upserts from version ``since`` on."""
+
     version: int
-    is_snapshot: bool
+    since: int
     increment: str
 
 
@@ -27,15 +29,25 @@ class KeyedTable:
 
     An upsert writes only the changed rows, to a folder of its own, and then an empty marker file.
     Readers take each key's newest row among the marked folders. So an upsert that stops halfway is
-    invisible, and one that is repeated is skipped. Every ``snapshot_every`` upserts the whole table is
-    written instead, which bounds what a reader has to merge. There must be one writer at a time.
+    invisible, and one that is repeated is skipped. There must be one writer at a time.
+
+    Every 16th upsert takes in the rows of the 15 before it, every 256th those of the 255 before it, and
+    so on. Readers thus merge few folders, and a row is rewritten only a few times in the table's life.
+
+    ``clustered_by`` may name an id that rises with time. Compactions then sort by it, and a read for
+    recent ids lets Parquet skip the older history.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: str
-    snapshot_every: int = 24
+    compact_every: int = 16
+    clustered_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("A compaction needs at least two upserts")
 
     def increments(self) -> list[str]:
         """The names of the increments applied so far, oldest first."""
@@ -51,13 +63,17 @@ class KeyedTable:
         if any(commit.increment == increment for commit in commits):
             return
         version = len(commits)
-        is_snapshot = version % self.snapshot_every == 0
-        if is_snapshot and commits:
-            untouched = self._read(commits).join(rows.select(*self.key), list(self.key), "left_anti")
+        span = 1
+        while (version + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        since = version + 1 - span
+        if commits[since:]:
+            untouched = self._read(commits[since:]).join(rows.select(*self.key), list(self.key), "left_anti")
             rows = rows.unionByName(untouched)
+            if self.clustered_by:
+                rows = rows.sort(self.clustered_by, *self.key)
         rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        kind = "snapshot" if is_snapshot else "changes"
-        write_text(self.spark, f"{self.path}/_commits/{version:09d}_{kind}_{increment}", "")
+        write_text(self.spark, f"{self.path}/_commits/{version:09d}_{since}_{increment}", "")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], increment: str) -> None:
         """Upsert what ``combine`` makes, one row per key, of the new rows and their stored ones."""
@@ -66,20 +82,29 @@ class KeyedTable:
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split("_", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), kind == "snapshot", name) for version, kind, name in markers]
+        return [_Commit(int(version), int(since), name) for version, since, name in markers]
 
     def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.schema)
-        snapshot = max(commit.version for commit in commits if commit.is_snapshot)
-        folders = [f"{self.path}/version={commit.version}" for commit in commits[snapshot:]]
+        folders, covered_since = [], commits[-1].version + 1
+        for commit in reversed(commits):
+            if commit.version < covered_since:
+                folders.append(f"{self.path}/version={commit.version}")
+                covered_since = commit.since
         reader = self.spark.read.schema(f"{self.schema}, version int").option("basePath", self.path)
         rows = reader.parquet(*folders)
         columns = rows.columns[:-1]
-        if matching is not None and set(matching.columns) == set(self.key):
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        elif matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "inner", spread_by=self.key)
+        if matching is not None:
+            rows = self._matching(rows, matching)
         if len(folders) > 1:
             rows = first_rows(rows, self.key, [F.desc("version")])
         return rows.selectExpr(*(f"`{name}`" for name in columns))
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        if self.clustered_by in wanted.columns:
+            low, high = wanted.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
+            rows = rows.where(F.col(self.clustered_by).between(low, high))
+        if set(wanted.columns) == set(self.key):
+            return rows.join(wanted.distinct(), wanted.columns, "left_semi")
+        return lookup(rows, wanted.distinct(), wanted.columns, "inner", spread_by=self.key)

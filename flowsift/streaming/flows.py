@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from flowsift.functions.decisions import access_decision, risk_score
 from flowsift.functions.values import array_of, has_usable_features, moment, utc_now
 from flowsift.operators import psi
 from flowsift.operators.dedup import ARRIVAL_ORDER
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import lookup_stored
 from flowsift.operators.sequences import WINDOW_LENGTH, cut_windows
 from flowsift.plans.detection import saved_forest
 from flowsift.plans.inputs import read_split
@@ -20,7 +21,7 @@ from flowsift.schemas import NUMERIC, TABLES
 from flowsift.sources.keyed_table import KeyedTable
 from flowsift.sources.reports import publish_max_psi
 from flowsift.sources.tables import read_if_present, write_table
-from flowsift.storage import cached, exists, job_dir
+from flowsift.storage import cached, exists, job_dir, materialize
 from flowsift.streaming.batches import BatchHandler, append_batch, on_new_flows
 from flowsift.streaming.replay import DELIVERIES, run_stream
 
@@ -155,17 +156,11 @@ def stream_host_sequences(
     def handle(flows: DataFrame, batch_id: int) -> None:
         if str(batch_id) in hosts.increments():
             return
-        arrived = flows.where(F.isnotnull("host_id") & has_usable_features()).select(
-            "host_id",
-            *ARRIVAL_ORDER,
-            "flow_id",
-            array_of(NUMERIC).alias("numbers"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        known = hosts.read(arrived.select("host_id"))
+        arrived = flows.where("usable").drop("usable").withColumn("batch", F.lit(batch_id).cast("bigint"))
+        known = materialize(hosts.read(arrived.select("host_id")))
         queue = arrived.unionByName(known.select("host_id", F.inline("waiting")))
         windows = cut_windows(queue, ["host_id"], ["batch", *ARRIVAL_ORDER], WINDOW_LENGTH)
-        windows = lookup(windows, known.drop("waiting"), ["host_id"], "left", spread_by=["window_no"])
+        windows = lookup_stored(windows, known.drop("waiting"), ["host_id"], "left", spread_by=["window_no"])
         windows = windows.withColumn("window_no", F.col("window_no") + F.coalesce("next_window", F.lit(0)))
         with cached(windows):
             is_full = F.size("steps") == WINDOW_LENGTH
@@ -184,5 +179,10 @@ def stream_host_sequences(
             )
             hosts.upsert(progress, str(batch_id))
 
-    _run_on_new_flows(spark, data_dir, out, handle, deliveries, follow)
+    def define(flows: DataFrame) -> DataStreamWriter:
+        usable = (F.isnotnull("host_id") & has_usable_features()).alias("usable")
+        steps = flows.select("host_id", *ARRIVAL_ORDER, "flow_id", array_of(NUMERIC).alias("numbers"), usable)
+        return on_new_flows(steps, handle)
+
+    run_stream(spark, data_dir, out, ["live_flows"], define, deliveries, follow)
     return read_if_present(spark, f"{out}/sequences", _SEQUENCE_SCHEMA).drop("batch")

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flowsift.functions.metrics import confusion_cell
 from flowsift.operators.alarms import observed_periods
-from flowsift.operators.labels import latest_verdicts, with_truth
+from flowsift.operators.joins import lookup_stored
+from flowsift.operators.labels import latest_verdicts
 from flowsift.schemas import TABLES
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.storage import job_dir
+from flowsift.storage import job_dir, materialize
 from flowsift.streaming.batches import on_each_batch
 from flowsift.streaming.replay import DELIVERIES, run_stream
 
@@ -58,22 +59,27 @@ def stream_late_labels(
     """
     out = f"{job_dir(spark, out_dir)}/stream_late_labels"
     served = ["prediction_id", "flow_id", "model", "prediction", "scored_at"]
-    truths = KeyedTable(spark, f"{out}/truths", ["flow_id"], f"{TABLES['verdicts']}, y int")
+    truths = KeyedTable(spark, f"{out}/truths", ["flow_id"], f"{TABLES['verdicts']}, y int", clustered_by="flow_id")
     matches = KeyedTable(
         spark,
         f"{out}/matches",
         ["prediction_id"],
         "prediction_id bigint, flow_id bigint, model string, prediction int, scored_at timestamp_ntz, "
         "verdict_id bigint, y int, delay_seconds double, outcome string",
+        clustered_by="flow_id",
     )
 
     def handle(events: DataFrame, batch_id: int) -> None:
         verdicts = events.where(F.isnotnull("verdict_id")).select("verdict_id", "flow_id", "labelled_at", "label")
-        truths.merge(verdicts, latest_verdicts, str(batch_id))
+        known = truths.read(events.select("flow_id")).drop("y")
+        latest = materialize(latest_verdicts(verdicts.unionByName(known)))
+        judged = verdicts.select("flow_id").distinct()
+        truths.upsert(latest.join(judged, "flow_id", "left_semi"), str(batch_id))
+
         arrived = events.where(F.isnotnull("prediction_id")).select(*served)
-        touched = arrived.unionByName(matches.read(verdicts.select("flow_id")).select(*served)).distinct()
+        touched = arrived.unionByName(matches.read(judged).select(*served)).distinct()
         delay = (F.col("labelled_at") - F.col("scored_at")).cast("decimal(20, 6)").cast("double")
-        matched = with_truth(touched, truths.read(events.select("flow_id")).drop("label"), "left").select(
+        matched = lookup_stored(touched, latest.drop("label"), ["flow_id"], "left", ["prediction_id"]).select(
             *served, "verdict_id", "y", delay.alias("delay_seconds"), confusion_cell("y", "prediction").alias("outcome")
         )
         matches.upsert(matched, str(batch_id))

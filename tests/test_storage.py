@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.documents import json_object
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.tables import read_table, register_table
+from flowsift.sources.tables import read_table, register_table, small_table
 from flowsift.storage import job_dir, shared_dir
 
 SCHEMA = "key int, value string"
 
 
-def test_upserts_replace_rows_across_snapshots_and_are_applied_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, snapshot_every=2)
+def test_upserts_replace_rows_across_compactions_and_are_applied_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
     expected = {}
     for name, rows in {"a": {1: "x", 2: "x"}, "b": {2: None}, "c": {3: "y"}, "d": {}, "e_f": {1: "z"}}.items():
         table.upsert(spark.createDataFrame(list(rows.items()), SCHEMA), name)
@@ -25,6 +25,26 @@ def test_upserts_replace_rows_across_snapshots_and_are_applied_once(spark, tmp_p
     assert table.increments() == ["a", "b", "c", "d", "e_f"]
 
 
+def test_a_compaction_rewrites_only_recent_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2)
+    for key in range(6):
+        table.upsert(small_table(spark, [(key, "x")], SCHEMA), str(key))
+    assert sorted(row.key for row in spark.read.parquet(f"{tmp_path}/version=5").collect()) == [4, 5]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=3", "version=5"}
+    assert sorted(row.key for row in table.read().collect()) == list(range(6))
+
+
+def test_a_clustered_table_pushes_the_wanted_range_into_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, compact_every=2, clustered_by="key")
+    for name, keys in {"a": (1, 5, 9), "b": (2, 5), "c": (7,)}.items():
+        table.upsert(small_table(spark, [(key, name) for key in keys], SCHEMA), name)
+    found = table.read(small_table(spark, [(5,), (9,), (9,), (None,)], "key int"))
+    assert sorted(found.collect()) == [(5, "b"), (9, "a")]
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,5), LessThanOrEqual(key,9)" in capsys.readouterr().out
+    assert table.read(small_table(spark, [], "key int")).isEmpty()
+
+
 def test_an_upsert_that_stopped_before_its_marker_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     spark.createDataFrame([(9, "half written")], SCHEMA).write.parquet(str(tmp_path / "version=0"))

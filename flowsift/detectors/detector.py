@@ -40,6 +40,21 @@ def default_settings(kind: str) -> dict[str, Any]:
     return dict(model_class(kind).fit.__kwdefaults__)
 
 
+def format_settings(settings: dict[str, Any]) -> str:
+    return ", ".join(f"{name}={value}" for name, value in settings.items())
+
+
+def parse_settings(kind: str, text: str) -> dict[str, Any]:
+    """Hyperparameters from a text like 'trees=100, depth=10'. Each takes the type of its default."""
+    defaults, settings = default_settings(kind), {}
+    for item in text.replace(",", " ").split():
+        name, _, value = item.partition("=")
+        if name not in defaults:
+            raise ValueError(f"Unknown setting {name!r} for {kind}; choose from {', '.join(defaults)}")
+        settings[name] = type(defaults[name])(value)
+    return settings
+
+
 @dataclass(frozen=True)
 class Detector:
     """Scoring adds ``p_attack`` and ``prediction``, and whatever else the kind of model reports."""
@@ -69,6 +84,14 @@ class Detector:
             preprocessor = Preprocessor.fit(training, layout)
             return cls.fit_vectors(kind, preprocessor, preprocessor.transform(training, *ids, "y"), **settings)
 
+    @classmethod
+    def fit_sequence(cls, flows: DataFrame, **settings: Any) -> Detector:
+        """Fit a preprocessor and the sequence model on ``subset`` 'train', and stop early on 'validation'."""
+        subsets = [flows.where(F.col("subset") == name) for name in ("train", "validation")]
+        preprocessor = Preprocessor.fit(subsets[0])
+        vectors = (preprocessor.transform(subset, "row_id", "y") for subset in subsets)
+        return cls.fit_vectors("sequence", preprocessor, *vectors, **settings)
+
     def score(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
         """Score usable flows, keeping the given columns."""
         return self.model.score(self.preprocessor.transform(flows, *keep)).drop("features")

@@ -7,6 +7,7 @@ long memory of every feature. A perceptron on MLlib then learns the last flow's
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -55,9 +56,9 @@ def _memory(vectors: Column, retention: float) -> Column:
     return F.aggregate(vectors, vectors[0], step) if retention else F.element_at(vectors, -1)
 
 
-def _read_windows(rows: DataFrame, keys: list[str], length: int) -> DataFrame:
-    """One row per window in ``row_id`` order: its last row, with the recurrent state as ``features``."""
-    windows = full_windows(rows, keys, ["row_id"], length)
+def _read_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], length: int) -> DataFrame:
+    """One row per window of a key's rows: its last row, with the recurrent state as ``features``."""
+    windows = full_windows(rows, keys, order, length)
     state = F.concat(*(_memory(F.col("steps.features"), retention) for retention in RETENTIONS))
     last = windows.withColumns({"last": F.element_at("steps", -1), "state": state})
     return last.select(*keys, "window_no", "last.*", "state").drop("features").withColumnRenamed("state", "features")
@@ -90,7 +91,7 @@ class SequenceNetwork:
         both = rows.withColumn("validates", F.lit(False))
         if validation is not None:
             both = both.unionByName(validation.withColumn("validates", F.lit(True)))
-        windows = materialize(_read_windows(both, ["validates"], length))
+        windows = materialize(_read_windows(both, ["validates"], ["row_id"], length))
         training = windows.where(~F.col("validates"))
         if training.isEmpty():
             raise ValueError(f"The training rows do not fill one window of {length}")
@@ -126,9 +127,9 @@ class SequenceNetwork:
         )
         return Epoch(epoch, *measured.first())
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Score the last row of each full window; the other rows give no output."""
-        scored = with_probabilities(_read_windows(rows, [], self.length), self.model)
+    def score(self, rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ("row_id",)) -> DataFrame:
+        """Cut each key's rows, in ``order``, into full windows and score their last rows. Others give no output."""
+        scored = with_probabilities(_read_windows(rows, keys, order, self.length), self.model)
         return scored.withColumn("prediction", (F.col("p_attack") >= 0.5).cast("int"))
 
     def save(self, spark: SparkSession, folder: str) -> None:

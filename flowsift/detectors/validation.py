@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.detectors.detector import Detector
+from flowsift.detectors.detector import Detector, format_settings
 from flowsift.detectors.training import side_by_side
 from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.operators.preprocessing import Preprocessor
@@ -38,8 +38,7 @@ def cross_validate(flows: DataFrame, candidates: Sequence[Candidate], n_folds: i
             vectors = preprocessors[fold].transform(others[fold], "row_id", "y")
             detector = Detector.fit_vectors(kind, preprocessors[fold], vectors, **settings)
             scored = detector.score(folded.where(F.col("fold") == fold), "y")
-            described = ", ".join(f"{name}={value}" for name, value in settings.items())
-            return kind, described, fold, *scored.agg(*confusion_counts("y", "prediction")).first()
+            return kind, format_settings(settings), fold, *scored.agg(*confusion_counts("y", "prediction")).first()
 
         trials = side_by_side(spark, trial, product(range(n_folds), candidates))
     schema = "model string, settings string, fold int, tn bigint, fp bigint, fn bigint, tp bigint"

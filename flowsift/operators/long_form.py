@@ -18,11 +18,11 @@ def feature_slots(spark: SparkSession, names: Sequence[str] = NUMERIC) -> DataFr
     )
 
 
-def feature_values(flows: DataFrame, *keep: str) -> DataFrame:
-    """One row of ``slot`` and ``value`` per flow and numeric feature."""
-    return flows.select(*keep, F.posexplode(array_of(NUMERIC)).alias("slot", "value"))
+def feature_values(flows: DataFrame, *keep: str, vector: str | None = None) -> DataFrame:
+    """One row of ``slot`` and ``value`` per flow and numeric feature, or element of the column ``vector``."""
+    return flows.select(*keep, F.posexplode(vector or array_of(NUMERIC)).alias("slot", "value"))
 
 
-def finite_values(flows: DataFrame, *keep: str) -> DataFrame:
+def finite_values(flows: DataFrame, *keep: str, vector: str | None = None) -> DataFrame:
     """Like ``feature_values``, with null in place of NaN and the infinities."""
-    return feature_values(flows, *keep).withColumn("value", finite_or_null("value"))
+    return feature_values(flows, *keep, vector=vector).withColumn("value", finite_or_null("value"))

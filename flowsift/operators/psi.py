@@ -20,6 +20,7 @@ from flowsift.functions.decisions import feature_status
 from flowsift.operators.dedup import top_rows
 from flowsift.operators.long_form import feature_slots, finite_values
 from flowsift.operators.ordering import exact_percentiles
+from flowsift.schemas import NUMERIC
 from flowsift.storage import materialize
 
 N_BINS = 10
@@ -31,15 +32,19 @@ SKETCH_ACCURACY = 10000
 _NOT_NEW = float("inf")
 
 
-def fit_baseline(reference: DataFrame, *, smoothed: bool = False) -> DataFrame:
+def fit_baseline(
+    reference: DataFrame, *, smoothed: bool = False, vector: str | None = None, names: Sequence[str] = NUMERIC
+) -> DataFrame:
     """One row per feature with its bins at the exact deciles, and the reference's ``counts`` in them.
 
     A feature's bins lie between its ``edges``, unless it has ``levels``: then each level is a bin.
+    To watch model inputs instead of raw features, give their array column as ``vector``, and their ``names``.
     """
-    values = materialize(finite_values(reference).groupBy("slot", "value").agg(F.count("*").alias("n")))
+    values = finite_values(reference, vector=vector)
+    values = materialize(values.groupBy("slot", "value").agg(F.count("*").alias("n")))
     finite = values.dropna()
     deciles = exact_percentiles(finite, ["slot"], range(0, 101, 100 // N_BINS), EDGE_DECIMALS)
-    bins = _closed_bins(deciles)
+    bins = _closed_bins(deciles, names)
     if smoothed:
         lowest = top_rows(finite, ["slot"], ["value"], N_BINS + 1)
         distinct = lowest.groupBy("slot").agg(F.sort_array(F.collect_list("value")).alias("lowest"))
@@ -61,13 +66,13 @@ def fit_approximate_baseline(reference: DataFrame) -> DataFrame:
     deciles = values.groupBy("slot").agg(
         F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))).alias("percentiles")
     )
-    return _with_reference_counts(_closed_bins(deciles), values)
+    return _with_reference_counts(_closed_bins(deciles, NUMERIC), values)
 
 
-def _closed_bins(deciles: DataFrame) -> DataFrame:
+def _closed_bins(deciles: DataFrame, names: Sequence[str]) -> DataFrame:
     found = F.coalesce("percentiles", F.array())
     return (
-        feature_slots(deciles.sparkSession)
+        feature_slots(deciles.sparkSession, names)
         .join(deciles, "slot", "left")
         .select(
             "slot",
@@ -131,12 +136,12 @@ def _tally(values: DataFrame, baseline: DataFrame, by: Sequence[str]) -> DataFra
     )
 
 
-def count_bins(flows: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_bins(flows: DataFrame, baseline: DataFrame, by: Sequence[str] = (), vector: str | None = None) -> DataFrame:
     """Per window and feature: ``n_rows``, finite ``n_values`` and their ``counts`` per bin.
 
     The ``by`` columns name a flow's window. Without them all flows, even none, are one window.
     """
-    return _tally(finite_values(flows, *by).withColumn("n", F.lit(1)), baseline, by)
+    return _tally(finite_values(flows, *by, vector=vector).withColumn("n", F.lit(1)), baseline, by)
 
 
 def _sum(numbers: Column) -> Column:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.detectors.detector import Detector
 from flowsift.operators import lines as line_ops
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.labels import UNKNOWN_FAMILY_CODE, learnable, with_family
+from flowsift.operators.partitioning import spread
+from flowsift.operators.splits import with_ordered_subset
 from flowsift.plans.inputs import read_learnable, read_taxonomy
 from flowsift.schemas import FAMILIES, UNSW
 from flowsift.sources.flow_files import read_delivery
@@ -23,9 +25,13 @@ __all__ = [
     "detect_kernel_svm",
     "detect_reconstruction_anomaly",
     "classify_attack_family",
+    "classify_sequence_family",
     "unsw_baseline_detector",
 ]
 
+# Rare attacks can be fewer than one leaf of the binary forest holds, so naming them takes finer leaves.
+FAMILY_LEAF_SHARE = 0.0001
+
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, **settings: Any) -> Detector:
     detector = Detector.fit(kind, read_learnable(spark, data_dir, "train"), **settings)
@@ -42,7 +48,7 @@ def saved_forest(spark: SparkSession, data_dir: str, out: str, model_dir: str |
 
 
 def _score_test(spark: SparkSession, data_dir: str, detector: Detector, *columns: str) -> DataFrame:
-    scored = detector.score(read_learnable(spark, data_dir, "test"), "row_id", "y")
+    scored = detector.score(spread(read_learnable(spark, data_dir, "test")), "row_id", "y")
     return scored.select("row_id", "y", *columns, "p_attack", "prediction")
 
 
@@ -71,22 +77,37 @@ def detect_reconstruction_anomaly(spark: SparkSession, data_dir: str, out_dir: s
     return detector.score(flows, "row_id", "split", "y")
 
 
-def classify_attack_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save a five-class forest, and name the traffic family of each test flow."""
-    taxonomy = read_taxonomy(spark, data_dir)
+def _by_family(flows: DataFrame, data_dir: str) -> DataFrame:
+    """The flows with their family's code as the target ``y``."""
     code = F.col("family_code")
     target = F.when(code.between(0, len(FAMILIES) - 1), code).otherwise(UNKNOWN_FAMILY_CODE)
-    train, test = (
-        with_family(read_learnable(spark, data_dir, split), taxonomy).withColumn("y", target)
-        for split in ("train", "test")
+    return with_family(flows, read_taxonomy(flows.sparkSession, data_dir)).withColumn("y", target)
+
+
+def _classify_test(spark: SparkSession, data_dir: str, detector: Detector, *ids: Column | str) -> DataFrame:
+    scored = detector.score(_by_family(spread(read_learnable(spark, data_dir, "test")), data_dir), "row_id", "y")
+    likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    return scored.select(
+        *ids, F.col("y").alias("true_class"), likeliest.cast("int").alias("predicted_class"), "probabilities"
     )
-    detector = Detector.fit("random_forest", train, trees=100, n_classes=len(FAMILIES))
+
+
+def classify_attack_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save a five-class forest, and name the traffic family of each test flow."""
+    flows = _by_family(read_learnable(spark, data_dir, "train"), data_dir)
+    detector = Detector.fit("random_forest", flows, trees=100, min_leaf_share=FAMILY_LEAF_SHARE, n_classes=len(FAMILIES))
     detector.metadata["classes"] = FAMILIES
     detector.save(spark, f"{job_dir(spark, out_dir)}/detectors/attack_family")
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
-    return detector.score(test, "row_id", "y").select(
-        "row_id", F.col("y").alias("true_class"), likeliest.cast("int").alias("predicted_class"), "probabilities"
-    )
+    return _classify_test(spark, data_dir, detector, "row_id")
+
+
+def classify_sequence_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save a five-class sequence detector, and name the family of each test window's last flow."""
+    flows = _by_family(with_ordered_subset(read_learnable(spark, data_dir, "train")), data_dir)
+    detector = Detector.fit_sequence(flows, n_classes=len(FAMILIES))
+    detector.metadata["classes"] = FAMILIES
+    detector.save(spark, f"{job_dir(spark, out_dir)}/detectors/sequence_family")
+    return _classify_test(spark, data_dir, detector, "window_no", F.col("row_id").alias("last_row_id"))
 
 
 def unsw_baseline_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

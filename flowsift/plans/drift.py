@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.decisions import ACCURACY_TOLERANCE, PSI_CRITICAL
+from flowsift.functions.decisions import ACCURACY_TOLERANCE, PSI_CRITICAL, feature_status
 from flowsift.functions.values import finite_or_null, moment, ratio, utc_now
 from flowsift.operators import psi
 from flowsift.operators.drift_reports import by_falling_psi, nested_report, rate_alert, rate_change, summarise
 from flowsift.operators.evaluation import measure, measure_holdout
 from flowsift.operators.partitioning import union_all
+from flowsift.plans.features import store_features
 from flowsift.plans.inputs import (
     read_daily_flows,
     read_judged_predictions,
@@ -22,6 +23,7 @@ from flowsift.plans.inputs import (
 )
 from flowsift.schemas import DATASET_VERSION, NSL
 from flowsift.sources import reports
+from flowsift.sources.feature_store import FeatureStore
 from flowsift.sources.tables import read_table, write_json, write_table
 from flowsift.storage import exists, job_dir, materialize
 
@@ -31,6 +33,7 @@ __all__ = [
     "drift_daily_reports",
     "feature_drift_smoothed",
     "feature_drift_approx",
+    "model_feature_drift",
     "drift_alarm_drill",
     "prediction_drift",
     "performance_drift",
@@ -119,6 +122,21 @@ def feature_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.select("feature", *sizes, "deciles", "psi", "status")
 
 
+def model_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Smoothed PSI of the 25 selected model inputs in the validation and test subsets, against the training one.
+
+    This shows only the drift that a detector can feel, and covers protocols, services and flags through
+    their indicators. Features that ``prepare_features`` stored in ``out_dir`` are reused.
+    """
+    out = job_dir(spark, out_dir)
+    folder = f"{out}/features"
+    store = FeatureStore.load(spark, folder) or store_features(spark, data_dir, folder, "stratified")
+    baseline = psi.fit_baseline(store.subset("train"), smoothed=True, vector="features", names=store.preprocessor.names)
+    counted = psi.count_bins(store.rows.where(F.col("subset") != "train"), baseline, ["subset"], vector="features")
+    drift = psi.smoothed_psi(counted, baseline).withColumn("status", feature_status(F.col("psi")))
+    return write_table(drift.select("subset", "feature", "n_values", "psi", "status"), f"{out}/model_feature_drift")
+
+
 def drift_alarm_drill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prove the drift alarm on three windows, against the training flows with an even ``row_id``.
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.labels import latest_verdicts, learnable, with_truth
 from flowsift.sources.tables import read_table
@@ -31,6 +32,11 @@ def read_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_arrivals(read_table(spark, data_dir, "live_flows"))
 
 
+def read_host_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live flows that can stand in a host's timeline: with a host, an event time and usable features."""
+    return read_live_flows(spark, data_dir).dropna(subset=["host_id", "event_time"]).where(has_usable_features())
+
+
 def read_daily_flows(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Each live flow once, with the ``event_day`` on which it happened. Flows without a time are left out.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.messages import check_records, record_features, text_flow_id
+from flowsift.operators.partitioning import spread
 from flowsift.schemas import FEATURES, FEATURES_DDL
 from flowsift.sources.keyed_table import KeyedTable
 from flowsift.sources.tables import read_table, replace_partitions, stage
@@ -23,7 +24,7 @@ _FLOW_SCHEMA = (
 
 def record_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each message whether its record can be scored, and what is missing, extra or no number."""
-    checked = check_records(read_table(spark, data_dir, "replay_messages"))
+    checked = check_records(spread(read_table(spark, data_dir, "replay_messages")))
     return checked.select("message_id", "outcome", "missing_fields", "extra_fields", "bad_fields").distinct()
 
 

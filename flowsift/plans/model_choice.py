@@ -13,8 +13,8 @@ from flowsift.detectors.validation import Candidate, cross_validate
 from flowsift.operators.dedup import top_rows
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans.inputs import read_learnable
-from flowsift.sources.tables import small_table
-from flowsift.storage import cached
+from flowsift.sources.tables import small_table, write_table
+from flowsift.storage import cached, job_dir
 
 __all__ = ["cross_validate_detectors", "tune_detectors", "feature_importance_top"]
 
@@ -46,10 +46,11 @@ def cross_validate_detectors(spark: SparkSession, data_dir: str, *, folds: int =
     )
 
 
-def tune_detectors(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
+def tune_detectors(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, folds: int = 3) -> DataFrame:
     """Rank the settings in ``SEARCH_GRID`` per detector by cross-validated weighted F1.
 
-    The test split is never read, so it still gives a fair measure of the settings that win.
+    The test split is never read, so it still gives a fair measure of the settings that win. The ranking
+    is stored, and ``train_gate_register`` takes its ``settings`` as they are written.
     """
     candidates = [
         Candidate(kind, dict(zip(grid, values)))
@@ -67,7 +68,8 @@ def tune_detectors(spark: SparkSession, data_dir: str, *, folds: int = 3) -> Dat
         )
     )
     ranking = Window.partitionBy("model").orderBy(F.desc("f1_mean"), "settings")
-    return scores.withColumn("place", F.row_number().over(ranking)).withColumn("is_best", F.col("place") == 1)
+    ranked = scores.withColumn("place", F.row_number().over(ranking)).withColumn("is_best", F.col("place") == 1)
+    return write_table(ranked, f"{job_dir(spark, out_dir)}/tuning")
 
 
 def feature_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:

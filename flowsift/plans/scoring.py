@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 
 from flowsift.detectors.detector import KINDS, Detector
 from flowsift.detectors.training import side_by_side
-from flowsift.functions.decisions import confidence
+from flowsift.functions.decisions import access_decision, confidence, risk_score
 from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.functions.values import has_usable_features, moment, utc_now
 from flowsift.operators import drift_reports, psi
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.messages import check_records, record_features
 from flowsift.operators.noise import with_noise
-from flowsift.operators.partitioning import union_all
+from flowsift.operators.partitioning import spread, union_all
 from flowsift.operators.preprocessing import fit_bounds
 from flowsift.plans.detection import saved_forest
-from flowsift.plans.inputs import read_daily_flows, read_learnable, read_split, read_truths
-from flowsift.plans.training import latest_artifact, train_tracked
+from flowsift.plans.inputs import read_daily_flows, read_host_flows, read_learnable, read_split, read_truths
+from flowsift.plans.training import latest_artifact, train_sequence_detector, train_tracked
 from flowsift.schemas import NUMERIC
 from flowsift.sources.reports import write_daily_reports, write_drift_reports
 from flowsift.sources.tables import read_table, stage, write_json, write_table
 from flowsift.storage import cached, job_dir, materialize
 
-__all__ = ["score_raw_records", "batch_score_detectors", "monitor_live_detector", "drift_noise_drill"]
+__all__ = [
+    "score_raw_records",
+    "score_host_sequences",
+    "batch_score_detectors",
+    "monitor_live_detector",
+    "drift_noise_drill",
+]
 
 
 def score_raw_records(
@@ -56,6 +62,36 @@ def score_raw_records(
     return answers.select("message_id", "accepted", "p_attack", "prediction", "dataset_id", "dataset_version")
 
 
+def score_host_sequences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Score each host's live flows, in windows by event time, with a saved sequence detector, and decide on alerts.
+
+    Without ``model_dir`` the job's own detector is used, and trained first if need be.
+    """
+    out = job_dir(spark, out_dir)
+    folder = model_dir or f"{out}/detectors/sequence"
+    if not model_dir and not Detector.is_saved(spark, folder):
+        train_sequence_detector(spark, data_dir, out)
+    detector = Detector.load(spark, folder)
+    if detector.kind != "sequence":
+        raise ValueError(f"A {detector.kind} detector cannot score sequences")
+
+    order = ("event_time", "flow_id")
+    vectors = stage(detector.preprocessor.transform(read_host_flows(spark, data_dir), "host_id", *order))
+    windows = detector.model.score(vectors, ["host_id"], order).select(
+        "host_id",
+        "window_no",
+        F.col("flow_id").alias("last_flow_id"),
+        F.col("event_time").alias("end_time"),
+        F.lit(detector.version).alias("model_version"),
+        "p_attack",
+        "prediction",
+        access_decision(risk_score(F.col("p_attack"))).alias("decision"),
+    )
+    return write_table(windows, f"{out}/host_sequence_predictions")
+
+
 def batch_score_detectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model: str | None = None
 ) -> DataFrame:
@@ -67,7 +103,7 @@ def batch_score_detectors(
     kinds = [model] if model else list(KINDS)
     if missing := [kind for kind in kinds if not latest_artifact(spark, out, kind)]:
         train_tracked(spark, data_dir, out, missing)
-    test = read_learnable(spark, data_dir, "test")
+    test = spread(read_learnable(spark, data_dir, "test"))
 
     def score(kind: str) -> DataFrame:
         artifact = latest_artifact(spark, out, kind)
@@ -104,7 +140,7 @@ def _watch(
     )
     drift = psi.feature_drift(flows, psi.fit_baseline(read_split(spark, data_dir, "train")), [window])
     windows = drift_reports.summarise(drift, [window]).join(outcomes.withColumns(binary_metrics()), window, "left")
-    trained = evaluate(detector.score(read_learnable(spark, data_dir, "train"), "y"))
+    trained = evaluate(detector.score(spread(read_learnable(spark, data_dir, "train")), "y"))
     comparison = {
         "accuracy": F.when(F.col("n_cases") > 0, F.col("accuracy")),
         "weighted_f1": F.when(F.col("n_cases") > 0, F.col("weighted_f1")),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.values import array_of, has_usable_features
+from flowsift.functions.values import array_of
 from flowsift.operators.labels import learnable
 from flowsift.operators.sequences import WINDOW_LENGTH, check_window_length, full_windows
-from flowsift.plans.inputs import read_live_flows, read_truths
+from flowsift.plans.inputs import read_host_flows, read_truths
 from flowsift.schemas import NUMERIC
 from flowsift.sources.tables import read_table, stage, write_json
 from flowsift.storage import job_dir
@@ -46,8 +46,7 @@ def sequence_windows(
 
 def host_sequence_windows(spark: SparkSession, data_dir: str, *, length: int = WINDOW_LENGTH) -> DataFrame:
     """Cut each host's live flows, in event order, into windows labelled by the verdict on the last flow."""
-    flows = read_live_flows(spark, data_dir)
-    flows = flows.where(F.isnotnull("host_id") & F.isnotnull("event_time") & has_usable_features())
+    flows = read_host_flows(spark, data_dir)
     flows = flows.select("host_id", "event_time", "flow_id", array_of(NUMERIC).alias("numbers"))
     truths = read_truths(spark, data_dir)
     labelled = stage(flows.join(truths, "flow_id", "left"))

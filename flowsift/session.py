@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,20 @@ DEFAULTS = {
     "RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For a JVM that this process starts. Under spark-submit these are left to the cluster's configuration.
+STANDALONE = {
+    "spark.driver.memory": "6g",
+    "spark.ui.enabled": "false",
+    # Iterative jobs repeat more distinct stages than the 100 whose generated code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(name: str = "flowsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and the cluster's configuration win over ``DEFAULTS``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    starts_jvm = "PYSPARK_GATEWAY_PORT" not in os.environ and SparkSession.getActiveSession() is None
+    options = (STANDALONE if starts_jvm else {}) | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
     defaults, context = dict(DEFAULTS), spark.sparkContext
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from flowsift.operators.joins import lookup
 from flowsift.operators.lines import Delivery
+from flowsift.operators.partitioning import spread
 from flowsift.schemas import Layout
 from flowsift.sources.tables import read_table
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    return Delivery(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "raw_lines"))
+    return Delivery(read_table(spark, data_dir, "landing_files"), spread(read_table(spark, data_dir, "raw_lines")))
 
 
 def number_lines(text: DataFrame, file: str = "file_path", part: str = "file_path") -> DataFrame:

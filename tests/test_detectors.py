@@ -15,6 +15,8 @@ from flowsift.operators.matrices import sum_arrays
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans import detection
 from flowsift.plans.inputs import read_learnable
+from flowsift.schemas import FAMILIES, NUMERIC
+from tests.building import labelled
 from tests.comparing import accuracy, attack_f1, roc_auc, rows_of
 
 SCHEMA = "row_id bigint, y int, features array<double>"
@@ -62,6 +64,22 @@ def test_family_classifier(spark, medium_dir):
     assert all(len(row.probabilities) == 5 and row.predicted_class == np.argmax(row.probabilities) for row in rows)
 
 
+def test_the_family_classifier_names_a_family_of_under_a_thousandth_of_the_flows(spark, tables):
+    rare = {name: 1.0 for name in NUMERIC}
+    flows = [labelled(n) for n in range(20_000)] + [labelled(-n, "rootkit", **rare) for n in range(1, 11)]
+    data_dir = tables(labelled_flows=[*flows, labelled(-99, " Perl", "test", **rare)])
+    (row,) = detection.classify_attack_family(spark, data_dir).collect()
+    assert row.true_class == row.predicted_class == FAMILIES.index("U2R")
+
+
+def test_sequence_family_classifier(spark, medium_dir):
+    rows = sorted(detection.classify_sequence_family(spark, medium_dir).collect())
+    test_ids = sorted(row.row_id for row in read_learnable(spark, medium_dir, "test").collect())
+    assert [row.last_row_id for row in rows] == test_ids[19::20]
+    assert np.mean([row.predicted_class == row.true_class for row in rows]) >= 0.70
+    assert all(len(row.probabilities) == 5 and sum(row.probabilities) == pytest.approx(1) for row in rows)
+
+
 def test_baseline_on_the_other_layout(spark, medium_dir, tmp_path):
     assert roc_auc(rows_of(detection.unsw_baseline_detector(spark, medium_dir, str(tmp_path)))) >= 0.87
     preprocessor = Preprocessor.load(spark, f"{tmp_path}/detectors/unsw-nb15")

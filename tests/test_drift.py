@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowsift.functions import decisions
@@ -12,6 +14,7 @@ from flowsift.operators import psi
 from flowsift.operators.drift_reports import rate_alert
 from flowsift.plans import dashboard, drift, evaluation
 from flowsift.plans.inputs import read_split
+from flowsift.sources.feature_store import FeatureStore
 from tests.building import labelled
 
 
@@ -33,6 +36,27 @@ def test_data_has_no_drift_against_itself(spark, awkward_dir):
     assert [row.psi for row in closed.collect() + smoothed.collect()] == [0.0] * 76
 
 
+def _smoothed_psi(reference: np.ndarray, current: np.ndarray) -> float:
+    if len(set(reference)) <= 10:
+        borders = np.union1d(reference, current)[1:]
+    else:
+        borders = np.unique(np.percentile(reference, range(0, 101, 10)).round(9))[1:-1]
+    counts = (np.bincount(np.digitize(side, borders), minlength=len(borders) + 1) for side in (reference, current))
+    r, c = ((count + 1e-6) / (count + 1e-6).sum() for count in counts)
+    return ((c - r) * np.log(c / r)).sum()
+
+
+def test_drift_of_model_inputs_is_that_of_the_stored_vectors(spark, awkward_dir, tmp_path):
+    rows = drift.model_feature_drift(spark, awkward_dir, str(tmp_path)).collect()
+    store = FeatureStore.load(spark, f"{tmp_path}/features")
+    vectors = {name: np.array([row.features for row in store.subset(name).collect()]) for name in store.subsets}
+    assert len(rows) == 50
+    for row in rows:
+        slot = store.preprocessor.names.index(row.feature)
+        reference, current = vectors["train"][:, slot], vectors[row.subset][:, slot]
+        assert (row.n_values, row.psi) == (len(current), pytest.approx(_smoothed_psi(reference, current), abs=1e-6))
+
+
 def test_the_test_report_is_whole_even_without_test_rows(spark, tables, tmp_path):
     data_dir = tables(labelled_flows=[labelled(n, duration=float(n)) for n in range(30)])
     rows = drift.drift_report_test_set(spark, data_dir, str(tmp_path)).collect()

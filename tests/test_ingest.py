@@ -119,6 +119,17 @@ def test_the_strict_scan_fails_on_a_malformed_file(spark, tmp_path, lines):
         scan_strict(spark, str(tmp_path), UNSW).collect()
 
 
+def test_landed_files_of_both_layouts_are_converted_to_typed_tables(spark, tables, tmp_path):
+    files = together(
+        delivered(1, "nsl-kdd", [nsl_line(src_bytes="1e3"), "", nsl_line(label=" Smurf")], 2),
+        delivered(2, "unsw-nb15", [UNSW.header, unsw_line(label="1")], 1),
+    )
+    ingest.land_raw_files(spark, tables(**files), str(tmp_path))
+    counts = ingest.convert_raw_zone(spark, f"{tmp_path}/raw", str(tmp_path))
+    assert sorted(counts.collect()) == [("nsl-kdd", 1, 2, 1), ("unsw-nb15", 2, 1, 1)]
+    assert sorted(row.src_bytes for row in spark.read.parquet(f"{tmp_path}/typed/nsl-kdd").collect()) == [0.0, 1000.0]
+
+
 def test_merging_messages_resumes_after_the_last_merged_day(spark, tables, awkward_dir, tmp_path):
     first, last = date(2025, 3, 1), date(2025, 3, 3)
     rows = [row for row in read_rows(awkward_dir, "replay_messages") if first <= row["arrived_at"].date() <= last]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsift.operators.dedup import first_arrivals
 from flowsift.operators.joins import lookup
+from flowsift.operators.partitioning import spread
 from flowsift.plans import drift, exploration, messages
 from flowsift.sources.tables import read_table
 
@@ -34,6 +35,13 @@ def test_drift_and_message_checks_stay_in_the_jvm_and_scan_once(spark, small_dir
         assert plan.count("ReadSchema") == 1
 
 
+def test_only_an_input_with_fewer_splits_than_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    large = spark.range(100, numPartitions=cores + 1)
+    assert spread(large) is large
+
+
 def test_a_small_lookup_table_is_broadcast(spark, capsys):
     rows = spark.range(100).withColumn("key", F.col("id") % 5)
     assert "BroadcastHashJoin" in _plan(lookup(rows, spark.range(5).toDF("key"), ["key"], "inner", ["id"]), capsys)

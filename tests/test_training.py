@@ -13,8 +13,9 @@ from flowsift.detectors.autoencoder import Autoencoder
 from flowsift.detectors.detector import KINDS, Detector
 from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import first_arrivals
-from flowsift.plans import drift_sql, features, model_choice, runs, scoring, training
+from flowsift.plans import drift_sql, features, model_choice, runs, scoring, sequences_sql, training
 from flowsift.plans.shared_sql import FIRST_ARRIVALS, TRUTHS, USABLE
+from flowsift.schemas import FEATURES
 from flowsift.sources.registry import read_registry
 from flowsift.sources.tables import read_table
 from flowsift.streaming.flows import stream_score_flows
@@ -79,6 +80,15 @@ def test_a_passing_model_is_registered_once(spark, small_dir, tmp_path):
     assert (entry.model_version, entry.f1) == (1, first.f1) and Detector.is_saved(spark, entry.artifact_uri)
 
 
+def test_other_settings_give_another_artifact(spark, small_dir, tmp_path):
+    for settings in ("trees=5, depth=4", "depth=5 trees=5"):
+        training.train_gate_register(spark, small_dir, str(tmp_path), settings=settings)
+    saved = [json.loads(path.read_text())["metadata"]["settings"] for path in tmp_path.glob("*/*/detector.json")]
+    assert sorted((each["trees"], each["depth"]) for each in saved) == [(5, 4), (5, 5)]
+    with pytest.raises(ValueError, match="Unknown setting 'gamma'"):
+        training.train_gate_register(spark, small_dir, settings="gamma=0.1")
+
+
 @pytest.mark.parametrize("options", [{"model": "autoencoder"}, {"max_train_rows": 99}, {"max_train_rows": 10**6}])
 def test_impossible_release_options_are_refused(spark, small_dir, options):
     with pytest.raises(ValueError):
@@ -166,6 +176,27 @@ def test_equal_records_score_equally_however_they_are_spelt(spark, tables, model
     assert rows[0][1:] == rows[1][1:] and rows[4][2:] == (None,) * 4
 
 
+def test_a_host_is_scored_as_if_its_flows_were_a_file_in_event_order(spark, small_dir, awkward_dir, tmp_path):
+    detector = Detector.fit("sequence", features.read_learnable(spark, small_dir, "train"), epochs=2)
+    detector.save(spark, str(tmp_path))
+    scored = scoring.score_host_sequences(spark, awkward_dir, model_dir=str(tmp_path)).collect()
+    windows = sql_rows(awkward_dir, sequences_sql.HOST_SEQUENCE_WINDOWS)
+
+    arrivals = {row["flow_id"]: row for row in sql_rows(awkward_dir, f"WITH {FIRST_ARRIVALS} FROM arrivals")}
+    in_order = [arrivals[flow_id] for window in windows for flow_id in window["flow_ids"]]
+    as_file = spark.createDataFrame([{"row_id": n} | {f: row[f] for f in FEATURES} for n, row in enumerate(in_order)])
+    p_attack = dict(detector.score(as_file, "row_id").select("window_no", "p_attack").collect())
+    assert windows and {(row.host_id, row.window_no, row.last_flow_id): row.p_attack for row in scored} == {
+        (window["host_id"], window["window_no"], window["flow_ids"][-1]): pytest.approx(p_attack[n])
+        for n, window in enumerate(windows)
+    }
+
+
+def test_only_a_sequence_detector_scores_host_sequences(spark, small_dir, model_dir):
+    with pytest.raises(ValueError, match="cannot score sequences"):
+        scoring.score_host_sequences(spark, small_dir, model_dir=model_dir)
+
+
 def test_stream_scores_equal_batch_scores(spark, awkward_dir, model_dir):
     streamed = stream_score_flows(spark, awkward_dir, model_dir=model_dir).collect()
     flows = first_arrivals(read_table(spark, awkward_dir, "live_flows"))

@@ -22,6 +22,8 @@ STANDALONE = {
     "spark.ui.enabled": "false",
     # Iterative jobs repeat more distinct stages than the 100 whose generated code Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The process has a single session, whose tasks need no class loader of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

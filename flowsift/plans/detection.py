@@ -85,9 +85,9 @@ def _by_family(flows: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _classify_test(spark: SparkSession, data_dir: str, detector: Detector, *ids: Column | str) -> DataFrame:
-    scored = detector.score(_by_family(spread(read_learnable(spark, data_dir, "test")), data_dir), "row_id", "y")
+    test = _by_family(spread(read_learnable(spark, data_dir, "test")), data_dir)
     likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
-    return scored.select(
+    return detector.score(test, "row_id", "y").select(
         *ids, F.col("y").alias("true_class"), likeliest.cast("int").alias("predicted_class"), "probabilities"
     )
 

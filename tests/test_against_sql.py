@@ -24,6 +24,16 @@ def test_job_agrees_with_sql(spark, awkward_dir, name):
     assert_same_rows(rows_of(JOBS[name](spark, awkward_dir)), sql_rows(awkward_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", ["quarantine_bad_lines", "join_late_labels", "one_hot_encode", "roc_curve"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "quarantine_bad_lines",
+        "curate_lake_by_day",
+        "join_late_labels",
+        "one_hot_encode",
+        "roc_curve",
+        "stream_host_sequences",
+    ],
+)
 def test_job_agrees_with_sql_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, without_broadcasts, name):
     assert_same_rows(rows_of(JOBS[name](spark, awkward_dir)), sql_rows(awkward_dir, STATEMENTS[name]))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import gzip
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowsift.cli import JOBS
 from flowsift.schemas import TABLES
+from flowsift.sources.keyed_table import KeyedTable
 from flowsift.storage import publish
 from flowsift.streaming import batches, messages, monitoring, replay
 from tests.building import at, body, message
@@ -48,6 +50,12 @@ def test_a_batch_that_is_written_but_not_committed_counts_once(spark, awkward_di
     assert_same_rows(rows_of(resumed), sql_rows(awkward_dir, STATEMENTS[name]))
 
 
+def test_late_labels_survive_compactions_and_salted_joins(spark, awkward_dir, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(monitoring, "KeyedTable", partial(KeyedTable, compact_every=2))
+    matched = monitoring.stream_late_labels(spark, awkward_dir, deliveries=5)
+    assert_same_rows(rows_of(matched), sql_rows(awkward_dir, STATEMENTS["stream_late_labels"]))
+
+
 def test_landing_messages_resumes_into_gzip_files_by_error_type(spark, tables, tmp_path):
     early = [message(1, body()), message(2, None)]
     messages.stream_replay_ingest(spark, tables(replay_messages=early), str(tmp_path))

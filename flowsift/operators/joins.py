@@ -12,7 +12,7 @@ from flowsift.operators.partitioning import shuffle_width
 from flowsift.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flowsift.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_SALTS = 2048
 
 

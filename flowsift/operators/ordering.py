@@ -25,8 +25,17 @@ def slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)
 
 
-def with_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which never falls as ``columns`` rise."""
+def bounds_reached(key: Column, bounds: Column, n_bounds: int) -> Column:
+    """How many of at most ``n_bounds`` sorted bounds are not above the key, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(n_bounds, 1).bit_length()))))
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda passed, step: F.when(key >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed),
+    )
+
+
+def _slice_of(rows: DataFrame, columns: Sequence[str]) -> Column:
     n_bounds = slice_count(rows.sparkSession) - 1
     draw = F.xxhash64(*columns)
     sample = rows.groupBy(F.pmod(F.hash(*columns), n_bounds)).agg(
@@ -34,27 +43,32 @@ def with_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     as_json = sample.agg(F.to_json(F.sort_array(F.collect_list("bound")))).first()[0]
     bounds = F.from_json(F.lit(as_json), ArrayType(sample.schema["bound"].dataType))
+    return bounds_reached(F.struct(*columns), bounds, n_bounds)
 
-    key = F.struct(*columns)
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(n_bounds.bit_length()))))
-    binary_search = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(key >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed),
-    )
-    return rows.withColumn("_slice", binary_search)
+
+def with_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which never falls as ``columns`` rise."""
+    return rows.withColumn("_slice", _slice_of(rows, columns))
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add each amount's sum over the key's rows so far, this row included.
 
-    The ``order`` columns sort ascending and must tell the rows of a key apart.
+    The ``order`` columns sort ascending and must tell the rows of a key apart. ``outline`` may be a stored
+    copy of the rows with just the columns used here; the rows themselves are then read only once.
     """
-    sliced = with_slice(rows, [*keys, *order])
+    outline = rows if outline is None else outline
+    slice_of_row = _slice_of(outline, [*keys, *order])
+    sliced = rows.withColumn("_slice", slice_of_row)
     part = F.struct(*keys, "_slice")
-    totals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
+    by_slice = outline.withColumn("_slice", slice_of_row).groupBy(*keys, "_slice")
+    totals = by_slice.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         part.alias("_part"), *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts)
@@ -70,10 +84,16 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, start: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    start: int = 0,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Number each key's rows from ``start`` without gaps, in ascending ``order``."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+    counted = running_totals(rows, keys, order, {name: F.lit(1)}, outline)
+    return counted.withColumn(name, F.col(name) + (start - 1))
 
 
 def _values_at_ranks(rows: DataFrame, keys: Sequence[str], ranks: Callable[[Column], Column]) -> DataFrame:

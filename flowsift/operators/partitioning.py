@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.storage import file_size
+
+SMALL_SPLIT_BYTES = 16 << 20
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks the session can be expected to spread a shuffle over."""
@@ -15,12 +19,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan over all cores, ahead of costly work per row, if it has fewer splits than that.
+    """Deal a scan of a few small files over all cores, ahead of costly work per row.
 
-    Flows compress so well that one split can hold minutes of parsing. A large input is left as it is.
+    Rows compress so well that one split can hold minutes of parsing. A large input is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SMALL_SPLIT_BYTES:
+        return scan.repartition(cores)
+    return scan
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as ``DataFrame.inputFiles`` names it."""
+    file_system, target = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(target).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder, none if it does not exist."""
     file_system, target = _resolve(spark, folder)
@@ -71,7 +78,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def publish(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a folder that this run has just written its final name, so that it appears all at once."""
+    """Give a file or folder that this run has just written its final name, so that it appears all at once."""
     file_system, source = _resolve(spark, staged)
     _, target = _resolve(spark, path)
     file_system.mkdirs(target.getParent())

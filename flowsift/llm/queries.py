@@ -5,15 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import host_quality, language_id, packing, sharding, token_counts
+from flowsift.functions.values import utc_now
+from flowsift.llm import (
+    decontamination,
+    fixity,
+    host_quality,
+    html_extraction,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    packing,
+    sharding,
+    token_counts,
+    warc,
+)
 from flowsift.sources.tables import table_path
 
 __all__ = [
     "count_document_tokens",
     "pack_documents",
+    "find_near_duplicates",
+    "find_benchmark_leaks",
     "judge_document_quality",
+    "extract_page_texts",
     "assign_shards",
+    "archive_pages",
+    "audit_archives",
     "identify_languages",
+    "remove_repeated_text",
 ]
 
 SEQUENCE_TOKENS = 1024
@@ -45,6 +64,17 @@ def pack_documents(
     return packing.pack(packing.cut_pieces(docs, capacity, end_id, tokenizer_file, with_ids=False), capacity)
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give each document the lowest id among its exact and near copies as its class."""
+    docs = read(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, near_duplicates.OrderMinHash(threshold)).drop("text_hash")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it holds a benchmark item, copied or edited, and where."""
+    return decontamination.contamination_report(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and keep it if both it and its source pass the quality rules."""
     judged = host_quality.judge_documents(read(spark, data_dir, "documents"))
@@ -53,6 +83,12 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", *reasons)
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer a wrapper for each host, and extract the main text of every page with it."""
+    extracted = html_extraction.extract_main_text(read(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def assign_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Give each document a shard and a slot in it, so that all shards hold nearly the same bytes."""
     text = F.col("text")
@@ -66,6 +102,20 @@ def assign_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataF
     return placed.select("doc_id", *digests, law, "shard", "slot", grown_shard)
 
 
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the pages as web archives in a new folder, and list each file's size and Merkle root."""
+    warc.write_archives(read(spark, data_dir, "pages"), out_dir, utc_now())
+    trees = fixity.build_trees(warc.read_replicas(spark, {out_dir: out_dir}))
+    roots = trees.where(F.col("level") == fixity.ROOT_LEVEL)
+    return roots.select("file", F.col("length").alias("n_bytes"), F.lower(F.hex("digest")).alias("root"))
+
+
+def audit_archives(spark: SparkSession, replicas: str) -> DataFrame:
+    """Compare folders of web archives, separated by commas, and locate every record in which they differ."""
+    folders = replicas.split(",")
+    return fixity.audit(warc.read_replicas(spark, {folder: folder for folder in folders}), folders)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and label the spans of all of them."""
     docs = read(spark, data_dir, "documents")
@@ -73,3 +123,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = language_id.label_spans(docs, language_id.fit_model(docs.where(~held_out)))
     prediction = F.col("lang").alias("lang_pred"), F.col("share").alias("score")
     return labelled.select("doc_id", held_out.alias("held_out"), *prediction, "spans")
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the lines and long passages that an earlier place in the corpus holds, and say where they were."""
+    cleaned = line_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select("doc_id", "text", n_removed.alias("n_chars_removed"), "removed")

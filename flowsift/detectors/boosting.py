@@ -1,177 +1,148 @@
-"""Gradient-boosted trees under logistic loss, from histograms that Spark sums over all rows.
+"""Gradient-boosted trees under logistic loss, with regularised Newton steps (Chen and Guestrin, 2016).
 
-Boosting one tree level at a time, as MLlib does, shuffles the data 3,000 times for 500 rounds of depth
-6. Here the rounds move through their levels in cohorts, like a pipeline: each pass starts a new cohort,
-deepens those under way by one level and sets the leaf values of the oldest. That takes 31 passes.
-
-Splits are therefore chosen from gradients that are a few cohorts old. Leaf values are not: they are
-regularised Newton steps (Chen and Guestrin, 2016) on the current model, taken round by round, each
-corrected for the rounds of its cohort before it. Passes keep no state but the cached input, so a lost
-executor costs only the recomputation of its partitions.
+Every tree is grown on the residuals of all the trees before it. MLlib's learner would do that with a shuffle
+per tree level, 3,000 of them for 500 rounds of depth 6. So Spark bins a bounded sample of the labelled rows to
+one byte per feature, and a single task boosts on that. Scoring is distributed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import arrange
-from flowsift.operators.matrices import ship_with_tasks, sum_arrays, to_matrix
+from flowsift.detectors.training import MAX_TRAIN_ROWS, bounded_sample, fit_in_task
+from flowsift.operators.matrices import from_matrix, ship_with_tasks, to_matrix
 from flowsift.schemas import SEED
 from flowsift.storage import cached, read_document, write_document
 
 N_BINS = 32
 L2_PENALTY = 1.0
 MIN_CHILD_CURVATURE = 1.0
-MAX_DEPTH = 8
-
-_MIN_ROWS_PER_TASK = 5000
-_NEVER_RIGHT = 255
+MIN_GAIN = 1e-6
 
 
 class _Trees(NamedTuple):
-    """Complete binary trees, one per row, with nodes in level order. A bin above the limit goes right."""
+    """The nodes of all trees. A row whose bin in ``slots`` is above ``limits`` goes to ``lefts`` + 1.
+
+    A leaf is its own left child, and has a limit that no bin exceeds.
+    """
 
+    roots: np.ndarray
+    depths: np.ndarray
     slots: np.ndarray
     limits: np.ndarray
-    leaves: np.ndarray
-
-    @property
-    def depth(self) -> int:
-        return self.slots.shape[1].bit_length()
-
-    def nodes(self, bins: np.ndarray, tree: int, depth: int) -> np.ndarray:
-        """Which of the tree's nodes at that depth each row reaches."""
-        inner = (1 << depth) - 1
-        goes_right = (bins[self.slots[tree, :inner]] > self.limits[tree, :inner, None]).view(np.uint8)
-        reached = goes_right[inner // 2 :] if depth else np.zeros((1, bins.shape[1]), np.uint8)
-        for level in reversed(range(depth - 1)):
-            turn = goes_right[(1 << level) - 1 : (2 << level) - 1]
-            left, right = reached[0::2], reached[1::2] + np.uint8(1 << (depth - 1 - level))
-            reached = left + turn * (right - left)
-        return reached[0].astype(np.intp)
-
-    def probabilities(self, bins: np.ndarray, n_trees: int) -> np.ndarray:
-        """Each row's attack probability under the first so many trees."""
-        margins = np.zeros(bins.shape[1])
-        for tree in range(n_trees):
-            margins += self.leaves[tree][self.nodes(bins, tree, self.depth)]
+    lefts: np.ndarray
+    values: np.ndarray
+
+    def probabilities(self, bins: np.ndarray) -> np.ndarray:
+        cells, row_starts, margins = bins.ravel(), np.arange(len(bins)) * bins.shape[1], np.zeros(len(bins))
+        for node, depth in zip(self.roots, self.depths):
+            for _ in range(depth):
+                node = self.lefts.take(node) + (cells.take(row_starts + self.slots.take(node)) > self.limits.take(node))
+            margins += self.values.take(node)
         return 1 / (1 + np.exp(-margins))
 
 
-class _Pass(NamedTuple):
-    """The work of one pass: the trees to deepen, each with its depth so far, and those to finish."""
-
-    growing: list[tuple[int, int]]
-    finishing: range
-
-
-def _passes(rounds: int, depth: int, cohort: int) -> Iterator[_Pass]:
-    for step in range(math.ceil(rounds / cohort) + depth):
-        oldest, next_oldest = (max(step - depth + age, 0) * cohort for age in (0, 1))
-        growing = [(tree, step - tree // cohort) for tree in range(next_oldest, min((step + 1) * cohort, rounds))]
-        yield _Pass(growing, range(oldest, min(next_oldest, rounds)))
-
-
 def _fit_cuts(rows: DataFrame, width: int) -> list[np.ndarray]:
     """Candidate split points per feature: zero, and quantiles of the other values."""
     values = rows.select(F.posexplode("features").alias("slot", "value")).where("value != 0")
-    quantiles = F.percentile_approx("value", [step / (N_BINS - 1) for step in range(1, N_BINS)], 1000)
+    quantiles = F.percentile("value", [step / (N_BINS - 1) for step in range(1, N_BINS)])
     found = dict(values.groupBy("slot").agg(quantiles).collect())
     return [np.unique([0.0, *np.unique(found.get(slot, [0.0]))[:-1]]) for slot in range(width)]
 
 
 def _binned(vectors: pa.Array, cuts: list[np.ndarray]) -> np.ndarray:
-    """One row per feature, holding how many of its cuts lie below each value."""
-    return np.stack([np.searchsorted(at, values) for at, values in zip(cuts, to_matrix(vectors).T)]).astype(np.uint8)
-
+    """How many of its feature's cuts lie below each value."""
+    columns = [np.searchsorted(at, values).astype(np.int8) for at, values in zip(cuts, to_matrix(vectors).T)]
+    return np.stack(columns, axis=1)
 
-def _blocks(arranged: DataFrame, cuts: list[np.ndarray]) -> DataFrame:
-    """The rows at one byte per feature, packed into one block per Arrow batch."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = _binned(batch["features"], cuts), batch["y"].to_numpy() > 0, batch["draw"].to_numpy()
-            yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "y", "draws"])
+class _Histograms:
+    """Sums of gradient and curvature, held as one complex number, in each bin above a feature's lowest.
 
-    return arranged.mapInArrow(pack, "bins binary, y binary, draws binary")
-
-
-def _block_sums(
-    trees: _Trees, work: _Pass, first_cut: np.ndarray, mixers: np.ndarray, row_share: float, block: Row
-) -> list[np.ndarray]:
-    """What a block of rows adds to a pass. Gradient and curvature travel as one complex number.
-
-    A growing tree gets, per node, the sums in each bin above the lowest and, last, over the whole node.
-    A finishing tree gets its leaves' sums, and the curvature they share with each earlier tree's leaves.
+    Most features of a flow are in their lowest bin, so only the other cells are visited.
     """
-    y, draws = np.frombuffer(block.y, bool), np.frombuffer(block.draws, np.uint64)
-    bins = np.frombuffer(block.bins, np.uint8).reshape(-1, len(y))
-    p = trees.probabilities(bins, work.finishing.start)
-    slopes = (p - y) + 1j * p * (1 - p)
-
-    def sampled(tree: int) -> np.ndarray:
-        return (draws * mixers[tree]) >> np.uint64(40) < int(row_share * 2**24)
-
-    # Most features of a flow are in their lowest bin, so only the other cells are visited.
-    with_total = np.vstack([bins, np.ones(len(y), np.uint8)])
-    row, slot = np.nonzero(with_total.T)
-    column = first_cut[slot] + with_total[slot, row] - 1
-    width, cell_slopes, cells_per_row = first_cut[-1] + 1, slopes[row].astype(np.complex64), np.bincount(row)
-
-    sums = []
-    for tree, depth in work.growing:
-        node = np.where(sampled(tree), trees.nodes(bins, tree, depth), 1 << depth)
-        histogram = np.zeros(((1 << depth) + 1) * width, np.complex64)
-        np.add.at(histogram, np.repeat(node * width, cells_per_row) + column, cell_slopes)
-        sums.append(histogram.reshape(-1, width)[:-1])
-
-    n_leaves = 1 << trees.depth
-    reached = [trees.nodes(bins, tree, trees.depth) for tree in work.finishing]
-    for position, (tree, leaf) in enumerate(zip(work.finishing, reached)):
-        own = slopes * sampled(tree)
-        shared = [np.bincount(leaf * n_leaves + other, own.imag, n_leaves**2) for other in reached[:position]]
-        sums.append(np.stack([np.bincount(leaf, term, n_leaves) for term in (own.real, own.imag, own.imag * p)]))
-        sums.append(np.array(shared, np.float32).reshape(position, n_leaves, n_leaves))
-    return sums
-
-
-def _best_splits(histogram: np.ndarray, cut_slots: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nodes that gain from a split, each with its best cut among the allowed features and that gain."""
 
+    def __init__(self, bins: np.ndarray, n_cuts: list[int]) -> None:
+        first_cut = np.cumsum([0, *n_cuts])
+        self.slots = np.repeat(np.arange(len(n_cuts)), n_cuts)
+        self.limits = np.arange(first_cut[-1]) - first_cut[self.slots]
+        self._last_of_slot = first_cut[self.slots + 1] - 1
+        row, slot = np.nonzero(bins)
+        self._cells, self._counts = first_cut[slot] + bins[row, slot] - 1, np.count_nonzero(bins, axis=1)
+        self._ends = np.cumsum(self._counts)
+
+    def right_of_cuts(self, rows: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        """For every cut, the sum over those of the rows that lie above it."""
+        counts = self._counts[rows]
+        cells = np.repeat(self._ends[rows] - counts.cumsum(), counts)
+        histogram = np.zeros(len(self.slots), complex)
+        np.add.at(histogram, self._cells.take(cells + np.arange(len(cells))), slopes[rows].repeat(counts))
+        running = histogram.cumsum()
+        return running[self._last_of_slot] - running + histogram
+
+
+def _split_gains(whole: complex, right: np.ndarray) -> np.ndarray:
     def strength(sums: np.ndarray) -> np.ndarray:
         return np.square(sums.real) / (sums.imag + L2_PENALTY)
 
-    nodes = np.flatnonzero(histogram[:, -1].imag >= 2 * MIN_CHILD_CURVATURE)
-    whole, cells = histogram[nodes, -1:].astype(complex), histogram[nodes, :-1]
-    running = np.cumsum(cells, axis=1, dtype=complex)
-    right = running[:, np.searchsorted(cut_slots, cut_slots, "right") - 1] - running + cells
     left = whole - right
-    possible = allowed[cut_slots] & (np.minimum(left.imag, right.imag) >= MIN_CHILD_CURVATURE)
-    gains = np.where(possible, strength(left) + strength(right) - strength(whole), 0.0)
-    gaining = gains.max(axis=1) > 0
-    return nodes[gaining], gains.argmax(axis=1)[gaining], gains.max(axis=1)[gaining]
-
-
-def _newton_steps(totals: np.ndarray, shared: np.ndarray, earlier_leaves: np.ndarray) -> np.ndarray:
-    """A tree's unshrunk leaf values, after its sums are moved along the logistic curve.
-
-    The sums were taken before the earlier trees of the cohort had leaf values. ``shared`` says how far
-    those have since shifted the mean margin in each leaf.
-    """
-    gradient, curvature, weighted_p = totals
-    weight = np.where(curvature > 0, curvature, 1.0)
-    odds_factor = np.exp(np.einsum("tab,tb->a", shared, earlier_leaves) / weight)
-    scale = 1 + weighted_p / weight * (odds_factor - 1)
-    return -(gradient + curvature * (odds_factor - 1) / scale) / (curvature * odds_factor / scale**2 + L2_PENALTY)
+    possible = np.minimum(left.imag, right.imag) >= MIN_CHILD_CURVATURE
+    return possible * (strength(left) + strength(right) - strength(whole))
+
+
+class _Booster(NamedTuple):
+    n_cuts: list[int]
+    rounds: int
+    rate: float
+    depth: int
+    row_share: float
+    feature_share: float
+    seed: int
+
+    def boost(self, sample: pa.Table) -> dict[str, list]:
+        bins, y, weights = to_matrix(sample["features"]), sample["y"].to_numpy() > 0, sample["weight"].to_numpy()
+        histograms, columns = _Histograms(bins, self.n_cuts), np.ascontiguousarray(bins.T)
+        random, margins, gains = np.random.RandomState(self.seed), np.zeros(len(y)), np.zeros(len(columns))
+        nodes, roots, depths = [], [], []
+
+        def grow(node: int, rows: np.ndarray, sums: np.ndarray | None, levels: int) -> int:
+            """Split the rows or make them a leaf, and give the depth reached. Rows not drawn have no slope."""
+            whole = slopes[rows].sum()
+            offers = _split_gains(whole, sums) * allowed if levels else np.zeros(1)
+            cut = offers.argmax()
+            if offers[cut] <= MIN_GAIN:
+                value = -self.rate * whole.real / (whole.imag + L2_PENALTY)
+                nodes[node] = 0, N_BINS, node, value
+                margins[rows] += value
+                return 0
+            slot, limit, left = int(histograms.slots[cut]), int(histograms.limits[cut]), len(nodes)
+            gains[slot] += offers[cut]
+            nodes[node] = slot, limit, left, 0.0
+            nodes.extend([None, None])
+            above = columns[slot][rows] > limit
+            small, large = sorted([(left, rows[~above]), (left + 1, rows[above])], key=lambda side: len(side[1]))
+            small_sums = histograms.right_of_cuts(small[1], slopes) if levels > 1 else 0
+            return 1 + max(grow(*small, small_sums, levels - 1), grow(*large, sums - small_sums, levels - 1))
+
+        # Whether a round draws a row depends on that row's own hash, not on its place in the sample.
+        draws = sample["draw"].to_numpy().view(np.uint64)
+        mixers = random.randint(0, 2**64, self.rounds, np.uint64) | np.uint64(1)
+        features = random.rand(self.rounds, len(columns)).argsort(axis=1) < math.ceil(self.feature_share * len(columns))
+        for mixer, allowed in zip(mixers, features[:, histograms.slots]):
+            p, drawn = 1 / (1 + np.exp(-margins)), (draws * mixer) >> np.uint64(40) < int(self.row_share * 2**24)
+            slopes = drawn * weights * ((p - y) + 1j * p * (1 - p))
+            roots.append(len(nodes))
+            nodes.append(None)
+            sums = histograms.right_of_cuts(np.flatnonzero(drawn), slopes)
+            depths.append(grow(roots[-1], np.arange(len(y)), sums, self.depth))
+        return dict(zip(_Trees._fields, (roots, depths, *zip(*nodes)))) | {"gains": gains.tolist()}
 
 
 @dataclass(frozen=True)
@@ -190,36 +161,30 @@ class BoostedTrees:
         depth: int = 6,
         row_share: float = 0.8,
         feature_share: float = 0.8,
-        cohort: int = 20,
+        max_train_rows: int = MAX_TRAIN_ROWS,
         seed: int = SEED,
     ) -> BoostedTrees:
-        """Boost on all rows. Each round samples ``row_share`` of them and ``feature_share`` of the features."""
-        if not 1 <= depth <= MAX_DEPTH:
-            raise ValueError(f"The depth of boosted trees must be from 1 to {MAX_DEPTH}")
-        arranged, _, width = arrange(rows, _MIN_ROWS_PER_TASK)
-        cuts = _fit_cuts(arranged, width)
-        first_cut = np.cumsum([0, *map(len, cuts)])
-        cut_slots = np.repeat(np.arange(width), np.diff(first_cut))
-
-        random = np.random.RandomState(seed)
-        mixers = random.randint(0, 2**64, rounds, np.uint64) | np.uint64(1)
-        allowed = random.rand(rounds, width).argsort(axis=1) < math.ceil(feature_share * width)
-        limits = np.full((rounds, (1 << depth) - 1), _NEVER_RIGHT, np.uint8)
-        trees = _Trees(np.zeros(limits.shape, int), limits, np.zeros((rounds, 1 << depth)))
-        gains = np.zeros(width)
-
-        with cached(_blocks(arranged, cuts)) as blocks:
-            for work in _passes(rounds, depth, cohort):
-                sums = sum_arrays(blocks.rdd.map(partial(_block_sums, trees, work, first_cut, mixers, row_share)))
-                for tree, level in work.growing:
-                    nodes, cut, gain = _best_splits(next(sums), cut_slots, allowed[tree])
-                    at, slot = (1 << level) - 1 + nodes, cut_slots[cut]
-                    trees.slots[tree, at], trees.limits[tree, at] = slot, cut - first_cut[slot]
-                    np.add.at(gains, slot, gain)
-                for tree in work.finishing:
-                    earlier = trees.leaves[work.finishing.start : tree]
-                    trees.leaves[tree] = rate * _newton_steps(next(sums), next(sums), earlier)
-        return cls(cuts, trees, gains)
+        """Boost on at most ``max_train_rows`` rows; see ``bounded_sample``.
+
+        Each round draws ``row_share`` of them and ``feature_share`` of the features.
+        """
+        if min(rounds, depth) < 1:
+            raise ValueError("Boosting needs at least one round and one level")
+        sample, _, width = bounded_sample(rows, max_train_rows)
+        with cached(sample):
+            cuts = _fit_cuts(sample, width)
+
+            @F.arrow_udf("array<tinyint>")
+            def binned(vectors: pa.Array) -> pa.Array:
+                return from_matrix(_binned(vectors, cuts))
+
+            booster = _Booster(list(map(len, cuts)), rounds, rate, depth, row_share, feature_share, seed)
+            return cls._of(cuts, fit_in_task(sample.withColumn("features", binned("features")), booster.boost))
+
+    @classmethod
+    def _of(cls, cuts: list, arrays: dict[str, list]) -> BoostedTrees:
+        trees = _Trees(*(np.array(arrays[name]) for name in _Trees._fields))
+        return cls([np.array(at) for at in cuts], trees, np.array(arrays["gains"]))
 
     @property
     def importances(self) -> list[float]:
@@ -231,7 +196,7 @@ class BoostedTrees:
 
         @F.arrow_udf("double")
         def probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(trees.probabilities(_binned(vectors, cuts), len(trees.leaves)))
+            return pa.array(trees.probabilities(_binned(vectors, cuts)))
 
         scored = rows.withColumn("p_attack", probability("features"))
         return scored.withColumn("prediction", (F.col("p_attack") > 0.5).cast("int"))
@@ -243,8 +208,7 @@ class BoostedTrees:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
         stored = read_document(spark, f"{folder}/boosted_trees.json")
-        trees = _Trees(np.array(stored["slots"]), np.array(stored["limits"], np.uint8), np.array(stored["leaves"]))
-        return cls([np.array(at) for at in stored["cuts"]], trees, np.array(stored["gains"]))
+        return cls._of(stored["cuts"], stored)
 
 
 ship_with_tasks(__name__)

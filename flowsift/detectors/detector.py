@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from flowsift.detectors.autoencoder import Autoencoder
 from flowsift.detectors.boosting import BoostedTrees
 from flowsift.detectors.forest import Forest
+from flowsift.detectors.isolation import IsolationForest
 from flowsift.detectors.kernel_svm import KernelSvm
 from flowsift.detectors.sequence import SequenceNetwork
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.schemas import NSL, Layout
-from flowsift.storage import cached, exists, read_document, write_document
+from flowsift.storage import exists, read_document, write_document
 
-Model = Forest | BoostedTrees | KernelSvm | Autoencoder | SequenceNetwork
+Model = Forest | BoostedTrees | KernelSvm | Autoencoder | SequenceNetwork | IsolationForest
 
+# The five detectors that are tracked and compared side by side.
 KINDS: dict[str, type[Model]] = {
     "random_forest": Forest,
     "boosted_trees": BoostedTrees,
@@ -27,12 +29,13 @@ KINDS: dict[str, type[Model]] = {
     "autoencoder": Autoencoder,
     "sequence": SequenceNetwork,
 }
+_MODELS = KINDS | {"isolation_forest": IsolationForest}
 
 
 def model_class(kind: str) -> type[Model]:
-    if kind not in KINDS:
-        raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(KINDS)}")
-    return KINDS[kind]
+    if kind not in _MODELS:
+        raise ValueError(f"Unknown model {kind!r}; choose from {', '.join(_MODELS)}")
+    return _MODELS[kind]
 
 
 def default_settings(kind: str) -> dict[str, Any]:
@@ -80,9 +83,8 @@ class Detector:
         cls, kind: str, flows: DataFrame, ids: tuple[str, ...] = ("row_id",), layout: Layout = NSL, **settings: Any
     ) -> Detector:
         """Fit a preprocessor and a model on usable flows with a target ``y``."""
-        with cached(flows.select(*ids, "y", *layout.numeric_features, *layout.categorical)) as training:
-            preprocessor = Preprocessor.fit(training, layout)
-            return cls.fit_vectors(kind, preprocessor, preprocessor.transform(training, *ids, "y"), **settings)
+        preprocessor = Preprocessor.fit(flows, layout)
+        return cls.fit_vectors(kind, preprocessor, preprocessor.transform(flows, *ids, "y"), **settings)
 
     @classmethod
     def fit_sequence(cls, flows: DataFrame, **settings: Any) -> Detector:
@@ -107,6 +109,10 @@ class Detector:
         """Write the artifact. Its description comes last, and marks it as complete."""
         self.preprocessor.save(spark, folder)
         self.model.save(spark, folder)
+        self.describe(spark, folder)
+
+    def describe(self, spark: SparkSession, folder: str) -> None:
+        """Write the version and metadata of an artifact."""
         description = {"kind": self.kind, "version": self.version, "metadata": self.metadata}
         write_document(spark, f"{folder}/detector.json", description)
 

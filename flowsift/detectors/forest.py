@@ -8,11 +8,25 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import arrange, as_examples, fit_model, with_probabilities
+from flowsift.detectors.training import MAX_TRAIN_ROWS, arrange, as_examples, fit_model, side_by_side, with_probabilities
 from flowsift.schemas import SEED
 from flowsift.storage import cached
 
-_MIN_ROWS_PER_TASK = 5000
+# The most that MLlib allows.
+FULL_DEPTH = 30
+
+_MIN_ROWS_PER_TASK = 25_000
+_TREES_PER_FIT = 40
+
+
+def _united(spark: SparkSession, forests: list[RandomForestClassificationModel]) -> RandomForestClassificationModel:
+    """One model with the trees of all."""
+    package, first = spark._jvm.org.apache.spark.ml.classification, forests[0]
+    trees = [tree for forest in forests for tree in forest._java_obj.trees()]
+    array = spark.sparkContext._gateway.new_array(package.DecisionTreeClassificationModel, len(trees))
+    array[:] = trees
+    united = package.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses)
+    return RandomForestClassificationModel(united.set(united.numTrees(), len(trees)))
 
 
 @dataclass(frozen=True)
@@ -25,28 +39,35 @@ class Forest:
         rows: DataFrame,
         *,
         trees: int = 200,
-        depth: int = 20,
-        min_leaf_share: float = 0.001,
+        depth: int = FULL_DEPTH,
+        max_train_rows: int = MAX_TRAIN_ROWS,
         n_classes: int = 2,
         seed: int = SEED,
     ) -> Forest:
-        """Grow Gini trees on bootstrap samples of all rows.
+        """Grow Gini trees on bootstrap samples, down to leaves that may hold a single row.
 
-        A leaf holds at least ``min_leaf_share`` of the rows. That bounds the size of the model, which
-        every scoring task receives, however large the training set is.
+        The fit sees at most ``max_train_rows`` rows; see ``bounded_sample``. That bounds the size of the
+        model, which every scoring task receives. MLlib sends the growing trees with each pass, from a single
+        thread, so the trees are grown in several fits side by side.
         """
-        arranged, _, width = arrange(rows, _MIN_ROWS_PER_TASK)
-        learner = RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=depth,
-            minWeightFractionPerNode=min_leaf_share,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=seed,
-        )
-        with cached(as_examples(arranged, width, n_classes)) as examples:
-            return cls(fit_model(learner, examples))
+        spark = rows.sparkSession
+        arranged, _, width = arrange(rows, _MIN_ROWS_PER_TASK, max_train_rows)
+
+        def grow(first_tree: int) -> RandomForestClassificationModel:
+            learner = RandomForestClassifier(
+                numTrees=min(_TREES_PER_FIT, trees - first_tree),
+                maxDepth=depth,
+                weightCol="weight",
+                impurity="gini",
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+                seed=seed + first_tree,
+            )
+            return fit_model(learner, examples)
+
+        with cached(as_examples(arranged, width, n_classes, "weight")) as examples:
+            examples.count()
+            return cls(_united(spark, side_by_side(spark, grow, range(0, trees, _TREES_PER_FIT))))
 
     @property
     def importances(self) -> list[float]:

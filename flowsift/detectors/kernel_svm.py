@@ -21,6 +21,7 @@ from flowsift.schemas import SEED
 from flowsift.storage import cached, read_document, write_document
 
 _MIN_ROWS_PER_TASK = 20_000
+_UNLIMITED = 2**31 - 1
 
 
 def fourier_features(points: np.ndarray, gamma: float, n_waves: int, seed: int) -> np.ndarray:
@@ -42,15 +43,25 @@ class KernelSvm:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, *, c: float = 10.0, gamma: float = 0.001, n_waves: int = 256, seed: int = SEED
+        cls,
+        rows: DataFrame,
+        *,
+        c: float = 10.0,
+        gamma: float = 0.001,
+        n_waves: int = 256,
+        tolerance: float = 1e-6,
+        seed: int = SEED,
     ) -> KernelSvm:
+        """Fit on all rows, until the objective improves by less than ``tolerance``."""
+
         @F.arrow_udf("array<double>")
         def lift(vectors: pa.Array) -> pa.Array:
             return from_matrix(fourier_features(to_matrix(vectors), gamma, n_waves, seed))
 
         arranged, n_rows, _ = arrange(rows, _MIN_ROWS_PER_TASK)
         with cached(as_examples(arranged.withColumn("features", lift("features")), n_waves)) as examples:
-            svm = fit_model(LinearSVC(regParam=1 / (c * n_rows), standardization=False, maxIter=50), examples)
+            learner = LinearSVC(regParam=1 / (c * n_rows), standardization=False, tol=tolerance, maxIter=_UNLIMITED)
+            svm = fit_model(learner, examples)
             margins = svm.transform(examples).select(
                 F.col("label").alias("y"), F.slice(vector_to_array("rawPrediction"), 2, 1).alias("features")
             )

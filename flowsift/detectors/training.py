@@ -2,48 +2,85 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.values import constant
+from flowsift.operators.dedup import top_rows
 from flowsift.operators.partitioning import with_computed
 from flowsift.storage import shared_dir
 
+# The default bound on the labelled rows that a tree model is fitted on. NSL-KDD and UNSW-NB15 fit in whole.
+MAX_TRAIN_ROWS = 200_000
 MAX_ROWS_PER_TASK = 500_000
+USUAL_TASKS = 8
 CONCURRENT_FITS = 5
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def arrange(rows: DataFrame, min_rows_per_task: int) -> tuple[DataFrame, int, int]:
-    """Deal training rows evenly over tasks. Returns them with their number and their vectors' width.
+def bounded_sample(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, int, int]:
+    """At most ``max_rows`` rows of ``draw``, ``y``, ``features`` and ``weight``, their number and their width.
 
-    Partition and order follow ``draw``, a hash of the row, so a seeded fit gives the same model however
-    its input was stored. Each pass of a fit has a fixed cost per task, hence the least task size.
+    Classes share the bound equally, so a rare class is kept whole, and ``weight`` restores their true shares.
+    Rows are chosen by ``draw``, a hash of the row, so the sample does not depend on how the input was stored.
     """
-    n_rows = rows.count()
-    if not n_rows:
+    sizes = dict(rows.groupBy("y").count().collect())
+    if not sizes:
         raise ValueError("There are no rows to train on")
-    width = rows.select(F.size("features")).first()[0]
-    busy = min(n_rows // min_rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
-    n_tasks = max(2, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    drawn = rows.select(F.xxhash64(*sorted(rows.columns)).alias("draw"), "y", "features")
+    room, quotas = sum(sizes.values()) if max_rows is None else max_rows, {}
+    if room < len(sizes):
+        raise ValueError("The bound on training rows must leave room for every class")
+    for y in sorted(sizes, key=lambda y: (sizes[y], y)):
+        quotas[y] = min(sizes[y], room // (len(sizes) - len(quotas)))
+        room -= quotas[y]
+
+    quota, size = (constant(counts, "map<string, bigint>")[F.col("y").cast("string")] for counts in (quotas, sizes))
+    drawn = rows.select(F.xxhash64(*sorted(rows.columns)).alias("draw"), "y", "features", (size / quota).alias("weight"))
+    if quotas != sizes:
+        # Draws are uniform, so this filter leaves little more than the quota to be sorted.
+        is_low = F.col("draw") / 2.0**64 + 0.5 <= (1.1 * quota + 1000) / size
+        drawn = top_rows(drawn.where(is_low), ["y"], ["draw"], max_rows).where(F.col("place") <= quota).drop("place")
+    return drawn, sum(quotas.values()), rows.select(F.size("features")).first()[0]
+
+
+def arrange(rows: DataFrame, min_rows_per_task: int, max_rows: int | None = None) -> tuple[DataFrame, int, int]:
+    """``bounded_sample``, dealt evenly over tasks.
+
+    Partitions and their order follow from the rows alone, so a seeded fit gives the same model on any cluster.
+    Each pass of a fit has a fixed cost per task, hence the least task size.
+    """
+    drawn, n_rows, width = bounded_sample(rows, max_rows)
+    n_tasks = max(min(n_rows // min_rows_per_task, USUAL_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw"), n_rows, width
 
 
-def as_examples(rows: DataFrame, width: int, n_classes: int = 2) -> DataFrame:
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], dict[str, Any]]) -> dict[str, Any]:
+    """Run a sequential fit on a ``bounded_sample`` in one task, and fetch the parameters that it gives."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        return pa.table({"parameters": [json.dumps(fit(rows.sort_by("draw")))]})
+
+    return json.loads(sample.groupBy().applyInArrow(run, "parameters string").collect()[0].parameters)
+
+
+def as_examples(rows: DataFrame, width: int, n_classes: int = 2, *keep: str) -> DataFrame:
     """``y`` and ``features`` as MLlib's label and vector, declared so that a class may be absent."""
     return rows.select(
         F.col("y").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
         array_to_vector("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
+        *keep,
     )
 
 

@@ -1,16 +1,12 @@
-"""NumPy inside tasks: feature vectors from and to Arrow columns, and sums of arrays over tasks."""
+"""NumPy inside tasks: feature vectors from and to Arrow columns."""
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
-
-_FAN_IN = 16
+from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -35,33 +31,4 @@ def row_products(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", matrix, weights)
 
 
-def _filled_cells(arrays: list[np.ndarray]) -> list[tuple]:
-    places = (np.flatnonzero(array != 0).astype(np.int32) for array in arrays)
-    return [(array.shape, at, array.ravel()[at]) for array, at in zip(arrays, places)]
-
-
-def _add_cells(lists: Iterable[list[tuple]]) -> list[np.ndarray]:
-    totals: list[np.ndarray] = []
-    for cells in lists:
-        totals = totals or [np.zeros(shape, values.dtype) for shape, _, values in cells]
-        for total, (_, at, values) in zip(totals, cells):
-            total.ravel()[at] += values
-    return totals
-
-
-def sum_arrays(lists: RDD) -> Iterator[np.ndarray]:
-    """Add up equally shaped lists of mostly empty arrays, position by position.
-
-    Only the filled cells travel, and they are added in a tree, so no process receives more than a few lists.
-    """
-
-    def add_partition(index: int, parts: Iterable[list[tuple]]) -> Iterator[tuple[int, list[tuple]]]:
-        yield index // _FAN_IN, _filled_cells(_add_cells(parts))
-
-    sums = lists.map(_filled_cells).mapPartitionsWithIndex(add_partition)
-    while (n_tasks := math.ceil(sums.getNumPartitions() / _FAN_IN)) > 1:
-        sums = sums.partitionBy(n_tasks, int).values().mapPartitionsWithIndex(add_partition)
-    return iter(_add_cells(sums.values().collect()))
-
-
 ship_with_tasks(__name__)

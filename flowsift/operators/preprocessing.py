@@ -16,6 +16,7 @@ from flowsift.storage import materialize, read_document, write_document
 
 # At this width one flow's dense vector takes 800 kB.
 MAX_DENSE_SLOTS = 100_000
+MAX_INDICATORS = 1000
 
 Bounds = dict[str, tuple[float | None, float | None]]
 
@@ -39,9 +40,9 @@ def scaled(bounds: Bounds) -> Column:
     return F.zip_with(values, constant(steps, "array<array<double>>"), lambda x, step: (x - step[0]) / step[1])
 
 
-def distinct_categories(flows: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """Each non-null ``category`` once, with the ``column_no`` of the column that holds it."""
-    return flows.select(F.posexplode(array_of(categorical)).alias("column_no", "category")).dropna().distinct()
+def _categories(flows: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """Every non-null ``category`` value, with the ``column_no`` of the column that holds it."""
+    return flows.select(F.posexplode(array_of(categorical)).alias("column_no", "category")).dropna()
 
 
 def category_slots(flows: DataFrame, categorical: Sequence[str], start: int = 0) -> DataFrame:
@@ -49,7 +50,7 @@ def category_slots(flows: DataFrame, categorical: Sequence[str], start: int = 0)
 
     Gives ``slot``, ``source_column``, ``category``, and the indicator's name as ``feature``.
     """
-    seen = materialize(distinct_categories(flows, categorical))
+    seen = materialize(_categories(flows, categorical).distinct())
     column = F.get(constant(categorical, "array<string>"), "column_no")
     return number_rows(seen, [], ["column_no", "category"], "slot", start).select(
         F.col("slot").cast("int"),
@@ -96,9 +97,16 @@ class Preprocessor:
     seed: int = SEED
 
     @classmethod
-    def fit(cls, flows: DataFrame, layout: Layout = NSL) -> Preprocessor:
+    def fit(cls, flows: DataFrame, layout: Layout = NSL, max_indicators: int | None = MAX_INDICATORS) -> Preprocessor:
+        """Learn the bounds, and give an indicator to the ``max_indicators`` most frequent categories, or to all.
+
+        Rarer categories are encoded like unseen ones, so a flood of junk values cannot stop a model's training.
+        """
         require_columns(flows.columns, (*layout.numeric_features, *layout.categorical), "The training data")
-        seen = _collect_slots(distinct_categories(flows, layout.categorical))
+        counted = _categories(flows, layout.categorical).groupBy("column_no", "category").count()
+        if max_indicators is not None:
+            counted = counted.orderBy(F.desc("count"), "column_no", "category").limit(max_indicators)
+        seen = _collect_slots(counted.drop("count"))
         categories = {
             column: [category for source, category in seen if source == column_no]
             for column_no, column in enumerate(layout.categorical)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.detectors.detector import model_class
+from flowsift.detectors.forest import FULL_DEPTH
 from flowsift.detectors.training import side_by_side
 from flowsift.detectors.validation import Candidate, cross_validate
 from flowsift.operators.dedup import top_rows
@@ -21,9 +22,9 @@ __all__ = ["cross_validate_detectors", "tune_detectors", "feature_importance_top
 TREE_MODELS = ("random_forest", "boosted_trees")
 TOP_IMPORTANCES = 15
 SEARCH_GRID = {
-    "random_forest": {"trees": (100,), "depth": (10, 20)},
+    "random_forest": {"trees": (100, 200), "depth": (10, FULL_DEPTH)},
     "svm": {"c": (1.0, 10.0), "gamma": (0.001, 0.1)},
-    "boosted_trees": {"rounds": (200,), "depth": (3, 6)},
+    "boosted_trees": {"rounds": (200, 500), "depth": (3, 6)},
 }
 
 

@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 
 from flowsift.operators import smote
+from flowsift.operators.labels import with_family
 from flowsift.operators.neighbours import nearest_neighbours
+from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans import features
+from flowsift.plans.inputs import read_learnable, read_taxonomy
+from flowsift.sources.tables import stage
 
 SCHEMA = "row_id bigint, y int, features array<double>"
 
@@ -57,6 +61,20 @@ def test_synthetic_rows_lie_between_near_neighbours_and_even_the_classes(spark,
     assert np.quantile([row.gap for row in synthetic], [0, 0.5, 1]) == pytest.approx([0, 0.5, 1], abs=0.05)
 
 
+def test_a_search_of_few_cells_misses_under_a_tenth_of_each_familys_neighbours(spark, medium_dir):
+    flows = with_family(read_learnable(spark, medium_dir, "train"), read_taxonomy(spark, medium_dir))
+    vectors = stage(Preprocessor.fit(flows).transform(flows, "row_id", "family_code"))
+    # Cells this small give as many cells per family as a table 128 times as large would have.
+    found = nearest_neighbours(vectors, "family_code", 5, cell_size=32, probes=smote.PROBES).collect()
+    distances = {row.row_id: [entry.distance for entry in row.neighbours] for row in found}
+    rows = vectors.collect()
+    for family in range(5):
+        ids, points = zip(*((row.row_id, row.features) for row in rows if row.family_code == family))
+        points = np.array(points)
+        fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points]
+        assert np.mean([np.greater(distances[row_id], limit + 1e-9) for row_id, limit in zip(ids, fifth)]) <= 0.1
+
+
 def test_even_classes_get_no_synthetic_rows(spark):
     rows = spark.createDataFrame([(n, n % 2, [float(n)]) for n in range(6)], SCHEMA)
     assert [row.synthetic for row in smote.balance(rows, "y").collect()] == [False] * 6

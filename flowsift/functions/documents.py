@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def json_object(body: Column) -> Column:
+def json_object(spark: SparkSession, body: Column) -> Column:
     """The body as a variant if it is exactly one complete JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. So the body is parsed as the
     first element of a list whose second element, a hash of the body, must be found right behind it.
-    A body that repeats a key is ambiguous and gives null.
+    If a key repeats, its last value counts. Spark offers that only as a setting of the session.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)

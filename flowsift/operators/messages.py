@@ -16,7 +16,7 @@ _SORTED_FEATURES = sorted(FEATURES)
 
 def open_messages(messages: DataFrame) -> DataFrame:
     """Parse ``body`` into ``document`` and its ``record`` map. Either is null if it is no JSON object."""
-    parsed = with_computed(messages, document=json_object(F.col("body")))
+    parsed = with_computed(messages, document=json_object(messages.sparkSession, F.col("body")))
     return with_computed(parsed, record=F.try_variant_get("document", "$.record", "map<string, string>"))
 
 

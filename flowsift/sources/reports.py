@@ -85,5 +85,5 @@ def parse_reports(files: DataFrame) -> DataFrame:
     """The files that are named like drift reports, with the parsed ``report``, null if it is unreadable."""
     name = F.col("file_name")
     named = files.where(name.startswith("drift_report_") & name.endswith(".json"))
-    report = F.try_variant_get(json_object(F.col("body")), "$", REPORT_SCHEMA)
+    report = F.try_variant_get(json_object(files.sparkSession, F.col("body")), "$", REPORT_SCHEMA)
     return with_computed(named, report=report).drop("body")

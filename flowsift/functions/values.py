@@ -78,6 +78,11 @@ def constant(value: Any, ddl: str | ArrayType) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=datetime.isoformat)), ddl)
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that names a set of rows, repeats included, whatever their order."""
+    return F.md5(F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38)"))))
+
+
 def moment(value: datetime) -> Column:
     """A zoneless timestamp literal, which the session time zone does not shift."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

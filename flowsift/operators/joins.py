@@ -44,7 +44,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def _is_small(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (table.agg(F.sum(_size_of(F.struct("*"), table.schema))).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row of the table takes in memory."""
+    varying = [field for field in table.schema if isinstance(field.dataType, (ArrayType, BinaryType, StringType, StructType))]
+    fixed = F.lit(8 * (1 + len(table.schema) - len(varying))).cast("bigint")
+    return sum((_size_of(F.col(f"`{field.name}`"), field.dataType) for field in varying), fixed)
 
 
 def _size_of(value: Column, kind: DataType) -> Column:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.values import fingerprint
 from flowsift.operators.messages import check_records, record_features, text_flow_id
 from flowsift.operators.partitioning import spread
 from flowsift.schemas import FEATURES, FEATURES_DDL
@@ -18,7 +19,7 @@ __all__ = ["record_contract_check", "merge_replay_flows"]
 
 _FLOW_SCHEMA = (
     "flow_id string, message_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-    f"n_messages bigint, record struct<{FEATURES_DDL}>"
+    f"daily_messages map<string, bigint>, record struct<{FEATURES_DDL}>"
 )
 
 
@@ -28,15 +29,25 @@ def record_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("message_id", "outcome", "missing_fields", "extra_fields", "bad_fields").distinct()
 
 
-def _combine_sightings(sightings: DataFrame, *also_by: str) -> DataFrame:
-    """One row per flow: the content of its first sighting, with the time span and count of all."""
+def _combine_sightings(sightings: DataFrame, messages: Column, *also_by: str) -> DataFrame:
+    """One row per flow: the content of its first sighting, the time span of all, and what ``messages`` counts."""
     arrival = ("first_seen", "message_id")
     flows = sightings.groupBy("flow_id", *also_by).agg(
         F.min_by(F.struct(*arrival, "record"), F.struct(*arrival)).alias("first"),
         F.max("last_seen").alias("last_seen"),
-        F.sum("n_messages").alias("n_messages"),
+        messages.alias("daily_messages"),
     )
-    return flows.select("flow_id", *also_by, "last_seen", "n_messages", "first.*")
+    return flows.select("flow_id", *also_by, "last_seen", "daily_messages", "first.*")
+
+
+def _merge_day(flows: DataFrame) -> DataFrame:
+    """A day's count replaces that of an earlier merge of the day, which saw the same messages or fewer."""
+
+    def larger_counts(left: Column, right: Column) -> Column:
+        return F.map_zip_with(left, right, lambda _, one, other: F.greatest(one, other))
+
+    no_days = F.create_map().cast("map<string, bigint>")
+    return _combine_sightings(flows, F.aggregate(F.collect_list("daily_messages"), no_days, larger_counts))
 
 
 def merge_replay_flows(
@@ -45,15 +56,17 @@ def merge_replay_flows(
     """Merge valid messages, one arrival day after another, into a stored table with one row per flow.
 
     A flow keeps the content of its first message; retries only move ``last_seen`` and ``n_messages``.
-    Days that the table already holds are skipped, so a rerun resumes where the job stopped. While
-    messages are still arriving, pass the last complete day as ``through``.
+    The table records each merged day with a fingerprint of its messages. A rerun thus resumes where the job
+    stopped, and merges a day again if messages were added to it. ``through`` leaves out the later days.
     """
     out = job_dir(spark, out_dir)
     table = KeyedTable(spark, f"{out}/replay_flows", ["flow_id"], _FLOW_SCHEMA)
     messages = read_table(spark, data_dir, "replay_messages").withColumn("day", F.to_date("arrived_at"))
-    messages = messages.where(~F.col("day").cast("string").isin(table.increments()))
     if through:
         messages = messages.where(F.col("day") <= through)
+    found = messages.groupBy("day").agg(fingerprint("message_id")).collect()
+    pending = {day: f"{day}_{mark}" for day, mark in sorted(found) if not table.has_increment(f"{day}_{mark}")}
+    messages = messages.where(F.col("day").isin(list(pending)))
 
     fault = F.when(F.col("outcome") != "ok", F.col("outcome")).when(F.isnull("flow_id"), "no_flow_id")
     checked = check_records(messages.distinct()).withColumn("flow_id", text_flow_id()).withColumn("reason", fault)
@@ -69,12 +82,13 @@ def merge_replay_flows(
             "message_id",
             F.col("arrived_at").alias("first_seen"),
             F.col("arrived_at").alias("last_seen"),
-            F.lit(1).alias("n_messages"),
             F.struct(*FEATURES).alias("record"),
         )
-        daily = stage(_combine_sightings(sightings, "day").hint("rebalance", "day"), partition_by=["day"])
+        daily = _combine_sightings(sightings, F.create_map(F.col("day").cast("string"), F.count("*")), "day")
+        daily = stage(daily.hint("rebalance", "day"), partition_by=["day"])
 
-    for (day,) in sorted(daily.select("day").distinct().collect()):
-        table.merge(daily.where(F.col("day") == day).drop("day"), _combine_sightings, day.isoformat())
+    for day, increment in pending.items():
+        table.merge(daily.where(F.col("day") == day).drop("day"), _merge_day, increment)
+    n_messages = F.aggregate(F.map_values("daily_messages"), F.lit(0).cast("bigint"), lambda total, n: total + n)
     shown = (f"record.{name}" for name in ("service", "src_bytes", "dst_bytes", "urgent"))
-    return table.read().select("flow_id", "message_id", "first_seen", "last_seen", "n_messages", *shown)
+    return table.read().select("flow_id", "message_id", "first_seen", "last_seen", n_messages.alias("n_messages"), *shown)

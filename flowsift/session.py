@@ -9,13 +9,7 @@ from pyspark.sql import SparkSession
 
 from flowsift.storage import shared_dir
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every flow id they have seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state."
-    "RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 # For a JVM that this process starts. Under spark-submit these are left to the cluster's configuration.
 STANDALONE = {
     "spark.driver.memory": "6g",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -10,32 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.operators.dedup import first_rows
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import broadcast_if_small
 from flowsift.sources.tables import no_rows
-from flowsift.storage import list_names, write_text
+from flowsift.storage import exists, materialize, publish, read_document, write_document, write_text
 
 
-class _Commit(NamedTuple):
-    """A version's folder holds the rows changed by all upserts from version ``since`` on."""
+class _Snapshot(NamedTuple):
+    """The table after an increment: the versions whose folders hold its rows, oldest first."""
 
-    version: int
-    since: int
-    increment: str
+    increment: str | None
+    versions: list[int]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, kept up to date by named increments.
 
-    An upsert writes only the changed rows, to a folder of its own, and then an empty marker file.
-    Readers take each key's newest row among the marked folders. So an upsert that stops halfway is
-    invisible, and one that is repeated is skipped. There must be one writer at a time.
+    An upsert writes only the changed rows, to a folder of its own, and then a small snapshot that names the
+    folders in use. Readers take each key's newest row among the folders of the last snapshot. So an upsert that
+    stops halfway is invisible, and one that is repeated is skipped. There must be one writer at a time.
 
     Every 16th upsert takes in the rows of the 15 before it, every 256th those of the 255 before it, and
     so on. Readers thus merge few folders, and a row is rewritten only a few times in the table's life.
 
-    ``clustered_by`` may name an id that rises with time. Compactions then sort by it, and a read for
-    recent ids lets Parquet skip the older history.
+    A read for given keys first scans only the key columns, and then opens just the files that hold such a key.
+    ``clustered_by`` may name an id that rises with time. Compactions then sort by it, so that recent ids share
+    few files, and Parquet can skip the older history even in that first scan.
     """
 
     spark: SparkSession
@@ -51,60 +53,90 @@ class KeyedTable:
 
     def increments(self) -> list[str]:
         """The names of the increments applied so far, oldest first."""
-        return [commit.increment for commit in self._commits()]
+        return [self._snapshot(version).increment for version in range(self._n_versions())]
+
+    def last_increment(self) -> str | None:
+        return self._current().increment
+
+    def has_increment(self, name: str) -> bool:
+        return exists(self.spark, f"{self.path}/_applied/{name}") or name == self.last_increment()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in columns that never change."""
-        return self._read(self._commits(), matching)
+        return self._read(self._current().versions, matching)
 
     def upsert(self, rows: DataFrame, increment: str) -> None:
         """Insert the rows, one per key, in place of any stored rows with their keys."""
-        commits = self._commits()
-        if any(commit.increment == increment for commit in commits):
+        if self.has_increment(increment):
             return
-        version = len(commits)
-        span = 1
+        last, versions = self._current()
+        version, span = versions[-1] + 1 if versions else 0, 1
         while (version + 1) % (span * self.compact_every) == 0:
             span *= self.compact_every
-        since = version + 1 - span
-        if commits[since:]:
-            untouched = self._read(commits[since:]).join(rows.select(*self.key), list(self.key), "left_anti")
-            rows = rows.unionByName(untouched)
+        kept = [older for older in versions if older <= version - span]
+        if compacted := versions[len(kept) :]:
+            rows = rows.unionByName(self._read(compacted).join(rows.select(*self.key), list(self.key), "left_anti"))
             if self.clustered_by:
                 rows = rows.sort(self.clustered_by, *self.key)
         rows.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        write_text(self.spark, f"{self.path}/_commits/{version:09d}_{since}_{increment}", "")
+
+        if last is not None:
+            write_text(self.spark, f"{self.path}/_applied/{last}", "")
+        draft = f"{self.path}/_snapshots/draft-{uuid.uuid4().hex}"
+        write_document(self.spark, draft, _Snapshot(increment, [*kept, version])._asdict())
+        publish(self.spark, draft, self._snapshot_path(version))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], increment: str) -> None:
         """Upsert what ``combine`` makes, one row per key, of the new rows and their stored ones."""
-        stored = self.read(rows.select(*self.key)).select(*rows.columns)
-        self.upsert(combine(rows.unionByName(stored)), increment)
+        if not self.has_increment(increment):
+            stored = self.read(rows.select(*self.key)).select(*rows.columns)
+            self.upsert(combine(rows.unionByName(stored)), increment)
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("_", 2) for name in list_names(self.spark, f"{self.path}/_commits"))
-        return [_Commit(int(version), int(since), name) for version, since, name in markers]
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/_snapshots/{version:09d}.json"
 
-    def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        folders, covered_since = [], commits[-1].version + 1
-        for commit in reversed(commits):
-            if commit.version < covered_since:
-                folders.append(f"{self.path}/version={commit.version}")
-                covered_since = commit.since
+    def _n_versions(self) -> int:
+        """Found by doubling and bisection, so the history is never listed."""
+
+        def is_missing(version: int) -> bool:
+            return not exists(self.spark, self._snapshot_path(version))
+
+        beyond = 1
+        while not is_missing(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _snapshot(self, version: int) -> _Snapshot:
+        return _Snapshot(**read_document(self.spark, self._snapshot_path(version)))
+
+    def _current(self) -> _Snapshot:
+        n_versions = self._n_versions()
+        return self._snapshot(n_versions - 1) if n_versions else _Snapshot(None, [])
+
+    def _scan(self, places: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version int").option("basePath", self.path)
-        rows = reader.parquet(*folders)
+        return reader.parquet(*(f"{self.path}/version={place}" for place in places))
+
+    def _read(self, versions: list[int], matching: DataFrame | None = None) -> DataFrame:
+        places = list(map(str, versions))
+        narrow = self._matcher(matching) if places and matching is not None else None
+        if narrow:
+            files = narrow(self._scan(places).withColumn("_file", F.col("_metadata.file_name")))
+            places = [f"{version}/{name}" for version, name in files.select("version", "_file").distinct().collect()]
+        if not places:
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(places)
         columns = rows.columns[:-1]
-        if matching is not None:
-            rows = self._matching(rows, matching)
-        if len(folders) > 1:
+        if narrow:
+            rows = narrow(rows)
+        if len(versions) > 1:
             rows = first_rows(rows, self.key, [F.desc("version")])
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
-    def _matching(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    def _matcher(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        wanted, in_range = materialize(matching.distinct()), F.lit(True)
         if self.clustered_by in wanted.columns:
             low, high = wanted.agg(F.min(self.clustered_by), F.max(self.clustered_by)).first()
-            rows = rows.where(F.col(self.clustered_by).between(low, high))
-        if set(wanted.columns) == set(self.key):
-            return rows.join(wanted.distinct(), wanted.columns, "left_semi")
-        return lookup(rows, wanted.distinct(), wanted.columns, "inner", spread_by=self.key)
+            in_range = F.col(self.clustered_by).between(low, high)
+        wanted = broadcast_if_small(wanted)
+        return lambda rows: rows.where(in_range).join(wanted, wanted.columns, "left_semi")

@@ -154,7 +154,7 @@ def stream_host_sequences(
     hosts = KeyedTable(spark, f"{out}/hosts", ["host_id"], _HOST_SCHEMA)
 
     def handle(flows: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in hosts.increments():
+        if hosts.has_increment(str(batch_id)):
             return
         arrived = flows.where("usable").drop("usable").withColumn("batch", F.lit(batch_id).cast("bigint"))
         known = materialize(hosts.read(arrived.select("host_id")))

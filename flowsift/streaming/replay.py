@@ -6,55 +6,89 @@ are delivered there unchanged and in the order of their arrival. Producers may a
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flowsift.functions.values import moment
+from flowsift.functions.values import fingerprint, period_start
+from flowsift.operators.joins import broadcast_if_small, row_bytes
+from flowsift.operators.ordering import running_totals
 from flowsift.schemas import TABLES
 from flowsift.sources.tables import read_table
-from flowsift.storage import list_names, publish
+from flowsift.storage import list_names, materialize, publish
 
 DELIVERIES = 2
+DELIVERY_BYTES_SETTING = "spark.flowsift.deliveryBytes"
+DEFAULT_DELIVERY_BYTES = 16 << 30
 TRIGGER_INTERVAL = "60 seconds"
-ARRIVAL_TIMES = {
-    "live_flows": "ingest_time",
-    "replay_messages": "arrived_at",
-    "metric_points": "received_at",
-    "prediction_log": "scored_at",
-    "verdicts": "labelled_at",
+# Each table's arrival time, and the id that orders rows of the same instant.
+ARRIVAL_ORDERS = {
+    "live_flows": ("ingest_time", "record_id"),
+    "replay_messages": ("arrived_at", "message_id"),
+    "metric_points": ("received_at", "measured_at"),
+    "prediction_log": ("scored_at", "prediction_id"),
+    "verdicts": ("labelled_at", "verdict_id"),
+}
+# Streams remember every flow id they have seen, which is too much for the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state."
+    "RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_DELIVERY_PREFIX = "replay-through-"
-_DELIVERY_TIME = "%Y%m%dT%H%M%S.%f"
+_DELIVERY_PREFIX = "replay-"
 
 
 def inbox(out: str, table: str) -> str:
     return f"{out}/inbox/{table}"
 
 
+def _delivery_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(DELIVERY_BYTES_SETTING, str(DEFAULT_DELIVERY_BYTES)))
+
+
 def read_inbox(spark: SparkSession, out: str, table: str) -> DataFrame:
-    return spark.readStream.schema(TABLES[table]).parquet(f"{inbox(out, table)}/*")
+    """The inbox as a stream. A backlog is taken in bounded batches, each wide enough for a whole delivery."""
+    batch_bytes = 2 * max(_delivery_bytes(spark), DEFAULT_DELIVERY_BYTES)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{inbox(out, table)}/*")
+
+
+def _undelivered(rows: DataFrame, delivered: DataFrame, arrival: str) -> DataFrame:
+    """The rows, repeats included, that the inbox lacks. Only hours whose fingerprints differ are compared."""
+    sides = [side.withColumn("hour", period_start(arrival, 60)) for side in (rows, delivered)]
+    present, sent = (side.groupBy("hour").agg(fingerprint(*rows.columns)) for side in sides)
+    changed = broadcast_if_small(materialize(present.subtract(sent).select("hour")))
+    present, sent = (side.join(changed, "hour", "left_semi").drop("hour") for side in sides)
+    return materialize(present.exceptAll(sent))
 
 
 def _deliver(rows: DataFrame, table: str, out: str, deliveries: int) -> Iterator[None]:
-    """Deliver the rows that arrived after the last delivery, pausing after each equal span of time."""
-    spark, arrival = rows.sparkSession, F.col(ARRIVAL_TIMES[table])
-    if done := [name for name in list_names(spark, inbox(out, table)) if name.startswith(_DELIVERY_PREFIX)]:
-        rows = rows.where(arrival > moment(datetime.strptime(done[-1], _DELIVERY_PREFIX + _DELIVERY_TIME)))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    """Deliver the rows that the inbox lacks in order of arrival, and pause after each delivery.
+
+    They are cut into ``deliveries`` equal ones, or as many more as ``spark.flowsift.deliveryBytes`` asks for.
+    """
+    spark, order, prefix = rows.sparkSession, ARRIVAL_ORDERS[table], f"{inbox(out, table)}/{_DELIVERY_PREFIX}"
+    n_done = sum(name.startswith(_DELIVERY_PREFIX) for name in list_names(spark, inbox(out, table)))
+    if n_done:
+        rows = _undelivered(rows, spark.read.schema(rows.schema).parquet(f"{prefix}*"), order[0])
+    sized = rows.withColumn("size", row_bytes(rows))
+    outline = materialize(sized.groupBy(*order).agg(F.sum("size").alias("size")))
+    if not (total := outline.agg(F.sum("size")).first()[0]):
         return
-    for end in sorted({first + (last - first) * part // deliveries for part in range(1, deliveries + 1)}):
-        staged = f"{out}/inbox/_staging/{uuid.uuid4().hex}"
-        rows.where(arrival <= moment(end)).write.parquet(staged)
-        publish(spark, staged, f"{inbox(out, table)}/{_DELIVERY_PREFIX}{end:{_DELIVERY_TIME}}")
-        rows = rows.where(arrival > moment(end))
+    limit = min(math.ceil(total / deliveries), _delivery_bytes(spark))
+    placed = running_totals(sized, [], order, {"sent": F.col("size")}, outline)
+    staged = f"{out}/inbox/_staging/{uuid.uuid4().hex}"
+    placed.select(*rows.columns, F.expr(f"(sent - 1) DIV {limit} AS no")).write.partitionBy("no").parquet(staged)
+
+    numbers = sorted(int(name.removeprefix("no=")) for name in list_names(spark, staged) if name.startswith("no="))
+    for position, number in enumerate(numbers, n_done):
+        publish(spark, f"{staged}/no={number}", f"{prefix}{position:09d}")
         yield
 
 
@@ -71,9 +105,13 @@ def run_stream(
 
     The query restarts from its checkpoint for each delivery, so no micro-batch can see a later delivery
     before an earlier one. With ``follow`` it then stays up and looks for new files every minute.
+    A rerun delivers whatever the tables have gained, however old its arrival time is.
     """
     if deliveries < 1:
         raise ValueError("The stored rows need at least one delivery")
+    for key, value in STATE_STORE.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
     def run(**trigger: bool | str) -> None:
         writer = define(*(read_inbox(spark, out, table) for table in tables))

@@ -45,6 +45,16 @@ def test_a_clustered_table_pushes_the_wanted_range_into_the_scan(spark, tmp_path
     assert table.read(small_table(spark, [], "key int")).isEmpty()
 
 
+def test_a_read_for_some_keys_opens_only_the_files_that_hold_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
+    for name, keys in {"a": (1, 9), "b": (2, 8), "c": (3, 7), "d": (1, 6)}.items():
+        table.upsert(small_table(spark, [(key, name) for key in keys], SCHEMA), name)
+    found = table.read(small_table(spark, [(1,), (5,)], "key int"))
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"version=0", "version=3"}
+    assert found.collect() == [(1, "d")]
+    assert all(map(table.has_increment, "abcd")) and not table.has_increment("e")
+
+
 def test_an_upsert_that_stopped_before_its_marker_is_invisible_and_can_be_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA)
     spark.createDataFrame([(9, "half written")], SCHEMA).write.parquet(str(tmp_path / "version=0"))
@@ -82,4 +92,4 @@ def test_only_strict_json_objects_are_parsed(spark):
     broken = ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": 1}]', '{"a": 1},0]', '{"a": "\t"}', "[{}]"]
     whole = ["{}", ' {"a": [1, {"b": "}"}]}\n']
     bodies = spark.createDataFrame([(text,) for text in broken + whole], "body string")
-    assert [row.body for row in bodies.where(json_object(F.col("body")).isNotNull()).collect()] == whole
+    assert [row.body for row in bodies.where(json_object(spark, F.col("body")).isNotNull()).collect()] == whole

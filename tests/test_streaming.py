@@ -15,7 +15,7 @@ from flowsift.schemas import TABLES
 from flowsift.sources.keyed_table import KeyedTable
 from flowsift.storage import publish
 from flowsift.streaming import batches, messages, monitoring, replay
-from tests.building import at, body, message
+from tests.building import at, body, live, message
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.test_against_sql import STATEMENTS
 
@@ -66,6 +66,30 @@ def test_landing_messages_resumes_into_gzip_files_by_error_type(spark, tables, t
     assert b'"message_id":3' in gzip.decompress(quarantined.read_bytes())
 
 
+@pytest.mark.parametrize("name", ["stream_replay_ingest", "stream_quarantine_rates", "stream_dedup_flows"])
+def test_a_rerun_takes_rows_added_at_or_before_the_last_delivered_time(spark, tables, tmp_path, name):
+    early = [(1, at(hours=1)), (2, at(hours=5))]
+    for arrivals in (early, [*early, early[0], (3, at(hours=5)), (4, at(hours=3)), (5, at(days=-2))]):
+        data_dir = tables(
+            replay_messages=[message(n, body(), time) for n, time in arrivals],
+            live_flows=[live(n, n, time) for n, time in arrivals],
+        )
+        streamed = JOBS[name](spark, data_dir, str(tmp_path), deliveries=1)
+        assert_same_rows(rows_of(streamed), sql_rows(data_dir, STATEMENTS[name]))
+
+
+def test_batches_keep_their_size_as_the_table_grows_and_state_is_off_the_heap(spark, tables, tmp_path):
+    session, largest = spark.newSession(), []
+    session.conf.set(replay.DELIVERY_BYTES_SETTING, "40000")
+    for n_flows in (150, 450):
+        data_dir, out = tables(live_flows=[live(n, n, at()) for n in range(n_flows)]), tmp_path / str(n_flows)
+        assert JOBS["stream_dedup_flows"](session, data_dir, str(out), deliveries=1).count() == n_flows
+        batches_written = session.read.parquet(f"{out}/stream_dedup_flows/flows").groupBy("batch").count()
+        largest.append(max(size for _, size in batches_written.collect()))
+    assert largest[0] < 150 and largest[1] <= largest[0] + 1
+    assert "RocksDBStateStoreProvider" in (out / "stream_dedup_flows/checkpoint/offsets/0").read_text()
+
+
 def test_a_following_stream_takes_new_deliveries(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "TRIGGER_INTERVAL", "1 second")
     out = tmp_path / "stream_replay_ingest"

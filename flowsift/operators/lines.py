@@ -13,6 +13,7 @@ from flowsift.functions.values import constant, parse_numbers
 from flowsift.operators.joins import broadcast_if_small, lookup
 from flowsift.operators.partitioning import with_computed
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, NSL, Layout
+from flowsift.storage import materialize
 
 IDENTITY = ("flow_id", "binary_label", "attack_family", "dataset_id", "dataset_version")
 
@@ -71,7 +72,7 @@ def describe_files(delivery: Delivery, layouts: Sequence[Layout] = LAYOUTS) -> D
         F.when(_by_layout(lambda layout: layout.has_header), F.col("first_line")).alias("header_line"),
         F.coalesce(_by_layout(header_ok), F.lit(False)).alias("header_ok"),
     )
-    return Delivery(described, delivery.lines)
+    return Delivery(materialize(described), delivery.lines)
 
 
 def data_lines(described: Delivery) -> DataFrame:

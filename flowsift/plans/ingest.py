@@ -38,6 +38,7 @@ __all__ = [
     "unsw_category_counts",
     "cast_nsl_features",
     "build_labelled_flows",
+    "verify_raw_zone",
     "convert_raw_zone",
 ]
 
@@ -71,16 +72,16 @@ def import_flow_files(
 
 
 def land_raw_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, composite_checksums: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, part_checksums_only: bool = False
 ) -> DataFrame:
     """Land delivered files in the raw zone, with a manifest of checksums, sizes and row counts.
 
     Only files with the announced number of rows are landed; the others are listed in ``refused_files``.
-    Running the job again adds what is missing and never alters a landed file. A plain SHA-256 takes
-    one task per file, so for files of many gigabytes choose ``composite_checksums``.
+    Running the job again adds what is missing and never alters a landed file. A whole file's SHA-256 takes
+    one task, so for files of many gigabytes choose ``part_checksums_only``.
     """
     out = job_dir(spark, out_dir)
-    manifest = raw_zone.land(read_delivery(spark, data_dir), f"{out}/raw", composite_checksums=composite_checksums)
+    manifest = raw_zone.land(read_delivery(spark, data_dir), f"{out}/raw", hash_whole_files=not part_checksums_only)
     write_json(manifest.where(~F.col("accepted")), f"{out}/refused_files")
     return manifest.select(
         "file_id", "dataset_id", "dataset_version", "file_name", "sha256", "n_bytes", "n_rows", "accepted"
@@ -136,9 +137,10 @@ def curate_unsw_flows(
 
 
 def nsl_label_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the files, curate the 43-field ones from the raw zone, and count normal and attack flows."""
+    """Land the 43-field files, curate them from the raw zone, and count normal and attack flows."""
     out = job_dir(spark, out_dir)
-    land_raw_files(spark, data_dir, out)
+    files, lines = read_delivery(spark, data_dir)
+    raw_zone.land(Delivery(files.where(F.col("dataset_id") == NSL.dataset_id), lines), f"{out}/raw")
     curate_nsl_flows(spark, data_dir, out, raw_dir=f"{out}/raw")
     return spark.sql("SELECT binary_label, count(*) AS n_flows FROM flows_nsl_kdd GROUP BY binary_label")
 
@@ -205,6 +207,11 @@ def build_labelled_flows(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_table(spark, out, "labelled_flows")
 
 
+def verify_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hash the landed files again, part by part, and say whether each still matches its manifest entry."""
+    return raw_zone.verify(spark, raw_dir).select("file_id", "dataset_id", "file_name", "intact")
+
+
 def convert_raw_zone(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the landed files to typed Parquet with the fail-fast CSV reader, and count each one's flows.
 
@@ -216,7 +223,9 @@ def convert_raw_zone(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     for layout in LAYOUTS:
         folder = raw_zone.dataset_folder(raw_dir, layout)
         if exists(spark, folder):
-            flows = write_table(scan_strict(spark, folder, layout), f"{out}/typed/{layout.dataset_id}")
+            leading = scan_strict(spark, folder, layout).where(F.col("leading") == 1)
+            continued = scan_strict(spark, folder, layout, continued=True).where(F.col("leading") == 0)
+            flows = write_table(leading.union(continued).drop("leading"), f"{out}/typed/{layout.dataset_id}")
             files = flows.groupBy(F.lit(layout.dataset_id).alias("dataset_id"), F.col("file_id").cast("bigint"))
             is_attack = clean_label() != layout.normal_label
             counts.append(files.agg(F.count("*").alias("n_flows"), F.count_if(is_attack).alias("n_attacks")))

@@ -9,7 +9,7 @@ from flowsift.operators.joins import lookup
 from flowsift.operators.lines import Delivery
 from flowsift.operators.partitioning import spread
 from flowsift.schemas import Layout
-from flowsift.sources.tables import read_table
+from flowsift.sources.tables import read_table, stage
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
@@ -22,10 +22,11 @@ def number_lines(text: DataFrame, file: str = "file_path", part: str = "file_pat
     A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of the
     earlier blocks are added, so no file has to be sorted or read by one task. For a file that is stored
     in parts, the ``file`` column names it and the ``part`` column orders them.
+
+    Another scan might cut the files elsewhere, so counts and lines are both taken from one stored copy.
     """
-    lines = text.select(
-        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
-    )
+    position = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at")
+    lines = stage(text.select("*", *position))
     block = ["file_path", "file_block_start"]
     blocks = lines.groupBy(F.col(file).alias("file"), F.col(part).alias("order"), *block).agg(
         F.min("at").alias("first"), F.count("*").alias("size")
@@ -61,7 +62,11 @@ def read_flow_files(
     return Delivery(files, lines)
 
 
-def scan_strict(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Scan CSV files into typed columns, failing on a wrong header and on the first malformed line."""
+def scan_strict(spark: SparkSession, path: str, layout: Layout, *, continued: bool = False) -> DataFrame:
+    """Scan CSV files into typed columns, failing on a wrong header and on the first malformed line.
+
+    The files are ``continued`` if they are later parts of a file, which have no header in any layout.
+    """
     schema = ", ".join(f"`{name}` {'double' if name in layout.numeric else 'string'}" for name in layout.fields)
-    return spark.read.csv(path, schema, header=layout.has_header, enforceSchema=False, quote="", mode="FAILFAST")
+    header = layout.has_header and not continued
+    return spark.read.csv(path, schema, header=header, enforceSchema=False, quote="", mode="FAILFAST")

@@ -2,7 +2,9 @@
 
 Lines are first put in order and joined within short blocks, which spreads over all tasks however long
 a file is. What is left to do per file, hashing and writing, only streams the bytes of these blocks.
-A file of more than ``PART_BLOCKS`` blocks is stored as numbered parts, which are written side by side.
+Every file is stored as numbered parts of at most ``PART_BLOCKS`` blocks, which are hashed and written side by
+side. The manifest lists them; in that order they add up to the delivered bytes. The part with the first
+non-empty line, where a header would be, is marked ``leading``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import moment, utc_now
-from flowsift.operators.joins import lookup
+from flowsift.operators.joins import lookup, lookup_stored
 from flowsift.operators.lines import Delivery
 from flowsift.schemas import DATASET_VERSION, LAYOUTS, TABLES, Layout
 from flowsift.sources.flow_files import number_lines
@@ -28,19 +30,23 @@ PART_BLOCKS = 16_384
 FOLDERS = ("dataset_id", "dataset_version")
 MANIFEST_SCHEMA = (
     f"{TABLES['landing_files']}, dataset_version string, sha256 string, n_bytes bigint, n_rows bigint, "
-    "accepted boolean, ingested_at timestamp_ntz"
+    "parts array<struct<part: bigint, sha256: string>>, leading_part bigint, accepted boolean, "
+    "ingested_at timestamp_ntz"
 )
 
 _PART = ("file_id", "part")
 
 
-def as_blocks(lines: DataFrame) -> DataFrame:
-    """Each file's ``text`` in numbered blocks, with the ``part`` they belong to and their non-empty ``n_lines``."""
+def _blocks(lines: DataFrame, *of: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    blocks = lines.groupBy("file_id", F.expr(f"line_no DIV {BLOCK_LINES}").alias("block")).agg(
+    return lines.groupBy(*of, F.expr(f"line_no DIV {BLOCK_LINES}").alias("block")).agg(
         F.array_join(in_order, "\n").alias("text"), F.count_if(F.col("line_text") != "").alias("n_lines")
     )
-    return blocks.withColumn("part", F.expr(f"block DIV {PART_BLOCKS}"))
+
+
+def as_blocks(lines: DataFrame) -> DataFrame:
+    """Each file's ``text`` in numbered blocks, with the ``part`` they belong to and their non-empty ``n_lines``."""
+    return _blocks(lines, "file_id").withColumn("part", F.expr(f"block DIV {PART_BLOCKS}"))
 
 
 def _checksums(blocks: DataFrame) -> DataFrame:
@@ -65,24 +71,30 @@ def _checksums(blocks: DataFrame) -> DataFrame:
     return contents.mapInArrow(in_batches, "file_id bigint, part bigint, sha256 string")
 
 
-def build_manifest(files: DataFrame, blocks: DataFrame, *, composite_checksums: bool = False) -> DataFrame:
-    """Each file with its checksum, size and data rows. It is ``accepted`` if they are as declared.
+def _listed_parts(blocks: DataFrame) -> DataFrame:
+    return _checksums(blocks).groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("part", "sha256"))).alias("parts"))
+
+
+def build_manifest(files: DataFrame, blocks: DataFrame, *, hash_whole_files: bool) -> DataFrame:
+    """Each file with its checksums, size and data rows. It is ``accepted`` if they are as declared.
 
-    With ``composite_checksums`` the parts of a long file are hashed in parallel. Its checksum is then
-    the SHA-256 of their digests in order, followed by a hyphen and their number.
+    ``sha256`` is always that of the whole file. For a file of several parts that takes one more pass, in a
+    single task; without ``hash_whole_files`` it is null instead.
     """
     sizes = blocks.groupBy("file_id").agg(
-        F.sum(F.octet_length("text") + 1).alias("n_bytes"), F.sum("n_lines").alias("n_lines")
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"),
+        F.sum("n_lines").alias("n_lines"),
+        F.min(F.when(F.col("n_lines") > 0, F.col("part"))).alias("leading_part"),
     )
-    digests = F.sort_array(F.collect_list(F.struct("part", "sha256")))["sha256"]
-    composite = F.concat_ws("-", F.sha2(F.unhex(F.array_join(digests, "")), 256), F.count("*"))
-    checksums = (
-        _checksums(blocks if composite_checksums else blocks.withColumn("part", F.lit(0)))
-        .groupBy("file_id")
-        .agg(F.when(F.count("*") > 1, composite).otherwise(F.first("sha256")).alias("sha256"))
-    )
-    files = files.join(sizes, "file_id", "left").join(checksums, "file_id", "left")
-    files = files.fillna({"sha256": hashlib.sha256().hexdigest(), "n_bytes": 0, "n_lines": 0})
+    parts = materialize(_listed_parts(blocks))
+    is_long = F.size("parts") > 1
+    checksums = parts.where(~is_long).select("file_id", F.col("parts")[0]["sha256"].alias("sha256"))
+    if hash_whole_files:
+        of_long_files = lookup_stored(blocks, parts.where(is_long).select("file_id"), ["file_id"], "inner", ["block"])
+        checksums = checksums.union(_checksums(of_long_files.withColumn("part", F.lit(0))).drop("part"))
+    files = files.join(sizes, "file_id", "left").join(parts, "file_id", "left").join(checksums, "file_id", "left")
+    files = files.withColumn("sha256", F.when(F.isnull("parts"), hashlib.sha256().hexdigest()).otherwise(F.col("sha256")))
+    files = files.fillna({"n_bytes": 0, "n_lines": 0})
     has_header = F.col("dataset_id").isin([layout.dataset_id for layout in LAYOUTS if layout.has_header])
     n_rows = F.greatest(F.col("n_lines") - has_header.cast("int"), F.lit(0))
     return files.withColumns(
@@ -123,28 +135,40 @@ def _store(blocks: DataFrame, manifest: DataFrame, raw_dir: str) -> None:
     """
     spark = blocks.sparkSession
     entries = manifest.where("accepted").join(read_manifest(spark, raw_dir), "file_id", "left_anti")
-    wanted = lookup(blocks, entries.select("file_id", *FOLDERS), ["file_id"], "inner", spread_by=["block"])
+    wanted = lookup(blocks, entries.select("file_id", "leading_part", *FOLDERS), ["file_id"], "inner", ["block"])
     missing = wanted.join(_stored_parts(spark, raw_dir), list(_PART), "left_anti")
-    place = (*FOLDERS, *_PART)
+    missing = missing.withColumn("leading", F.col("part").eqNullSafe(F.col("leading_part")).cast("int"))
+    place = (*FOLDERS, *_PART, "leading")
     ordered = missing.repartition(*_PART).sortWithinPartitions(*place, "block").select(*place, "text")
     ordered.write.mode("append").partitionBy(*place).text(f"{raw_dir}/files")
     entries.write.mode("append").options(**JSON_OPTIONS).partitionBy(*FOLDERS).json(f"{raw_dir}/manifest")
 
 
-def land(delivery: Delivery, raw_dir: str, *, composite_checksums: bool = False) -> DataFrame:
+def land(delivery: Delivery, raw_dir: str, *, hash_whole_files: bool = False) -> DataFrame:
     """Store the files that have their announced rows. Returns the manifest of all files, refused ones too."""
-    with cached(as_blocks(delivery.lines)) as blocks:
-        manifest = materialize(build_manifest(delivery.files, blocks, composite_checksums=composite_checksums))
+    listed = lookup(delivery.lines, delivery.files.select("file_id"), ["file_id"], "inner", spread_by=["line_no"])
+    with cached(as_blocks(listed)) as blocks:
+        manifest = materialize(build_manifest(delivery.files, blocks, hash_whole_files=hash_whole_files))
         _store(blocks, manifest, raw_dir)
     return manifest
 
 
+def _stored_lines(spark: SparkSession, raw_dir: str, *numbered_by: str) -> DataFrame:
+    if not exists(spark, f"{raw_dir}/files"):
+        return no_rows(spark, f"{TABLES['raw_lines']}, part bigint")
+    schema = "value string, dataset_id string, dataset_version string, file_id bigint, part bigint, leading int"
+    text = spark.read.schema(schema).text(f"{raw_dir}/files", lineSep="\n")
+    return number_lines(text, *numbered_by).select("file_id", "line_no", "line_text", "part")
+
+
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> Delivery:
     """The landed files, read back from their text."""
-    entries = read_manifest(spark, raw_dir)
-    files = entries.select("file_id", "dataset_id", "split", "file_name", "declared_rows", "landed_at")
-    if entries.where("n_bytes > 0").isEmpty():
-        return Delivery(files, no_rows(spark, TABLES["raw_lines"]))
-    schema = "value string, dataset_id string, dataset_version string, file_id bigint, part bigint"
-    text = spark.read.schema(schema).text(f"{raw_dir}/files", lineSep="\n")
-    return Delivery(files, number_lines(text, *_PART).select("file_id", "line_no", "line_text"))
+    columns = "file_id", "dataset_id", "split", "file_name", "declared_rows", "landed_at"
+    return Delivery(read_manifest(spark, raw_dir).select(*columns), _stored_lines(spark, raw_dir, *_PART).drop("part"))
+
+
+def verify(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each manifest entry, and whether the stored parts are ``intact``: just those listed, with their checksums."""
+    found = _listed_parts(_blocks(_stored_lines(spark, raw_dir), *_PART)).withColumnRenamed("parts", "found")
+    compared = read_manifest(spark, raw_dir).join(found, "file_id", "left")
+    return compared.withColumn("intact", F.col("parts").eqNullSafe(F.col("found"))).drop("found")

@@ -14,7 +14,7 @@ from flowsift.schemas import NSL, UNSW
 from flowsift.sources import raw_zone
 from flowsift.sources.flow_files import number_lines, scan_strict
 from flowsift.sources.tables import write_table
-from tests.building import delivered, nsl_line, read_rows, together, unsw_line
+from tests.building import at, body, delivered, message, nsl_line, read_rows, together, unsw_line
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 
@@ -40,13 +40,32 @@ def test_a_long_file_is_stored_and_hashed_in_parts_and_read_back_whole(spark, ta
     monkeypatch.setattr(raw_zone, "PART_BLOCKS", 2)
     texts = [f"line {n}" for n in range(24)]
     data_dir = tables(**delivered(1, "nsl-kdd", texts, 24))
-    entry = ingest.land_raw_files(spark, data_dir, str(tmp_path), composite_checksums=True).first()
-    digests = [hashlib.sha256(f"{texts[n]}\n{texts[n + 1]}\n".encode()).digest() for n in range(0, 24, 2)]
-    assert entry.sha256 == hashlib.sha256(b"".join(digests)).hexdigest() + "-12"
+    assert ingest.land_raw_files(spark, data_dir, str(tmp_path), part_checksums_only=True).first().sha256 is None
+    digests = [hashlib.sha256(f"{texts[n]}\n{texts[n + 1]}\n".encode()).hexdigest() for n in range(0, 24, 2)]
+    assert raw_zone.read_manifest(spark, f"{tmp_path}/raw").first().parts == list(enumerate(digests))
     lines = raw_zone.read_raw_zone(spark, f"{tmp_path}/raw").lines
     assert sorted(lines.collect()) == [(1, n, text) for n, text in enumerate(texts, start=1)]
 
 
+def test_a_file_with_a_header_and_several_parts_is_verified_converted_and_curated(spark, tables, tmp_path):
+    texts = ["", UNSW.header, unsw_line(id="1"), unsw_line(id="2", label="1")]
+    file, raw_dir = delivered(1, "unsw-nb15", texts, 2), f"{tmp_path}/raw"
+    for part, line in zip((0, 1, 1, 2), file["raw_lines"]):
+        line["line_no"] += part * raw_zone.BLOCK_LINES * raw_zone.PART_BLOCKS
+    data_dir = tables(**file)
+    entry = ingest.land_raw_files(spark, data_dir, str(tmp_path)).first()
+    parts = sorted((tmp_path / "raw/files").rglob("part-*"))
+    content = b"".join(part.read_bytes() for part in parts)
+    assert len(parts) == 3 and content.decode() == "\n".join([*texts, ""])
+    assert entry.sha256 == hashlib.sha256(content).hexdigest()
+
+    assert ingest.verify_raw_zone(spark, raw_dir).first().intact
+    assert ingest.convert_raw_zone(spark, raw_dir).collect() == [("unsw-nb15", 1, 2, 1)]
+    assert ingest.curate_unsw_flows(spark, data_dir, raw_dir=raw_dir).count() == 2
+    (parts[-1].parent / "part-stray.txt").write_text("added later\n")
+    assert not ingest.verify_raw_zone(spark, raw_dir).first().intact
+
+
 def test_curation_stores_all_fields_catalogues_some_and_reports_refusals(spark, tables, tmp_path):
     files = together(delivered(1, "nsl-kdd", [nsl_line()], 1), delivered(2, "nsl-kdd", [nsl_line(label="?")], 1))
     ingest.curate_nsl_flows(spark, tables(**files), str(tmp_path))
@@ -81,12 +100,14 @@ def test_reconciliation_fails_when_the_lake_loses_a_row(spark, tables, monkeypat
         lake.reconcile_landed_rows(spark, data_dir)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path):
+def test_lines_keep_their_numbers_when_the_size_of_blocks_changes_meanwhile(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        lines = number_lines(spark.read.text(str(tmp_path))).collect()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        numbered = number_lines(spark.read.text(str(tmp_path)))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3100")
+        lines = numbered.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 6000
@@ -140,6 +161,20 @@ def test_merging_messages_resumes_after_the_last_merged_day(spark, tables, awkwa
         assert_same_rows(rows_of(merged), sql_rows(data_dir, messages_sql.MERGE_REPLAY_FLOWS))
 
 
+def test_messages_added_to_merged_days_are_merged_too(spark, tables, tmp_path):
+    early = [message(5, body("a"), at(hours=9)), message(6, body("b"), at(days=1))]
+    messages.merge_replay_flows(spark, tables(replay_messages=early), str(tmp_path))
+    same_instant, same_day = message(7, body("c"), at(days=1)), message(8, body("b"), at(days=1, hours=2))
+    grown = tables(replay_messages=[*early, *early, same_instant, same_day, message(9, body("a", urgent=1), at())])
+    merged = rows_of(messages.merge_replay_flows(spark, grown, str(tmp_path)))
+    assert sorted((row["flow_id"], row["message_id"], row["n_messages"]) for row in merged) == [
+        ("a", 9, 2),
+        ("b", 6, 2),
+        ("c", 7, 1),
+    ]
+    assert_same_rows(merged, sql_rows(grown, messages_sql.MERGE_REPLAY_FLOWS))
+
+
 def test_the_ledger_goes_on_where_it_stopped(spark, tables, awkward_dir, tmp_path):
     log = sorted(read_rows(awkward_dir, "run_log"), key=lambda entry: entry["entry_id"])
     runs.merge_run_ledger(spark, tables(run_log=log[:-10]), str(tmp_path), increments=1)

@@ -18,6 +18,7 @@ ALERT_RISK = 75
 # The test F1 that a model needs to be put up for approval.
 RELEASE_F1 = 0.70
 
+APPROVED, REJECTED = "Approved", "Rejected"
 MAX_PSI = "MaxPSI"
 PENDING, NOT_REGISTERED = "PendingManualApproval", "NotRegistered"
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.detectors.detector import Detector
+from flowsift.detectors.serving import load_approved
 from flowsift.operators import lines as line_ops
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.labels import UNKNOWN_FAMILY_CODE, learnable, with_family
@@ -24,14 +25,12 @@ __all__ = [
     "detect_boosted_trees",
     "detect_kernel_svm",
     "detect_reconstruction_anomaly",
+    "detect_isolation_forest",
     "classify_attack_family",
     "classify_sequence_family",
     "unsw_baseline_detector",
 ]
 
-# Rare attacks can be fewer than one leaf of the binary forest holds, so naming them takes finer leaves.
-FAMILY_LEAF_SHARE = 0.0001
-
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, **settings: Any) -> Detector:
     detector = Detector.fit(kind, read_learnable(spark, data_dir, "train"), **settings)
@@ -40,7 +39,12 @@ def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str, *
 
 
 def saved_forest(spark: SparkSession, data_dir: str, out: str, model_dir: str | None = None) -> Detector:
-    """Load the detector in ``model_dir``, or else the job's own forest, which is trained if it is missing."""
+    """Load the detector in ``model_dir``, or else the job's own forest, which is trained if it is missing.
+
+    ``model_dir`` may also be ``<registry folder>#<model>``, which stands for that model's serving version.
+    """
+    if model_dir and "#" in model_dir:
+        return load_approved(spark, *model_dir.rsplit("#", 1))
     folder = model_dir or f"{out}/detectors/random_forest"
     if not model_dir and not Detector.is_saved(spark, folder):
         _train(spark, data_dir, out, "random_forest")
@@ -52,6 +56,11 @@ def _score_test(spark: SparkSession, data_dir: str, detector: Detector, *columns
     return scored.select("row_id", "y", *columns, "p_attack", "prediction")
 
 
+def _score_both_splits(spark: SparkSession, data_dir: str, detector: Detector) -> DataFrame:
+    flows = learnable(read_table(spark, data_dir, "labelled_flows")).where(F.col("split").isin("train", "test"))
+    return detector.score(spread(flows), "row_id", "split", "y")
+
+
 def detect_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a forest of 200 deep trees, and score the test flows."""
     return _score_test(spark, data_dir, _train(spark, data_dir, out_dir, "random_forest"))
@@ -72,9 +81,12 @@ def detect_reconstruction_anomaly(spark: SparkSession, data_dir: str, out_dir: s
 
     No attack is needed for training, so this detector can notice kinds of attack that nobody has labelled.
     """
-    detector = _train(spark, data_dir, out_dir, "autoencoder")
-    flows = learnable(read_table(spark, data_dir, "labelled_flows")).where(F.col("split").isin("train", "test"))
-    return detector.score(flows, "row_id", "split", "y")
+    return _score_both_splits(spark, data_dir, _train(spark, data_dir, out_dir, "autoencoder"))
+
+
+def detect_isolation_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit an isolation forest on normal training flows, and flag the flows of both splits that it isolates quickly."""
+    return _score_both_splits(spark, data_dir, _train(spark, data_dir, out_dir, "isolation_forest")).drop("p_attack")
 
 
 def _by_family(flows: DataFrame, data_dir: str) -> DataFrame:
@@ -95,7 +107,7 @@ def _classify_test(spark: SparkSession, data_dir: str, detector: Detector, *ids:
 def classify_attack_family(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save a five-class forest, and name the traffic family of each test flow."""
     flows = _by_family(read_learnable(spark, data_dir, "train"), data_dir)
-    detector = Detector.fit("random_forest", flows, trees=100, min_leaf_share=FAMILY_LEAF_SHARE, n_classes=len(FAMILIES))
+    detector = Detector.fit("random_forest", flows, trees=100, n_classes=len(FAMILIES))
     detector.metadata["classes"] = FAMILIES
     detector.save(spark, f"{job_dir(spark, out_dir)}/detectors/attack_family")
     return _classify_test(spark, data_dir, detector, "row_id")

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.decisions import ACCURACY_TOLERANCE, PSI_CRITICAL, feature_status
+from flowsift.functions.decisions import ACCURACY_TOLERANCE, MAX_PSI, PSI_CRITICAL, PSI_WARNING, feature_status
 from flowsift.functions.values import finite_or_null, moment, ratio, utc_now
 from flowsift.operators import psi
 from flowsift.operators.drift_reports import by_falling_psi, nested_report, rate_alert, rate_change, summarise
 from flowsift.operators.evaluation import measure, measure_holdout
+from flowsift.operators.ordering import exact_percentiles, number_rows
 from flowsift.operators.partitioning import union_all
 from flowsift.plans.features import store_features
 from flowsift.plans.inputs import (
@@ -21,10 +22,10 @@ from flowsift.plans.inputs import (
     read_predictions,
     read_split,
 )
-from flowsift.schemas import DATASET_VERSION, NSL
+from flowsift.schemas import DATASET_VERSION, NSL, NUMERIC, SEED
 from flowsift.sources import reports
 from flowsift.sources.feature_store import FeatureStore
-from flowsift.sources.tables import read_table, write_json, write_table
+from flowsift.sources.tables import read_table, stage, write_json, write_table
 from flowsift.storage import exists, job_dir, materialize
 
 __all__ = [
@@ -35,10 +36,13 @@ __all__ = [
     "feature_drift_approx",
     "model_feature_drift",
     "drift_alarm_drill",
+    "calibrate_psi_thresholds",
     "prediction_drift",
     "performance_drift",
 ]
 
+CALIBRATION_WINDOWS = (100, 1000, 5000)
+
 
 def _with_dataset(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"dataset_id": F.lit(NSL.dataset_id), "dataset_version": F.lit(DATASET_VERSION)})
@@ -179,6 +183,32 @@ def drift_alarm_drill(spark: SparkSession, data_dir: str, out_dir: str | None =
     return summary.drop("features")
 
 
+def calibrate_psi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the PSI that chance alone gives at each window size, and how often it would raise a false alarm.
+
+    The training flows are shuffled by a hash. One half is the reference, and the other is cut into windows.
+    """
+    draw = F.sha2(F.concat(F.lit(f"{SEED}|"), F.col("row_id").cast("string")), 256)
+    flows = read_split(spark, data_dir, "train").select(draw.alias("draw"), *NUMERIC)
+    flows = stage(number_rows(flows, [], ["draw"], "row_no", start=-(flows.count() // 2)).drop("draw"))
+    baseline = psi.fit_baseline(flows.where("row_no < 0"), smoothed=True)
+
+    sized = flows.where("row_no >= 0").withColumn("window_size", F.explode(F.lit(list(CALIBRATION_WINDOWS))))
+    window = ["window_size", "window_no"]
+    drift = psi.smoothed_drift(sized.withColumn("window_no", F.expr("row_no DIV window_size")), baseline, window)
+    drift = materialize(drift.where(F.col("n_rows") == F.col("window_size")).select(*window, "feature", "psi"))
+    greatest = drift.groupBy(*window).agg(F.lit(MAX_PSI).alias("feature"), F.max("psi").alias("psi"))
+
+    key = ["window_size", "feature"]
+    counts = materialize(drift.union(greatest).groupBy(*key, F.col("psi").alias("value")).agg(F.count("*").alias("n")))
+    above = {"warning_share": PSI_WARNING, "critical_share": PSI_CRITICAL}
+    shares = (F.sum(F.col("n") * (F.col("value") > limit).cast("int")) / F.sum("n") for limit in above.values())
+    alarms = counts.groupBy(*key).agg(F.sum("n"), *shares).toDF(*key, "n_windows", *above)
+    median, high = (F.col("percentiles")[place] for place in (0, 1))
+    summary = alarms.join(exact_percentiles(counts, key, [50, 95]), key)
+    return summary.select(*key, "n_windows", median.alias("psi_median"), high.alias("psi_p95"), *above)
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a model's daily attack rate is more than ten points from its rate on held-out cases."""
     held_out = measure_holdout(read_table(spark, data_dir, "holdout_scores"))

@@ -44,6 +44,19 @@ SELECT w AS window_name, (SELECT count(*) FROM reference) AS reference_rows, n_c
        w = 'synthetic_shift' AS synthetic, max_psi > 0.25 AS alarm
 FROM drift GROUP BY w, n_current"""
 
+CALIBRATE_PSI_THRESHOLDS = f"""
+WITH {shared.TRAIN},
+shuffled AS (SELECT *, row_number() OVER (ORDER BY sha256('42|' || row_id)) - 1 - count(*) OVER () // 2 AS n FROM train),
+reference AS (SELECT * EXCLUDE (n) FROM shuffled WHERE n < 0),
+current AS (
+    SELECT * EXCLUDE (n), size || ' ' || n // size AS w FROM (SELECT *, unnest([100, 1000, 5000]) AS size FROM shuffled)
+    WHERE n >= 0 QUALIFY count(*) OVER (PARTITION BY w) = size),
+named AS (SELECT DISTINCT w FROM current), {shared.SMOOTHED_PSI}
+SELECT split_part(w, ' ', 1)::INT AS window_size, feature, count(*) AS n_windows,
+       quantile_cont(psi, 0.5) AS psi_median, quantile_cont(psi, 0.95) AS psi_p95,
+       avg((psi > 0.10)::INT) AS warning_share, avg((psi > 0.25)::INT) AS critical_share
+FROM (SELECT w, feature, psi FROM drift UNION ALL SELECT w, 'MaxPSI', max(psi) FROM drift GROUP BY w) GROUP BY ALL"""
+
 PREDICTION_DRIFT = f"""
 WITH {shared.PREDICTIONS},
 rates AS (SELECT model, avg((predicted_class > 0)::INT) AS reference_attack_rate FROM holdout_scores GROUP BY model)

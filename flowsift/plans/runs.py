@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsift.functions.decisions import PENDING
 from flowsift.functions.values import finite_or_null
 from flowsift.operators.dedup import first_rows
+from flowsift.sources import registry
 from flowsift.sources.keyed_table import KeyedTable
-from flowsift.sources.registry import register
 from flowsift.sources.tables import read_table
 from flowsift.storage import job_dir
 
-__all__ = ["merge_run_ledger", "best_and_latest_runs", "register_model_versions"]
+__all__ = ["merge_run_ledger", "best_and_latest_runs", "register_model_versions", "approve_model_versions"]
 
 _LEDGER_SCHEMA = (
     "run_id bigint, entry_id bigint, model string, status string, "
@@ -53,8 +54,8 @@ def merge_run_ledger(
         raise ValueError("The log must be merged in at least one increment")
     ledger = KeyedTable(spark, f"{job_dir(spark, out_dir)}/run_ledger", ["run_id"], _LEDGER_SCHEMA)
     pending = _entries(spark, data_dir)
-    if merged := ledger.increments():
-        pending = pending.where(F.col("entry_id") > int(merged[-1]))
+    if merged := ledger.last_increment():
+        pending = pending.where(F.col("entry_id") > int(merged))
 
     first, last = pending.agg(F.min("entry_id"), F.max("entry_id")).first()
     if first is not None:
@@ -86,4 +87,15 @@ def register_model_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     """Register the artifacts of finished runs that pass the release gate, each once, pending approval."""
     finished = _run_states(spark, data_dir).where(F.col("status") == "FINISHED")
     candidates = finished.select("model", "artifact_uri", "run_id", "f1", F.col("updated_at").alias("registered_at"))
-    return register(candidates, f"{job_dir(spark, out_dir)}/registry")
+    return registry.register(candidates, f"{job_dir(spark, out_dir)}/registry").withColumn("approval", F.lit(PENDING))
+
+
+def approve_model_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store analysts' decisions in the registry, and name each model's serving and rollback version.
+
+    A version's latest decision holds, so rejecting the serving version puts the rollback version in service.
+    """
+    out = job_dir(spark, out_dir)
+    register_model_versions(spark, data_dir, out)
+    registry.record_decisions(read_table(spark, data_dir, "approvals"), f"{out}/registry")
+    return registry.with_serving_versions(registry.read_registry(spark, f"{out}/registry")).drop("run_id", "f1")

@@ -29,3 +29,16 @@ WITH artifacts AS (
 SELECT model, row_number() OVER (PARTITION BY model ORDER BY updated_at, run_id) AS model_version, artifact_uri, run_id,
        f1, updated_at AS registered_at, 'PendingManualApproval' AS approval
 FROM artifacts"""
+
+APPROVE_MODEL_VERSIONS = f"""
+WITH versions AS ({REGISTER_MODEL_VERSIONS}),
+decided AS (
+    SELECT model, model_version, decision, decided_at FROM approvals JOIN versions USING (model, model_version)
+    WHERE decision IN ('Approved', 'Rejected') AND decided_at >= registered_at
+    QUALIFY row_number() OVER (PARTITION BY model, model_version ORDER BY decided_at DESC, approval_id DESC) = 1),
+approved AS (
+    SELECT model, list(model_version ORDER BY model_version DESC) AS highest
+    FROM decided WHERE decision = 'Approved' GROUP BY model)
+SELECT model, model_version, artifact_uri, registered_at, coalesce(decision, approval) AS approval, decided_at,
+       highest[1] AS serving_version, highest[2] AS rollback_version
+FROM versions LEFT JOIN decided USING (model, model_version) LEFT JOIN approved USING (model)"""

@@ -9,7 +9,7 @@ from flowsift.detectors.detector import KINDS, Detector
 from flowsift.detectors.training import side_by_side
 from flowsift.functions.decisions import access_decision, confidence, risk_score
 from flowsift.functions.metrics import binary_metrics, confusion_counts
-from flowsift.functions.values import has_usable_features, moment, utc_now
+from flowsift.functions.values import has_usable_features, moment, uniform, utc_now
 from flowsift.operators import drift_reports, psi
 from flowsift.operators.evaluation import evaluate
 from flowsift.operators.messages import check_records, record_features
@@ -18,8 +18,8 @@ from flowsift.operators.partitioning import spread, union_all
 from flowsift.operators.preprocessing import fit_bounds
 from flowsift.plans.detection import saved_forest
 from flowsift.plans.inputs import read_daily_flows, read_host_flows, read_learnable, read_split, read_truths
-from flowsift.plans.training import latest_artifact, train_sequence_detector, train_tracked
-from flowsift.schemas import NUMERIC
+from flowsift.plans.training import latest_artifact, train_missing, train_sequence_detector
+from flowsift.schemas import NUMERIC, SEED
 from flowsift.sources.reports import write_daily_reports, write_drift_reports
 from flowsift.sources.tables import read_table, stage, write_json, write_table
 from flowsift.storage import cached, job_dir, materialize
@@ -101,8 +101,7 @@ def batch_score_detectors(
     """
     out, run = job_dir(spark, out_dir), f"{utc_now():%Y%m%dT%H%M%S%f}"
     kinds = [model] if model else list(KINDS)
-    if missing := [kind for kind in kinds if not latest_artifact(spark, out, kind)]:
-        train_tracked(spark, data_dir, out, missing)
+    train_missing(spark, data_dir, out, kinds)
     test = spread(read_learnable(spark, data_dir, "test"))
 
     def score(kind: str) -> DataFrame:
@@ -191,26 +190,32 @@ def drift_noise_drill(
     *,
     model_dir: str | None = None,
     windows: int = 5,
-    noise_step: float = 0.02,
+    max_noise: float = 0.1,
+    growth: float = 4.0,
 ) -> DataFrame:
     """Show how much measurement noise the monitor notices, and what it costs the detector.
 
-    Window n holds all usable test flows with Gaussian noise of n times ``noise_step`` of each feature's
-    training range. Every window gets a full drift report.
+    Window 0 holds the usable test flows as they are. In the last window all of them get Gaussian noise of
+    ``max_noise`` times each feature's training range. Each window before it has ``growth`` times less noise on
+    ``growth`` times fewer flows: many features take few values, and would drift in full under any noise on all
+    flows. Every window gets a drift report.
     """
-    if windows < 1:
-        raise ValueError("The drill needs at least one window")
+    if windows < 1 or growth <= 1:
+        raise ValueError("The drill needs at least one noisy window, and noise that grows")
     out = job_dir(spark, out_dir)
     detector = saved_forest(spark, data_dir, out, model_dir)
     bounds = fit_bounds(read_learnable(spark, data_dir, "train"), NUMERIC)
-    level = F.col("window_no") * noise_step
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(windows)))
+    share = F.when(F.col("window_no") > 0, F.pow(growth, F.col("window_no") - windows)).otherwise(0.0)
+    level = share * max_noise
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(windows)))
     copies = read_learnable(spark, data_dir, "test").withColumn("window_no", numbers)
-    flows = stage(with_noise(copies, bounds, level, ["row_id", "window_no"]))
+    own_level = F.when(uniform(F.lit(SEED), "row_id") < share, level).otherwise(0.0)
+    flows = stage(with_noise(copies, bounds, own_level, ["row_id"]))
 
     watched = _watch(spark, data_dir, detector, flows, detector.score(flows, "window_no", "y"), "window_no")
     name = F.concat(F.lit("noise_"), "window_no")
     report = drift_reports.nested_report(name, utc_now(), **drift_reports.detector_sections())
     write_drift_reports(watched, F.lit(f"{out}/noise_drill"), name, report)
+    noise = level.alias("noise_level"), share.alias("noisy_share")
     verdict = ("drift_share", "overall_status", "max_psi", "top_feature")
-    return watched.select("window_no", level.alias("noise_level"), *verdict, *_detector_drift())
+    return watched.select("window_no", *noise, *verdict, *_detector_drift())

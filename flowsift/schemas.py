@@ -126,6 +126,7 @@ TABLES = {
     "params array<struct<name: string, setting: string>>, train_rows bigint, "
     "metrics struct<accuracy: double, f1: double, fpr: double, training_seconds: double>, "
     "artifact_uri string",
+    "approvals": "approval_id bigint, model string, model_version int, decided_at timestamp_ntz, decision string",
 }
 
 

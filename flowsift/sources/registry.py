@@ -1,41 +1,87 @@
-"""The model registry: an append-only table of model versions that wait for approval."""
+"""The model registry: append-only tables of model versions, and of analysts' decisions on them."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.decisions import PENDING, passes_gate
-from flowsift.operators.dedup import first_rows
+from flowsift.functions.decisions import APPROVED, PENDING, REJECTED, passes_gate
+from flowsift.functions.values import moment
+from flowsift.operators.dedup import first_rows, top_rows
+from flowsift.operators.joins import lookup
 from flowsift.operators.ordering import number_rows
+from flowsift.schemas import TABLES
 from flowsift.sources.tables import read_if_present
 from flowsift.storage import materialize
 
+VERSION = ("model", "model_version")
 CANDIDATE_SCHEMA = "model string, artifact_uri string, run_id bigint, f1 double, registered_at timestamp_ntz"
-REGISTRY_SCHEMA = (
-    "model string, model_version int, artifact_uri string, run_id bigint, f1 double, "
-    "registered_at timestamp_ntz, approval string"
+_VERSION_SCHEMA = (
+    "model string, model_version int, artifact_uri string, run_id bigint, f1 double, registered_at timestamp_ntz"
 )
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return read_if_present(spark, path, REGISTRY_SCHEMA)
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    return read_if_present(spark, f"{path}/versions", _VERSION_SCHEMA)
+
+
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+    return read_if_present(spark, f"{path}/decisions", TABLES["approvals"])
+
+
+def read_registry(spark: SparkSession, path: str, at: datetime | None = None) -> DataFrame:
+    """Every version with its ``approval`` and when that was ``decided_at``, now or as it stood ``at`` a time."""
+    decisions = read_decisions(spark, path)
+    if at:
+        decisions = decisions.where(F.col("decided_at") <= moment(at))
+    latest = first_rows(decisions, VERSION, [F.desc("decided_at"), F.desc("approval_id")])
+    standing = latest.select(*VERSION, F.col("decision").alias("approval"), "decided_at")
+    return read_versions(spark, path).join(standing, list(VERSION), "left").fillna({"approval": PENDING})
+
+
+def with_serving_versions(registry: DataFrame) -> DataFrame:
+    """Add each model's highest approved version as ``serving_version``, and the next as ``rollback_version``."""
+    highest = top_rows(registry.where(F.col("approval") == APPROVED), ["model"], [F.desc("model_version")], 2)
+    roles = enumerate(["serving_version", "rollback_version"], start=1)
+    picks = (F.max(F.when(F.col("place") == place, F.col("model_version"))).alias(role) for place, role in roles)
+    return lookup(registry, highest.groupBy("model").agg(*picks), ["model"], "left", spread_by=["model_version"])
 
 
 def register(candidates: DataFrame, path: str) -> DataFrame:
-    """Give the next version numbers to the candidates that pass the release gate. Returns the registry.
+    """Add the candidates that pass the release gate, and return all versions.
 
-    An artifact is registered once, for its earliest run, and nothing is ever approved here.
+    They get the next numbers unless they bring a ``model_version``. An artifact is registered once, for its
+    earliest run, and nothing is ever approved here.
     """
     spark = candidates.sparkSession
-    known = read_registry(spark, path)
+    known = read_versions(spark, path)
     artifact, age = ["model", "artifact_uri"], ["registered_at", "run_id"]
     passing = candidates.where(passes_gate(F.col("f1")) & F.isnotnull("artifact_uri"))
     fresh = materialize(first_rows(passing, artifact, age).join(known, artifact, "left_anti"))
 
-    last_versions = known.groupBy("model").agg(F.max("model_version").alias("last_version"))
-    numbered = number_rows(fresh, ["model"], age, "new_no", start=1).join(last_versions, "model", "left")
-    version = (F.coalesce("last_version", F.lit(0)) + F.col("new_no")).cast("int")
-    entries = numbered.withColumns({"model_version": version, "approval": F.lit(PENDING)})
-    entries.select(*known.columns).write.mode("append").parquet(path)
-    return read_registry(spark, path)
+    if "model_version" in fresh.columns:
+        entries = fresh.join(known, list(VERSION), "left_anti")
+    else:
+        last_versions = known.groupBy("model").agg(F.max("model_version").alias("last_version"))
+        numbered = number_rows(fresh, ["model"], age, "new_no", start=1).join(last_versions, "model", "left")
+        version = F.coalesce("last_version", F.lit(0)) + F.col("new_no")
+        entries = numbered.withColumn("model_version", version.cast("int"))
+    entries.select(*known.columns).write.mode("append").parquet(f"{path}/versions")
+    return read_versions(spark, path)
+
+
+def record_decisions(approvals: DataFrame, path: str, *, accept_earlier: bool = False) -> None:
+    """Store, once each, the approvals and rejections that name a registered version.
+
+    A decision dated before its version was registered is ignored, unless ``accept_earlier``.
+    """
+    spark = approvals.sparkSession
+    versions = read_versions(spark, path).select(*VERSION, "registered_at")
+    decisive = approvals.where(F.col("decision").isin(APPROVED, REJECTED)).distinct()
+    named = lookup(decisive, versions, VERSION, "inner", spread_by=["approval_id"])
+    if not accept_earlier:
+        named = named.where(F.col("decided_at") >= F.col("registered_at"))
+    fresh = named.join(read_decisions(spark, path), "approval_id", "left_anti")
+    fresh.select(*approvals.columns).write.mode("append").parquet(f"{path}/decisions")

@@ -156,6 +156,15 @@ def _runs() -> list[dict]:
     return single + single[:2] + [entry(100 + n, HOT, -(n // 2), n / 30, "hot") for n in range(30)]
 
 
+def _approvals() -> list[dict]:
+    decisions = [(1, -1, "Approved"), (2, 0, "Rejected"), (2, 0, "Approved"), (3, 1, "Approved"), (3, 2, "rejected")]
+    decisions += [(3, 3, None), (9, 1, "Approved")]
+    return [
+        make.approval(FIRST_ID + n, "edge", version, at(hours=hours), decision)
+        for n, (version, hours, decision) in enumerate(decisions)
+    ] * 2
+
+
 def write_awkward_tables(source_dir: str, folder: Path) -> str:
     added = {
         "labelled_flows": _labelled(),
@@ -167,6 +176,7 @@ def write_awkward_tables(source_dir: str, folder: Path) -> str:
         "metric_points": _points(),
         "report_files": _reports(),
         "run_log": _runs(),
+        "approvals": _approvals(),
     }
     tables = make.together({name: make.read_rows(source_dir, name) for name in TABLES}, added, _files())
     for rows in tables.values():

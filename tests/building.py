@@ -46,6 +46,11 @@ def message(message_id: int, text: str | None, arrived: datetime | None = None)
     return {"message_id": message_id, "arrived_at": arrived or at(), "body": text}
 
 
+def approval(approval_id: int, model: str, version: int, decided: datetime, decision: str | None) -> dict:
+    subject = {"model": model, "model_version": version}
+    return subject | {"approval_id": approval_id, "decided_at": decided, "decision": decision}
+
+
 def nsl_line(**changes: str) -> str:
     fields = dict.fromkeys(NSL.fields, "0") | {"protocol_type": "tcp", "service": "http", "label": "normal"}
     return ",".join((fields | changes).values())

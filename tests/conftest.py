@@ -40,6 +40,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(small_dir, tmp_path_factory.mktemp("awkward"))

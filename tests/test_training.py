@@ -10,17 +10,27 @@ import numpy as np
 import pytest
 
 from flowsift.detectors.autoencoder import Autoencoder
-from flowsift.detectors.detector import KINDS, Detector
+from flowsift.detectors.detector import KINDS, Detector, default_settings
+from flowsift.detectors.selection import ELIMINATION_STEP
 from flowsift.functions.values import has_usable_features
 from flowsift.operators.dedup import first_arrivals
-from flowsift.plans import drift_sql, features, model_choice, runs, scoring, sequences_sql, training
+from flowsift.plans import drift_sql, features, model_choice, release, runs, scoring, sequences_sql, training
 from flowsift.plans.shared_sql import FIRST_ARRIVALS, TRUTHS, USABLE
 from flowsift.schemas import FEATURES
 from flowsift.sources.registry import read_registry
 from flowsift.sources.tables import read_table
 from flowsift.streaming.flows import stream_score_flows
 from tests import building as make
-from tests.comparing import accuracy, roc_auc, rows_of, sql_rows
+from tests.comparing import accuracy, attack_f1, roc_auc, rows_of, sql_rows
+
+# The accuracy and ROC AUC that each kind of detector must reach on the test flows.
+FLOORS = {
+    "random_forest": (0.82, 0.88),
+    "boosted_trees": (0.82, 0.88),
+    "svm": (0.70, 0.80),
+    "autoencoder": (0.62, 0.70),
+    "sequence": (0.60, 0.70),
+}
 
 
 @pytest.fixture(scope="module")
@@ -51,24 +61,41 @@ def test_importance_selects_the_features_that_carry_the_label(spark, tables):
     assert [(row.new_slot, row.slot) for row in rows if row.selected] == list(enumerate([*range(23), 40, 41]))
 
 
-def test_recursive_elimination_drops_the_given_number_per_round(spark, small_dir):
-    rounds = features.select_features_recursive(spark, small_dir, step=60).collect()
-    assert [each.n_features for each in rounds] == [*range(rounds[0].n_features, 25, -60), 25]
+def test_the_stored_selection_is_enough_for_a_good_forest(spark, medium_dir, tmp_path):
+    features.select_features_importance(spark, medium_dir, str(tmp_path))
+    names = [row.feature for row in spark.read.csv(f"{tmp_path}/selected_features", header=True).collect()]
+    train, test = (features.read_learnable(spark, medium_dir, split) for split in ("train", "test"))
+    narrow = features.Preprocessor.fit(train).narrowed_to(names)
+    assert narrow.names == names and len(names) == 25
+    detector = Detector.fit_vectors("random_forest", narrow, narrow.transform(train, "row_id", "y"), trees=40)
+    assert attack_f1(rows_of(detector.score(test, "y"))) >= 0.83
+
+
+def test_recursive_elimination_drops_the_same_number_per_round(spark, medium_dir):
+    rounds = features.select_features_recursive(spark, medium_dir).collect()
+    assert [each.n_features for each in rounds] == [*range(rounds[0].n_features, 25, -ELIMINATION_STEP), 25]
     assert all(set(later.feature_names) < set(earlier.feature_names) for earlier, later in zip(rounds, rounds[1:]))
     (best,) = [each for each in rounds if each.is_best]
-    assert best.cv_f1 == max(each.cv_f1 for each in rounds) > 0.85
+    assert best.cv_f1 == max(each.cv_f1 for each in rounds) >= 0.90
     assert len(best.selected) == 25 and set(best.selected) <= set(best.feature_names)
 
 
-def test_only_the_training_subset_is_balanced(spark, small_dir, tmp_path):
-    summary = features.prepare_balanced_features(spark, small_dir, str(tmp_path), step=200)
+def test_only_the_training_subset_is_balanced(spark, medium_dir, tmp_path):
+    summary = features.prepare_balanced_features(spark, medium_dir, str(tmp_path), step=200)
     found = {(row.subset, row.y): row for row in summary.collect()}
     assert len({found["train", y].n_original + found["train", y].n_synthetic for y in (0, 1)}) == 1
     assert found["holdout", 0].n_synthetic == found["holdout", 1].n_synthetic == 0
+    assert found["train", 0].cv_f1 >= 0.90
     stored = spark.read.parquet(f"{tmp_path}/balanced_features/vectors")
     assert stored.select("row_id", "family_code", "subset").distinct().count() == stored.where("NOT synthetic").count()
 
 
+def test_the_default_release_is_accurate_and_stores_its_evaluation(spark, medium_dir, tmp_path):
+    result = training.train_gate_register(spark, medium_dir, str(tmp_path)).first()
+    (evaluation,) = tmp_path.glob("artifacts/*/evaluation.json")
+    assert json.loads(evaluation.read_text())["f1"] == result.f1 >= 0.83
+
+
 def test_a_passing_model_is_registered_once(spark, small_dir, tmp_path):
     first, second = (
         training.train_gate_register(spark, small_dir, str(tmp_path), max_train_rows=300).first() for _ in range(2)
@@ -85,6 +112,8 @@ def test_other_settings_give_another_artifact(spark, small_dir, tmp_path):
         training.train_gate_register(spark, small_dir, str(tmp_path), settings=settings)
     saved = [json.loads(path.read_text())["metadata"]["settings"] for path in tmp_path.glob("*/*/detector.json")]
     assert sorted((each["trees"], each["depth"]) for each in saved) == [(5, 4), (5, 5)]
+    entries = sorted(read_registry(spark, f"{tmp_path}/registry").collect())
+    assert [Detector.load(spark, entry.artifact_uri).version for entry in entries] == [1, 2]
     with pytest.raises(ValueError, match="Unknown setting 'gamma'"):
         training.train_gate_register(spark, small_dir, settings="gamma=0.1")
 
@@ -116,31 +145,51 @@ def test_sequence_training_stops_early_and_saves_its_best_epoch(spark, small_dir
     assert training.sequence_training_history(spark, too_few).isEmpty()
 
 
-def test_tracked_runs_survive_one_failure_and_feed_batch_scoring(spark, small_dir, tmp_path, monkeypatch):
+def test_the_best_epoch_is_accurate_given_enough_windows(spark, large_dir):
+    best = training.sequence_training_history(spark, large_dir).where("is_best").first()
+    assert best.n_train_windows >= 1000 and best.validation_accuracy >= 0.70
+
+
+def test_tracked_runs_survive_one_failure_and_feed_batch_scoring(spark, medium_dir, tmp_path, monkeypatch):
     out = str(tmp_path)
     with monkeypatch.context() as patch:
         patch.setattr(Autoencoder, "save", None)
-        results = {row.model: row for row in training.train_tracked_detectors(spark, small_dir, out).collect()}
+        results = {row.model: row for row in training.train_tracked_detectors(spark, medium_dir, out).collect()}
     assert results["autoencoder"].accuracy is None and results["autoencoder"].n_test == results["svm"].n_test
     logged = {row.model: row.n_failed for row in runs.best_and_latest_runs(spark, out).collect()}
     assert logged == dict.fromkeys(KINDS, 0) | {"autoencoder": 1}
 
-    predictions = rows_of(scoring.batch_score_detectors(spark, small_dir, out))
+    predictions = rows_of(scoring.batch_score_detectors(spark, medium_dir, out))
     for kind, result in results.items():
         rows = sorted((row for row in predictions if row["model"] == kind), key=lambda row: row["p_attack"])
         assert len(rows) == result.n_test
         assert (np.diff([row["prediction"] for row in rows]) >= 0).all()
         assert kind == "autoencoder" or accuracy(rows) == pytest.approx(result.accuracy)
+        assert accuracy(rows) >= FLOORS[kind][0] and roc_auc(rows) >= FLOORS[kind][1]
+    summaries = spark.read.json(f"{out}/prediction_summaries").collect()
+    assert {row.model: row.n_samples for row in summaries} == {kind: row.n_test for kind, row in results.items()}
+
+    for cost in release.measure_scoring_cost(spark, medium_dir, out).collect():
+        rows = [row for row in predictions if row["model"] == cost.model]
+        assert (cost.n_samples, cost.n_flows) == (len(rows), len(rows) * (20 if cost.model == "sequence" else 1))
+        assert len(cost.pass_seconds) == 3 and cost.latency_ms_flow == 1000 * min(cost.pass_seconds) / cost.n_flows
+        assert cost.accuracy == pytest.approx(accuracy(rows))
+    assert spark.read.csv(f"{out}/scoring_cost", header=True).count() == len(KINDS)
 
 
-def test_cross_validation_shares_its_folds(spark, small_dir):
-    rows = model_choice.cross_validate_detectors(spark, small_dir, folds=2).collect()
+def test_cross_validation_shares_its_folds(spark, medium_dir):
+    rows = model_choice.cross_validate_detectors(spark, medium_dir).collect()
     forest, boosted = (sorted(row for row in rows if row.model == kind) for kind in model_choice.TREE_MODELS)
     assert [row[1:4] for row in forest] == [row[1:4] for row in boosted]
-    assert sum(row.n_rows for row in forest) == features.read_learnable(spark, small_dir, "train").count()
+    assert sum(row.n_rows for row in forest) == features.read_learnable(spark, medium_dir, "train").count()
     for folds in (forest, boosted):
         assert folds[0].accuracy_std == pytest.approx(np.std([row.accuracy for row in folds]))
-        assert folds[0].f1_mean > 0.85
+        assert len(folds) == 10 and min(folds[0].accuracy_mean, folds[0].f1_mean) >= 0.90
+
+
+def test_tuning_tries_the_default_settings():
+    for kind, grid in model_choice.SEARCH_GRID.items():
+        assert all(default_settings(kind)[name] in values for name, values in grid.items())
 
 
 def test_tuning_prefers_the_better_settings(spark, small_dir, monkeypatch):
@@ -156,8 +205,8 @@ def test_both_tree_detectors_list_their_top_features(spark, small_dir):
     assert all(row.in_both == (listed[row.feature] == 2) for row in rows)
 
 
-def test_retraining_scores_the_judged_flows_after_the_cutoff(spark, small_dir):
-    rows = rows_of(training.retrain_on_verdicts(spark, small_dir))
+def test_retraining_scores_the_judged_flows_after_the_cutoff(spark, small_dir, tmp_path):
+    rows = rows_of(training.retrain_on_verdicts(spark, small_dir, str(tmp_path)))
     expected = sql_rows(
         small_dir,
         f"WITH {FIRST_ARRIVALS}, {TRUTHS} SELECT flow_id, y FROM arrivals JOIN truths USING (flow_id) "
@@ -166,14 +215,20 @@ def test_retraining_scores_the_judged_flows_after_the_cutoff(spark, small_dir):
     assert {row["flow_id"]: row["y"] for row in rows} == {row["flow_id"]: row["y"] for row in expected}
     assert min(roc_auc(rows, "p_old"), roc_auc(rows, "p_new")) >= 0.82
 
+    training.retrain_on_verdicts(spark, small_dir, str(tmp_path), cutoff=make.at(days=5))
+    reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("retraining/*/comparison.json"))]
+    assert [(each["old"]["version"], each["new"]["version"]) for each in reports] == [(1, 2), (1, 3)]
+    assert all(each["approval"] == "PendingManualApproval" and {"attack_recall", "fpr"} < set(each["new"]) for each in reports)
+
 
-def test_equal_records_score_equally_however_they_are_spelt(spark, tables, model_dir):
+def test_equal_records_score_equally_however_they_are_spelt(spark, tables, model_dir, tmp_path):
     respelt = json.dumps({"record": dict(reversed(make.features(src_bytes="2.5e2").items()))})
     bodies = [make.body(src_bytes=250), respelt, make.body(service="unseen"), make.body(service=None), "{}"]
     data_dir = tables(replay_messages=[make.message(n, text) for n, text in enumerate(bodies)] * 2)
-    rows = sorted(scoring.score_raw_records(spark, data_dir, model_dir=model_dir).collect())
+    rows = sorted(scoring.score_raw_records(spark, data_dir, str(tmp_path), model_dir=model_dir).collect())
     assert [row.accepted for row in rows] == [True, True, True, True, False]
     assert rows[0][1:] == rows[1][1:] and rows[4][2:] == (None,) * 4
+    assert [row[:2] for row in spark.read.parquet(f"{tmp_path}/rejected_records").collect()] == [(4, "no_record")]
 
 
 def test_a_host_is_scored_as_if_its_flows_were_a_file_in_event_order(spark, small_dir, awkward_dir, tmp_path):
@@ -220,8 +275,11 @@ def test_the_monitor_reports_performance_only_where_there_are_labels(spark, awkw
         assert (day.accuracy is None) == (day.n_labelled == 0)
 
 
-def test_more_noise_drifts_more(spark, small_dir, model_dir):
-    drill = scoring.drift_noise_drill(spark, small_dir, model_dir=model_dir, windows=2, noise_step=0.2)
-    first, second = sorted(drill.collect())
-    assert (first.noise_level, second.noise_level) == (0.2, 0.4)
-    assert second.overall_status != "STABLE" and second.accuracy < second.reference_accuracy
+def test_more_noise_drifts_more(spark, medium_dir, model_dir):
+    windows = sorted(scoring.drift_noise_drill(spark, medium_dir, model_dir=model_dir).collect())
+    assert [each.noise_level for each in windows] == [0, *(0.1 / 4**step for step in (4, 3, 2, 1, 0))]
+    shares = [each.drift_share for each in windows]
+    assert shares == sorted(shares) and len(set(shares)) >= 3
+    assert windows[0].max_psi < windows[-2].max_psi < windows[-1].max_psi
+    assert windows[0].overall_status == windows[1].overall_status == "STABLE" != windows[-1].overall_status
+    assert windows[-1].accuracy < windows[0].accuracy

@@ -9,9 +9,9 @@ and no link within a bucket is lost:
 
 1. Texts with the same words are represented by one of them.
 2. Every member of a bucket is aligned with the bucket's most central text. That settles groups of near copies.
-3. In buckets that still hold several classes, a text drops out if too few of its shingles occur in other
-   classes at all. That settles texts that merely share boilerplate.
-4. Each text that remains outside its bucket's leading class is aligned with the remaining ones of other classes.
+3. The texts of buckets that still hold several classes go through an exact prefix filter (Xiao and others, 2008):
+   two texts can only be linked if the rarest fifths of their shingles meet. Texts that merely share boilerplate,
+   or lie just outside a group of copies, fail that test and are never paired. The others are aligned.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, run_starts
 from flowsift.llm.words import Words, scramble, window_hashes
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import broadcast_if_small, lookup_stored
-from flowsift.operators.partitioning import shuffle_width
 from flowsift.sources.tables import stage
 
 _RANKS_AT_ONCE = 1 << 22
@@ -128,37 +127,32 @@ def _reaches(part: Column, whole: Column, method: OrderMinHash) -> Column:
 
 
 def _verified(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``partner`` that are linked. Texts are fetched only if their lengths allow it."""
-
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        side = words.select("doc_id", column)
-        rows = lookup_stored(rows, side.toDF("partner", f"partner_{column}"), ["partner"], "inner", ["doc_id"])
-        return rows.join(broadcast_if_small(side), "doc_id")
+    """Those pairs of ``doc_id`` and ``partner`` that are linked. A partner may be in any number of pairs."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
             linked = map(method.linked, batch["words"].to_pylist(), batch["partner_words"].to_pylist())
             yield batch.select(["doc_id", "partner"]).filter(pa.array(linked, pa.bool_()))
 
-    lengths = "n_shingles", "partner_n_shingles"
-    possible = with_both(pairs, "n_shingles").where(_reaches(F.least(*lengths), F.greatest(*lengths), method))
-    dealt = possible.select("doc_id", "partner").repartition(shuffle_width(pairs.sparkSession), "doc_id", "partner")
-    return with_both(stage(dealt.distinct()), "words").mapInArrow(align, "doc_id bigint, partner bigint")
+    pairs, words = stage(pairs.select("doc_id", "partner").distinct()), words.select("doc_id", "words")
+    of_partners = _among(words, pairs.select(F.col("partner").alias("doc_id"))).toDF("partner", "partner_words")
+    with_words = _among(words, pairs).join(pairs.hint("merge"), "doc_id")
+    both = lookup_stored(with_words, stage(of_partners), ["partner"], "inner", ["doc_id"])
+    return both.mapInArrow(align, "doc_id bigint, partner bigint")
 
 
 def _entries(members: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _of_most_central(column: str) -> Column:
-    return F.max_by(column, F.struct("centrality", F.bitwise_not("doc_id")))
-
-
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    entries = _entries(members)
-    centres = stage(entries.groupBy("bucket").agg(_of_most_central("doc_id").alias("partner")))
-    pairs = lookup_stored(entries, centres, ["bucket"], "inner", ["doc_id"]).select("doc_id", "partner")
-    return pairs.where(F.col("doc_id") != F.col("partner"))
+def _pairs_with_centres(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each member with the most central text of each of its buckets, if their lengths allow a link."""
+    entries = _entries(members.join(broadcast_if_small(words.select("doc_id", "n_shingles")), "doc_id"))
+    standing = F.struct("centrality", F.col("doc_id").alias("partner"), F.col("n_shingles").alias("partner_shingles"))
+    centres = stage(entries.groupBy("bucket").agg(F.max(standing).alias("centre")).select("bucket", "centre.*"))
+    pairs = lookup_stored(entries, centres.drop("centrality"), ["bucket"], "inner", ["doc_id"])
+    lengths = "n_shingles", "partner_shingles"
+    return pairs.where((F.col("doc_id") != F.col("partner")) & _reaches(F.least(*lengths), F.greatest(*lengths), method))
 
 
 def _merge_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -166,46 +160,54 @@ def _merge_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
 
 
-def _in_mixed_buckets(members: DataFrame, min_size: int) -> DataFrame:
-    """The entries of buckets that hold several classes, with the class of the most central one as ``leading``."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The texts of buckets with several classes. A bucket of two texts has been settled by its centre."""
     entries = _entries(members)
-    is_mixed = (F.min("class_id") < F.max("class_id")) & (F.count("*") >= min_size)
-    buckets = entries.groupBy("bucket").agg(is_mixed.alias("mixed"), _of_most_central("class_id").alias("leading"))
-    return lookup_stored(entries, stage(buckets.where("mixed").drop("mixed")), ["bucket"], "inner", ["doc_id"])
+    is_open = (F.min("class_id") < F.max("class_id")) & (F.count("*") > 2)
+    buckets = stage(entries.groupBy("bucket").agg(is_open.alias("open")).where("open").select("bucket"))
+    return lookup_stored(entries, buckets, ["bucket"], "inner", ["doc_id"]).select("doc_id", "class_id").distinct()
 
 
-def _able_to_link(unsettled: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ids of texts that have enough shingles in common with all other classes taken together."""
+def _rarest_shingles(classed: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each text's shingles that can be the rarest one which it shares with a linked text of another class.
+
+    Such a link has at most ``reach`` common shingles: this one, and those of the text that are more frequent.
+    """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
             labels = [method.labelled_shingles(own).view(np.int64) for own in batch["words"].to_pylist()]
             yield batch.drop_columns("words").append_column("shingles", pa.array(labels, pa.list_(pa.int64())))
 
-    classed = words.join(broadcast_if_small(unsettled.select("doc_id", "class_id")), "doc_id")
-    listed = classed.select("doc_id", "class_id", "n_shingles", "words").mapInArrow(
-        list_shingles, "doc_id bigint, class_id bigint, n_shingles int, shingles array<bigint>"
-    )
-    shingles = listed.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    spans_classes = (F.min("class_id") < F.max("class_id")).alias("common")
-    common = stage(shingles.groupBy("shingle").agg(spans_classes).where("common").drop("common"))
-    counts = lookup_stored(shingles, common, ["shingle"], "inner", ["doc_id"]).groupBy("doc_id", "n_shingles").count()
-    return counts.where(_reaches(F.col("count"), F.col("n_shingles"), method)).select("doc_id")
+    text = "doc_id", "class_id", "n_shingles"
+    schema = "doc_id bigint, class_id bigint, n_shingles int, shingles array<bigint>"
+    listed = classed.select(*text, "words").mapInArrow(list_shingles, schema)
+    shingles = listed.select(*text, F.explode("shingles").alias("shingle"))
+    spans_classes = (F.min("class_id") < F.max("class_id")).alias("shared")
+    counted = stage(shingles.groupBy("shingle").agg(F.count("*").alias("uses"), spans_classes).where("shared"))
+    shared = lookup_stored(shingles, counted.drop("shared"), ["shingle"], "inner", ["doc_id"])
+
+    by_text = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("uses", "shingle")), False).alias("ranked"))
+    ranked = by_text.select(*text, F.posexplode("ranked.shingle").alias("place", "shingle"))
+    reach = F.col("place") + 1
+    return ranked.where(_reaches(reach, F.col("n_shingles"), method)).select("shingle", *text, reach.alias("reach"))
 
 
 def _links_between_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Steps 3 and 4. A bucket of two texts has been settled by its centre already."""
-    by_text = _in_mixed_buckets(members, min_size=3).groupBy("doc_id", "class_id", "centrality")
-    unsettled = stage(by_text.agg(F.collect_list("bucket").alias("buckets")))
-    remaining = _among(unsettled, stage(_able_to_link(unsettled, words, method)))
-
-    entries = stage(_in_mixed_buckets(remaining, min_size=2))
-    outsiders = entries.where(F.col("class_id") != F.col("leading")).select("bucket", "doc_id", "class_id")
-    met = lookup_stored(entries, outsiders.toDF("bucket", "partner", "other_class"), ["bucket"], "inner", ["doc_id"])
-    once = (F.col("class_id") == F.col("leading")) | (F.col("class_id") < F.col("other_class"))
-    links = _verified(met.where(once).select("doc_id", "partner"), _among(words, entries), method)
-
-    classes = broadcast_if_small(unsettled.select("doc_id", "class_id"))
+    """Step 3. Texts of the class that leads on a shingle are never paired with each other."""
+    classes = broadcast_if_small(stage(_unsettled(members)))
+    rarest = stage(_rarest_shingles(words.join(classes, "doc_id"), method))
+    leaders = rarest.groupBy("shingle", "class_id").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("leading")
+    )
+    entries = lookup_stored(rarest, stage(leaders), ["shingle"], "inner", ["doc_id"])
+    leads = F.col("class_id") == F.col("leading")
+    outsiders = entries.where(~leads).select("shingle", F.struct(*rarest.columns[1:]).alias("other"))
+    met = lookup_stored(entries, stage(outsiders), ["shingle"], "inner", ["doc_id"])
+
+    in_reach = _reaches(F.least("reach", "other.reach"), F.greatest("n_shingles", "other.n_shingles"), method)
+    pairs = met.where(in_reach & (leads | (F.col("class_id") < F.col("other.class_id"))))
+    links = _verified(pairs.withColumn("partner", F.col("other.doc_id")), words, method)
     classed = links.join(classes, "doc_id").join(classes.toDF("partner", "other_class"), "partner")
     return classed.select("class_id", "other_class")
 
@@ -227,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
     members = stage(_bucket_members(rows.where(F.col("doc_id") == F.col("class_id"))))
     words = stage(_words_of(_among(texts, members), method))
-    around_centres = component_roots(_verified(_pairs_with_centres(members), words, method))
+    around_centres = component_roots(_verified(_pairs_with_centres(members, words, method), words, method))
     classed = _merge_classes(members.withColumn("class_id", F.col("doc_id")), around_centres)
     between_classes = component_roots(_links_between_classes(classed, words, method))
 

@@ -122,7 +122,8 @@ def _align_batch(batch: pa.RecordBatch, rules: LeakRules) -> pa.RecordBatch:
     rows, scores, n_words, firsts, lasts = np.array(leaks, np.int64).reshape(-1, 5).T
     starts, ends = words.character_spans(words.first[rows] + firsts, words.first[rows] + lasts)
     keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY} | {"item_id": pa.array(item_ids, pa.int64())}
-    return pa.record_batch(keys | {"score": scores, "similarity": scores / (MATCH * n_words), "start": starts, "end": ends})
+    passages = {"score": scores, "similarity": scores / (MATCH * n_words), "start": starts, "end": ends}
+    return pa.record_batch(keys | passages)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -155,7 +156,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules
     """Per row, whether a text with its id is ``contaminated``, by how many items, and the most similar passage."""
     passage = F.struct("similarity", "item_id", "start", "end")
     per_item = find_leaks(docs, benchmark, rules).groupBy("doc_id", "item_id").agg(F.max(passage).alias("best"))
-    per_id = per_item.groupBy(F.col("doc_id").alias("leaking")).agg(F.count("*").alias("n"), F.max("best").alias("best"))
+    per_id = per_item.groupBy("doc_id").agg(F.count("*"), F.max("best")).toDF("leaking", "n", "best")
     rows = docs.select("doc_id").join(broadcast_if_small(stage(per_id)), F.expr("doc_id <=> leaking"), "left")
     n_items = F.coalesce("n", F.lit(0))
     return rows.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "best.*")

@@ -54,7 +54,8 @@ class _Node(NamedTuple):
 def _parent(level: int, offset: int, children: list[_Node]) -> _Node:
     listing = b"".join(child.offset.to_bytes(8) + child.digest for child in children)
     digest = hashlib.sha256(level.to_bytes() + listing).digest()
-    return _Node(level, offset, sum(child.length for child in children), digest, all(child.intact for child in children))
+    length, intact = sum(child.length for child in children), all(child.intact for child in children)
+    return _Node(level, offset, length, digest, intact)
 
 
 def _tree(content: bytes) -> Iterator[_Node]:
@@ -131,7 +132,7 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     departures = stage(departures.withColumn("replica", F.lit(list(replicas))[F.col("place")]))
 
     # A record that one replica lacks in one place and holds in another has only moved.
-    lacked, surplus = (departures.select("replica", "file", side["digest"].alias("digest")) for side in (expected, found))
+    lacked, surplus = (departures.select("replica", "file", f"{side}.digest") for side in ("expected", "found"))
     moved = lacked.intersect(surplus).withColumn("moved", F.lit(True))
     record = F.coalesce(expected, found)
     marked = departures.withColumn("digest", record["digest"]).join(moved, ["replica", "file", "digest"], "left")
@@ -144,7 +145,8 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     )
     details = (record[name].alias(name) for name in ("length", "record_id", "target_uri"))
     source = F.when(expected["intact"], expected["replica"]).alias("restore_from")
-    return marked.select("replica", "file", "offset", *details, problem.alias("problem"), source).dropna(subset="problem")
+    findings = marked.select("replica", "file", "offset", *details, problem.alias("problem"), source)
+    return findings.dropna(subset="problem")
 
 
 def audit(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:

@@ -31,7 +31,8 @@ WINDOWS_PER_CHOICE = 10
 
 _LAST_RANK = (1 << 63) - 1
 _SPACE = re.compile(r"\s*")
-_CUT = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 _SPANS = "array<struct<start: int, end: int>>"
 
 Units = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -64,7 +65,9 @@ def _units_of(batch: pa.RecordBatch, min_line_bytes: int, passage_words: int | N
     batch = batch.take(np.unique(ranks, axis=0, return_index=True)[1])
     words = Words(batch["text"], NOT_SPACE)
     hashes = words.hashes()
-    kinds = [_lines(words, hashes, min_line_bytes)] + ([_passages(words, hashes, passage_words)] if passage_words else [])
+    kinds = [_lines(words, hashes, min_line_bytes)]
+    if passage_words:
+        kinds.append(_passages(words, hashes, passage_words))
     digests, firsts, lasts = map(np.concatenate, zip(*kinds, strict=True))
     order = np.lexsort((firsts, digests))
     digests, firsts, lasts = digests[order], firsts[order], lasts[order]
@@ -76,7 +79,8 @@ def _units_of(batch: pa.RecordBatch, min_line_bytes: int, passage_words: int | N
     usable = (first_in_text == position) | (firsts > lasts[first_in_text])
     starts, ends = words.character_spans(firsts, lasts)
     keys, spans = {name: batch[name].take(rows) for name in DOCUMENT_KEY}, starts << 32 | ends
-    digests[repeats] += scramble(spans[repeats]) ^ scramble(keys["doc_id"].fill_null(0).to_numpy()[repeats]) | np.uint64(1)
+    places = scramble(keys["doc_id"].fill_null(0).to_numpy()[repeats]) + spans[repeats].astype(np.uint64)
+    digests[repeats] += scramble(places)
     return pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "repeats": repeats}).filter(usable)
 
 

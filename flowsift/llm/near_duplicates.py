@@ -152,7 +152,8 @@ def _pairs_with_centres(members: DataFrame, words: DataFrame, method: OrderMinHa
     centres = stage(entries.groupBy("bucket").agg(F.max(standing).alias("centre")).select("bucket", "centre.*"))
     pairs = lookup_stored(entries, centres.drop("centrality"), ["bucket"], "inner", ["doc_id"])
     lengths = "n_shingles", "partner_shingles"
-    return pairs.where((F.col("doc_id") != F.col("partner")) & _reaches(F.least(*lengths), F.greatest(*lengths), method))
+    alike_in_length = _reaches(F.least(*lengths), F.greatest(*lengths), method)
+    return pairs.where((F.col("doc_id") != F.col("partner")) & alike_in_length)
 
 
 def _merge_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -234,7 +235,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
     between_classes = component_roots(_links_between_classes(classed, words, method))
 
     rows = _merge_classes(_merge_classes(rows, around_centres), between_classes)
-    return rows.select(*DOCUMENT_KEY, "class_id", (~F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("is_duplicate"))
+    is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return rows.select(*DOCUMENT_KEY, "class_id", is_duplicate.alias("is_duplicate"))
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -242,4 +244,5 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     documents = stage(near_duplicate_classes(docs, method).groupBy(*DOCUMENT_KEY, "is_duplicate").count())
     duplicate, repeated = F.col("is_duplicate"), F.col("count") > 1
     repeats, _ = join_findings(docs, documents.where(repeated & ~duplicate).select(*DOCUMENT_KEY), "left_semi")
-    return without(docs, documents.where(duplicate | repeated)).union(first_rows(repeats, ["doc_id", "text"], ["doc_id"]))
+    singles = without(docs, documents.where(duplicate | repeated))
+    return singles.union(first_rows(repeats, ["doc_id", "text"], ["doc_id"]))

@@ -156,7 +156,8 @@ def _pack_partitions(pieces: DataFrame, capacity: int, n_partitions: int, exchan
         return pa.table({name: table[name] for name in PIECE_COLUMNS} | added)
 
     partition = F.pmod(F.xxhash64(F.lit(exchange), *PIECE_COLUMNS, "copy"), F.lit(n_partitions))
-    schema = f"{PIECE_SCHEMA}, sequence_id bigint, offset bigint, partition_id bigint, partition_gap bigint, open boolean"
+    placement = "sequence_id bigint, offset bigint, partition_id bigint, partition_gap bigint, open boolean"
+    schema = f"{PIECE_SCHEMA}, {placement}"
     return stage(pieces.withColumn("partition", partition).groupBy("partition").applyInArrow(pack_one, schema))
 
 

@@ -26,6 +26,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _READ_BYTES = 1 << 13
+_PAGES_PER_BATCH = 256
 
 
 class Record(NamedTuple):
@@ -116,7 +117,9 @@ def _members_as_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"line": pa.array(map(line, batch["record"].to_pylist()), pa.binary())})
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime, records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Store every row as a resource record in ``.warc.gz`` files in a new folder. ``captured_at`` is in UTC.
 
     Spark's text writer does the writing, so any file system works and a lost task leaves nothing behind.
@@ -160,6 +163,7 @@ def archived_pages(archives: DataFrame) -> DataFrame:
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(*batch.columns, strict=True):
-                yield from map(pa.RecordBatch.from_pylist, batched(rows(file.as_py() or "", content.as_py() or b""), 256))
+                pages = rows(file.as_py() or "", content.as_py() or b"")
+                yield from map(pa.RecordBatch.from_pylist, batched(pages, _PAGES_PER_BATCH))
 
     return archives.select("file", "content").mapInArrow(unpack, "file string, offset bigint, url string, html string")

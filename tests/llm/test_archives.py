@@ -28,14 +28,16 @@ def flipped(data, place):
 
 
 def test_odd_pages_come_back_from_files_that_gzip_can_read(spark, tmp_path):
-    rows = [(n, f"http://host/{n}", text) for n, text in odd_rows()] + [(1, None, "WARC/1.1\r\n\r\n" + "x" * (17 << 20))]
+    huge = 1, None, "WARC/1.1\r\n\r\n" + "x" * (17 << 20)
+    rows = [*((n, f"http://host/{n}", text) for n, text in odd_rows()), huge]
     folder = tmp_path / "with space"
     warc.write_archives(pages(spark, rows), str(folder), datetime(2025, 3, 1), records_per_file=4)
     stored = warc.archived_pages(warc.read_archives(spark, str(folder)))
     assert tuples(stored, "url", "html") == in_order((url or "about:blank", text or "") for _, url, text in rows)
     files = list(folder.glob("*.warc.gz"))
     assert {name for name, in tuples(stored, "file")} == {file.name for file in files}
-    assert sum(gzip.decompress(file.read_bytes()).count(b"WARC-Date: 2025-03-01T00:00:00Z") for file in files) == len(rows)
+    unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert unpacked.count(b"WARC-Date: 2025-03-01T00:00:00Z") == len(rows)
 
 
 def test_reading_resumes_after_damage_and_covers_every_byte():
@@ -93,5 +95,6 @@ def test_the_jobs_archive_all_pages_and_find_a_flipped_bit_with_two_replicas(spa
     shutil.copytree(primary, mirror, ignore=shutil.ignore_patterns("*.crc"))
     victim = mirror / listing[0].file
     victim.write_bytes(flipped(victim.read_bytes(), 50))
-    found = tuples(queries.audit_archives(spark, f"{mirror},{primary}"), "replica", "file", "offset", "problem", "restore_from")
+    findings = queries.audit_archives(spark, f"{mirror},{primary}")
+    found = tuples(findings, "replica", "file", "offset", "problem", "restore_from")
     assert found == [(str(mirror), victim.name, 0, "unreadable", str(primary))]

@@ -22,7 +22,8 @@ def write_corpus(spark, folder, rows):
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, tokenizer):
     line = prose("shared line", 12)
     clean = {1: prose(1, 200), 2: f"{prose(2, 60)}\n{line}"}
-    flawed = {3: "spam " * 50, 4: edited(clean[1], [50, 120]), 5: f"{line}\n{prose(5, 60)}", 6: line, 7: f"{prose(7, 60)} {ITEM}"}
+    near_copy, leak = edited(clean[1], [50, 120]), f"{prose(7, 60)} {ITEM}"
+    flawed = {3: "spam " * 50, 4: near_copy, 5: f"{line}\n{prose(5, 60)}", 6: line, 7: leak}
     docs = write_corpus(spark, tmp_path, [*clean.items(), *flawed.items(), *odd_rows()])
     schema, survivors = docs.schema, []
     for name, apply_stage in corpus_pipeline.STAGES:

@@ -32,7 +32,7 @@ def test_copied_and_edited_items_are_found_where_they_stand(spark, without_broad
     innocent = [(n, f"{prose(n, 10)} {STOCK} {prose(-n, 10)}") for n in range(10, 60)]
     leaks = find_leaks(documents(spark, rows + innocent), benchmark(spark)).collect()
     assert {leak.item_id: rows[leak.doc_id][1][leak.start : leak.end] for leak in leaks} == passages
-    assert sorted((leak.doc_id, leak.similarity == 1) for leak in leaks) == [(0, True), (1, False), (2, False), (3, True)]
+    assert [leak.similarity == 1 for leak in sorted(leaks)] == [True, False, False, True]
 
 
 def test_an_item_is_dropped_however_often_it_leaked_and_odd_rows_stay(spark):

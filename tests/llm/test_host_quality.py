@@ -43,7 +43,8 @@ def test_a_bad_host_goes_whole_but_a_small_one_gets_the_benefit_of_the_doubt(spa
     host = F.try_parse_url("source", F.lit("HOST"))
     kept = drop_rejected(docs, host)
     assert kept.columns == docs.columns
-    assert dict(kept.groupBy(host).count().collect()) == {name: good for name, (good, _) in mix.items() if name != "spam"}
+    expected = {name: good for name, (good, _) in mix.items() if name != "spam"}
+    assert dict(kept.groupBy(host).count().collect()) == expected
 
 
 def test_the_prior_recovers_the_distribution_of_rates(spark):

@@ -15,6 +15,8 @@ from flowsift.llm.wrappers import Part, page_expression
 from tests.building import read_rows
 from tests.llm.texts import in_order, pages, prose, tuples, words
 
+SOUPS = st.lists(st.sampled_from("<p> </p> <div> </div> <ul> <li> <h2> <b> <br> x x x".split()))
+
 
 def article(seed):
     return [prose((seed, "title"), 4), *(prose((seed, n), 40) for n in range(1 + seed % 4))]
@@ -24,7 +26,8 @@ def unmarked_page(seed):
     """Nothing in the markup says which parts are template."""
     title, *paragraphs = article(seed)
     return (
-        f"<div>The Daily Invention</div><div><ul><li><a href=/{seed}>{prose(seed, 2)}</a><li><a href=/>Home</a></ul></div>"
+        "<div>The Daily Invention</div>"
+        f"<div><ul><li><a href=/{seed}>{prose(seed, 2)}</a><li><a href=/>Home</a></ul></div>"
         f"<div><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<p>Thank you for reading, and do come back.</div>"
         f"<div><h4>Weather</h4>{prose((seed, 'weather'), 3)}</div>"
     )
@@ -45,9 +48,9 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("<P title='a>b'>one\n <b>bold</B>ly<br>two<p>three", "one boldly two\nthree"),
         ("<title>t</title><script>a='</p><p>'</script><style>p{}</style><!-- <p>c --><p>kept<script>cut", "kept"),
         ("<header>h</header><nav>n</nav><p>kept<aside>a</aside><form>f</form><footer>f</footer>", "kept"),
-        ("<div class='has-sidebar'><p>kept</div><div class='cookie-bar'>c</div><div id=comments><p>a long comment</div>", "kept"),
+        ("<div class='has-sidebar'><p>kept</div><div class='cookie-bar'>c</div><div id=comments><p>longer", "kept"),
         ("<p>a <span class=ad>buy <span>it</span> now</span>b <button>go</button><i hidden>x</i>c", "a b c"),
-        ("<p>outside<article><header><h1>t</h1></header><p>b<div class=ad>x</div><h2>s</h2><p>c</article>", "t\nb\ns\nc"),
+        ("<p>outside<article><header><h1>t</h1></header><p>b<div class=ad>x</div><h2>s</h2><p>c", "t\nb\ns\nc"),
         ("<form><div>m</div><main><h1>t</h1><p>body</main></form>", "t\nbody"),
         ("</p></div><table><tr><td>a<td>b<tr><td>c</table><p unclosed='", "a\nb\nc"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
@@ -58,7 +61,7 @@ def test_single_pages(page, text):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <ul> <li> <h2> <b> <br> x x x".split())), min_size=2, max_size=2))
+@given(st.tuples(SOUPS, SOUPS))
 def test_no_word_of_an_article_is_lost_or_moved_whatever_the_wrapper(soups):
     marked = ["<article>" + "".join(f" w{n} " if x == "x" else x for n, x in enumerate(soup)) for soup in soups]
     wrapper = page_expression(marked[0])

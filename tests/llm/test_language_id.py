@@ -36,7 +36,8 @@ def test_spans_score_as_well_as_the_word_by_word_recurrence(monkeypatch, penalty
 
 
 def test_mixed_text_is_cut_where_the_language_changes(spark, model):
-    parts = [(lang, prose((lang, n), n, ALPHABETS[lang])) for lang, n in [("front", 40), ("cyrillic", 1), ("back", 9), ("kana", 3)]]
+    sizes = {"front": 40, "cyrillic": 1, "back": 9, "kana": 3}
+    parts = [(lang, prose((lang, n), n, ALPHABETS[lang])) for lang, n in sizes.items()]
     text = " 42 ".join(part for _, part in parts)
     (row,) = label_spans(documents(spark, [(1, text, None, "back")]), model).collect()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
@@ -55,7 +56,7 @@ def test_every_odd_row_with_a_letter_gets_a_learnt_language(spark, model):
 def test_empty_tables(spark, model):
     assert label_spans(documents(spark, []), model).isEmpty()
     ignorant = fit_model(documents(spark, []))
-    assert tuples(label_spans(documents(spark, [(1, "text")]), ignorant), "lang", "share", "spans") == [("und", 0.0, [])]
+    assert label_spans(documents(spark, [(1, "text")]), ignorant).collect() == [(1, "und", 0.0, [])]
 
 
 def test_the_job_is_accurate_on_documents_it_did_not_learn_from(spark, medium_dir):

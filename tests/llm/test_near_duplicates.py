@@ -60,7 +60,8 @@ def test_the_job_gives_every_document_its_class(spark, small_dir):
 
 
 def test_the_sketch_depends_on_order_and_on_the_number_of_repeats():
-    method, factors = OrderMinHash(shingle_words=1), np.random.default_rng(0).integers(2**32, size=400, dtype=np.uint32) | 1
+    method = OrderMinHash(shingle_words=1)
+    factors = np.random.default_rng(0).integers(2**32, size=400, dtype=np.uint32) | 1
 
     def agreement(left, right):
         return np.mean(np.equal(*(method.buckets(np.array(x, np.uint32).tobytes(), factors) for x in (left, right))))

@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowsift.llm import queries
-from flowsift.llm.packing import PIECE_COLUMNS, PIECE_SCHEMA, assemble_sequences, best_fit, cut_pieces, lower_bound, pack
+from flowsift.llm.packing import (
+    PIECE_COLUMNS,
+    PIECE_SCHEMA,
+    assemble_sequences,
+    best_fit,
+    cut_pieces,
+    lower_bound,
+    pack,
+)
 from tests.building import read_rows
 from tests.llm.texts import documents, in_order, odd_rows, tuples
 
@@ -44,7 +52,8 @@ def count_gapless_sequences(placements, capacity):
 @given(st.lists(st.integers(1, 24), min_size=1, max_size=8))
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths):
     bins, _ = best_fit(sorted(lengths, reverse=True), 24)
-    assert math.ceil(sum(lengths) / 24) <= lower_bound(np.array(lengths), 24) <= fewest_bins(lengths, 24) <= max(bins) + 1
+    bound = lower_bound(np.array(lengths), 24)
+    assert math.ceil(sum(lengths) / 24) <= bound <= fewest_bins(lengths, 24) <= max(bins) + 1
 
 
 def test_dual_feasible_functions_see_more_than_the_total_length():

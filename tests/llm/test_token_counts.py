@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowsift.llm import byte_pairs, queries
-from flowsift.llm.token_counts import PrefixCounter, count_tokens, longest_prefix_within, prefix_tables, tokens_in_prefix
+from flowsift.llm.token_counts import (
+    PrefixCounter,
+    count_tokens,
+    longest_prefix_within,
+    prefix_tables,
+    tokens_in_prefix,
+)
 from tests.building import read_rows
 from tests.llm.texts import ODD_TEXTS, documents, in_order, odd_rows, tuples
 
@@ -22,6 +28,10 @@ def counter(tokenizer):
     return PrefixCounter(tokenizer)
 
 
+def memo_of(compute):
+    return byte_pairs.ChunkMemo(lambda chunks: pa.array(map(compute, chunks.to_pylist()), pa.large_list(pa.int32())))
+
+
 def n_tokens(tokenizer, text):
     return len(tokenizer.encode(text or "", add_special_tokens=False))
 
@@ -33,14 +43,14 @@ def every_prefix(tokenizer, text):
 @settings(deadline=None, derandomize=True, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join) | st.text(max_size=12))
 def test_the_table_equals_encoding_every_prefix_anew(tokenizer, counter, text):
-    in_chunks = byte_pairs.ChunkMemo(lambda chunks: pa.array(map(counter.steps, chunks.to_pylist()), pa.large_list(pa.int32())))
+    in_chunks = memo_of(counter.steps)
     steps, _ = in_chunks(pa.array([text]))
     assert list(accumulate(steps, initial=0)) == every_prefix(tokenizer, text)
 
 
 def test_a_full_memo_forgets_chunks_without_changing_results(monkeypatch):
     monkeypatch.setattr(byte_pairs, "MEMO_BYTES", 100)
-    lengths = byte_pairs.ChunkMemo(lambda chunks: pa.array([[len(x)] for x in chunks.to_pylist()], pa.large_list(pa.int32())))
+    lengths = memo_of(lambda chunk: [len(chunk)])
     for size in range(1, 30):
         assert lengths(pa.array([f"a {'b' * size} cc {'d' * size}"]))[0].tolist() == [1, size + 1, 3, size + 1]
 

@@ -59,7 +59,7 @@ def table(spark: SparkSession, rows: list[tuple], schema: dict[str, pa.DataType]
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of ``doc_id`` and ``text``, and optionally ``source`` and ``lang``."""
-    return table(spark, list(rows), {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()})
+    return table(spark, list(rows), {"doc_id": pa.int64()} | dict.fromkeys(("text", "source", "lang"), pa.string()))
 
 
 def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

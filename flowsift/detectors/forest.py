@@ -8,7 +8,14 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.detectors.training import MAX_TRAIN_ROWS, arrange, as_examples, fit_model, side_by_side, with_probabilities
+from flowsift.detectors.training import (
+    MAX_TRAIN_ROWS,
+    arrange,
+    as_examples,
+    fit_model,
+    side_by_side,
+    with_probabilities,
+)
 from flowsift.schemas import SEED
 from flowsift.storage import cached
 

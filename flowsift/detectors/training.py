@@ -47,7 +47,8 @@ def bounded_sample(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, in
         room -= quotas[y]
 
     quota, size = (constant(counts, "map<string, bigint>")[F.col("y").cast("string")] for counts in (quotas, sizes))
-    drawn = rows.select(F.xxhash64(*sorted(rows.columns)).alias("draw"), "y", "features", (size / quota).alias("weight"))
+    draw = F.xxhash64(*sorted(rows.columns)).alias("draw")
+    drawn = rows.select(draw, "y", "features", (size / quota).alias("weight"))
     if quotas != sizes:
         # Draws are uniform, so this filter leaves little more than the quota to be sorted.
         is_low = F.col("draw") / 2.0**64 + 0.5 <= (1.1 * quota + 1000) / size

@@ -49,7 +49,8 @@ def _is_small(table: DataFrame) -> bool:
 
 def row_bytes(table: DataFrame) -> Column:
     """About how many bytes a row of the table takes in memory."""
-    varying = [field for field in table.schema if isinstance(field.dataType, (ArrayType, BinaryType, StringType, StructType))]
+    varying_types = ArrayType, BinaryType, StringType, StructType
+    varying = [field for field in table.schema if isinstance(field.dataType, varying_types)]
     fixed = F.lit(8 * (1 + len(table.schema) - len(varying))).cast("bigint")
     return sum((_size_of(F.col(f"`{field.name}`"), field.dataType) for field in varying), fixed)
 

@@ -46,7 +46,8 @@ FROM drift GROUP BY w, n_current"""
 
 CALIBRATE_PSI_THRESHOLDS = f"""
 WITH {shared.TRAIN},
-shuffled AS (SELECT *, row_number() OVER (ORDER BY sha256('42|' || row_id)) - 1 - count(*) OVER () // 2 AS n FROM train),
+shuffled AS (
+    SELECT *, row_number() OVER (ORDER BY sha256('42|' || row_id)) - 1 - count(*) OVER () // 2 AS n FROM train),
 reference AS (SELECT * EXCLUDE (n) FROM shuffled WHERE n < 0),
 current AS (
     SELECT * EXCLUDE (n), size || ' ' || n // size AS w FROM (SELECT *, unnest([100, 1000, 5000]) AS size FROM shuffled)

@@ -91,4 +91,5 @@ def merge_replay_flows(
         table.merge(daily.where(F.col("day") == day).drop("day"), _merge_day, increment)
     n_messages = F.aggregate(F.map_values("daily_messages"), F.lit(0).cast("bigint"), lambda total, n: total + n)
     shown = (f"record.{name}" for name in ("service", "src_bytes", "dst_bytes", "urgent"))
-    return table.read().select("flow_id", "message_id", "first_seen", "last_seen", n_messages.alias("n_messages"), *shown)
+    flows = table.read().withColumn("n_messages", n_messages)
+    return flows.select("flow_id", "message_id", "first_seen", "last_seen", "n_messages", *shown)

@@ -12,6 +12,7 @@ from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.functions.values import has_usable_features, moment, uniform, utc_now
 from flowsift.operators import drift_reports, psi
 from flowsift.operators.evaluation import evaluate
+from flowsift.operators.labels import learnable
 from flowsift.operators.messages import check_records, record_features
 from flowsift.operators.noise import with_noise
 from flowsift.operators.partitioning import spread, union_all
@@ -128,24 +129,24 @@ def batch_score_detectors(
 
 
 def _watch(
-    spark: SparkSession, data_dir: str, detector: Detector, flows: DataFrame, predictions: DataFrame, window: str
+    detector: Detector, reference: DataFrame, flows: DataFrame, predictions: DataFrame, window: str
 ) -> DataFrame:
-    """One row per window: the drift of its flows, and its predictions beside those on the training flows.
+    """One row per window: the drift of its flows, and its predictions beside those on the labelled ``reference``.
 
     ``predictions`` has ``y`` where the truth is known.
     """
     outcomes = predictions.groupBy(window).agg(
         F.count("*").alias("n_scored"), F.avg("prediction").alias("attack_rate"), *confusion_counts("y", "prediction")
     )
-    drift = psi.feature_drift(flows, psi.fit_baseline(read_split(spark, data_dir, "train")), [window])
+    drift = psi.feature_drift(flows, psi.fit_baseline(reference), [window])
     windows = drift_reports.summarise(drift, [window]).join(outcomes.withColumns(binary_metrics()), window, "left")
-    trained = evaluate(detector.score(spread(read_learnable(spark, data_dir, "train")), "y"))
+    usual = evaluate(detector.score(spread(learnable(reference)), "y"))
     comparison = {
         "accuracy": F.when(F.col("n_cases") > 0, F.col("accuracy")),
         "weighted_f1": F.when(F.col("n_cases") > 0, F.col("weighted_f1")),
-        "reference_attack_rate": F.lit((trained["tp"] + trained["fp"]) / trained["n_cases"]),
-        "reference_accuracy": F.lit(trained["accuracy"]),
-        "reference_f1": F.lit(trained["weighted_f1"]),
+        "reference_attack_rate": F.lit((usual["tp"] + usual["fp"]) / usual["n_cases"]),
+        "reference_accuracy": F.lit(usual["accuracy"]),
+        "reference_f1": F.lit(usual["weighted_f1"]),
     }
     return materialize(windows.fillna(0, ["n_scored", "n_cases"]).withColumns(comparison))
 
@@ -165,8 +166,8 @@ def monitor_live_detector(
     scored = scored.select("flow_id", "event_day", "p_attack", "prediction")
     predictions = write_table(scored.withColumn("model_version", F.lit(detector.version)), f"{out}/live_predictions")
 
-    truths = read_truths(spark, data_dir)
-    days = _watch(spark, data_dir, detector, flows, predictions.join(truths, "flow_id", "left"), "event_day")
+    judged = predictions.join(read_truths(spark, data_dir), "flow_id", "left")
+    days = _watch(detector, read_split(spark, data_dir, "train"), flows, judged, "event_day")
     write_daily_reports(days, out, utc_now(), **drift_reports.detector_sections())
     return days.select(
         "event_day",
@@ -195,10 +196,10 @@ def drift_noise_drill(
 ) -> DataFrame:
     """Show how much measurement noise the monitor notices, and what it costs the detector.
 
-    Window 0 holds the usable test flows as they are. In the last window all of them get Gaussian noise of
-    ``max_noise`` times each feature's training range. Each window before it has ``growth`` times less noise on
-    ``growth`` times fewer flows: many features take few values, and would drift in full under any noise on all
-    flows. Every window gets a drift report.
+    Window 0, the reference, holds the usable test flows as they are. In the last window all of them get Gaussian
+    noise of ``max_noise`` times each feature's training range. Each window before it has ``growth`` times less
+    noise on ``growth`` times fewer flows: many features take few values, and would drift in full under any noise
+    on all flows. Every window gets a drift report.
     """
     if windows < 1 or growth <= 1:
         raise ValueError("The drill needs at least one noisy window, and noise that grows")
@@ -208,11 +209,11 @@ def drift_noise_drill(
     share = F.when(F.col("window_no") > 0, F.pow(growth, F.col("window_no") - windows)).otherwise(0.0)
     level = share * max_noise
     numbers = F.explode(F.sequence(F.lit(0), F.lit(windows)))
-    copies = read_learnable(spark, data_dir, "test").withColumn("window_no", numbers)
+    clean = read_learnable(spark, data_dir, "test")
     own_level = F.when(uniform(F.lit(SEED), "row_id") < share, level).otherwise(0.0)
-    flows = stage(with_noise(copies, bounds, own_level, ["row_id"]))
+    flows = stage(with_noise(clean.withColumn("window_no", numbers), bounds, own_level, ["row_id"]))
 
-    watched = _watch(spark, data_dir, detector, flows, detector.score(flows, "window_no", "y"), "window_no")
+    watched = _watch(detector, clean, flows, detector.score(flows, "window_no", "y"), "window_no")
     name = F.concat(F.lit("noise_"), "window_no")
     report = drift_reports.nested_report(name, utc_now(), **drift_reports.detector_sections())
     write_drift_reports(watched, F.lit(f"{out}/noise_drill"), name, report)

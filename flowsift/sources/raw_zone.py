@@ -72,7 +72,8 @@ def _checksums(blocks: DataFrame) -> DataFrame:
 
 
 def _listed_parts(blocks: DataFrame) -> DataFrame:
-    return _checksums(blocks).groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("part", "sha256"))).alias("parts"))
+    parts = F.sort_array(F.collect_list(F.struct("part", "sha256"))).alias("parts")
+    return _checksums(blocks).groupBy("file_id").agg(parts)
 
 
 def build_manifest(files: DataFrame, blocks: DataFrame, *, hash_whole_files: bool) -> DataFrame:
@@ -93,7 +94,8 @@ def build_manifest(files: DataFrame, blocks: DataFrame, *, hash_whole_files: boo
         of_long_files = lookup_stored(blocks, parts.where(is_long).select("file_id"), ["file_id"], "inner", ["block"])
         checksums = checksums.union(_checksums(of_long_files.withColumn("part", F.lit(0))).drop("part"))
     files = files.join(sizes, "file_id", "left").join(parts, "file_id", "left").join(checksums, "file_id", "left")
-    files = files.withColumn("sha256", F.when(F.isnull("parts"), hashlib.sha256().hexdigest()).otherwise(F.col("sha256")))
+    of_empty_file = F.when(F.isnull("parts"), hashlib.sha256().hexdigest())
+    files = files.withColumn("sha256", F.coalesce("sha256", of_empty_file))
     files = files.fillna({"n_bytes": 0, "n_lines": 0})
     has_header = F.col("dataset_id").isin([layout.dataset_id for layout in LAYOUTS if layout.has_header])
     n_rows = F.greatest(F.col("n_lines") - has_header.cast("int"), F.lit(0))

@@ -59,16 +59,20 @@ def test_only_a_sound_and_approved_version_is_served(spark, tables, tmp_path, mo
         ],
         live_flows=[make.live(hour, hour, make.at(hours=hour)) for hour in range(4)],
         replay_messages=[make.message(1, make.body())],
-        approvals=[make.approval(n, "live_detector", v, make.at(hours=h), said) for n, (v, h, said) in enumerate(history)],
+        approvals=[
+            make.approval(n, "live_detector", version, make.at(hours=hour), decision)
+            for n, (version, hour, decision) in enumerate(history)
+        ],
     )
     with monkeypatch.context() as patch:
         patch.setattr(decisions, "RELEASE_F1", 1.1)
-        assert {row.outcome for row in release.score_approved_version(spark, data_dir, str(tmp_path)).collect()} == {"no_model"}
+        assert release.score_approved_version(spark, data_dir, str(tmp_path)).where("outcome = 'no_model'").count() == 4
     rows = sorted(release.score_approved_version(spark, data_dir, str(tmp_path)).collect())
     assert [row.model_version for row in rows] == [None, 1, 2, 1] and rows[1].p_attack == rows[3].p_attack
 
     registry = f"{tmp_path}/registry"
-    assert scoring.score_raw_records(spark, data_dir, model_dir=f"{registry}#live_detector").first().p_attack == rows[1].p_attack
+    served = scoring.score_raw_records(spark, data_dir, model_dir=f"{registry}#live_detector")
+    assert served.first().p_attack == rows[1].p_attack
     for version, when in [(2, None), (3, None), (1, make.at())]:
         with pytest.raises(ValueError, match="no approved version"):
             load_approved(spark, registry, "live_detector", version, when)

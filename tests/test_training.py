@@ -218,7 +218,8 @@ def test_retraining_scores_the_judged_flows_after_the_cutoff(spark, small_dir, t
     training.retrain_on_verdicts(spark, small_dir, str(tmp_path), cutoff=make.at(days=5))
     reports = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("retraining/*/comparison.json"))]
     assert [(each["old"]["version"], each["new"]["version"]) for each in reports] == [(1, 2), (1, 3)]
-    assert all(each["approval"] == "PendingManualApproval" and {"attack_recall", "fpr"} < set(each["new"]) for each in reports)
+    assert {each["approval"] for each in reports} == {"PendingManualApproval"}
+    assert all({"attack_recall", "fpr"} < set(each["new"]) for each in reports)
 
 
 def test_equal_records_score_equally_however_they_are_spelt(spark, tables, model_dir, tmp_path):
@@ -280,6 +281,6 @@ def test_more_noise_drifts_more(spark, medium_dir, model_dir):
     assert [each.noise_level for each in windows] == [0, *(0.1 / 4**step for step in (4, 3, 2, 1, 0))]
     shares = [each.drift_share for each in windows]
     assert shares == sorted(shares) and len(set(shares)) >= 3
-    assert windows[0].max_psi < windows[-2].max_psi < windows[-1].max_psi
+    assert 0 == windows[0].max_psi < windows[-2].max_psi < windows[-1].max_psi
     assert windows[0].overall_status == windows[1].overall_status == "STABLE" != windows[-1].overall_status
     assert windows[-1].accuracy < windows[0].accuracy

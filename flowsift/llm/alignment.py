@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
-MATCH, MISMATCH, GAP = 2, -1, -1
-
+from flowsift.llm.runs import is_among
 
-def _also_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    ordered = np.sort(others)
-    return values[ordered.take(ordered.searchsorted(values), mode="clip") == values]
+MATCH, MISMATCH, GAP = 2, -1, -1
+FIRST_BAND = 256
 
 
 def _common_start(left: np.ndarray, right: np.ndarray) -> int:
@@ -17,30 +15,36 @@ def _common_start(left: np.ndarray, right: np.ndarray) -> int:
     return int(np.append(left[:shorter] != right[:shorter], True).argmax())
 
 
-def banded_matches(left: np.ndarray, right: np.ndarray, needed: int) -> int:
-    """The most symbols that can be paired up in order, or 0 if that is fewer than ``needed``.
+def _matches_in_band(left: np.ndarray, right: np.ndarray, band: int) -> int:
+    """The most pairs of any alignment that skips at most ``band`` symbols of ``left``, the shorter side."""
+    row = np.zeros(len(right) + 1, np.int32)
+    for place, symbol in enumerate(left):
+        low, high = max(0, place - band), min(len(right), place + len(right) - len(left) + band + 1)
+        best = np.maximum(row[low + 1 : high + 1], row[low:high] + (right[low:high] == symbol))
+        np.maximum.accumulate(best, out=row[low + 1 : high + 1])
+    return int(row.max())
 
-    An alignment with ``needed`` pairs skips only so many symbols on either side, which confines it to a band
-    around the diagonal. Symbols that one side lacks, and a common start and end, are settled beforehand.
+
+def aligns(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
+    """Whether ``needed`` symbols can be paired up in order.
+
+    Such an alignment skips only so many symbols, which confines it to a band around the diagonal. Narrower bands
+    are tried first. Symbols that one side lacks, and a common start and end, are settled beforehand.
     """
-    if min(len(left), len(right)) < max(needed, 1):
-        return 0
-    left, right = _also_in(left, right), _also_in(right, left)
-    left_skips, right_skips = len(left) - needed, len(right) - needed
-    if min(left_skips, right_skips) < 0:
-        return 0
-    settled = 0
+    left, right = sorted((left[is_among(left, np.sort(right))], right[is_among(right, np.sort(left))]), key=len)
+    widest = len(left) - needed
+    if widest < 0:
+        return False
     for _ in ("start", "end"):
         common = _common_start(left, right)
-        settled, left, right = settled + common, left[common:][::-1], right[common:][::-1]
+        needed, left, right = needed - common, left[common:][::-1], right[common:][::-1]
 
-    row = np.zeros(len(right) + 1, np.int32)
-    for place, symbol in enumerate(left[: len(right) + left_skips]):
-        low, high = max(0, place - left_skips), min(len(right), place + right_skips + 1)
-        best = np.maximum(row[low + 1 : high + 1], row[low:high] + (right[low:high] == symbol))
-        np.maximum.accumulate(best, out=row[low + 1 : high + 1])
-    matches = settled + int(row.max())
-    return matches if matches >= needed else 0
+    band = min(FIRST_BAND, widest)
+    while needed > 0 and _matches_in_band(left, right, band) < needed:
+        if band == widest:
+            return False
+        band = min(8 * band, widest)
+    return True
 
 
 def _best_cell(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:

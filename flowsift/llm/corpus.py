@@ -55,21 +55,3 @@ def bounded(
         firsts = np.flatnonzero(np.diff(part, prepend=-1))
         for first, count in zip(firsts, np.diff(firsts, append=len(sizes)), strict=True):
             yield batch.slice(first, count)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths start, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-
-
-def places_within(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of consecutive runs of these lengths."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """For each row of sorted columns, the position of the first row that equals it."""
-    starts = np.arange(len(columns[0]))
-    starts[1:][np.logical_and.reduce([column[1:] == column[:-1] for column in columns])] = 0
-    return np.maximum.accumulate(starts)

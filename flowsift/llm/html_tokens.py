@@ -15,9 +15,10 @@ CONTAINERS = frozenset("article center div form main section table tbody td tr".
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe topbar".split()
 )
 _BLOCKS = (
     HEADINGS

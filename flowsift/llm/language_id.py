@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.corpus import bounded, offsets_of, texts_of, valid_text
+from flowsift.llm.corpus import bounded, texts_of, valid_text
+from flowsift.llm.runs import offsets_of
 from flowsift.llm.words import NOT_SPACE, Words, code_points, matching_points, utf8_bytes, window_hashes
 from flowsift.operators.partitioning import spread
 from flowsift.sources.tables import stage

@@ -8,8 +8,8 @@ occurrence with the lowest id and offset stays, and the others are cut out. Ther
   with the lowest hash is a unit (winnowing; Schleimer and others, 2003). That depends on the words alone, so
   every repeat of 50 words or more is found, and is cut but for at most nine words at either end.
 
-Digests are shuffled once. A batch first settles its own repeats, so a line that is in every document sends one
-row per batch to its group.
+Digests are shuffled once. A task reads its documents in rank order and settles its own frequent repeats, so a
+line that is in every document sends one row per task to its group, and a retried task sends the same rows.
 """
 
 from __future__ import annotations
@@ -17,19 +17,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, places_within, run_starts, texts_of, valid_text
+from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of, valid_text
+from flowsift.llm.runs import is_among, places_within, run_starts
 from flowsift.llm.words import NOT_SPACE, Words, scramble, window_hashes
 from flowsift.operators.partitioning import with_computed
 
 WINDOWS_PER_CHOICE = 10
 
-_LAST_RANK = (1 << 63) - 1
 _SPACE = re.compile(r"\s*")
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
@@ -59,10 +60,22 @@ def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Units:
     return windows[firsts], firsts, firsts + width - 1
 
 
-def _units_of(batch: pa.RecordBatch, min_line_bytes: int, passage_words: int | None) -> pa.RecordBatch:
-    """A batch's units. Those that repeat within it are marked, and get a digest that no other unit has."""
-    ranks = np.stack([batch["doc_id"].fill_null(_LAST_RANK), batch["text_hash"]], axis=1)
-    batch = batch.take(np.unique(ranks, axis=0, return_index=True)[1])
+def _each_document_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches without the rows that repeat the one before."""
+    last = None
+    for batch in batches:
+        keys = list(zip(*(batch[name].to_pylist() for name in DOCUMENT_KEY), strict=True))
+        yield batch.filter([before != key for before, key in pairwise([last, *keys])])
+        last = keys[-1]
+
+
+def _units_of(
+    batch: pa.RecordBatch, seen: np.ndarray, min_line_bytes: int, passage_words: int | None
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A batch's units, and the digests that repeat within it or were ``seen`` before it.
+
+    Such repeats are marked, and get digests that scatter them over all groups.
+    """
     words = Words(batch["text"], NOT_SPACE)
     hashes = words.hashes()
     kinds = [_lines(words, hashes, min_line_bytes)]
@@ -74,14 +87,16 @@ def _units_of(batch: pa.RecordBatch, min_line_bytes: int, passage_words: int | N
     rows = words.owners()[firsts]
 
     position = np.arange(len(digests))
-    repeats, first_in_text = run_starts(digests) < position, run_starts(digests, rows)
+    repeats, first_in_text = (run_starts(digests) < position) | is_among(digests, seen), run_starts(digests, rows)
+    repeated = digests[repeats]
     # Cutting a window that overlaps its own first occurrence would damage that one.
     usable = (first_in_text == position) | (firsts > lasts[first_in_text])
     starts, ends = words.character_spans(firsts, lasts)
     keys, spans = {name: batch[name].take(rows) for name in DOCUMENT_KEY}, starts << 32 | ends
     places = scramble(keys["doc_id"].fill_null(0).to_numpy()[repeats]) + spans[repeats].astype(np.uint64)
     digests[repeats] += scramble(places)
-    return pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "repeats": repeats}).filter(usable)
+    units = pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "repeats": repeats})
+    return units.filter(usable), repeated
 
 
 def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int | None = 50) -> DataFrame:
@@ -93,11 +108,15 @@ def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int
         raise ValueError(f"Passages must have at least {WINDOWS_PER_CHOICE} words.")
 
     def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_units_of(batch, min_line_bytes, passage_words) for batch in bounded(batches))
+        frequent = np.empty(0, np.uint64)
+        for batch in _each_document_once(bounded(batches)):
+            units, frequent = _units_of(batch, frequent, min_line_bytes, passage_words)
+            yield units
 
     schema = "doc_id bigint, text_hash int, span bigint, digest bigint, repeats boolean"
-    by_rank = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "span")
-    ranked = texts_of(docs).mapInArrow(hash_units, schema).withColumn("place", F.rank().over(by_rank))
+    rank = F.asc_nulls_last("doc_id"), "text_hash"
+    hashed = texts_of(docs).sortWithinPartitions(*rank).mapInArrow(hash_units, schema)
+    ranked = hashed.withColumn("place", F.rank().over(Window.partitionBy("digest").orderBy(*rank, "span")))
     later = ranked.where(F.col("repeats") | (F.col("place") > 1))
     spans = with_computed(
         later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("spans")),

@@ -26,9 +26,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.alignment import banded_matches
+from flowsift.llm.alignment import aligns
 from flowsift.llm.components import component_roots
-from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, run_starts, texts_of, without
+from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of, without
+from flowsift.llm.runs import run_starts
 from flowsift.llm.words import Words, scramble, window_hashes
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import broadcast_if_small, lookup_stored
@@ -78,7 +79,7 @@ class OrderMinHash:
 
     def linked(self, left: bytes, right: bytes) -> bool:
         one, other = self.shingles(left), self.shingles(right)
-        return banded_matches(one, other, math.ceil(self.threshold * max(len(one), len(other)) - _ROUNDING)) > 0
+        return aligns(one, other, math.ceil(self.threshold * max(len(one), len(other)) - _ROUNDING))
 
 
 def _word_sequences(texts: pa.Array) -> list[bytes]:
@@ -244,5 +245,6 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     documents = stage(near_duplicate_classes(docs, method).groupBy(*DOCUMENT_KEY, "is_duplicate").count())
     duplicate, repeated = F.col("is_duplicate"), F.col("count") > 1
     repeats, _ = join_findings(docs, documents.where(repeated & ~duplicate).select(*DOCUMENT_KEY), "left_semi")
-    singles = without(docs, documents.where(duplicate | repeated))
-    return singles.union(first_rows(repeats, ["doc_id", "text"], ["doc_id"]))
+    packed = repeats.select("doc_id", "text", F.struct("*").alias("row"))
+    once = first_rows(packed, ["doc_id", "text"], [F.to_json("row")]).select("row.*")
+    return without(docs, documents.where(duplicate | repeated)).union(once)

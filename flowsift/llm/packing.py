@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowsift.llm.byte_pairs import CHUNK_BATCH_BYTES, ChunkMemo, load_tokenizer, share_tokenizer
-from flowsift.llm.corpus import bounded, offsets_of, places_within, texts_of
+from flowsift.llm.corpus import bounded, texts_of
+from flowsift.llm.runs import offsets_of, places_within
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.partitioning import union_all
 from flowsift.sources.tables import stage
@@ -166,7 +167,7 @@ def _numbered_copies(pieces: DataFrame, block: int) -> DataFrame:
     counted = pieces.groupBy(*PIECE_COLUMNS).agg((F.count("*") - 1).alias("last"))
     blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(block))))
     copies = F.sequence("first", F.least(F.col("first") + (block - 1), F.col("last")))
-    return blocks.select(*PIECE_COLUMNS, F.explode(copies).alias("copy"))
+    return blocks.repartition(*PIECE_COLUMNS, "first").select(*PIECE_COLUMNS, F.explode(copies).alias("copy"))
 
 
 def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, exchanges: int = 3) -> DataFrame:

@@ -130,8 +130,8 @@ def write_archives(
     lines = records.mapInArrow(_members_as_lines, "line binary").select(F.col("line").cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            publish(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        if written := re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", name):
+            publish(spark, f"{folder}/{name}", f"{folder}/pages-{written[1]}-{written[2]}.warc.gz")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

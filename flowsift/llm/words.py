@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from flowsift.llm.corpus import offsets_of, places_within
+from flowsift.llm.runs import offsets_of, places_within
 
 LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
 NOT_SPACE = r"\S"

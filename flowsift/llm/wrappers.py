@@ -181,7 +181,9 @@ def _closed(element: Part) -> Part:
         if len(element.parts) < 2 * period:
             break
         element.parts = _fold_repeats(element.parts, period)
-    if element.tag == "form":
-        # Some sites put the whole page in one form.
-        element.is_furniture = not any(part.tag in ("article", "h1", "main") for part in element.walk())
+    if element.is_furniture:
+        # Some sites put the whole page in one form, forget to close a menu, or name a layout after its sidebar.
+        inside = {part.tag for part in element.walk()[1:]}
+        holds_page = "main" in inside or ("h1" in inside and (element.tag == "form" or "article" in inside))
+        element.is_furniture = not holds_page
     return element

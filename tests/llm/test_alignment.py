@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowsift.llm.alignment import GAP, MATCH, MISMATCH, banded_matches, smith_waterman
+from flowsift.llm import alignment
+from flowsift.llm.alignment import GAP, MATCH, MISMATCH, aligns, smith_waterman
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
@@ -23,8 +25,9 @@ def best_score(left, right, match, mismatch, gap):
 @given(SEQUENCES, SEQUENCES)
 def test_the_band_finds_what_the_full_table_finds(left, right):
     matches = best_score(left, right, 1, 0, 0)
-    for needed in range(1, 15):
-        assert banded_matches(left, right, needed) == (matches if matches >= needed else 0)
+    for first_band, needed in product((1, 100), range(15)):
+        with patch.object(alignment, "FIRST_BAND", first_band):
+            assert aligns(left, right, needed) == (matches >= needed)
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)

@@ -52,6 +52,7 @@ def test_mismatches_become_optional_and_repeated_groups():
         ("<p>a <span class=ad>buy <span>it</span> now</span>b <button>go</button><i hidden>x</i>c", "a b c"),
         ("<p>outside<article><header><h1>t</h1></header><p>b<div class=ad>x</div><h2>s</h2><p>c", "t\nb\ns\nc"),
         ("<form><div>m</div><main><h1>t</h1><p>body</main></form>", "t\nbody"),
+        ("<div class=left-sidebar-layout><div class=sidebar>s</div><article><h1>t</h1><p>body", "t\nbody"),
         ("</p></div><table><tr><td>a<td>b<tr><td>c</table><p unclosed='", "a\nb\nc"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
     ],

@@ -9,7 +9,7 @@ import pytest
 from flowsift.llm import language_id, queries
 from flowsift.llm.language_id import best_spans, fit_model, label_spans
 from tests.building import read_rows
-from tests.llm.texts import documents, in_order, odd_rows, prose, tuples
+from tests.llm.texts import documents, in_order, odd_rows, prose
 
 # Languages made up for the tests, each with letters of its own.
 ALPHABETS = {"front": "abcdefghijklmno", "back": "klmnopqrstuvwxyzé", "cyrillic": "абвгдежзик", "kana": "あいうえおかきく"}

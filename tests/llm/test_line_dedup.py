@@ -43,6 +43,17 @@ def test_a_passage_within_lines_stays_only_where_it_comes_first(spark):
         assert not lost if row.doc_id < 12 else set(passage[9:-9]) <= lost <= set(passage)
 
 
+def test_the_result_does_not_depend_on_where_batches_end(spark):
+    line = prose("in every document", 8)
+    rows = [(n // 3, f"{line}\n{prose(n // 3, 8)}\n{line}") for n in range(60)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        cleaned = tuples(remove_repeats(documents(spark, rows).coalesce(1)), "doc_id", "text")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert cleaned == in_order((n, f"{line}\n" * (n == 0) + prose(n, 8)) for n, _ in rows)
+
+
 def test_odd_rows_stay_and_copies_of_them_are_emptied(spark):
     line, paragraph = prose("line", 8), prose("paragraph", 8)
     changes = {

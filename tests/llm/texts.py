@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = "text_hash words lines digest bucket class_id size key host starts ends row cut kept copy _slice".split()
+CLASHING = (
+    "text_hash words lines digest bucket class_id size key host starts ends row cut kept copy place _slice".split()
+)
 
 ODD_TEXTS = [
     None,

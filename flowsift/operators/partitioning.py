@@ -19,10 +19,16 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files over all cores, ahead of costly work per row.
+    """Deal a file scan over all cores, ahead of costly work per row, if it has fewer splits than that.
 
-    Rows compress so well that one split can hold minutes of parsing. A large input is left as it is.
+    Flows compress so well that one split can hold minutes of parsing. A large input is left as it is.
     """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def spread_small_files(scan: DataFrame) -> DataFrame:
+    """``spread`` for any plan: it goes by the sizes of the files read, so no shuffle in the plan has to run."""
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SMALL_SPLIT_BYTES:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.operators.joins import broadcast_if_small
-from flowsift.operators.partitioning import spread
+from flowsift.operators.partitioning import spread_small_files
 from flowsift.sources.tables import stage
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -30,7 +30,7 @@ def valid_text(text: Column | str) -> Column:
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text_hash``, the valid ``text`` and ``more``, so that no other column can clash."""
     key = F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash")
-    return spread(docs.select(*key, valid_text("text").alias("text"), *more))
+    return spread_small_files(docs.select(*key, valid_text("text").alias("text"), *more))
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:

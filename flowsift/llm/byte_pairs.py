@@ -1,13 +1,14 @@
 """Byte-level BPE tokenizers, applied once to each distinct chunk of text.
 
-Such a tokenizer never merges across the point where white space follows a visible character, however the
-text goes on. Texts are cut there into chunks, roughly words. Most chunks repeat, so a task works each one
-out once and assembles its texts from the results.
+Such a tokenizer never merges across the point where white space follows a visible character, or a full stop or
+comma follows a letter, however the text goes on. Texts are cut there into chunks, roughly words. Most chunks
+repeat, so a task works each one out once and assembles its texts from the results.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -59,7 +60,7 @@ def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.ignore_merges)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(character.isspace() for token in added for character in token.content)
+        and not any(re.search(r"[\s.,]", token.content) for token in added)
     )
 
 
@@ -75,7 +76,9 @@ class ChunkMemo:
         """The numbers of all texts in a row, and the offsets at which the texts' numbers start and end."""
         data, text_starts = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & matching_bytes(data, _VISIBLE)[:-1]
+        before, after = data[:-1], data[1:]
+        is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & matching_bytes(data, _VISIBLE)[:-1]
+        is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         numbers = self._look_up(as_strings(data, cuts))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import compress, pairwise
 from operator import sub
 
 import ahocorasick
@@ -30,6 +30,10 @@ from flowsift.llm.corpus import bounded, texts_of
 
 REMEMBERED_PAIRS = 1 << 18
 
+# Most chunks look like this. They are a single pre-token, so the tokenizer need not be asked to split them.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_STARTS_CHARACTER = bytes(byte & 0xC0 != 0x80 for byte in range(256))
+
 
 class PrefixCounter:
     """Says by how much each further character of a text changes the token count."""
@@ -39,6 +43,8 @@ class PrefixCounter:
         self._specials = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        self._plain_words = not any(map(_PLAIN_WORD.fullmatch, self._specials))
+        self._spellings = [self._split(chr(point))[0][0] for point in range(256)]
         self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
         self._vocabulary = ahocorasick.Automaton()
         for token in tokenizer.get_vocab(with_added_tokens=False):
@@ -50,29 +56,28 @@ class PrefixCounter:
         tokens = self._model.tokenize(left + right)
         return len(tokens) == 1 + bool(left) and tokens[-1].value == right
 
-    def _byte_counts(self, piece: str) -> list[int]:
-        """The token count of each prefix of a pre-token, which is spelt with one symbol per byte."""
+    def _counts(self, piece: str, symbols: str) -> list[int]:
+        """The token count of each prefix of a pre-token, which ``symbols`` spells with one letter per byte."""
         last_tokens, counts, solved, may_follow = [""], [0], 0, self._may_follow
-        for position, token in self._vocabulary.iter(piece):
+        for position, token in self._vocabulary.iter(symbols):
             if position == solved:
                 start = position + 1 - len(token)
                 if may_follow(last_tokens[start], token):
                     last_tokens.append(token)
                     counts.append(counts[start] + 1)
                     solved += 1
-        return counts
+        if len(symbols) == len(piece):
+            return counts
+        return [*compress(counts, piece.encode().translate(_STARTS_CHARACTER)), counts[-1]]
 
     def _pieces(self, text: str) -> Iterator[tuple[str, list[int]]]:
-        """Each pre-token or special string, with the token count of each of its prefixes in characters."""
+        """Each pre-token or special string, with the token count of each of its prefixes."""
         for part in self._around_specials(text):
             if part in self._specials:
                 yield part, [0] * len(part) + [1]
-                continue
-            for symbols, (start, end) in self._split(part):
-                piece, counts = part[start:end], self._byte_counts(symbols)
-                if len(symbols) > len(piece):
-                    counts = [counts[size] for size in accumulate(map(len, map(str.encode, piece)), initial=0)]
-                yield piece, counts
+            else:
+                for symbols, (start, end) in self._split(part):
+                    yield part[start:end], self._counts(part[start:end], symbols)
 
     def _unsettled(self, previous: str, piece: str) -> int:
         """Up to how many characters into a piece the text splits differently if it ends there."""
@@ -81,6 +86,9 @@ class PrefixCounter:
         return int(previous.isspace() and piece[0].isspace())
 
     def steps(self, text: str) -> list[int]:
+        if self._plain_words and _PLAIN_WORD.fullmatch(text):
+            counts = self._counts(text, text.translate(self._spellings))
+            return list(map(sub, counts[1:], counts))
         steps: list[int] = []
         previous, previous_count, excess = "", 0, 0
         for piece, counts in self._pieces(text):

@@ -20,7 +20,7 @@ from flowsift.llm.token_counts import (
 from tests.building import read_rows
 from tests.llm.texts import ODD_TEXTS, documents, in_order, odd_rows, tuples
 
-FRAGMENTS = [*" \n\t  '.-=0a<é日👧\x1c", " ", "\n", "aaaa", "the", "ing", "'ll", "'re", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  '.,-=0a<é日👧\x1c", " ", "\n", "aaaa", "the", "ing", "'ll", "'re", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -18,13 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from flowsift.llm.words import as_strings, matching_bytes, utf8_bytes
+from flowsift.llm.runs import is_among
+from flowsift.llm.words import as_strings, matching_bytes, span_hashes, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
-MEMO_BYTES = 48 << 20
-# Every batch rehashes the memo, so batches are larger here than elsewhere.
-CHUNK_BATCH_BYTES = 6 << 20
+MEMO_BYTES = 24 << 20
 
 _VISIBLE = r"[\p{L}\p{M}\p{N}\p{P}\p{S}]"
 
@@ -65,11 +64,11 @@ def _splits_into_chunks(tokenizer: Tokenizer) -> bool:
 
 
 class ChunkMemo:
-    """Maps texts to numbers chunk by chunk, and remembers up to ``MEMO_BYTES`` of chunks with their numbers."""
+    """Maps texts to numbers chunk by chunk, and remembers up to ``MEMO_BYTES`` of results by 64-bit hash."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.LargeListArray]) -> None:
         self._compute = compute
-        self._chunks = pa.array([], pa.large_string())
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._numbers = pa.array([], pa.large_list(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,16 +80,24 @@ class ChunkMemo:
         is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        numbers = self._look_up(as_strings(data, cuts))
+        coded = as_strings(data, cuts).dictionary_encode()
+        numbers = self._look_up(coded.dictionary).take(coded.indices)
         return numbers.values.to_numpy(), numbers.offsets.to_numpy()[np.searchsorted(cuts, text_starts)]
 
     def _look_up(self, chunks: pa.Array) -> pa.LargeListArray:
-        while self._chunks.nbytes + self._numbers.nbytes > MEMO_BYTES:
+        """The numbers of distinct chunks. ``_hashes`` is sorted, and ``_rows`` says where each one's numbers are."""
+        while self._hashes.nbytes + self._rows.nbytes + self._numbers.nbytes > MEMO_BYTES:
             # The chunks that came first are mostly the frequent ones.
-            half = len(self._chunks) // 2
-            self._chunks, self._numbers = self._chunks[:half], self._numbers[:half]
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        self._numbers = pa.concat_arrays([self._numbers, self._compute(self._chunks[known:])])
-        return self._numbers.take(coded.indices[known:])
+            self._numbers = self._numbers[: len(self._numbers) // 2]
+            kept = self._rows < len(self._numbers)
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+        data, offsets = utf8_bytes(chunks)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        hashes, chunk_of_hash, hash_of_chunk = np.unique(hashes, return_index=True, return_inverse=True)
+        is_new = ~is_among(hashes, self._hashes)
+        places = self._hashes.searchsorted(hashes[is_new])
+        self._hashes = np.insert(self._hashes, places, hashes[is_new])
+        self._rows = np.insert(self._rows, places, len(self._numbers) + np.arange(len(places)))
+        self._numbers = pa.concat_arrays([self._numbers, self._compute(chunks.take(chunk_of_hash[is_new]))])
+        return self._numbers.take(self._rows[self._hashes.searchsorted(hashes)][hash_of_chunk])

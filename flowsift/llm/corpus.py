@@ -19,7 +19,8 @@ from flowsift.operators.partitioning import spread_small_files
 from flowsift.sources.tables import stage
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def valid_text(text: Column | str) -> Column:
@@ -27,10 +28,22 @@ def valid_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def for_tasks(rows: DataFrame) -> DataFrame:
+    """Make rows of long texts ready for costly work in tasks.
+
+    Spark hands Python up to 64 MiB at a time, of which JVM and worker each keep several copies outside the heap.
+    Unless the session has a limit of its own, it gets a lower one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, str(BATCH_BYTES))
+    return spread_small_files(rows)
+
+
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text_hash``, the valid ``text`` and ``more``, so that no other column can clash."""
     key = F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash")
-    return spread_small_files(docs.select(*key, valid_text("text").alias("text"), *more))
+    return for_tasks(docs.select(*key, valid_text("text").alias("text"), *more))
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
@@ -48,10 +61,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` bytes of ``column`` plus one row."""
+    """Cut batches so that each holds at most ``limit`` bytes of ``column`` plus one row.
+
+    Workers outlive their tasks, and Arrow's own allocator would hold on to its peak. So Arrow is made to share
+    the system's allocator with NumPy, and free memory is handed back at the end.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         part = (np.cumsum(sizes) - sizes) // limit
         firsts = np.flatnonzero(np.diff(part, prepend=-1))
         for first, count in zip(firsts, np.diff(firsts, append=len(sizes)), strict=True):
             yield batch.slice(first, count)
+    pa.system_memory_pool().release_unused()

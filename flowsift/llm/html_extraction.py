@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.corpus import bounded, valid_text
+from flowsift.llm.corpus import bounded, for_tasks, valid_text
 from flowsift.llm.html_tokens import CONTAINERS, HEADINGS
 from flowsift.llm.wrappers import SLOT, Part, page_expression
 from flowsift.operators.joins import lookup_stored
-from flowsift.operators.partitioning import spread_small_files
 from flowsift.sources.tables import stage
 
 HOSTS_IN_MEMORY = 256
@@ -37,7 +36,7 @@ _WRAPPERS = "host string, wrapper string"
 def _pages_by_host(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(valid_text("url"), _HOST, 1)).alias("host")
     page_id, html = F.col("page_id").cast("bigint"), valid_text("html").alias("html")
-    return spread_small_files(pages.select(page_id, "url", host, html))
+    return for_tasks(pages.select(page_id, "url", host, html))
 
 
 def _pairs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:

@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.corpus import bounded, texts_of, valid_text
+from flowsift.llm.corpus import bounded, for_tasks, texts_of, valid_text
 from flowsift.llm.runs import offsets_of
 from flowsift.llm.words import NOT_SPACE, Words, code_points, matching_points, utf8_bytes, window_hashes
-from flowsift.operators.partitioning import spread_small_files
 from flowsift.sources.tables import stage
 
 UNDETERMINED = "und"
@@ -131,7 +130,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fit_model(labelled: DataFrame) -> LanguageModel:
     """Count over the whole ``text`` of all rows with a ``lang``. A language without letters is not learnt."""
-    rows = spread_small_files(labelled.select("lang", valid_text("text").alias("text")).dropna())
+    rows = for_tasks(labelled.select("lang", valid_text("text").alias("text")).dropna())
     partial = rows.mapInArrow(_count_features, "lang string, feature bigint, n bigint")
     totals = stage(partial.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))

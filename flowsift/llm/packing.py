@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowsift.llm.byte_pairs import CHUNK_BATCH_BYTES, ChunkMemo, load_tokenizer, share_tokenizer
+from flowsift.llm.byte_pairs import ChunkMemo, load_tokenizer, share_tokenizer
 from flowsift.llm.corpus import bounded, texts_of
 from flowsift.llm.runs import offsets_of, places_within
 from flowsift.operators.dedup import first_rows
@@ -36,9 +36,8 @@ _CHUNKS_PER_CALL = 512
 
 
 def _chunk_encoder(tokenizer: Tokenizer) -> ChunkMemo:
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    token_bytes = np.fromiter(map(len, spellings), np.int64)
     for token_id, token in tokenizer.get_added_tokens_decoder().items():
         token_bytes[token_id] = len(token.content.encode())
 
@@ -69,7 +68,7 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _chunk_encoder(load_tokenizer(definition.value))
-        for batch in bounded(batches, limit=CHUNK_BATCH_BYTES):
+        for batch in bounded(batches):
             ids, offsets = encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False), np.diff(offsets) + 1
             n_pieces = -(-sizes // capacity)

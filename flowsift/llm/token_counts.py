@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flowsift.llm.byte_pairs import CHUNK_BATCH_BYTES, ChunkMemo, load_tokenizer, share_tokenizer
+from flowsift.llm.byte_pairs import ChunkMemo, load_tokenizer, share_tokenizer
 from flowsift.llm.corpus import bounded, texts_of
 
 REMEMBERED_PAIRS = 1 << 18
@@ -104,7 +104,7 @@ def _tables(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[tupl
     """Each batch with, per text, the token counts of its first 0, 1, 2, ... characters."""
     counter = PrefixCounter(load_tokenizer(definition))
     steps_of = ChunkMemo(lambda chunks: pa.array(map(counter.steps, chunks.to_pylist()), pa.large_list(pa.int32())))
-    for batch in bounded(batches, limit=CHUNK_BATCH_BYTES):
+    for batch in bounded(batches):
         steps, offsets = steps_of(batch["text"])
         totals = np.zeros(len(steps) + 1, np.int32)
         np.cumsum(steps, out=totals[1:])

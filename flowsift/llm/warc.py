@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm.corpus import bounded
-from flowsift.operators.partitioning import spread_small_files, union_all
+from flowsift.llm.corpus import bounded, for_tasks
+from flowsift.operators.partitioning import union_all
 from flowsift.storage import list_names, publish, qualified
 
 RECORDS_PER_FILE = 20_000
@@ -126,7 +126,7 @@ def write_archives(
     A null page is empty, a null URL is ``about:blank``, repeated rows are all stored, other columns are ignored.
     """
     spark = pages.sparkSession
-    rows = spread_small_files(pages.select("page_id", "url", "html"))
+    rows = for_tasks(pages.select("page_id", "url", "html"))
     records = rows.select(_resource_record(captured_at).alias("record"))
     lines = records.mapInArrow(_members_as_lines, "line binary").select(F.col("line").cast("string"))
     lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")

@@ -42,6 +42,23 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return scramble(windows)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eight_bytes_at, lengths = np.ndarray(len(data), "<u8", padded, strides=(1,)), ends - starts
+
+    def block(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[first] << (8 * np.maximum(first + 8 - end, 0)).astype(np.uint64)
+
+    hashes = scramble(block(starts, ends)) + lengths.astype(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    n_blocks = (lengths[long] - 1) // 8
+    span, place = np.repeat(long, n_blocks), places_within(n_blocks) + 1
+    later = scramble(block(starts[span] + 8 * place, ends[span]) ^ scramble(place))
+    hashes[long] += np.add.reduceat(later, offsets_of(n_blocks)[:-1])
+    return hashes
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets at which the texts start and the last one ends."""
     texts = texts.cast(pa.large_binary())
@@ -106,20 +123,7 @@ class Words:
         return as_strings(self.data[self._inside], offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-
-        def block(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return eight_bytes_at[starts] << (8 * np.maximum(starts + 8 - ends, 0)).astype(np.uint64)
-
-        hashes = scramble(block(self.starts, self.ends))
-        long = np.flatnonzero(self.ends - self.starts > 8)
-        n_blocks = (self.ends[long] - self.starts[long] - 1) // 8
-        word, place = np.repeat(long, n_blocks), places_within(n_blocks) + 1
-        later = scramble(block(self.starts[word] + 8 * place, self.ends[word]) ^ scramble(place))
-        hashes[long] += np.add.reduceat(later, offsets_of(n_blocks)[:-1])
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends)
 
     def fits(self, width: int) -> np.ndarray:
         """For every ``width`` consecutive words, whether they lie in one text."""

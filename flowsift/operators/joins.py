@@ -1,4 +1,4 @@
-"""A many-to-one join that withstands hot keys."""
+"""Joins that measure their smaller side first, withstand hot keys, and leave wide rows in place where they can."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from flowsift.operators.partitioning import shuffle_width
+from flowsift.operators.screens import blocks_for, screen
 from flowsift.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flowsift.broadcastBytes"
@@ -42,9 +43,35 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _is_small(table) else table
 
 
+def join_wide(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join wide ``rows`` ('inner', 'left', 'left_semi' or 'left_anti') with a stored table about some of them.
+
+    A small table is broadcast. Of a larger one, a Bloom filter of at most the same size is broadcast, and only
+    the rows that pass it are shuffled; 'left' and 'left_anti' then read ``rows`` twice. With the default limit
+    that serves 134 million keys. Beyond, all rows are shuffled. The result is the same in each case.
+    """
+    n_rows, n_bytes = _measure(table)
+    limit = _broadcast_limit(table)
+    if n_bytes <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if not (n_blocks := blocks_for(n_rows, limit)):
+        return rows.join(table, list(keys), how)
+    possible, unmatched = screen(rows, table, keys, n_rows, n_blocks)
+    joined = possible.join(table, list(keys), how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes(table))).first()
+    return n_rows, n_bytes or 0
+
+
 def _is_small(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= limit
+    return _measure(table)[1] <= _broadcast_limit(table)
 
 
 def row_bytes(table: DataFrame) -> Column:

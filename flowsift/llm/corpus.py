@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.operators.joins import broadcast_if_small
+from flowsift.operators.joins import join_wide
 from flowsift.operators.partitioning import spread_small_files
 from flowsift.sources.tables import stage
 
@@ -46,16 +46,20 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return for_tasks(docs.select(*key, valid_text("text").alias("text"), *more))
 
 
-def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
-    """Store findings about single documents and join them to ``docs``. Returns the join and the stored side."""
-    stored = broadcast_if_small(stage(findings))
-    same = docs["doc_id"].eqNullSafe(stored["doc_id"]) & (F.hash(docs["text"]) == stored["text_hash"])
-    return docs.join(stored, same, how), stored
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Store findings about single documents, and join them to ``docs`` without moving texts that have none.
+
+    Gives the key as the struct ``document``, all columns of ``docs`` as the struct ``row``, and the findings.
+    """
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("text_hash"))
+    rows = docs.select(key.alias("document"), F.struct("*").alias("row"))
+    stored = stage(findings).withColumn("document", F.struct(*DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
+    return join_wide(rows, stored, ["document"], how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are not among the ``rejected`` documents."""
-    return join_findings(docs, rejected.select(*DOCUMENT_KEY).distinct(), "left_anti")[0]
+    return join_findings(docs, rejected.select(*DOCUMENT_KEY).distinct(), "left_anti").select("row.*")
 
 
 def bounded(

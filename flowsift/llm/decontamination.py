@@ -143,13 +143,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     pairs = seeded.groupBy(*DOCUMENT_KEY, "item").agg(F.sort_array(F.collect_set("position")).alias("positions"))
     with_items = lookup_stored(pairs, items.drop("seeds"), ["item"], "inner", DOCUMENT_KEY)
     candidates = F.collect_list(F.struct("item_id", "words", "positions")).alias("candidates")
-    suspects, found = join_findings(docs, with_items.groupBy(*DOCUMENT_KEY).agg(candidates), "inner")
+    suspects = join_findings(docs, with_items.groupBy(*DOCUMENT_KEY).agg(candidates), "inner")
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_align_batch(batch, rules) for batch in bounded(batches))
 
     schema = "doc_id bigint, text_hash int, item_id bigint, score bigint, similarity double, start bigint, end bigint"
-    return suspects.select(found["*"], valid_text(docs["text"]).alias("text")).mapInArrow(align, schema)
+    return suspects.select("document.*", "candidates", valid_text("row.text").alias("text")).mapInArrow(align, schema)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -165,10 +165,10 @@ def remove_repeats(docs: DataFrame, min_line_bytes: int = 20, passage_words: int
     of their text. Rows equal in both are one document and get the same result. A column ``removed`` is
     replaced and all others are carried along. No rows give no rows.
     """
-    joined, spans = join_findings(docs, repeated_spans(docs, min_line_bytes, passage_words), "left")
-    touched = F.when(spans["starts"].isNotNull(), valid_text(docs["text"]))
-    cut = F.arrow_udf(_cut_batch, f"text string, removed {_SPANS}")(touched, spans["starts"], spans["ends"])
-    both = joined.select(F.struct(docs["*"]).alias("row"), cut.alias("cut"))
+    joined = join_findings(docs, repeated_spans(docs, min_line_bytes, passage_words), "left")
+    touched = F.when(F.col("starts").isNotNull(), valid_text("row.text"))
+    cut = F.arrow_udf(_cut_batch, f"text string, removed {_SPANS}")(touched, "starts", "ends")
+    both = joined.select("row", cut.alias("cut"))
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     row = row.withField("removed", F.coalesce("cut.removed", F.array().cast(_SPANS)))
     return both.select(row.alias("row")).select("row.*")

@@ -32,7 +32,7 @@ from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of,
 from flowsift.llm.runs import run_starts
 from flowsift.llm.words import Words, scramble, window_hashes
 from flowsift.operators.dedup import first_rows
-from flowsift.operators.joins import broadcast_if_small, lookup_stored
+from flowsift.operators.joins import broadcast_if_small, join_wide, lookup_stored
 from flowsift.sources.tables import stage
 
 _RANKS_AT_ONCE = 1 << 22
@@ -111,7 +111,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _among(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(stored.select("doc_id")), "doc_id", "left_semi")
+    return join_wide(rows, stored.select("doc_id"), ["doc_id"], "left_semi")
 
 
 def _words_of(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -244,7 +244,6 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     """The document with the lowest id of each class, with all its columns, and once only if its row repeats."""
     documents = stage(near_duplicate_classes(docs, method).groupBy(*DOCUMENT_KEY, "is_duplicate").count())
     duplicate, repeated = F.col("is_duplicate"), F.col("count") > 1
-    repeats, _ = join_findings(docs, documents.where(repeated & ~duplicate).select(*DOCUMENT_KEY), "left_semi")
-    packed = repeats.select("doc_id", "text", F.struct("*").alias("row"))
-    once = first_rows(packed, ["doc_id", "text"], [F.to_json("row")]).select("row.*")
+    repeats = join_findings(docs, documents.where(repeated & ~duplicate).select(*DOCUMENT_KEY), "left_semi")
+    once = first_rows(repeats, ["document", "row.text"], [F.to_json("row")]).select("row.*")
     return without(docs, documents.where(duplicate | repeated)).union(once)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from flowsift.llm.runs import is_among
@@ -25,26 +27,35 @@ def _matches_in_band(left: np.ndarray, right: np.ndarray, band: int) -> int:
     return int(row.max())
 
 
-def aligns(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
-    """Whether ``needed`` symbols can be paired up in order.
+def _matches_in_widening_bands(left: np.ndarray, right: np.ndarray, needed: int) -> Iterator[int]:
+    """The pairs of ever better alignments. The last is the best of all, if that has at least ``needed`` pairs.
 
     Such an alignment skips only so many symbols, which confines it to a band around the diagonal. Narrower bands
     are tried first. Symbols that one side lacks, and a common start and end, are settled beforehand.
     """
     left, right = sorted((left[is_among(left, np.sort(right))], right[is_among(right, np.sort(left))]), key=len)
-    widest = len(left) - needed
-    if widest < 0:
-        return False
+    widest, settled = len(left) - needed, 0
     for _ in ("start", "end"):
         common = _common_start(left, right)
-        needed, left, right = needed - common, left[common:][::-1], right[common:][::-1]
-
-    band = min(FIRST_BAND, widest)
-    while needed > 0 and _matches_in_band(left, right, band) < needed:
-        if band == widest:
-            return False
-        band = min(8 * band, widest)
-    return True
+        settled, left, right = settled + common, left[common:][::-1], right[common:][::-1]
+    yield settled
+
+    band = -1
+    while band < widest:
+        band = min(max(8 * band, FIRST_BAND), widest)
+        found = _matches_in_band(left, right, band)
+        widest = min(widest, len(left) - found)
+        yield settled + found
+
+
+def aligns(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
+    """Whether ``needed`` symbols can be paired up in order."""
+    return any(found >= needed for found in _matches_in_widening_bands(left, right, needed))
+
+
+def most_matches(left: np.ndarray, right: np.ndarray, at_least: int) -> int:
+    """How many symbols can be paired up in order. If that is below ``at_least``, the answer may be too low."""
+    return max(_matches_in_widening_bands(left, right, at_least))
 
 
 def _best_cell(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:

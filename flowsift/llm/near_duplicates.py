@@ -11,7 +11,10 @@ and no link within a bucket is lost:
 2. Every member of a bucket is aligned with the bucket's most central text. That settles groups of near copies.
 3. The texts of buckets that still hold several classes go through an exact prefix filter (Xiao and others, 2008):
    two texts can only be linked if the rarest fifths of their shingles meet. Texts that merely share boilerplate,
-   or lie just outside a group of copies, fail that test and are never paired. The others are aligned.
+   or lie just outside a group of copies, fail that test and are never paired.
+4. A text that passes is aligned with one pivot of the other class, not with its members. By the triangle inequality
+   that usually decides for the whole class, even if it holds the same shingles in another order. Only members that
+   differ from their pivot by enough to close the gap are aligned themselves.
 """
 
 from __future__ import annotations
@@ -26,14 +29,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.alignment import aligns
+from flowsift.llm.alignment import aligns, most_matches
 from flowsift.llm.components import component_roots
 from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of, without
-from flowsift.llm.runs import run_starts
+from flowsift.llm.runs import is_among, run_starts
 from flowsift.llm.words import Words, scramble, window_hashes
 from flowsift.operators.dedup import first_rows
 from flowsift.operators.joins import broadcast_if_small, join_wide, lookup_stored
-from flowsift.sources.tables import stage
+from flowsift.sources.tables import no_rows, stage
 
 _RANKS_AT_ONCE = 1 << 22
 _ROUNDING = 1e-9
@@ -77,9 +80,13 @@ class OrderMinHash:
         ]
         return (window_hashes(labels[np.concatenate(places).ravel()], minima)[::minima] + factors).view(np.int64)
 
+    def needed(self, *lengths: int) -> int:
+        """How many pairs of shingles link texts of these lengths."""
+        return math.ceil(self.threshold * max(lengths) - _ROUNDING)
+
     def linked(self, left: bytes, right: bytes) -> bool:
         one, other = self.shingles(left), self.shingles(right)
-        return aligns(one, other, math.ceil(self.threshold * max(len(one), len(other)) - _ROUNDING))
+        return aligns(one, other, self.needed(len(one), len(other)))
 
 
 def _word_sequences(texts: pa.Array) -> list[bytes]:
@@ -127,19 +134,28 @@ def _reaches(part: Column, whole: Column, method: OrderMinHash) -> Column:
     return part >= method.threshold * whole - _ROUNDING
 
 
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the ``words`` of ``doc_id`` and the ``partner_words`` to stored pairs. A partner may be in any number."""
+    words = words.select("doc_id", "words")
+    of_partners = _among(words, pairs.select(F.col("partner").alias("doc_id"))).toDF("partner", "partner_words")
+    with_words = _among(words, pairs).join(pairs.hint("merge"), "doc_id")
+    return lookup_stored(with_words, stage(of_partners), ["partner"], "inner", ["doc_id"])
+
+
+def _shingle_pairs(batch: pa.RecordBatch, method: OrderMinHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return zip(*(map(method.shingles, batch[side].to_pylist()) for side in ("words", "partner_words")), strict=True)
+
+
 def _verified(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``partner`` that are linked. A partner may be in any number of pairs."""
+    """Those pairs of ``doc_id`` and ``partner`` that are linked."""
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
             linked = map(method.linked, batch["words"].to_pylist(), batch["partner_words"].to_pylist())
             yield batch.select(["doc_id", "partner"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs, words = stage(pairs.select("doc_id", "partner").distinct()), words.select("doc_id", "words")
-    of_partners = _among(words, pairs.select(F.col("partner").alias("doc_id"))).toDF("partner", "partner_words")
-    with_words = _among(words, pairs).join(pairs.hint("merge"), "doc_id")
-    both = lookup_stored(with_words, stage(of_partners), ["partner"], "inner", ["doc_id"])
-    return both.mapInArrow(align, "doc_id bigint, partner bigint")
+    distinct = stage(pairs.select("doc_id", "partner").distinct())
+    return _with_words(distinct, words).mapInArrow(align, "doc_id bigint, partner bigint")
 
 
 def _entries(members: DataFrame) -> DataFrame:
@@ -170,11 +186,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup_stored(entries, buckets, ["bucket"], "inner", ["doc_id"]).select("doc_id", "class_id").distinct()
 
 
-def _rarest_shingles(classed: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each text's shingles that can be the rarest one which it shares with a linked text of another class.
-
-    Such a link has at most ``reach`` common shingles: this one, and those of the text that are more frequent.
-    """
+def _shared_shingles(classed: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The texts that share enough shingles with other classes for a link, and those ``ranked`` from common to rare."""
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
@@ -190,28 +203,105 @@ def _rarest_shingles(classed: DataFrame, method: OrderMinHash) -> DataFrame:
     shared = lookup_stored(shingles, counted.drop("shared"), ["shingle"], "inner", ["doc_id"])
 
     by_text = shared.groupBy(*text).agg(F.sort_array(F.collect_set(F.struct("uses", "shingle")), False).alias("ranked"))
-    ranked = by_text.select(*text, F.posexplode("ranked.shingle").alias("place", "shingle"))
-    reach = F.col("place") + 1
-    return ranked.where(_reaches(reach, F.col("n_shingles"), method)).select("shingle", *text, reach.alias("reach"))
+    enough = by_text.where(_reaches(F.size("ranked"), F.col("n_shingles"), method))
+    return enough.withColumn("ranked", F.col("ranked.shingle"))
+
+
+def _around_pivots(shared: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Add ``class_size``, the class's ``pivot``, and as ``slack`` how many shared shingles the pivot leaves unpaired.
+
+    A text of another class pairs at most ``slack`` more shingles with this text than with the pivot.
+    """
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "words"):
+            slacks = []
+            for (own, pivot), ranked in zip(_shingle_pairs(batch, method), batch["ranked"], strict=True):
+                own = own[is_among(own, np.sort(ranked.values.to_numpy().view(np.uint64)))]
+                slacks.append(len(own) - most_matches(own, pivot, len(own) // 2))
+            yield batch.select(columns).append_column("slack", pa.array(slacks, pa.int32()))
+
+    fullest = F.max_by("doc_id", F.struct(F.size("ranked"), "doc_id")).alias("partner")
+    pivots = stage(shared.groupBy("class_id").agg(fullest, F.count("*").alias("class_size")))
+    paired = lookup_stored(shared, pivots, ["class_id"], "inner", ["doc_id"])
+    columns, schema = paired.columns, f"{paired.schema.toDDL()}, slack int"
+    return _with_words(paired, words).mapInArrow(measure, schema).withColumnRenamed("partner", "pivot")
+
+
+def _rarest_shingles(shared: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each text's shingles that can be the rarest one which it shares with a linked text of another class.
+
+    Such a link has at most ``reach`` common shingles: this one, and those of the text that are more frequent.
+    """
+    listed = shared.select("*", F.posexplode("ranked").alias("place", "shingle")).drop("ranked")
+    reaching = listed.withColumn("reach", F.col("place") + 1).drop("place")
+    return reaching.where(_reaches(F.col("reach"), F.col("n_shingles"), method))
+
+
+def _may_link(method: OrderMinHash, *more_bounds: Column) -> Column:
+    most = F.least("reach", "other_reach", *more_bounds)
+    return _reaches(most, F.greatest("n_shingles", "other_shingles"), method)
+
+
+def _meetings(rarest: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Texts with the larger classes that they meet on a rare shingle. Members of equal slack count as one there."""
+    standing = F.struct("class_size", "class_id")
+    cohorts = rarest.groupBy("shingle", standing.alias("standing"), "pivot", "slack")
+    cohorts = stage(cohorts.agg(F.max("reach").alias("other_reach"), F.min("n_shingles").alias("other_shingles")))
+    leaders = stage(cohorts.groupBy("shingle").agg(F.max("standing").alias("leading")))
+    entries = lookup_stored(rarest.drop("pivot", "slack"), leaders, ["shingle"], "inner", ["doc_id"])
+    met = lookup_stored(entries.where(standing < F.col("leading")), cohorts, ["shingle"], "inner", ["doc_id"])
+    met = met.where((standing < F.col("standing")) & _may_link(method))
+    return met.withColumn("other_class", F.col("standing.class_id")).drop("class_size", "leading", "standing")
+
+
+def _against_pivots(meetings: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The texts that are ``linked`` with the pivot of an ``other_class``, or whose ``n_matches`` leave that open."""
+
+    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "words"):
+            outcomes = []
+            for (own, pivot), slack in zip(_shingle_pairs(batch, method), batch["slack"].to_pylist(), strict=True):
+                least = method.needed(len(own)) - slack
+                outcomes.append((most_matches(own, pivot, least), least, method.needed(len(own), len(pivot))))
+            found, least, needed = np.array(outcomes, np.int64).T
+            pairs = {name: batch[name] for name in pair}
+            yield pa.record_batch(pairs | {"n_matches": found, "linked": found >= needed}).filter(found >= least)
+
+    pair = "doc_id", "class_id", "other_class"
+    probes = stage(meetings.groupBy(*pair, F.col("pivot").alias("partner")).agg(F.max("slack").alias("slack")))
+    schema = "doc_id bigint, class_id bigint, other_class bigint, n_matches bigint, linked boolean"
+    return _with_words(probes, words).mapInArrow(align, schema)
+
+
+def _member_pairs(meetings: DataFrame, still_open: DataFrame, rarest: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The texts that are ``still_open``, each as the ``partner`` of the members that no bound rules out."""
+    may_link = _may_link(method, F.col("n_matches") + F.col("slack"))
+    met = lookup_stored(meetings, still_open, ["doc_id", "class_id", "other_class"], "inner", ["shingle"])
+    met = met.where(may_link).select("shingle", "other_class", "slack", "n_matches", "doc_id", "reach", "n_shingles")
+    callers = met.toDF("shingle", "class_id", "slack", "n_matches", "partner", "other_reach", "other_shingles")
+    return lookup_stored(rarest, stage(callers), ["shingle", "class_id", "slack"], "inner", ["doc_id"]).where(may_link)
 
 
 def _links_between_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Step 3. Texts of the class that leads on a shingle are never paired with each other."""
+    """Steps 3 and 4: pairs of classes that hold linked texts."""
     classes = broadcast_if_small(stage(_unsettled(members)))
-    rarest = stage(_rarest_shingles(words.join(classes, "doc_id"), method))
-    leaders = rarest.groupBy("shingle", "class_id").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "class_id"))["class_id"].alias("leading")
-    )
-    entries = lookup_stored(rarest, stage(leaders), ["shingle"], "inner", ["doc_id"])
-    leads = F.col("class_id") == F.col("leading")
-    outsiders = entries.where(~leads).select("shingle", F.struct(*rarest.columns[1:]).alias("other"))
-    met = lookup_stored(entries, stage(outsiders), ["shingle"], "inner", ["doc_id"])
-
-    in_reach = _reaches(F.least("reach", "other.reach"), F.greatest("n_shingles", "other.n_shingles"), method)
-    pairs = met.where(in_reach & (leads | (F.col("class_id") < F.col("other.class_id"))))
-    links = _verified(pairs.withColumn("partner", F.col("other.doc_id")), words, method)
-    classed = links.join(classes, "doc_id").join(classes.toDF("partner", "other_class"), "partner")
-    return classed.select("class_id", "other_class")
+    shared = stage(_shared_shingles(words.join(classes, "doc_id"), method))
+    if shared.isEmpty():
+        return no_rows(members.sparkSession, "class_id bigint, other_class bigint")
+    rarest = stage(_rarest_shingles(_around_pivots(shared, words, method), method))
+    meetings = _meetings(rarest, method)
+    outcomes = stage(_against_pivots(meetings, words, method))
+
+    class_pair = ["class_id", "other_class"]
+    verdicts = stage(outcomes.groupBy(*class_pair).agg(F.bool_or("linked").alias("linked")))
+    links, undecided = (verdicts.where(F.col("linked") == value).select(*class_pair) for value in (True, False))
+    if undecided.isEmpty():
+        return links
+    still_open = stage(lookup_stored(outcomes.drop("linked"), undecided, class_pair, "inner", ["doc_id"]))
+    more = _verified(_member_pairs(meetings, still_open, rarest, method), words, method)
+    classed = more.join(classes, "doc_id").join(classes.toDF("partner", "other_class"), "partner")
+    return links.union(classed.select(*class_pair))
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:

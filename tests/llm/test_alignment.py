@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowsift.llm import alignment
-from flowsift.llm.alignment import GAP, MATCH, MISMATCH, aligns, smith_waterman
+from flowsift.llm.alignment import GAP, MATCH, MISMATCH, aligns, most_matches, smith_waterman
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
@@ -28,6 +28,8 @@ def test_the_band_finds_what_the_full_table_finds(left, right):
     for first_band, needed in product((1, 100), range(15)):
         with patch.object(alignment, "FIRST_BAND", first_band):
             assert aligns(left, right, needed) == (matches >= needed)
+            found = most_matches(left, right, needed)
+            assert found == matches if matches >= needed else found <= matches
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)

@@ -2,11 +2,11 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 
-from flowsift.llm import queries
+from flowsift.llm import near_duplicates, queries
 from flowsift.llm.components import component_roots
 from flowsift.llm.near_duplicates import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.building import read_rows
@@ -53,6 +53,42 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, without_broadcasts):
     assert dict(tuples(classes, "doc_id", "class_id")) == classes_of_all_pairs(texts)
 
 
+def with_blocks_swapped(text, swaps):
+    """The text with blocks of 15 words changing places with the block after them."""
+    blocks = list(map(" ".join, batched(text.split(), 15)))
+    for place in swaps:
+        blocks[place : place + 2] = blocks[place + 1], blocks[place]
+    return " ".join(blocks)
+
+
+def test_links_that_only_order_decides_are_all_found(spark):
+    generator, texts = random.Random(5), []
+    for family in range(4):
+        base = prose(("family", family), 180)
+        orders = (with_blocks_swapped(base, generator.choices(range(11), k=2 + family % 2)) for _ in range(45))
+        texts += [edited(text, generator.sample(range(180), n % 2), n) for n, text in enumerate(orders)]
+    texts = dict(enumerate(texts))
+    classes = near_duplicate_classes(documents(spark, texts.items()))
+    assert dict(tuples(classes, "doc_id", "class_id")) == classes_of_all_pairs(texts)
+
+
+def test_two_large_groups_with_the_same_shingles_in_another_order_are_not_paired_up(spark, monkeypatch):
+    parts, size, alignments = (prose("head", 60), prose("tail", 140)), 600, []
+    orders = " ".join(parts), " ".join(parts[::-1])
+    texts = {n: edited(orders[n % 2], [n // 2 % 200], n) for n in range(2 * size)}
+    with_words = near_duplicates._with_words
+
+    def counted(pairs, words):
+        alignments.append(pairs.count())
+        return with_words(pairs, words)
+
+    monkeypatch.setattr(near_duplicates, "_with_words", counted)
+    classes = near_duplicate_classes(documents(spark, texts.items()))
+    assert dict(tuples(classes, "doc_id", "class_id")) == {n: n % 2 for n in texts}
+    _, *between_classes = alignments
+    assert 0 < sum(between_classes) <= 3 * size
+
+
 def test_the_job_gives_every_document_its_class(spark, small_dir):
     expected = classes_of_all_pairs({row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")})
     found = tuples(queries.find_near_duplicates(spark, small_dir), "doc_id", "class_id", "is_duplicate")

@@ -6,10 +6,10 @@ occurrence with the lowest id and offset stays, and the others are cut out. Ther
 * every line, which in extracted text is a paragraph, unless it is so short that it repeats by chance;
 * passages, for text that was pasted into the middle of a line. Of every ten consecutive 41-word windows the one
   with the lowest hash is a unit (winnowing; Schleimer and others, 2003). That depends on the words alone, so
-  every repeat of 50 words or more is found, and is cut but for at most nine words at either end.
+  every repeat of 50 words or more is found. ``passage_ends`` then follows it to its first and last word.
 
 Digests are shuffled once. A task reads its documents in rank order and settles its own frequent repeats, so a
-line that is in every document sends one row per task to its group, and a retried task sends the same rows.
+line that is in every document sends two rows per task to its group, and a retried task sends the same rows.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of, valid_text
+from flowsift.llm.passage_ends import widened_ends
 from flowsift.llm.runs import is_among, places_within, run_starts
 from flowsift.llm.words import NOT_SPACE, Words, scramble, window_hashes
 from flowsift.operators.partitioning import with_computed
+from flowsift.sources.tables import stage
 
 WINDOWS_PER_CHOICE = 10
 
+# The lowest bit of a digest tells passages from lines.
+_PASSAGE_BIT = np.uint64(1)
 _SPACE = re.compile(r"\s*")
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
@@ -45,7 +49,7 @@ def _lines(words: Words, hashes: np.ndarray, min_bytes: int) -> Units:
     firsts, counts = borders[:-1], np.diff(borders)
     digests = np.add.reduceat(scramble(hashes + places_within(counts).astype(np.uint64)), firsts)
     is_long = np.add.reduceat(words.ends - words.starts + 1, firsts) > min_bytes
-    return digests[is_long], firsts[is_long], borders[1:][is_long] - 1
+    return digests[is_long] & ~_PASSAGE_BIT, firsts[is_long], borders[1:][is_long] - 1
 
 
 def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Units:
@@ -57,7 +61,7 @@ def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Units:
     for choice in choices:
         chosen[choice] |= in_one_text & (windows[choice] == lowest)
     firsts = np.flatnonzero(chosen)
-    return windows[firsts], firsts, firsts + width - 1
+    return windows[firsts] | _PASSAGE_BIT, firsts, firsts + width - 1
 
 
 def _each_document_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +78,7 @@ def _units_of(
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """A batch's units, and the digests that repeat within it or were ``seen`` before it.
 
-    Such repeats are marked, and get digests that scatter them over all groups.
+    Two occurrences show a group that it repeats. Further ones get a ``salt`` other than 0, which scatters them.
     """
     words = Words(batch["text"], NOT_SPACE)
     hashes = words.hashes()
@@ -86,17 +90,19 @@ def _units_of(
     digests, firsts, lasts = digests[order], firsts[order], lasts[order]
     rows = words.owners()[firsts]
 
-    position = np.arange(len(digests))
-    repeats, first_in_text = (run_starts(digests) < position) | is_among(digests, seen), run_starts(digests, rows)
-    repeated = digests[repeats]
     # Cutting a window that overlaps its own first occurrence would damage that one.
-    usable = (first_in_text == position) | (firsts > lasts[first_in_text])
-    starts, ends = words.character_spans(firsts, lasts)
+    first_in_text = run_starts(digests, rows)
+    usable = (first_in_text == np.arange(len(digests))) | (firsts > lasts[first_in_text])
+    digests, rows = digests[usable], rows[usable]
+    starts, ends = words.character_spans(firsts[usable], lasts[usable])
     keys, spans = {name: batch[name].take(rows) for name in DOCUMENT_KEY}, starts << 32 | ends
-    places = scramble(keys["doc_id"].fill_null(0).to_numpy()[repeats]) + spans[repeats].astype(np.uint64)
-    digests[repeats] += scramble(places)
-    units = pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "repeats": repeats})
-    return units.filter(usable), repeated
+
+    n_before = np.arange(len(digests)) - run_starts(digests) + 2 * is_among(digests, seen)
+    settled, salts = n_before >= 2, np.zeros(len(digests), np.int32)
+    places = scramble(keys["doc_id"].fill_null(0).to_numpy()[settled]) + spans[settled].astype(np.uint64)
+    salts[settled] = 1 + scramble(places).astype(np.uint16).astype(np.int32)
+    units = pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "salt": salts})
+    return units, digests[n_before > 0]
 
 
 def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int | None = 50) -> DataFrame:
@@ -113,15 +119,24 @@ def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int
             units, frequent = _units_of(batch, frequent, min_line_bytes, passage_words)
             yield units
 
-    schema = "doc_id bigint, text_hash int, span bigint, digest bigint, repeats boolean"
+    schema = "doc_id bigint, text_hash int, span bigint, digest bigint, salt int"
     rank = F.asc_nulls_last("doc_id"), "text_hash"
     hashed = texts_of(docs).sortWithinPartitions(*rank).mapInArrow(hash_units, schema)
-    ranked = hashed.withColumn("place", F.rank().over(Window.partitionBy("digest").orderBy(*rank, "span")))
-    later = ranked.where(F.col("repeats") | (F.col("place") > 1))
+    group = Window.partitionBy("digest", "salt").orderBy(*rank, "span")
+    later = (F.col("salt") != 0) | (F.rank().over(group) > 1)
+    ranked = hashed.withColumns({"later": later, "followed": F.lead("salt").over(group).isNotNull()})
+    start, end = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(0xFFFFFFFF).cast("int")
+    repeating = ranked.where("later OR followed").withColumns({"start": start, "end": end})
+    units = stage(repeating.select(*DOCUMENT_KEY, "start", "end", "digest", "later"))
+
+    cuts = units.where("later").select(*DOCUMENT_KEY, "start", "end")
+    if passage_words:
+        windows = units.where(F.col("digest").bitwiseAND(int(_PASSAGE_BIT)) != 0)
+        cuts = cuts.union(widened_ends(docs, windows, WINDOWS_PER_CHOICE - 1))
     spans = with_computed(
-        later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("span").alias("spans")),
-        lows=F.sort_array(F.transform("spans", lambda span: F.shiftright(span, 32).cast("int"))),
-        highs=F.sort_array(F.transform("spans", lambda span: span.bitwiseAND(0xFFFFFFFF).cast("int"))),
+        cuts.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")),
+        lows=F.sort_array("spans.start"),
+        highs=F.sort_array("spans.end"),
     )
     # With starts and ends sorted apart, spans leave a gap exactly where a start lies beyond the end before it.
     opening = F.filter("lows", lambda start, place: F.coalesce(start > F.get("highs", place - 1), F.lit(True)))

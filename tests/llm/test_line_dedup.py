@@ -40,7 +40,16 @@ def test_a_passage_within_lines_stays_only_where_it_comes_first(spark):
         assert row.text == without_spans(texts[row.doc_id], row.removed)
         lost = set(texts[row.doc_id].split()) - set(row.text.split())
         passage = passages[row.doc_id % 12].split()
-        assert not lost if row.doc_id < 12 else set(passage[9:-9]) <= lost <= set(passage)
+        assert not lost if row.doc_id < 12 else lost == set(passage)
+
+
+def test_a_frequent_passage_is_cut_to_the_word_however_it_is_spelled_and_placed(spark, without_broadcasts):
+    passage = f"É{prose('frequent', 57)}"
+    spellings = passage, passage.upper(), passage.replace(" ", "\u00a0 ")
+    around = {n: (prose(n, n % 12), prose(-n - 1, n % 5)) for n in range(1, 90)}
+    rows = [(n, f"{before} {spellings[n % 3]} {after}".strip()) for n, (before, after) in around.items()]
+    expected = [rows[0], *((n, " ".join(around[n]).strip()) for n, _ in rows[1:])]
+    assert tuples(remove_repeats(documents(spark, rows * 2)), "doc_id", "text") == in_order(expected * 2)
 
 
 def test_the_result_does_not_depend_on_where_batches_end(spark):

@@ -2,22 +2,25 @@
 
 Four-word seeds join passages of documents to items, and Smith-Waterman alignment of the words scores each such
 passage. Case and punctuation do not count. A bitmap of the benchmark's seeds keeps nearly all of the corpus out
-of the join. Seeds are counted over the whole corpus and benchmark, and stock phrases are not followed up. But an
-item always keeps the rarest three quarters of its seeds, so it is found however often it has leaked.
+of the join. Every shared seed is followed up, however common, so what is found in a document does not depend on
+the other documents. A passage with too few of the item's words to reach the score, as around a stock phrase, needs
+no alignment, and the copies of a passage in a batch share one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.alignment import MATCH, smith_waterman
 from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of, valid_text, without
+from flowsift.llm.runs import is_among
 from flowsift.llm.words import Words, window_hashes
 from flowsift.operators.joins import broadcast_if_small, lookup_stored
 from flowsift.sources.tables import stage
@@ -25,6 +28,9 @@ from flowsift.sources.tables import stage
 FILTER_BITS_PER_SEED = 1024
 # 32 MiB. A fuller filter lets more chance hits through to the join, but never loses one.
 MAX_FILTER_BITS = 1 << 28
+ALIGNMENTS_IN_MEMORY = 4096
+
+Alignment = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -33,14 +39,12 @@ class LeakRules:
 
     A passage leaks an item if it scores ``min_similarity`` of a perfect copy, though never less than
     ``min_words`` words in a row would, unless the item is shorter. The score of ``sure_words`` always suffices.
-    A seed is rare if it pairs at most ``rare_pairs`` places in the corpus with places in the benchmark.
     """
 
     seed_words: int = 4
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
-    rare_pairs: int = 100
 
     def needed_score(self, n_words: int) -> float:
         return MATCH * min(max(self.min_similarity * n_words, self.min_words), self.sure_words, n_words)
@@ -86,37 +90,42 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     return texts_of(docs).mapInArrow(find, "doc_id bigint, text_hash int, seed bigint, position bigint")
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, rare_pairs: int) -> DataFrame:
-    places = hits.select("seed", F.lit(True).alias("in_corpus")).union(seeds.select("seed", F.lit(False)))
-    n_pairs = F.count_if("in_corpus").cast("double") * F.count_if(~F.col("in_corpus"))
-    met = stage(places.groupBy("seed").agg(n_pairs.alias("n_pairs")).where(F.col("n_pairs") > 0))
-    commonest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_pairs"), "offset"))
-    ranked = lookup_stored(seeds, met, ["seed"], "inner", ["item"]).withColumn("place", commonest)
-    is_rare = (F.col("n_pairs") <= rare_pairs) | (4 * F.col("place") > F.col("n_seeds"))
-    # An item that repeats a seed needs it once: the passage around a hit reaches over the whole item.
-    return ranked.where(is_rare).select("seed", "item").distinct()
+def _align_packed(item: bytes, passage: bytes) -> Alignment:
+    return smith_waterman(np.frombuffer(item, np.uint64), np.frombuffer(passage, np.uint64))
+
 
+def _best_passage(
+    item: np.ndarray, text: np.ndarray, positions: list[int], needed: float, align: Callable[[bytes, bytes], Alignment]
+) -> Alignment:
+    """Align the item with the stretches of text around the sorted seed positions; the earliest best one wins.
 
-def _best_passage(item: np.ndarray, text: np.ndarray, positions: list[int]) -> tuple[int, int, int]:
-    """Align the item with the stretches of text around the sorted seed positions; the earliest best one wins."""
-    reach, seeded = 2 * len(item), np.array(positions)
-    found = []
+    Stretches that cannot reach the ``needed`` score are passed over.
+    """
+    reach, seeded, vocabulary = 2 * len(item), np.array(positions), np.sort(item)
+    found = [(0, 0, 0)]
     for near in np.split(seeded, np.flatnonzero(np.diff(seeded) > 2 * reach) + 1):
         low = max(0, near[0] - reach)
-        score, start, end = smith_waterman(item, text[low : near[-1] + reach])
-        found.append((score, low + start, low + end))
+        stretch = text[low : near[-1] + reach]
+        is_shared = is_among(stretch, vocabulary)
+        shared = np.flatnonzero(is_shared)
+        if len(shared) and MATCH * len(shared) >= needed:
+            # Words that the item lacks all score alike, and no alignment starts or ends with one.
+            passage = (stretch * is_shared)[shared[0] : shared[-1] + 1]
+            score, start, end = align(item.tobytes(), passage.tobytes())
+            found.append((score, low + shared[0] + start, low + shared[0] + end))
     return max(found, key=lambda alignment: alignment[0])
 
 
 def _align_batch(batch: pa.RecordBatch, rules: LeakRules) -> pa.RecordBatch:
     words = Words(batch["text"])
     texts = words.per_text(words.hashes())
-    item_ids, leaks = [], []
+    item_ids, leaks, align = [], [], lru_cache(ALIGNMENTS_IN_MEMORY)(_align_packed)
     for row, candidates in enumerate(batch["candidates"]):
         for candidate in candidates.as_py():
             item = np.frombuffer(candidate["words"], np.uint64)
-            score, first, end = _best_passage(item, texts[row], candidate["positions"])
-            if score >= rules.needed_score(len(item)):
+            needed = rules.needed_score(len(item))
+            score, first, end = _best_passage(item, texts[row], candidate["positions"], needed, align)
+            if score >= needed:
                 item_ids.append(candidate["item_id"])
                 leaks.append((row, score, len(item), first, end - 1))
     rows, scores, n_words, firsts, lasts = np.array(leaks, np.int64).reshape(-1, 5).T
@@ -135,11 +144,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     columns are ignored, and if either table is empty there are no leaks.
     """
     items = stage(_hashed_items(benchmark, rules.seed_words))
-    seeds = items.select("item", F.size("seeds").alias("n_seeds"), F.posexplode("seeds").alias("offset", "seed"))
+    # An item that repeats a seed needs it once: the passage around a hit reaches over the whole item.
+    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
     hits = stage(_seed_hits(docs, seeds, rules.seed_words))
-    rare = stage(_rare_seeds(seeds, hits, rules.rare_pairs))
+    met = stage(seeds.join(hits.select("seed").distinct(), "seed", "left_semi"))
 
-    seeded = lookup_stored(hits, rare, ["seed"], "inner", [*DOCUMENT_KEY, "position"])
+    seeded = lookup_stored(hits, met, ["seed"], "inner", [*DOCUMENT_KEY, "position"])
     pairs = seeded.groupBy(*DOCUMENT_KEY, "item").agg(F.sort_array(F.collect_set("position")).alias("positions"))
     with_items = lookup_stored(pairs, items.drop("seeds"), ["item"], "inner", DOCUMENT_KEY)
     candidates = F.collect_list(F.struct("item_id", "words", "positions")).alias("candidates")

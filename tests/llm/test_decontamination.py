@@ -43,6 +43,15 @@ def test_an_item_is_dropped_however_often_it_leaked_and_odd_rows_stay(spark):
     assert tuples(kept, "doc_id", "text") == in_order(odd_rows())
 
 
+def test_an_edited_copy_and_an_excerpt_are_found_however_many_documents_hold_them(spark):
+    items = {n: prose(("common item", n), 60) for n in range(2)}
+    passages = {0: edited(items[0], range(4, 59, 5)), 1: " ".join(items[1].split()[20:33])}
+    rows = [(n, f"{prose(n, 5)} {passages[n % 2]} {prose(-n - 1, 5)}") for n in range(600)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, list(items.items()))).collect()
+    found = sorted((leak.doc_id, leak.item_id, rows[leak.doc_id][1][leak.start : leak.end]) for leak in leaks)
+    assert found == [(n, n % 2, passages[n % 2]) for n in range(600)]
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert find_leaks(documents(spark, ITEMS.items()), benchmark(spark, [])).isEmpty()
 

@@ -58,6 +58,12 @@ def parse_settings(kind: str, text: str) -> dict[str, Any]:
     return settings
 
 
+def vectors_for(kind: str, preprocessor: Preprocessor, flows: DataFrame, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns and ``features``, in the smallest form that the kind of model takes."""
+    transform = preprocessor.transform_compact if _MODELS.get(kind) is Forest else preprocessor.transform
+    return transform(flows, *keep)
+
+
 @dataclass(frozen=True)
 class Detector:
     """Scoring adds ``p_attack`` and ``prediction``, and whatever else the kind of model reports."""
@@ -84,7 +90,7 @@ class Detector:
     ) -> Detector:
         """Fit a preprocessor and a model on usable flows with a target ``y``."""
         preprocessor = Preprocessor.fit(flows, layout)
-        return cls.fit_vectors(kind, preprocessor, preprocessor.transform(flows, *ids, "y"), **settings)
+        return cls.fit_vectors(kind, preprocessor, vectors_for(kind, preprocessor, flows, *ids, "y"), **settings)
 
     @classmethod
     def fit_sequence(cls, flows: DataFrame, **settings: Any) -> Detector:
@@ -96,7 +102,7 @@ class Detector:
 
     def score(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
         """Score usable flows, keeping the given columns."""
-        return self.model.score(self.preprocessor.transform(flows, *keep)).drop("features")
+        return self.model.score(vectors_for(self.kind, self.preprocessor, flows, *keep)).drop("features")
 
     def score_vectors(self, rows: DataFrame) -> DataFrame:
         """Score ready-made ``features``. A vector of the wrong width fails the job."""

@@ -11,11 +11,12 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import constant
+from flowsift.functions.vectors import mllib_vector, vector_size
 from flowsift.operators.dedup import top_rows
 from flowsift.operators.partitioning import with_computed
 from flowsift.storage import shared_dir
@@ -53,7 +54,7 @@ def bounded_sample(rows: DataFrame, max_rows: int | None) -> tuple[DataFrame, in
         # Draws are uniform, so this filter leaves little more than the quota to be sorted.
         is_low = F.col("draw") / 2.0**64 + 0.5 <= (1.1 * quota + 1000) / size
         drawn = top_rows(drawn.where(is_low), ["y"], ["draw"], max_rows).where(F.col("place") <= quota).drop("place")
-    return drawn, sum(quotas.values()), rows.select(F.size("features")).first()[0]
+    return drawn, sum(quotas.values()), rows.select(vector_size(rows)).first()[0]
 
 
 def arrange(rows: DataFrame, min_rows_per_task: int, max_rows: int | None = None) -> tuple[DataFrame, int, int]:
@@ -80,7 +81,7 @@ def as_examples(rows: DataFrame, width: int, n_classes: int = 2, *keep: str) ->
     """``y`` and ``features`` as MLlib's label and vector, declared so that a class may be absent."""
     return rows.select(
         F.col("y").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}}),
-        array_to_vector("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
+        mllib_vector(rows).alias("features", metadata={"ml_attr": {"num_attrs": width}}),
         *keep,
     )
 
@@ -104,7 +105,7 @@ def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
         model.rawPredictionCol: "",
         model.predictionCol: "",
     }
-    scored = model.transform(rows.withColumn("_vector", array_to_vector("features")), columns)
+    scored = model.transform(rows.withColumn("_vector", mllib_vector(rows)), columns)
     scored = with_computed(scored, probabilities=vector_to_array("_probabilities"))
     return scored.withColumn("p_attack", 1 - F.col("probabilities")[0]).drop("_vector", "_probabilities")
 

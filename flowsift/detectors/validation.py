@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.detectors.detector import Detector, format_settings
+from flowsift.detectors.detector import Detector, format_settings, vectors_for
 from flowsift.detectors.training import side_by_side
 from flowsift.functions.metrics import binary_metrics, confusion_counts
 from flowsift.operators.preprocessing import Preprocessor
@@ -35,7 +35,7 @@ def cross_validate(flows: DataFrame, candidates: Sequence[Candidate], n_folds: i
 
         def trial(task: tuple[int, Candidate]) -> tuple:
             fold, (kind, settings) = task
-            vectors = preprocessors[fold].transform(others[fold], "row_id", "y")
+            vectors = vectors_for(kind, preprocessors[fold], others[fold], "row_id", "y")
             detector = Detector.fit_vectors(kind, preprocessors[fold], vectors, **settings)
             scored = detector.score(folded.where(F.col("fold") == fold), "y")
             return kind, format_settings(settings), fold, *scored.agg(*confusion_counts("y", "prediction")).first()

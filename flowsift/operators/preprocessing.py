@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import array_of, constant, finite_or_null
+from flowsift.functions.vectors import entry, place_in, sparse_vector
 from flowsift.operators.long_form import feature_slots
 from flowsift.operators.ordering import number_rows
 from flowsift.schemas import DATASET_VERSION, NSL, SEED, Layout, require_columns
@@ -16,7 +17,8 @@ from flowsift.storage import materialize, read_document, write_document
 
 # At this width one flow's dense vector takes 800 kB.
 MAX_DENSE_SLOTS = 100_000
-MAX_INDICATORS = 1000
+# Up to this width a sparse vector saves too little to pay for building it.
+NARROW_SLOTS = 512
 
 Bounds = dict[str, tuple[float | None, float | None]]
 
@@ -79,10 +81,14 @@ def feature_schema(flows: DataFrame, layout: Layout = NSL) -> DataFrame:
     )
 
 
+def _require_dense_width(n_slots: int) -> None:
+    if n_slots > MAX_DENSE_SLOTS:
+        raise ValueError(f"A dense vector cannot have over {MAX_DENSE_SLOTS} slots; use the sparse one-hot encoding")
+
+
 def _collect_slots(slots: DataFrame) -> list[Row]:
     rows = slots.limit(MAX_DENSE_SLOTS + 1).collect()
-    if len(rows) > MAX_DENSE_SLOTS:
-        raise ValueError(f"A dense vector cannot have over {MAX_DENSE_SLOTS} slots; use the sparse one-hot encoding")
+    _require_dense_width(len(rows))
     return sorted(rows)
 
 
@@ -97,16 +103,10 @@ class Preprocessor:
     seed: int = SEED
 
     @classmethod
-    def fit(cls, flows: DataFrame, layout: Layout = NSL, max_indicators: int | None = MAX_INDICATORS) -> Preprocessor:
-        """Learn the bounds, and give an indicator to the ``max_indicators`` most frequent categories, or to all.
-
-        Rarer categories are encoded like unseen ones, so a flood of junk values cannot stop a model's training.
-        """
+    def fit(cls, flows: DataFrame, layout: Layout = NSL) -> Preprocessor:
+        """Learn the bounds, and give an indicator to every category, however rare."""
         require_columns(flows.columns, (*layout.numeric_features, *layout.categorical), "The training data")
-        counted = _categories(flows, layout.categorical).groupBy("column_no", "category").count()
-        if max_indicators is not None:
-            counted = counted.orderBy(F.desc("count"), "column_no", "category").limit(max_indicators)
-        seen = _collect_slots(counted.drop("count"))
+        seen = sorted(_categories(flows, layout.categorical).distinct().collect())
         categories = {
             column: [category for source, category in seen if source == column_no]
             for column_no, column in enumerate(layout.categorical)
@@ -129,6 +129,10 @@ class Preprocessor:
         indicators = (f"{column}_{value}" for column, values in self.categories.items() for value in values)
         return [*self.bounds, *indicators]
 
+    @property
+    def width(self) -> int:
+        return len(self.bounds) + sum(map(len, self.categories.values()))
+
     @property
     def has_seen_rows(self) -> bool:
         return all(low is not None for low, _ in self.bounds.values())
@@ -147,9 +151,21 @@ class Preprocessor:
     def transform(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
         """The ``keep`` columns and each flow's vector, ``features``. An unseen category sets no indicator."""
         require_columns(flows.columns, (*self.bounds, *self.categories), "The input")
+        _require_dense_width(self.width)
         vector = F.concat(scaled(self.bounds), *(self._indicators(column) for column in self.categories))
         return flows.select(*keep, vector.alias("features"))
 
+    def transform_compact(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
+        """``transform`` for forests: the same values, but wide vectors are sparse and may have any number of slots."""
+        if self.width <= NARROW_SLOTS:
+            return self.transform(flows, *keep)
+        require_columns(flows.columns, (*self.bounds, *self.categories), "The input")
+        entries, start = [F.transform(scaled(self.bounds), lambda value, slot: entry(slot, value))], len(self.bounds)
+        for column, values in self.categories.items():
+            entries.append(F.array(entry(start + place_in(self._known(column), F.col(column)), F.lit(1.0))))
+            start += len(values)
+        return flows.select(*keep, sparse_vector(self.width, F.concat(*entries)).alias("features"))
+
     def n_unseen(self) -> Column:
         """How many of a flow's categorical values have no indicator."""
         return sum((~F.array_contains(self._known(column), F.col(column))).cast("int") for column in self.categories)

@@ -100,7 +100,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_vectors(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """The usable training flows as stored vectors, with ``y`` or a column of their family."""
     flows = read_learnable(spark, data_dir, "train")
-    preprocessor = Preprocessor.fit(flows, max_indicators=None)
+    preprocessor = Preprocessor.fit(flows)
     if label != "y":
         flows = with_family(flows, read_taxonomy(spark, data_dir))
     return stage(preprocessor.transform(flows, "row_id", label))
@@ -129,7 +129,7 @@ def rare_attack_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = read_learnable(spark, data_dir, "train")
     rare = with_family(flows, read_taxonomy(spark, data_dir))
     rare = rare.where(F.col("attack_family").isin(*RARE_FAMILIES))
-    vectors = materialize(Preprocessor.fit(flows, max_indicators=None).transform(rare, "row_id", "attack_family"))
+    vectors = materialize(Preprocessor.fit(flows).transform(rare, "row_id", "attack_family"))
     found = nearest_neighbours(vectors, "attack_family", smote.N_NEIGHBOURS)
     listed = found.select("*", F.posexplode("neighbours").alias("position", "neighbour"))
     return listed.select("row_id", (F.col("position") + 1).alias("place"), "attack_family", "neighbour.*")
@@ -140,25 +140,18 @@ def _write_names(spark: SparkSession, names: list[str], folder: str) -> None:
 
 
 def select_features_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Weigh all candidate features with a forest, and store the names of the 25 most important.
-
-    A category too rare to get an indicator in a model is listed with an importance of 0.
-    """
+    """Weigh all candidate features with a forest, and store the names of the 25 most important."""
     flows = read_learnable(spark, data_dir, "train")
     preprocessor, importances = selection.weigh_features(flows)
     names = preprocessor.names
     kept = sorted(selection.by_importance(importances)[: selection.N_SELECTED])
     new_slots = {slot: new_slot for new_slot, slot in enumerate(kept)}
     _write_names(spark, [names[slot] for slot in kept], job_dir(spark, out_dir))
-    weighed = small_table(
+    return small_table(
         spark,
-        [(name, importances[slot], new_slots.get(slot)) for slot, name in enumerate(names)],
-        "feature string, importance double, new_slot int",
+        [(name, slot, importances[slot], slot in new_slots, new_slots.get(slot)) for slot, name in enumerate(names)],
+        "feature string, slot int, importance double, selected boolean, new_slot int",
     )
-    indicators = category_slots(flows, CATEGORICAL, start=len(NUMERIC)).select("slot", "feature")
-    candidates = feature_slots(spark).union(indicators).join(F.broadcast(weighed), "feature", "left")
-    selected = F.isnotnull("new_slot").alias("selected")
-    return candidates.fillna({"importance": 0.0}).select("feature", "slot", "importance", selected, "new_slot")
 
 
 def select_features_recursive(
@@ -168,7 +161,7 @@ def select_features_recursive(
     flows = read_learnable(spark, data_dir, "train")
     preprocessor = Preprocessor.fit(flows)
     names = preprocessor.names
-    rounds = selection.eliminate(preprocessor.transform(flows, "row_id", "y"), len(names), step)
+    rounds = selection.eliminate(preprocessor.transform_compact(flows, "row_id", "y"), len(names), step)
     best = selection.best_round(rounds)
     selected = [names[slot] for slot in best.selected]
     _write_names(spark, selected, job_dir(spark, out_dir))

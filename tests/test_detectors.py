@@ -9,12 +9,14 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from flowsift.detectors import selection
 from flowsift.detectors.boosting import BoostedTrees
 from flowsift.detectors.detector import Detector, model_class
 from flowsift.detectors.forest import Forest
 from flowsift.detectors.kernel_svm import fourier_features
 from flowsift.detectors.sequence import SequenceNetwork
 from flowsift.detectors.training import arrange, bounded_sample
+from flowsift.functions.vectors import is_sparse, mllib_vector
 from flowsift.operators import preprocessing
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans import detection
@@ -179,12 +181,32 @@ def test_the_number_of_cores_does_not_change_how_training_rows_are_dealt(spark,
     assert dealt[0] == dealt[1]
 
 
-def test_a_flood_of_junk_categories_leaves_the_frequent_ones_their_indicators(spark):
+def test_a_flood_of_junk_categories_leaves_every_one_its_indicator(spark):
     service = F.when(F.col("id") < 50, "www").otherwise(F.col("id").cast("string")).alias("service")
     others = (F.lit(value).alias(name) for name, value in labelled(0).items() if name != "service")
     names = Preprocessor.fit(spark.range(preprocessing.MAX_DENSE_SLOTS + 100).select(service, *others)).names
-    assert len(names) == len(NUMERIC) + preprocessing.MAX_INDICATORS
-    assert {"service_www", "flag_SF", "protocol_type_tcp"} < set(names)
+    junk = [f"service_{n}" for n in range(50, preprocessing.MAX_DENSE_SLOTS + 100)]
+    assert sorted(names) == sorted([*NUMERIC, *junk, "service_www", "flag_SF", "protocol_type_tcp"])
+
+
+def test_a_rare_service_among_many_commoner_ones_is_weighed_in_sparse_vectors(spark):
+    is_attack = F.col("id") < 4
+    service = F.when(is_attack, "rare").otherwise((F.col("id") % 1100).cast("string"))
+    own = {"row_id": F.col("id"), "y": is_attack.cast("int"), "service": service}
+    flows = spark.range(4 + 5 * 1100).withColumns({name: F.lit(value) for name, value in labelled(0).items()} | own)
+    preprocessor, importances = selection.weigh_features(flows)
+    best = selection.by_importance(importances)[0]
+    assert preprocessor.names[best] == "service_rare"
+
+    some = flows.where("id < 8").withColumn("service", F.when(F.col("id") == 7, "unseen").otherwise(F.col("service")))
+    sparse, dense = preprocessor.transform_compact(some), preprocessor.transform(some)
+    assert is_sparse(sparse)
+    for slots in (list(range(preprocessor.width)), [0, 3, best]):
+        both = (rows.select(selection.only_slots(slots, is_sparse(rows)).alias("features")) for rows in (sparse, dense))
+        left, right = ([row[0].toArray().tolist() for row in rows.select(mllib_vector(rows)).collect()] for rows in both)
+        assert left == right
+    scored = Detector.fit("random_forest", flows, trees=2).score(some, "row_id").collect()
+    assert sorted(row.row_id for row in scored if 0 <= row.p_attack <= 1) == list(range(8))
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.corpus import bounded, for_tasks, valid_text
 from flowsift.llm.html_tokens import CONTAINERS, HEADINGS
-from flowsift.llm.wrappers import SLOT, Part, page_expression
+from flowsift.llm.wrappers import MAX_LINK_SHARE, SLOT, Part, page_expression, text_key, text_length
 from flowsift.operators.joins import lookup_stored
 from flowsift.sources.tables import stage
 
 HOSTS_IN_MEMORY = 256
 TASKS_PER_MERGE = 256
-MAX_LINK_SHARE = 0.7
 LANDMARKS = frozenset(("article", "h1", "main"))
 # The share of its parent's text that a container needs to be the main region, by the landmarks that it holds.
 REGION_SHARES = (0.7, 0.3, 0.0, 0.0)
@@ -101,9 +100,9 @@ class _Match:
         self.weight = sum(child.weight for child in self.children)
         self._blocks: list[tuple[int, str]] = []
         if part.tag == SLOT and (in_heading or known.link_chars <= MAX_LINK_SHARE * known.chars):
-            template = known.template_texts
-            self._blocks = [block for block in part.blocks if block[1] not in template]
-            self.weight = max(known.chars / known.pages - sum(map(len, template)), 1) if self._blocks else 0
+            template = known.template_keys
+            self._blocks = [block for block in part.blocks if text_key(block[1]) not in template]
+            self.weight = max(known.chars / known.pages - sum(map(text_length, template)), 1) if self._blocks else 0
         self.landmarks = LANDMARKS & {part.tag} if self.weight else frozenset()
         self.landmarks = self.landmarks.union(*(child.landmarks for child in self.children))
 

@@ -14,26 +14,41 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from xxhash import xxh3_64_intdigest
+
 from flowsift.llm.html_tokens import Block, tokens
 
 SLOT, GROUP, PAGE = "#text", "#group", "#page"
 LONGEST_GROUP = 4
 # Text belongs to the template once this many different articles have all had it in the same slot.
 WITNESSES = 5
-LONGEST_FIXED_TEXT = 400
+# Pages that differ only in shorter blocks, such as dates and counters, are copies of one article.
+PROSE_CHARS = 80
+MAX_LINK_SHARE = 0.7
 # Beyond this size a wrapper forgets its rarest parts. A page's parts that it lacks are judged on their own.
 MAX_PARTS = 1000
 
 # Without a name, these tags say too little to tell two elements apart, so their children must agree as well.
 _GENERIC = frozenset(("div", "section", "td", GROUP))
+_DIGEST_BITS = 64
+
+
+def text_key(text: str) -> int:
+    """A text's length and its 64-bit digest, as one number."""
+    return len(text) << _DIGEST_BITS | xxh3_64_intdigest(text.encode())
+
+
+def text_length(key: int) -> int:
+    return key >> _DIGEST_BITS
 
 
 @dataclass
 class Part:
     """An element, a group or a text slot, with what the pages that matched it have shown.
 
-    ``fixed`` holds the texts that every one of its ``pages`` put in a slot, and ``witnesses`` fingerprints of
-    their articles. ``blocks`` holds a single page's texts with their places, and is not part of a wrapper.
+    ``fixed`` holds the ``text_key`` of each text that every one of its ``pages`` put in a slot, and ``witnesses``
+    fingerprints of their articles. ``blocks`` holds a single page's texts with their places, and is not part of a
+    wrapper.
     """
 
     tag: str
@@ -45,7 +60,7 @@ class Part:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    fixed: list[str] = field(default_factory=list)
+    fixed: list[int] = field(default_factory=list)
     witnesses: list[int] = field(default_factory=list)
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
@@ -54,7 +69,7 @@ class Part:
         return self.tag, self.name, self.is_furniture
 
     @property
-    def template_texts(self) -> set[str]:
+    def template_keys(self) -> set[int]:
         return set(self.fixed) if len(self.witnesses) >= WITNESSES else set()
 
     def is_like(self, other: Part) -> bool:
@@ -158,22 +173,39 @@ def _fold_repeats(parts: list[Part], period: int) -> list[Part]:
     return folded
 
 
+def _content(element: Part, in_title: bool = False) -> Iterator[tuple[int, bool]]:
+    """The key of each text outside furniture and lists of links, and whether that text is a title."""
+    for part in element.parts:
+        if part.tag != SLOT and not part.is_furniture:
+            yield from _content(part, part.tag == "h1")
+        elif part.tag == SLOT and (in_title or part.link_chars <= MAX_LINK_SHARE * part.chars):
+            yield from ((key, in_title) for key in part.fixed)
+
+
+def _article_fingerprint(page: Part) -> int:
+    """A hash of a page's title, prose and longest text. The longest alone may be a notice that all pages carry."""
+    content = sorted(_content(page))
+    telling = [key for key, is_title in content if is_title or text_length(key) >= PROSE_CHARS or key == content[-1][0]]
+    return zlib.crc32(repr(telling).encode())
+
+
 def page_expression(html: str, with_blocks: bool = False) -> Part:
     """The expression of one page. Elements without text are left out."""
-    stream = list(tokens(html))
-    longest = max((token.text for token in stream if isinstance(token, Block)), key=len, default="")
-    witnesses, path = [zlib.crc32(longest.encode())], [Part(PAGE)]
-    for place, token in enumerate(stream):
+    witnesses, path = [], [Part(PAGE)]
+    for place, token in enumerate(tokens(html)):
         if isinstance(token, Block):
             slot = Part(SLOT, chars=len(token.text), link_chars=token.link_chars, witnesses=witnesses)
-            slot.fixed = [token.text] if len(token.text) <= LONGEST_FIXED_TEXT else []
+            slot.fixed = [text_key(token.text)]
             slot.blocks = [(place, token.text)] if with_blocks else []
             path[-1].parts.append(slot)
         elif token:
             path.append(Part(*token))
         elif (element := path.pop()).parts:
             path[-1].parts.append(_closed(element))
-    return _closed(path[0])
+    page = _closed(path[0])
+    # All slots of the page share this list.
+    witnesses.append(_article_fingerprint(page))
+    return page
 
 
 def _closed(element: Part) -> Part:

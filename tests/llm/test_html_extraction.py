@@ -91,6 +91,25 @@ def test_a_hosts_template_is_learnt_from_its_pages_but_copies_are_no_template(sp
     assert learnt == {"news.example": 12, "mirror.example": 12}
 
 
+@pytest.mark.parametrize(
+    "layout", ["<article><p>{story}<p>{notice}</article>", "<div class=a><p>{story}</div><div class=b><p>{notice}</div>"]
+)
+def test_a_constant_notice_is_template_also_when_it_is_the_longest_text(spark, layout):
+    stories, notice = {n: prose(("story", n), 20) for n in range(8)}, prose("notice", 600)
+    rows = pages(spark, [(n, "http://a/", layout.format(story=text, notice=notice)) for n, text in stories.items()])
+    assert tuples(extract_main_text(rows), "page_id", "text") == in_order(stories.items())
+    assert len(infer_wrappers(rows).first().wrapper) < len(notice) / 4
+
+
+def test_copies_of_a_long_article_stay_although_their_dates_and_comments_differ():
+    story = prose("long story", 300)
+    copies = [f"<p>{story}<div>Seen {n} times</div><div id=comments>{prose(n, 400)}</div>" for n in range(8)]
+    wrapper = page_expression(copies[0])
+    for page in copies[1:]:
+        wrapper.absorb(page_expression(page))
+    assert all(story in main_text(page, wrapper) for page in copies)
+
+
 def test_odd_rows_all_get_a_text(spark):
     long = words("long", 30_000)
     rows = [

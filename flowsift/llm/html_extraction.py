@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.llm.corpus import bounded, for_tasks, valid_text
-from flowsift.llm.html_tokens import CONTAINERS, HEADINGS
+from flowsift.llm.html_tokens import CONTAINERS, HEADINGS, LANDMARKS
 from flowsift.llm.wrappers import MAX_LINK_SHARE, SLOT, Part, page_expression, text_key, text_length
 from flowsift.operators.joins import lookup_stored
 from flowsift.sources.tables import stage
 
 HOSTS_IN_MEMORY = 256
 TASKS_PER_MERGE = 256
-LANDMARKS = frozenset(("article", "h1", "main"))
 # The share of its parent's text that a container needs to be the main region, by the landmarks that it holds.
 REGION_SHARES = (0.7, 0.3, 0.0, 0.0)
 

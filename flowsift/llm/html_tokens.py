@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
-# Elements nested deeper than this still separate text blocks, but open no level of their own.
+# Elements nested deeper than this still separate text blocks and mute furniture, but only landmarks open a level.
 MAX_DEPTH = 48
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+LANDMARKS = frozenset(("article", "h1", "main"))
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
@@ -94,9 +97,17 @@ def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], True, "html", ""
 
 
-def tokens(html: str) -> Iterator[Opening | Block | None]:
-    """The page's tokens, where None closes an element. Missing end tags are supplied and stray ones skipped."""
+def holds_page(tag: str, inside: set[str]) -> bool:
+    """Whether an element that is marked as furniture is none, going by the tags ``inside`` it.
+
+    Some sites put the whole page in one form, forget to close a menu, or name a layout after its sidebar.
+    """
+    return "main" in inside or ("h1" in inside and (tag == "form" or "article" in inside))
+
+
+def _nested_tokens(html: str) -> Iterator[Opening | Block | None]:
     open_tags: list[str] = []
+    n_open: dict[str, int] = defaultdict(int)
     texts: list[str] = []
     muted: list[str] = []
     link_chars, in_link = 0, False
@@ -119,15 +130,52 @@ def tokens(html: str) -> Iterator[Opening | Block | None]:
             yield Block(block, min(link_chars, len(block)))
         texts, muted, link_chars, in_link = [], [], 0, in_link and not closes
         if closes:
-            while tag in open_tags:
+            while n_open[tag]:
                 yield None
-                if open_tags.pop() == tag:
+                n_open[closed := open_tags.pop()] -= 1
+                if closed == tag:
                     break
         elif tag in _BLOCKS:
             while open_tags and (open_tags[-1] in ("p", *_ENDS.get(tag, ())) or open_tags[-1] in HEADINGS):
-                open_tags.pop()
+                n_open[open_tags.pop()] -= 1
                 yield None
-            if len(open_tags) < MAX_DEPTH:
-                yield _opening(tag, attributes, "article" in open_tags)
-                open_tags.append(tag)
+            yield _opening(tag, attributes, n_open["article"] > 0)
+            open_tags.append(tag)
+            n_open[tag] += 1
     yield from [None] * len(open_tags)
+
+
+def _flattened(element: Opening, stream: Iterator[Opening | Block | None]) -> list[Opening | Block | None]:
+    """Read an element that has just opened to its end. Gives its blocks and outermost landmarks, outside furniture."""
+    kept, path = [], []
+    for token in chain([element], stream):
+        if isinstance(token, Block):
+            kept.append(token)
+        elif token:
+            unused = path[-1][2] - {path[-1][0].tag} if path else LANDMARKS
+            path.append((token, len(kept), unused, set()))
+            kept += [token._replace(is_furniture=False)] * (token.tag in unused)
+        else:
+            closed, start, unused, inside = path.pop()
+            has_level = closed.tag in unused
+            if len(kept) == start + has_level or (closed.is_furniture and not holds_page(closed.tag, inside)):
+                del kept[start:]
+            else:
+                kept += [None] * has_level
+                if path:
+                    path[-1][3].update(inside, LANDMARKS & {closed.tag})
+            if not path:
+                break
+    return kept
+
+
+def tokens(html: str) -> Iterator[Opening | Block | None]:
+    """The page's tokens, where None closes an element. Missing end tags are supplied and stray ones skipped."""
+    stream, depth = _nested_tokens(html), 0
+    for token in stream:
+        opens = isinstance(token, Opening)
+        if opens and depth == MAX_DEPTH:
+            yield from _flattened(token, stream)
+        else:
+            depth += opens - (token is None)
+            yield token

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
-from flowsift.llm.html_tokens import Block, tokens
+from flowsift.llm.html_tokens import Block, holds_page, tokens
 
 SLOT, GROUP, PAGE = "#text", "#group", "#page"
 LONGEST_GROUP = 4
@@ -214,8 +214,5 @@ def _closed(element: Part) -> Part:
             break
         element.parts = _fold_repeats(element.parts, period)
     if element.is_furniture:
-        # Some sites put the whole page in one form, forget to close a menu, or name a layout after its sidebar.
-        inside = {part.tag for part in element.walk()[1:]}
-        holds_page = "main" in inside or ("h1" in inside and (element.tag == "form" or "article" in inside))
-        element.is_furniture = not holds_page
+        element.is_furniture = not holds_page(element.tag, {part.tag for part in element.walk()[1:]})
     return element

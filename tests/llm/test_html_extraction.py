@@ -61,6 +61,14 @@ def test_single_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [1, 46, 47, 48, 5000])
+def test_furniture_and_end_tags_count_at_any_depth(depth):
+    down, up = "<div>" * depth, "</div>" * depth
+    assert main_text(f"{down}<nav><p>menu</nav><p>kept<div class=ad><div>buy</div>now</div><p>too") == "kept\ntoo"
+    assert main_text(f"<div id=comments>{down}first{up}second</div><p>kept") == "kept"
+    assert main_text(f"{down}<form><nav>menu</nav><main><h1>title</h1><p>body</main></form>") == "title\nbody"
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.tuples(SOUPS, SOUPS))
 def test_no_word_of_an_article_is_lost_or_moved_whatever_the_wrapper(soups):

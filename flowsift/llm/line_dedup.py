@@ -3,7 +3,8 @@
 Units are normalised (lower case, single spaces) and hashed, the digests are grouped over the whole corpus, the
 occurrence with the lowest id and offset stays, and the others are cut out. There are two kinds of unit:
 
-* every line, which in extracted text is a paragraph, unless it is so short that it repeats by chance;
+* every line, which in extracted text is a paragraph. One so short that it may repeat by chance is cut if the
+  lines next to it repeat with it, or if far more documents hold it than chance explains;
 * passages, for text that was pasted into the middle of a line. Of every ten consecutive 41-word windows the one
   with the lowest hash is a unit (winnowing; Schleimer and others, 2003). That depends on the words alone, so
   every repeat of 50 words or more is found. ``passage_ends`` then follows it to its first and last word.
@@ -28,10 +29,13 @@ from flowsift.llm.corpus import DOCUMENT_KEY, bounded, join_findings, texts_of,
 from flowsift.llm.passage_ends import widened_ends
 from flowsift.llm.runs import is_among, places_within, run_starts
 from flowsift.llm.words import NOT_SPACE, Words, scramble, window_hashes
+from flowsift.operators.joins import lookup
 from flowsift.operators.partitioning import with_computed
 from flowsift.sources.tables import stage
 
 WINDOWS_PER_CHOICE = 10
+# A short line is boilerplate if this many times the documents that chance explains hold it, and so many more.
+CHANCE_FACTOR, CHANCE_MARGIN = 4, 10
 
 # The lowest bit of a digest tells passages from lines.
 _PASSAGE_BIT = np.uint64(1)
@@ -40,16 +44,37 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 _SPANS = "array<struct<start: int, end: int>>"
 
-Units = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Each unit's digest, first word and last word, and its bytes if it is a short line on its own, or else 0.
+Units = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _lines(words: Words, hashes: np.ndarray, min_bytes: int) -> Units:
-    """The digest, first word and last word of each line that is long enough."""
+def _runs_around(short: np.ndarray, sizes: np.ndarray, owners: np.ndarray, min_bytes: int) -> np.ndarray:
+    """The first and last line of the shortest runs of ``min_bytes`` in one text that start or end at a short line."""
+    ends = np.cumsum(sizes + 1)
+    starts = ends - sizes
+    firsts = np.append(short, np.searchsorted(starts, ends[short] - min_bytes, "right") - 1)
+    lasts = np.append(np.searchsorted(ends, starts[short] + min_bytes), short)
+    runs = np.stack([firsts, lasts])[:, (firsts >= 0) & (lasts < len(sizes))]
+    return np.unique(runs[:, owners[runs[0]] == owners[runs[1]]], axis=1)
+
+
+def _lines(words: Words, hashes: np.ndarray, min_bytes: int) -> Iterator[Units]:
+    """Every line, and then every short line together with enough of the lines before it, and of those after it."""
+
+    def digests_of(parts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        placed = scramble(parts + places_within(counts).astype(np.uint64))
+        return np.add.reduceat(placed, np.cumsum(counts) - counts) & ~_PASSAGE_BIT
+
     borders = np.union1d(np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A)), words.first)
-    firsts, counts = borders[:-1], np.diff(borders)
-    digests = np.add.reduceat(scramble(hashes + places_within(counts).astype(np.uint64)), firsts)
-    is_long = np.add.reduceat(words.ends - words.starts + 1, firsts) > min_bytes
-    return digests[is_long] & ~_PASSAGE_BIT, firsts[is_long], borders[1:][is_long] - 1
+    firsts, lasts, digests = borders[:-1], borders[1:] - 1, digests_of(hashes, np.diff(borders))
+    sizes = np.add.reduceat(words.ends - words.starts + 1, firsts) - 1
+    yield digests, firsts, lasts, np.where(sizes < min_bytes, sizes, 0)
+
+    owners = np.searchsorted(words.first, firsts, "right")
+    lows, highs = _runs_around(np.flatnonzero(sizes < min_bytes), sizes, owners, min_bytes)
+    counts = highs - lows + 1
+    members = digests[np.repeat(lows, counts) + places_within(counts)]
+    yield digests_of(members, counts), firsts[lows], lasts[highs], np.zeros_like(lows)
 
 
 def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Units:
@@ -61,7 +86,7 @@ def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Units:
     for choice in choices:
         chosen[choice] |= in_one_text & (windows[choice] == lowest)
     firsts = np.flatnonzero(chosen)
-    return windows[firsts] | _PASSAGE_BIT, firsts, firsts + width - 1
+    return windows[firsts] | _PASSAGE_BIT, firsts, firsts + width - 1, np.zeros_like(firsts)
 
 
 def _each_document_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +107,10 @@ def _units_of(
     """
     words = Words(batch["text"], NOT_SPACE)
     hashes = words.hashes()
-    kinds = [_lines(words, hashes, min_line_bytes)]
+    kinds = list(_lines(words, hashes, min_line_bytes))
     if passage_words:
         kinds.append(_passages(words, hashes, passage_words))
-    digests, firsts, lasts = map(np.concatenate, zip(*kinds, strict=True))
+    digests, firsts, lasts, short_bytes = map(np.concatenate, zip(*kinds, strict=True))
     order = np.lexsort((firsts, digests))
     digests, firsts, lasts = digests[order], firsts[order], lasts[order]
     rows = words.owners()[firsts]
@@ -93,7 +118,7 @@ def _units_of(
     # Cutting a window that overlaps its own first occurrence would damage that one.
     first_in_text = run_starts(digests, rows)
     usable = (first_in_text == np.arange(len(digests))) | (firsts > lasts[first_in_text])
-    digests, rows = digests[usable], rows[usable]
+    digests, rows, short_bytes = digests[usable], rows[usable], short_bytes[order][usable].astype(np.int32)
     starts, ends = words.character_spans(firsts[usable], lasts[usable])
     keys, spans = {name: batch[name].take(rows) for name in DOCUMENT_KEY}, starts << 32 | ends
 
@@ -101,10 +126,22 @@ def _units_of(
     settled, salts = n_before >= 2, np.zeros(len(digests), np.int32)
     places = scramble(keys["doc_id"].fill_null(0).to_numpy()[settled]) + spans[settled].astype(np.uint64)
     salts[settled] = 1 + scramble(places).astype(np.uint16).astype(np.int32)
-    units = pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "salt": salts})
+    units = pa.record_batch(keys | {"span": spans, "digest": digests.view(np.int64), "salt": salts, "short_bytes": short_bytes})
     return units, digests[n_before > 0]
 
 
+def _beyond_chance(short_lines: DataFrame) -> DataFrame:
+    """The ``digest`` of each short line that far more documents hold than chance explains.
+
+    Text carries about a bit per byte or more (Shannon, 1951), so one in 2^n lines of n bytes may be a given one.
+    """
+    holders = short_lines.select("digest", "short_bytes", *DOCUMENT_KEY).distinct()
+    totals = short_lines.groupBy("short_bytes").agg(F.count("*").alias("n_lines"))
+    counted = holders.groupBy("digest", "short_bytes").count().join(F.broadcast(totals), "short_bytes")
+    by_chance = F.col("n_lines") * F.pow(0.5, "short_bytes")
+    return counted.where(F.col("count") >= CHANCE_FACTOR * by_chance + CHANCE_MARGIN).select("digest")
+
+
 def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int | None = 50) -> DataFrame:
     """Per document that repeats earlier text: the ``starts`` and ``ends`` of those stretches, in code points.
 
@@ -119,17 +156,21 @@ def repeated_spans(docs: DataFrame, min_line_bytes: int = 20, passage_words: int
             units, frequent = _units_of(batch, frequent, min_line_bytes, passage_words)
             yield units
 
-    schema = "doc_id bigint, text_hash int, span bigint, digest bigint, salt int"
+    schema = "doc_id bigint, text_hash int, span bigint, digest bigint, salt int, short_bytes int"
     rank = F.asc_nulls_last("doc_id"), "text_hash"
     hashed = texts_of(docs).sortWithinPartitions(*rank).mapInArrow(hash_units, schema)
     group = Window.partitionBy("digest", "salt").orderBy(*rank, "span")
     later = (F.col("salt") != 0) | (F.rank().over(group) > 1)
     ranked = hashed.withColumns({"later": later, "followed": F.lead("salt").over(group).isNotNull()})
     start, end = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(0xFFFFFFFF).cast("int")
-    repeating = ranked.where("later OR followed").withColumns({"start": start, "end": end})
-    units = stage(repeating.select(*DOCUMENT_KEY, "start", "end", "digest", "later"))
-
-    cuts = units.where("later").select(*DOCUMENT_KEY, "start", "end")
+    is_short = F.col("short_bytes") > 0
+    repeating = ranked.where(F.expr("later OR followed") | is_short).withColumns({"start": start, "end": end})
+    location = *DOCUMENT_KEY, "start", "end"
+    stored = stage(repeating.select(*location, "digest", "later", "short_bytes"))
+    units, short_lines = stored.where(~is_short).drop("short_bytes"), stored.where(is_short)
+
+    boilerplate = lookup(short_lines.where("later"), _beyond_chance(short_lines), ["digest"], "inner", location)
+    cuts = units.where("later").select(*location).union(boilerplate.select(*location))
     if passage_words:
         windows = units.where(F.col("digest").bitwiseAND(int(_PASSAGE_BIT)) != 0)
         cuts = cuts.union(widened_ends(docs, windows, WINDOWS_PER_CHOICE - 1))

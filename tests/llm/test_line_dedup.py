@@ -14,22 +14,42 @@ def without_spans(text, spans):
     return text
 
 
+def shortest_runs(lines, min_bytes):
+    """The shortest runs of lines with enough bytes that start, or end, at each line."""
+    runs = set()
+    for place in range(len(lines)):
+        onward = [(place, high) for high in range(place + 1, len(lines) + 1)]
+        backward = [(low, place + 1) for low in range(place, -1, -1)]
+        for side in (onward, backward):
+            runs.update([run for run in side if len("\n".join(lines[slice(*run)]).encode()) >= min_bytes][:1])
+    return sorted(runs)
+
+
 def test_lines_are_removed_as_by_reading_the_corpus_in_order(spark, without_broadcasts):
     generator, stock = random.Random(2), [f"É{prose(n, 1 + n % 6)}" for n in range(300)]
     spellings = str, str.upper, lambda line: line.replace(" ", " \t")
     texts = [[generator.choice(spellings)(generator.choice(stock)) for _ in range(n % 9)] for n in range(120)]
-    seen, expected = set(), []
+    seen, expected = {}, []
     for doc_id, lines in enumerate(texts):
-        kept = []
-        for line in lines:
-            unit = " ".join(line.lower().split())
-            kept += [line] * (unit not in seen or len(unit.encode()) < 20)
-            seen.add(unit)
+        units, cut = [" ".join(line.lower().split()) for line in lines], set()
+        for low, high in shortest_runs(units, 20):
+            first_id, first_end = seen.setdefault(tuple(units[low:high]), (doc_id, high))
+            cut.update(range(low, high) if first_id < doc_id or first_end <= low else ())
+        kept = [line for place, line in enumerate(lines) if place not in cut]
         expected.append((doc_id, "\n".join(kept)))
     cleaned = remove_repeats(documents(spark, enumerate(map("\n".join, texts))), passage_words=None)
     assert tuples(cleaned, "doc_id", "text") == in_order(expected)
 
 
+def test_short_lines_go_with_a_repeated_neighbour_or_when_chance_cannot_explain_them(spark):
+    block = f"Hi.\n{prose('boilerplate', 8)}\nBye.\nEnd"
+    own = {n: prose(n, 9) for n in range(70)}
+    added = dict.fromkeys(range(3), block) | dict.fromkeys(range(3, 6), "Bye.") | dict.fromkeys(range(6, 70), "Top.")
+    rows = [(n, f"{own[n]}\n{added[n]}") for n in own]
+    expected = [(n, text if n in (0, 3, 4, 5, 6) else own[n]) for n, text in rows]
+    assert tuples(remove_repeats(documents(spark, rows)), "doc_id", "text") == in_order(expected)
+
+
 def test_a_passage_within_lines_stays_only_where_it_comes_first(spark):
     passages = {n: prose(("passage", n), 50 + n) for n in range(12)}
     short = prose("short enough to stay", 40)

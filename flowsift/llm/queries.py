@@ -96,7 +96,7 @@ def assign_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataF
         "size": sharding.document_size(text),
         "text_crc32": F.crc32(F.coalesce(text, F.lit("")).cast("binary")),
     }
-    placed = sharding.shard_documents(read(spark, data_dir, "documents").withColumns(digests), shards)
+    placed = sharding.shard_documents(read(spark, data_dir, "documents"), shards).withColumns(digests)
     # Shards are balanced by bytes, so there is no telling where a row would go if one were added.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", *digests, law, "shard", "slot", grown_shard)

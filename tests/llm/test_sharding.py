@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsift.llm import queries
 from flowsift.llm.sharding import shard_documents, write_shards
@@ -59,3 +60,12 @@ def test_the_job_balances_bytes_without_python_or_moving_texts(spark, medium_dir
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Arrow" not in plan
     assert not any("text#" in node for node in plan.split("\n\n") if ") Exchange" in node)
+
+
+def test_the_job_takes_its_digests_from_the_texts_that_arrive_in_the_shards(spark, small_dir, monkeypatch):
+    def with_other_texts(docs, shards):
+        return shard_documents(docs, shards).withColumn("text", F.lit("arrived"))
+
+    monkeypatch.setattr(queries.sharding, "shard_documents", with_other_texts)
+    digests = tuples(queries.assign_shards(spark, small_dir), "size", "text_crc32")
+    assert set(digests) == {(len("arrived") + 1, zlib.crc32(b"arrived"))}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowsift.llm import decontamination, host_quality, line_dedup, near_duplicates, packing
 from flowsift.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read
-from flowsift.sources.tables import write_table
+from flowsift.sources.tables import stage, write_table
 from flowsift.storage import job_dir
 
 
@@ -44,9 +44,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in training sequences. A null or empty text is just the end-of-document id."""
-    return packing.pack(packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False), SEQUENCE_TOKENS)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the training sequences with their token ids as ``sequences``, and give the place of every row's pieces.
+
+    A null or empty text is just the end-of-document id.
+    """
+    pieces = stage(packing.cut_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT))
+    placements = packing.pack(pieces, SEQUENCE_TOKENS)
+    write_table(packing.assemble_sequences(pieces, placements), f"{job_dir(spark, out_dir)}/sequences")
+    return placements
 
 
 STAGES = [
@@ -58,9 +64,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, storing them in a new folder of shared storage."""
-    folder, docs = job_dir(spark), read(spark, sf_dir, "documents")
-    for name, apply_stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and give the places of the pieces.
+
+    The stages' results and the ``sequences`` are stored in ``out_dir``, or in a new folder of shared storage.
+    """
+    folder, docs = job_dir(spark, out_dir), read(spark, sf_dir, "documents")
+    *cleaning, (last_name, pack) = STAGES
+    for name, apply_stage in cleaning:
         docs = write_table(apply_stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    return write_table(pack(spark, docs, sf_dir, folder), f"{folder}/{last_name}")

@@ -3,7 +3,7 @@
 Pieces are dealt by hash into partitions of bounded size. Each partition is packed, and dual feasible functions
 (Fekete and Schepers, 2001) bound the sequences it needs from below. A partition that meets its bound is final.
 The others keep their full sequences, exchange the remaining pieces among each other, and pack again.
-Only lengths are shuffled for that; token ids move once, in ``assemble_sequences``.
+Only lengths are shuffled for that; token ids move only in ``assemble_sequences``.
 """
 
 from __future__ import annotations
@@ -201,7 +201,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
 
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """The training rows: ``sequence_id``, its token ``ids``, and the ``offsets`` at which its pieces start."""
-    contents = first_rows(pieces, PIECE_COLUMNS, ["length"]).select(F.struct(*PIECE_COLUMNS).alias("key"), "ids")
+    # Copies are dropped by the key of the join, so that both share one shuffle of the ids.
+    contents = first_rows(pieces.select(F.struct(*PIECE_COLUMNS).alias("key"), "length", "ids"), ["key"], ["length"])
     places = placements.select(F.struct(*PIECE_COLUMNS).alias("key"), "sequence_id", "offset")
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     sequences = places.join(contents, "key").groupBy("sequence_id").agg(parts)

@@ -39,6 +39,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, toke
     assert tuples(docs.where(~F.col("doc_id").eqNullSafe(1050)), "doc_id", "ids_crc32") == expected
 
 
+def test_the_last_stage_stores_sequences_that_hold_every_token_id(spark, tmp_path, tokenizer):
+    texts = {n: prose(n, 20 + 90 * n) for n in range(6)}
+    placements = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), "", str(tmp_path / "out"))
+    sequences = dict(tuples(spark.read.parquet(str(tmp_path / "out/sequences")), "sequence_id", "ids"))
+    restored = {n: [] for n in texts}
+    for piece in placements.orderBy("piece").collect():
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    assert restored == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    assert sum(map(len, sequences.values())) == sum(map(len, restored.values()))
+
+
 def test_cutting_leaves_null_and_empty_texts_as_they_are(spark, tmp_path):
     docs = write_corpus(spark, tmp_path, odd_rows())
     assert tuples(corpus_pipeline.cut_repeated_text(spark, docs, str(tmp_path)), "*") == tuples(docs, "*")

@@ -31,3 +31,8 @@ def fitted_plans(monkeypatch) -> list[str]:
 def test_elimination_does_not_cache_all_vectors(spark, tables, fitted_plans):
     features.select_features_recursive(spark, tables(labelled_flows=[labelled(n) for n in range(10)]))
     assert len(fitted_plans) == 10 and not any("InMemoryRelation" in plan for plan in fitted_plans)
+
+
+def test_the_importance_report_does_not_cache_all_vectors(spark, tables, fitted_plans):
+    model_choice.feature_importance_top(spark, tables(labelled_flows=[labelled(n) for n in range(10)]))
+    assert len(fitted_plans) == 2 and not any("InMemoryRelation" in plan for plan in fitted_plans)

@@ -200,10 +200,28 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
 
 
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
-    """The training rows: ``sequence_id``, its token ``ids``, and the ``offsets`` at which its pieces start."""
+    """The training rows: ``sequence_id``, its token ``ids``, and the ``offsets`` at which its pieces start.
+
+    The ids are compressed for their two shuffles, which would otherwise each take more disk than the texts.
+    """
+
+    @F.arrow_udf("binary")
+    def deflate(ids: pa.Array) -> pa.Array:
+        # The ids' high bytes are mostly alike, so they are put side by side.
+        planes = (piece.values.to_numpy().astype("<i4").view(np.uint8).reshape(-1, 4).T for piece in ids)
+        return pa.array([zlib.compress(piece.tobytes(), 1) for piece in planes], pa.binary())
+
+    @F.arrow_udf("array<int>")
+    def inflate(sequences: pa.Array) -> pa.Array:
+        planes = (np.frombuffer(zlib.decompress(piece), np.uint8) for piece in sequences.flatten().to_pylist())
+        ids = [piece.reshape(4, -1).T.ravel().view("<i4") for piece in planes]
+        borders = offsets_of(np.fromiter(map(len, ids), np.int64))[offsets_of(sequences.value_lengths().to_numpy())]
+        return pa.ListArray.from_arrays(borders, np.concatenate(ids))
+
+    key = F.struct(*PIECE_COLUMNS).alias("key")
     # Copies are dropped by the key of the join, so that both share one shuffle of the ids.
-    contents = first_rows(pieces.select(F.struct(*PIECE_COLUMNS).alias("key"), "length", "ids"), ["key"], ["length"])
-    places = placements.select(F.struct(*PIECE_COLUMNS).alias("key"), "sequence_id", "offset")
+    contents = first_rows(pieces.select(key, "length", deflate("ids").alias("ids")), ["key"], ["length"])
+    places = placements.select(key, "sequence_id", "offset")
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     sequences = places.join(contents, "key").groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select("sequence_id", inflate("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))

@@ -103,3 +103,14 @@ def test_the_job_packs_all_documents_close_to_the_bound(spark, small_dir, tokeni
     placements = queries.pack_documents(spark, small_dir)
     assert tuples(placements, *PIECE_COLUMNS) == in_order(expected)
     assert count_gapless_sequences(placements, 1024) <= 1.02 * lower_bound(np.array([x[3] for x in expected]), 1024)
+
+
+def test_ids_of_any_size_are_shuffled_as_bytes_and_come_back_whole(spark, capsys):
+    ids = [[0, 255, 256, 65_535, 65_536], [2**31 - 1, 2]]
+    rows = [(doc_id, 0, 0, len(own), 0, own) for doc_id, own in enumerate(ids)]
+    pieces = spark.createDataFrame(rows, f"{PIECE_SCHEMA}, ids array<int>")
+    sequences = assemble_sequences(pieces, pack(pieces, 8))
+    sequences.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("inflate") < plan.index("Exchange") and plan.rindex("Exchange") < plan.index("deflate")
+    assert [(row.ids, row.offsets) for row in sequences.collect()] == [(ids[0] + ids[1], [0, 5])]

@@ -25,5 +25,6 @@ def with_noise(flows: DataFrame, bounds: Bounds, level: Column, ids: Sequence[st
         first, second = (uniform(F.lit(seed), F.lit(draw), slot, *ids) for draw in (1, 2))
         return value + level * F.get(spans, slot) * F.sqrt(-2 * F.log(1 - first)) * F.cos(math.tau * second)
 
-    noisy = with_computed(flows, _noisy=F.transform(array_of(bounds), disturb))
+    values = array_of(bounds)
+    noisy = with_computed(flows, _noisy=F.when(level == 0, values).otherwise(F.transform(values, disturb)))
     return noisy.withColumns({name: F.expr(f"_noisy[{slot}]") for slot, name in enumerate(bounds)}).drop("_noisy")

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from flowsift.detectors import kernel_svm
 from flowsift.detectors.kernel_svm import KernelSvm, fourier_features
 
 
@@ -33,3 +34,17 @@ def test_the_fit_reaches_the_optimum_of_the_hinge_loss_in_few_passes(spark):
     lifted, signs, weights = fourier_features(points, 0.5, 256, model.seed), 2.0 * y - 1, np.array(model.weights)
     objective = weights @ weights / 2 + 10 * np.maximum(1 - signs * (lifted @ weights + model.intercept), 0).sum()
     assert objective / 4000 == pytest.approx(_dual_optimum(lifted, signs, 10) / 4000, abs=3e-6)
+
+
+def test_one_pass_over_the_rows_serves_a_line_search_and_the_steps_after_it(spark, monkeypatch):
+    draw, passes, minimise = np.random.default_rng(0), [], kernel_svm._minimise
+    points = draw.random((2000, 5))
+    y = points.sum(axis=1) + draw.normal(0, 0.5, 2000) > 2.5
+    rows = [(n, int(y[n]), point.tolist()) for n, point in enumerate(points)]
+
+    def counting(run_pass, *settings):
+        return minimise(lambda *measures: passes.append(measures) or run_pass(*measures), *settings)
+
+    monkeypatch.setattr(kernel_svm, "_minimise", counting)
+    KernelSvm.fit(spark.createDataFrame(rows, "row_id bigint, y int, features array<double>"))
+    assert 0 < len(passes) <= 6

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.serializers import CloudPickleSerializer
 
 from flowsift.detectors.forest import Forest
@@ -36,3 +37,11 @@ def test_scoring_plans_share_one_copy_of_the_trees(spark, rows, model, monkeypat
     assert max(sizes) < sum(map(len, model.trees)) / 2 and model._broadcast(spark) is model._broadcast(spark)
     assert pickle.loads(pickle.dumps(model)).score(rows).collect() == scores
     assert replace(model, trees=model.trees[:1]).score(rows).collect() != scores
+
+
+def test_saving_sends_no_further_copy_of_the_trees(spark, rows, model, tmp_path, monkeypatch):
+    model.score(rows)
+    for way in ("parallelize", "broadcast"):
+        monkeypatch.setattr(SparkContext, way, None)
+    model.save(spark, str(tmp_path))
+    assert Forest.load(spark, str(tmp_path)).trees == model.trees

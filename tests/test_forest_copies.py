@@ -45,3 +45,9 @@ def test_saving_sends_no_further_copy_of_the_trees(spark, rows, model, tmp_path,
         monkeypatch.setattr(SparkContext, way, None)
     model.save(spark, str(tmp_path))
     assert Forest.load(spark, str(tmp_path)).trees == model.trees
+
+
+def test_a_saved_forest_is_loaded_part_by_part(spark, rows, model, tmp_path, monkeypatch):
+    model.save(spark, str(tmp_path))
+    monkeypatch.setattr(type(rows), "collect", None)
+    assert Forest.load(spark, str(tmp_path)).trees == model.trees

@@ -11,6 +11,9 @@ from pyspark import SparkContext
 from pyspark.serializers import CloudPickleSerializer
 
 from flowsift.detectors.forest import Forest
+from flowsift.detectors.selection import weigh_features
+from flowsift.plans.inputs import read_learnable
+from tests.building import labelled
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +54,19 @@ def test_a_saved_forest_is_loaded_part_by_part(spark, rows, model, tmp_path, mon
     model.save(spark, str(tmp_path))
     monkeypatch.setattr(type(rows), "collect", None)
     assert Forest.load(spark, str(tmp_path)).trees == model.trees
+
+
+def test_weighing_features_fetches_no_trees(spark, tables, monkeypatch):
+    made = [labelled(n, "smurf" if n % 3 else "normal", hot=n % 7, count=n % 6) for n in range(200)]
+    flows, fetched = read_learnable(spark, tables(labelled_flows=made), "train"), []
+    collect = type(flows).collect
+
+    def measured(frame):
+        found = collect(frame)
+        fetched.extend(len(row.tree) for row in found if "tree" in row)
+        return found
+
+    monkeypatch.setattr(type(flows), "collect", measured)
+    preprocessor, importances = weigh_features(flows)
+    assert sum(fetched) == 0
+    assert importances == Forest.fit(preprocessor.transform(flows, "row_id", "y"), trees=80, depth=15).importances

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import pickle
 from dataclasses import replace
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.serializers import CloudPickleSerializer
 
-from flowsift.detectors.forest import Forest
+from flowsift.detectors.forest import Forest, _Tree
 from flowsift.detectors.selection import weigh_features
 from flowsift.plans.inputs import read_learnable
 from tests.building import labelled
@@ -70,3 +71,11 @@ def test_weighing_features_fetches_no_trees(spark, tables, monkeypatch):
     preprocessor, importances = weigh_features(flows)
     assert sum(fetched) == 0
     assert importances == Forest.fit(preprocessor.transform(flows, "row_id", "y"), trees=80, depth=15).importances
+
+
+@pytest.mark.parametrize(("n_nodes", "n_bytes"), [(256, 1), (257, 2), (65_537, 4)])
+def test_a_tree_keeps_its_numbers_in_the_fewest_bytes_that_hold_them(n_nodes, n_bytes):
+    numbers = np.arange(n_nodes, dtype=np.int32)
+    tree = _Tree(numbers, np.zeros(n_nodes, np.int8), numbers, np.ones((n_nodes, 1)))
+    stored = _Tree(**np.load(io.BytesIO(tree.compress())))
+    assert stored.slots.itemsize == stored.lefts.itemsize == n_bytes and all(map(np.array_equal, stored, tree))

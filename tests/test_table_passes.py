@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from flowsift.detectors import selection
 from flowsift.operators.preprocessing import Preprocessor
+from flowsift.plans.features import store_features
 from flowsift.plans.inputs import read_split
+from flowsift.storage import read_document
 from tests import building as make
 
+N_TRAIN, N_TEST = 200, 40
+
+
+@pytest.fixture
+def data_dir(tables) -> str:
+    return tables(
+        labelled_flows=[
+            make.labelled(n, "smurf" if n % 3 else "normal", "train" if n < N_TRAIN else "test", hot=n % 3, count=n)
+            for n in range(N_TRAIN + N_TEST)
+        ]
+    )
+
 
 def _counted(flows):
     """The same flows, and a count of how many have been read."""
@@ -24,3 +40,14 @@ def test_a_preprocessor_is_fitted_in_one_pass(spark, tables):
     assert reads.value == len(made)
     assert (fitted.bounds["hot"], fitted.bounds["land"]) == ((-2, 5), (None, None))
     assert fitted.categories["service"] == ["B", "b", "é"]
+
+
+def test_features_are_stored_without_caching_the_table(spark, data_dir, tables, tmp_path, monkeypatch, capsys):
+    unusable = [make.labelled(-1, None), make.labelled(-2, split="test", hot=make.NAN)]
+    data_dir = tables(labelled_flows=make.read_rows(data_dir, "labelled_flows") + unusable)
+    monkeypatch.setattr(selection, "fit_narrow_preprocessor", lambda flows: flows.explain() or Preprocessor.fit(flows))
+    store = store_features(spark, data_dir, str(tmp_path), "none")
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "InMemoryRelation" not in plan
+    assert (store.size("train"), store.size("test")) == (N_TRAIN, N_TEST)
+    assert read_document(spark, f"{tmp_path}/split_report.json")["rows_left_out"] == len(unusable)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowsift.detectors import selection
 from flowsift.operators.preprocessing import Preprocessor
 from flowsift.plans.features import store_features
 from flowsift.plans.inputs import read_split
+from flowsift.sources.tables import read_table
 from flowsift.storage import read_document
+from flowsift.streaming import replay
 from tests import building as make
 
 N_TRAIN, N_TEST = 200, 40
@@ -51,3 +54,15 @@ def test_features_are_stored_without_caching_the_table(spark, data_dir, tables,
     assert "FileScan" in plan and "InMemoryRelation" not in plan
     assert (store.size("train"), store.size("test")) == (N_TRAIN, N_TEST)
     assert read_document(spark, f"{tmp_path}/split_report.json")["rows_left_out"] == len(unusable)
+
+
+def test_stored_flows_are_delivered_in_order_without_a_shuffle(spark, tables, tmp_path, monkeypatch, capsys):
+    made = [make.live(100 - n, n, make.at(microseconds=n)) for n in reversed(range(30))]
+    flows, write = read_table(spark, tables(live_flows=made * 2), "live_flows"), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    list(replay._deliver(flows, "live_flows", str(tmp_path), 3))
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    deliveries = (spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("inbox/live_flows/*")))
+    found = [sorted(row.flow_id for row in delivery.collect()) for delivery in deliveries]
+    assert found == [sorted([*range(start, start + 10)] * 2) for start in (0, 10, 20)]

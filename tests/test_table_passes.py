@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flowsift.detectors import selection
+from flowsift.detectors.detector import Detector
 from flowsift.operators.preprocessing import Preprocessor
+from flowsift.operators.splits import with_ordered_subset
 from flowsift.plans.features import store_features
-from flowsift.plans.inputs import read_split
+from flowsift.plans.inputs import read_learnable, read_split
 from flowsift.sources.tables import read_table
 from flowsift.storage import read_document
 from flowsift.streaming import replay
@@ -66,3 +68,10 @@ def test_stored_flows_are_delivered_in_order_without_a_shuffle(spark, tables, tm
     deliveries = (spark.read.parquet(str(folder)) for folder in sorted(tmp_path.glob("inbox/live_flows/*")))
     found = [sorted(row.flow_id for row in delivery.collect()) for delivery in deliveries]
     assert found == [sorted([*range(start, start + 10)] * 2) for start in (0, 10, 20)]
+
+
+def test_a_sequence_detector_is_split_and_fitted_in_four_passes(spark, data_dir):
+    flows, reads = _counted(read_learnable(spark, data_dir, "train"))
+    (epoch,) = Detector.fit_sequence(with_ordered_subset(flows), epochs=1).model.history
+    assert reads.value == 4 * N_TRAIN
+    assert (epoch.n_train_windows, epoch.n_validation_windows) == (8, 2)

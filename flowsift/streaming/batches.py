@@ -13,11 +13,10 @@ from flowsift.sources.tables import replace_partitions
 from flowsift.storage import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def on_each_batch(
-    stream: DataFrame, handle: BatchHandler, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> DataStreamWriter:
+def on_each_batch(stream: DataFrame, handle: BatchHandler, prepare: Step = lambda batch: batch) -> DataStreamWriter:
     """Hand the changed rows of each micro-batch to ``handle``, which may read them any number of times.
 
     The batch is first computed in full, because a state store only commits the partitions that are read.
@@ -31,16 +30,22 @@ def on_each_batch(
     return stream.writeStream.outputMode("update").foreachBatch(process)
 
 
-def on_first_sightings(stream: DataFrame, key: str, order: Sequence[str], handle: BatchHandler) -> DataStreamWriter:
+def on_first_sightings(
+    stream: DataFrame, key: str, order: Sequence[str], handle: BatchHandler, condense: Step = lambda rows: rows
+) -> DataStreamWriter:
     """Hand each micro-batch's new keys to ``handle``, each as its first row by ``order``.
 
     ``dropDuplicates`` would keep an arbitrary row of the batch, and send all copies of a hot key to one
     task. Instead the state store keeps one count per key, without a watermark, so no retry is too late.
     A key is new when its count so far equals its count in this batch.
+
+    ``condense`` may make the rows smaller before they are sorted and shuffled. It must give one row for each,
+    with its key and order columns.
     """
+    rows = condense(stream)
     totals = stream.groupBy(key).agg(F.count("*").alias("_seen"))
-    rows_and_totals = stream.withColumn("_seen", F.lit(-1)).unionByName(totals, allowMissingColumns=True)
-    row = ", ".join(f"`{name}`" for name in stream.columns)
+    rows_and_totals = rows.withColumn("_seen", F.lit(-1)).unionByName(totals, allowMissingColumns=True)
+    row = ", ".join(f"`{name}`" for name in rows.columns)
     first = F.expr(f"min_by(struct({row}), if(_seen < 0, struct({', '.join(order)}), NULL))")
 
     def new_rows(batch: DataFrame) -> DataFrame:
@@ -50,9 +55,9 @@ def on_first_sightings(stream: DataFrame, key: str, order: Sequence[str], handle
     return on_each_batch(rows_and_totals, handle, new_rows)
 
 
-def on_new_flows(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+def on_new_flows(stream: DataFrame, handle: BatchHandler, condense: Step = lambda rows: rows) -> DataStreamWriter:
     """Hand each live flow to ``handle`` once, as it first arrived."""
-    return on_first_sightings(stream, "flow_id", ARRIVAL_ORDER, handle)
+    return on_first_sightings(stream, "flow_id", ARRIVAL_ORDER, handle, condense)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:

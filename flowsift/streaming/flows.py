@@ -81,9 +81,16 @@ def stream_score_flows(
     out = f"{out_dir}/stream_score_flows"
     detector = saved_forest(spark, data_dir, out_dir, model_dir)
 
-    def handle(flows: DataFrame, batch_id: int) -> None:
-        append_batch(flows.where(~has_usable_features()), f"{out}/quarantine", batch_id)
-        predictions = detector.score(flows.where(has_usable_features()), "flow_id", "record_id").select(
+    def judge(flows: DataFrame) -> DataFrame:
+        """Score rows where they are read, so that only the rejected ones are sorted, shuffled and cached whole."""
+        keep, usable = ("flow_id", *ARRIVAL_ORDER), has_usable_features()
+        scores = detector.score(flows.where(usable), *keep).select(*keep, "p_attack", "prediction")
+        unusable = flows.where(~usable).select(*keep, F.struct("*").alias("rejected"))
+        return scores.unionByName(unusable, allowMissingColumns=True)
+
+    def handle(judged: DataFrame, batch_id: int) -> None:
+        append_batch(judged.where(F.isnotnull("rejected")).select("rejected.*"), f"{out}/quarantine", batch_id)
+        predictions = judged.where(F.isnull("rejected")).select(
             "flow_id",
             "record_id",
             "p_attack",
@@ -94,7 +101,7 @@ def stream_score_flows(
         )
         append_batch(predictions, f"{out}/predictions", batch_id)
 
-    _run_on_new_flows(spark, data_dir, out, handle, deliveries, follow)
+    run_stream(spark, data_dir, out, ["live_flows"], lambda rows: on_new_flows(rows, handle, judge), deliveries, follow)
     ids = "flow_id bigint, record_id bigint"
     scored = read_if_present(spark, f"{out}/predictions", f"{ids}, p_attack double, prediction int, decision string")
     rejected = read_if_present(spark, f"{out}/quarantine", ids).withColumn("accepted", F.lit(False))
